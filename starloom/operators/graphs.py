@@ -1,0 +1,119 @@
+"""Connected components and PageRank as iterated joins and aggregations."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from starloom.functions.columns import sum_of
+from starloom.functions.measures import total, totals
+from starloom.operators.baskets import SharedBaskets, with_shared_giants
+from starloom.operators.joins import enrich
+from starloom.operators.rows import spread, union_all
+from starloom.sources.staging import materialize, materialize_measured
+
+# PageRank iterations that run as one plan before their result is stored.
+_ITERATIONS_PER_PLAN = 5
+
+
+def _hook_to_lowest(links: DataFrame) -> DataFrame:
+    """One large-star and one small-star step on links from ``high`` to ``low``; ``moved`` marks change."""
+    lowest = links.groupBy(F.col("high").alias("low")).agg(F.min("low").alias("lower"))
+    shortened = enrich(links, lowest, "low").selectExpr("high", "coalesce(lower, low) AS low", "lower IS NOT NULL AS moved")
+
+    lowest = shortened.groupBy("high").agg(F.min("low").alias("lowest"))
+    gathered = enrich(shortened, lowest, "high").selectExpr(
+        "if(low = lowest, high, low) AS high", "lowest AS low", "moved OR low != lowest AS moved"
+    )
+    return gathered.groupBy("high", "low").agg(F.max("moved").alias("moved"))
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """``node`` and ``component``, the lowest node connected to it, from a frame of two node columns.
+
+    Nodes that are the lowest of their component are left out. This is the alternating algorithm of
+    Kiveris et al., "Connected Components in MapReduce and Beyond" (2014): the number of links never
+    grows and a chain of any length needs a polylogarithmic number of steps. Lowest neighbours are
+    found by aggregation, so a hub's links are never gathered in one task.
+    """
+    links = materialize(
+        edges.toDF("a", "b").where("a != b").selectExpr("greatest(a, b) AS high", "least(a, b) AS low").distinct()
+    )
+    while True:
+        links, measured = materialize_measured(_hook_to_lowest(links.drop("moved")), moved=F.count_if("moved"))
+        if not measured["moved"]:
+            return links.selectExpr("high AS node", "low AS component")
+
+
+def links_within(df: DataFrame, group: list[str], node: str) -> DataFrame:
+    """Edges that connect each group's nodes: one from every node to the lowest, instead of all pairs."""
+    lowest = df.groupBy(*group).agg(F.min(node).alias("a"), F.max(node).alias("_highest")).where("a < _highest")
+    return enrich(df.select(*group, F.col(node).alias("b")), lowest, group, "inner").where("a < b").select("a", "b")
+
+
+def _both_directions(pairs: DataFrame) -> DataFrame:
+    return pairs.selectExpr("*", "stack(2, item_a, item_b, item_b, item_a) AS (item, neighbour)").drop("item_a", "item_b")
+
+
+def _degrees(graph: SharedBaskets) -> tuple[DataFrame, list[int]]:
+    """Each item's ``neighbours``, ``total_weight`` and ``mask``, and the bits that the masks use."""
+    if graph.giants is None:
+        ends = _both_directions(graph.pairs).selectExpr("item", "1L AS neighbours", "baskets AS total_weight", "0L AS mask")
+        return ends.groupBy("item").agg(*totals("neighbours", "total_weight", "mask")), []
+
+    # Items with the same mask have the same neighbours in the giant baskets; there are few masks.
+    members = dict(graph.giants.groupBy("mask").count().collect())
+
+    def per_mask(value) -> Column:
+        return F.create_map(*(F.lit(entry).cast("bigint") for mask in members for entry in (mask, value(mask))))[F.col("mask")]
+
+    in_giants = graph.giants.withColumns(
+        {
+            "neighbours": per_mask(lambda mask: sum(count for other, count in members.items() if mask & other) - 1),
+            "total_weight": per_mask(
+                lambda mask: sum((mask & other).bit_count() * count for other, count in members.items()) - mask.bit_count()
+            ),
+        }
+    )
+    in_pairs = _both_directions(with_shared_giants(graph.pairs, graph.giants)).selectExpr(
+        "item", "if(shared_giants = 0, 1L, 0L) AS neighbours", "baskets AS total_weight"
+    )
+    degrees = union_all([in_giants, in_pairs]).groupBy("item").agg(*totals("neighbours", "total_weight", "mask"))
+    return degrees, [1 << place for place in range(max(members).bit_length())]
+
+
+def page_rank(graph: SharedBaskets, iterations: int, damping: float) -> DataFrame:
+    """``item``, ``neighbours``, ``total_weight`` and ``score``, where shared baskets weigh the edges.
+
+    The edges are partitioned once and cached, so an iteration shuffles only partial sums per item.
+    A giant basket has no edges: each of its items receives what all of them send, less its own part.
+    """
+    graph = SharedBaskets(materialize(graph.pairs), graph.giants)
+    degrees, bits = _degrees(graph)
+    nodes, measured = materialize_measured(degrees, count=F.count("*"))
+    uniform = 1 / max(measured["count"], 1)
+    sent = F.col("score") / F.col("total_weight")
+
+    def in_giant(bit: int, value: Column) -> Column:
+        return F.when(F.col("mask").bitwiseAND(bit) != 0, value).otherwise(0.0)
+
+    edges = spread(_both_directions(graph.pairs), ["item"]).persist()
+    placed_nodes = spread(nodes, ["item"]).persist()
+    try:
+        scores = placed_nodes.withColumn("score", F.lit(uniform))
+        for iteration in range(iterations):
+            receivers = placed_nodes.withColumn("from_giants", F.lit(0.0))
+            if bits:
+                scores, pooled = materialize_measured(scores, **{f"bit{bit}": total(in_giant(bit, sent)) for bit in bits})
+                receivers = scores.withColumn("from_giants", sum_of(in_giant(bit, pooled[f"bit{bit}"] - sent) for bit in bits))
+            elif iteration and iteration % _ITERATIONS_PER_PLAN == 0:
+                scores = materialize(scores)
+            received = (
+                edges.join(scores.select("item", sent.alias("sent")).hint("shuffle_hash"), "item")
+                .groupBy(F.col("neighbour").alias("item"))
+                .agg(F.expr("sum(sent * baskets) AS from_edges"))
+            )
+            score = (1 - damping) * uniform + damping * F.expr("zeroifnull(from_edges) + from_giants")
+            scores = receivers.join(received.hint("shuffle_hash"), "item", "left").select(*nodes.columns, score.alias("score"))
+        return materialize(scores.drop("mask"))
+    finally:
+        edges.unpersist()
+        placed_nodes.unpersist()
