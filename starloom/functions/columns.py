@@ -32,6 +32,11 @@ def differs(left: ColumnOrName, right: ColumnOrName) -> Column:
     return ~F.equal_null(left, right)
 
 
+def place_in_partition() -> Column:
+    """The row's place within its partition, from 0: the low 33 bits of Spark's increasing id."""
+    return F.monotonically_increasing_id().bitwiseAND((1 << 33) - 1)
+
+
 def fill_default(column: ColumnOrName, value: object) -> Column:
     """``value`` in place of null."""
     return F.coalesce(column, F.lit(value))

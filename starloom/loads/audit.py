@@ -48,7 +48,9 @@ class Step:
     max_rejected_percent: float = 100
 
 
-def table_step(warehouse: Warehouse, table: str, rows: Callable[[], DataFrame], partition_by: str | None = None) -> Step:
+def table_step(
+    warehouse: Warehouse, table: str, rows: Callable[[], DataFrame], partition_by: str | None = None
+) -> Step:
     """A step that replaces ``table``. ``rows`` is called once the steps before it are published."""
     return Step(table, lambda: [warehouse.stage(rows(), table, partition_by)])
 
@@ -94,9 +96,10 @@ class _Attempt:
         return {"rows_written": written[0], "rows_rejected": sum(written[1:])} if written else {}
 
     def _enforce_limit(self) -> None:
-        rejected, rows = self.counts()["rows_rejected"], sum(self.counts().values())
-        if rejected * 100 > rows * self.step.max_rejected_percent:
-            raise ValueError(f"{rejected} of {rows} lines were rejected; the limit is {self.step.max_rejected_percent}%")
+        counts, limit = self.counts(), self.step.max_rejected_percent
+        rejected, rows = counts["rows_rejected"], sum(counts.values())
+        if rejected * 100 > rows * limit:
+            raise ValueError(f"{rejected} of {rows} lines were rejected; the limit is {limit}%")
 
 
 class _RunLog:

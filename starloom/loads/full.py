@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.loads.audit import Step, one_by_one, run_load, table_step
-from starloom.plans.gold import build_fact_sales
+from starloom.plans.gold import CUSTOMER, PRODUCT, build_fact_sales
 from starloom.plans.gold_views import star_views
 from starloom.plans.layers import Layers, StoredBronze, StoredGold, StoredSilver
 from starloom.quality.suites import GOLD_REPORT, SILVER_REPORT, gold_suite, silver_suite
@@ -60,7 +60,7 @@ def gold_phases(warehouse: Warehouse, layers: Layers) -> list[list[Step]]:
 
     def fact() -> DataFrame:
         stored = StoredGold(warehouse)
-        rows = build_fact_sales(layers.silver(SALES), stored.dim_products, stored.dim_customers)
+        rows = build_fact_sales(layers.silver(SALES), stored.dimension(PRODUCT), stored.dimension(CUSTOMER))
         return rows.withColumn("order_year", F.year("order_date"))
 
     return [dimension_steps(warehouse, layers), [table_step(warehouse, "gold.fact_sales", fact, "order_year")]]
@@ -68,8 +68,8 @@ def gold_phases(warehouse: Warehouse, layers: Layers) -> list[list[Step]]:
 
 def dimension_steps(warehouse: Warehouse, layers: Layers) -> list[Step]:
     return [
-        table_step(warehouse, "gold.dim_customers", lambda: layers.dim_customers),
-        table_step(warehouse, "gold.dim_products", lambda: layers.dim_products),
+        table_step(warehouse, f"gold.{dimension.table}", partial(layers.dimension, dimension))
+        for dimension in (CUSTOMER, PRODUCT)
     ]
 
 

@@ -7,6 +7,7 @@ Each works in a new scratch warehouse in the cluster's shared folder unless it i
 from collections.abc import Collection, Iterable, Sequence
 from contextlib import suppress
 from dataclasses import replace
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,9 @@ from starloom.schemas import (
     schema_of,
 )
 from starloom.session import in_parallel
-from starloom.sources.csv_files import land_extracts
+from starloom.sources.csv_files import write_lines
 from starloom.sources.staging import materialize, new_folder
-from starloom.sources.tables import local_frame, read_input
+from starloom.sources.tables import data_lines, local_frame, read_input
 from starloom.sources.warehouse import LAYERS, TableFiles, Warehouse
 
 # The queries whose rows the steps of a silver-and-gold batch store, in step order.
@@ -54,9 +55,11 @@ _JOB_NAMES = [
 
 def land_delivery(spark: SparkSession, data_dir: str, tables: Collection[str] = tuple(BRONZE)) -> dict[str, str]:
     """Land the delivered lines as CSV files and return the path of each bronze table's files."""
-    schemas = {EXTRACTS[table]: BRONZE[table] for table in tables}
-    paths = land_extracts(read_input(spark, data_dir, EXTRACT_LINES), schemas, new_folder(spark, "landing"))
-    return {table: paths[EXTRACTS[table]] for table in tables}
+    delivery, landing = read_input(spark, data_dir, EXTRACT_LINES), new_folder(spark, "landing")
+    paths = {table: f"{landing}/{EXTRACTS[table]}" for table in tables}
+    writes = [partial(write_lines, data_lines(delivery, table), BRONZE[table], paths[table]) for table in tables]
+    in_parallel(spark, *writes)
+    return paths
 
 
 def stored_cells(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
@@ -77,8 +80,8 @@ def describe_warehouse(warehouse: Warehouse) -> DataFrame:
         for table in tables
         for position, (name, data_type) in enumerate(warehouse.scan(table).dtypes, 1)
     ]
-    described = local_frame(warehouse.spark, columns, schema).join(stored_cells(warehouse, tables), ["layer", "table_name"])
-    return described.select(*schema.names, "row_count")
+    described = local_frame(warehouse.spark, columns, schema)
+    return described.join(stored_cells(warehouse, tables), ["layer", "table_name"]).select(*schema.names, "row_count")
 
 
 def init_warehouse(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -152,14 +155,15 @@ def load_silver(spark: SparkSession, data_dir: str, warehouse: Warehouse | None
     layers = Layers.from_folder(spark, data_dir)
     full.refresh_silver(warehouse, layers)
     audit = load_audit(warehouse, full.refresh_silver(warehouse, layers))
-    read = union_all(labelled(layers.bronze(table).selectExpr("count(*) AS rows_read"), table_name=table) for table in BRONZE)
-    stored = stored_cells(warehouse, warehouse.tables("silver"))
+    read = union_all(
+        labelled(layers.bronze(table).selectExpr("count(*) AS rows_read"), table_name=table) for table in BRONZE
+    )
+    stored = stored_cells(warehouse, warehouse.tables("silver")).withColumnRenamed("row_count", "rows_written")
     return (
-        audit.join(read, "table_name")
+        audit.select("step", "table_name", "status", "seconds")
+        .join(read, "table_name")
         .join(stored, "table_name")
-        .selectExpr(
-            "step", "table_name", "rows_read", "row_count AS rows_written", "null_cells", "na_cells", "status", "seconds"
-        )
+        .select("step", "table_name", "rows_read", "rows_written", "null_cells", "na_cells", "status", "seconds")
     )
 
 

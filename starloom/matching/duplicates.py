@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import fill_default
 from starloom.functions.text import loose_key
-from starloom.operators.graphs import connected_components, links_within
+from starloom.operators.components import connected_components, links_within
 from starloom.operators.joins import enrich
 from starloom.operators.rows import drop_null_keys, union_all
 from starloom.operators.similarity import similar_texts
@@ -50,8 +50,9 @@ def similar_customers(spark: SparkSession, source: Source, max_edits: int = 2) -
     matches = union_all([similar_texts(names.drop("bearers"), max_edits), same_name])
 
     bearers = enrich(people, names, ["block", "text"], "inner")
-    pairs = enrich(bearers.selectExpr("id AS a", "cst_id AS first", "block"), matches, "a", "inner")
-    pairs = enrich(pairs, bearers.selectExpr("id AS b", "cst_id AS second"), "b", "inner", condition=F.expr("distance > 0 OR first < second"))
+    firsts = enrich(bearers.selectExpr("id AS a", "cst_id AS first", "block"), matches, "a", "inner")
+    seconds = bearers.selectExpr("id AS b", "cst_id AS second")
+    pairs = enrich(firsts, seconds, "b", "inner", condition=F.expr("distance > 0 OR first < second"))
     return pairs.selectExpr(
         "least(first, second) AS customer_id_a",
         "greatest(first, second) AS customer_id_b",

@@ -13,9 +13,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import any_of
 from starloom.functions.text import known, upper_ascii
 from starloom.matching.weights import MatchWeights, count_patterns, learn_weights
-from starloom.operators.graphs import connected_components, links_within
+from starloom.operators.components import connected_components, links_within
 from starloom.operators.joins import enrich
 from starloom.operators.ordering import surrogate_key
 from starloom.operators.rows import union_all
@@ -104,26 +105,27 @@ def _candidate_pairs(records: DataFrame) -> DataFrame:
     ).distinct()
 
 
-def _agreement() -> list[str]:
-    """SQL for the level of each field, for the records ``one`` and ``other``."""
+def _agreement() -> list[Column]:
+    """The level of agreement in each field, for the records ``one`` and ``other``."""
+    one, other = F.col("one"), F.col("other")
 
-    def equality(field: str) -> str:
-        return f"CASE WHEN one.{field} = other.{field} THEN 'same' WHEN one.{field} != other.{field} THEN 'different' END"
+    def equality(field: str) -> Column:
+        return F.when(one[field] == other[field], "same").when(one[field] != other[field], "different")
 
-    name = f"""CASE
-        WHEN one.name IS NULL OR other.name IS NULL THEN NULL
-        WHEN one.name = other.name THEN 'same'
-        WHEN levenshtein(one.name, other.name, {MAX_NAME_EDITS}) >= 0 THEN 'close'
-        WHEN lower(one.first_name) = lower(other.first_name) OR lower(one.last_name) = lower(other.last_name)
-            THEN 'partly'
-        ELSE 'different' END"""
+    shares_a_name = any_of(F.lower(one[part]) == F.lower(other[part]) for part in ("first_name", "last_name"))
+    name = (
+        F.when(one["name"].isNull() | other["name"].isNull(), None)
+        .when(one["name"] == other["name"], "same")
+        .when(F.levenshtein(one["name"], other["name"], MAX_NAME_EDITS) >= 0, "close")
+        .when(shares_a_name, "partly")
+        .otherwise("different")
+    )
     # Records with one number share its ERP profile, which is then no further evidence.
-    own_profiles = "one.customer_number != other.customer_number"
+    own_profiles = one["customer_number"] != other["customer_number"]
     return [
-        f"{equality('customer_number')} AS customer_number",
-        f"{name} AS name",
-        *(f"if({own_profiles}, {equality(field)}, NULL) AS {field}" for field in ("birthdate", "country")),
-        f"{equality('gender')} AS gender",
+        name.alias("name"),
+        *(equality(field).alias(field) for field in ("customer_number", "gender")),
+        *(F.when(own_profiles, equality(field)).alias(field) for field in ("birthdate", "country")),
     ]
 
 
@@ -136,13 +138,13 @@ def link_records(layers: Layers) -> Linkage:
 
     def compare_candidates() -> DataFrame:
         pairs = enrich(enrich(_candidate_pairs(records), packed.toDF("a", "one"), "a"), packed.toDF("b", "other"), "b")
-        return materialize(pairs.where(different_customers).selectExpr("a", "b", *_agreement()))
+        return materialize(pairs.where(different_customers).select("a", "b", *_agreement()))
 
     def compare_strangers() -> dict:
         """Each record meets the next one in a shuffled group of about 64."""
         shuffled = Window.partitionBy(F.pmod(F.xxhash64("id"), F.lit(count // 64 + 1))).orderBy(F.hash("id"), "id")
         pairs = packed.withColumn("other", F.lead("one").over(shuffled)).where(different_customers)
-        return count_patterns(pairs.selectExpr(*_agreement()), AGREEMENT_LEVELS)
+        return count_patterns(pairs.select(*_agreement()), AGREEMENT_LEVELS)
 
     candidates, strangers = in_parallel(layers.spark, compare_candidates, compare_strangers)
     weights = learn_weights(count_patterns(candidates, AGREEMENT_LEVELS), strangers, count, AGREEMENT_LEVELS)

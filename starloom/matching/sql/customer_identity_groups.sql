@@ -7,7 +7,9 @@ WITH RECURSIVE
         WHERE cst_id IS NOT NULL
     ),
     links AS MATERIALIZED (
-        SELECT a.cst_id AS reached, b.cst_id AS next FROM numbers AS a JOIN numbers AS b USING (number) WHERE number <> ''
+        SELECT a.cst_id AS reached, b.cst_id AS next
+        FROM numbers AS a JOIN numbers AS b USING (number)
+        WHERE number <> ''
     ),
     closure (customer_id, reached) AS (
         SELECT cst_id, cst_id FROM numbers

@@ -78,6 +78,7 @@ def category_sales_forecast(spark: SparkSession, source: Source, cutoff: date =
     warehouse = output_warehouse(spark, source)
     lines = open_layers(spark, source).fact_with("category").where("quantity > 0 AND category IS NOT NULL")
     forecast = warehouse.full_refresh(forecast_weeks(lines, cutoff), FORECAST)
-    errors = forecast.selectExpr(*(f"double(sum(abs({name}_quantity - actual_quantity)))" for name in ("forecast", "baseline")))
+    misses = [F.abs(F.col(guess) - F.col("actual_quantity")) for guess in ("forecast_quantity", "baseline_quantity")]
+    errors = forecast.select(*map(F.sum, misses))
     record_quality(warehouse, "category_forecast", total_absolute_error=errors.first())
     return forecast

@@ -9,8 +9,10 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import fill_default
 from starloom.functions.text import UNKNOWN
 from starloom.models.scorecard import record_quality
+from starloom.plans.gold import PRODUCT
 from starloom.plans.layers import Source, open_layers, output_warehouse
 
 SUGGESTIONS = "gold.product_line_suggestions"
@@ -21,8 +23,9 @@ HASHED_TERMS = 1 << 16
 
 def predict_lines(products: DataFrame) -> DataFrame:
     """Add ``predicted_line`` and ``confidence``, learned from the rows whose ``role`` is ``train``."""
-    words = F.expr(r"regexp_extract_all(lower(coalesce(product_name, '')), r'[\p{L}\p{M}\p{N}]+', 0)")
-    described = products.withColumn("terms", F.array_union(words, F.array(F.concat_ws(":", F.lit("category"), "category_id"))))
+    words = F.regexp_extract_all(F.lower(fill_default("product_name", "")), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    category = F.concat_ws(":", F.lit("category"), "category_id")
+    described = products.withColumn("terms", F.array_union(words, F.array(category)))
     training = described.where("role = 'train'")
     if training.isEmpty():
         return products.selectExpr("*", "string(NULL) AS predicted_line", "double(NULL) AS confidence")
@@ -39,13 +42,17 @@ def predict_lines(products: DataFrame) -> DataFrame:
 def impute_product_line(spark: SparkSession, source: Source, test_from: date = date(2024, 1, 1)) -> DataFrame:
     """Suggest a line for every product; those that have one and start from ``test_from`` on test the guess."""
     warehouse = output_warehouse(spark, source)
-    role = F.when(F.col("product_line") == UNKNOWN, "unknown").when(F.col("start_date") >= test_from, "test").otherwise("train")
-    predicted = predict_lines(open_layers(spark, source).dim_products.withColumn("role", role))
-    suggestions = warehouse.full_refresh(
-        predicted.select("product_key", "product_number", "product_line", "role", "predicted_line", "confidence"), SUGGESTIONS
+    role = (
+        F.when(F.col("product_line") == UNKNOWN, "unknown")
+        .when(F.col("start_date") >= test_from, "test")
+        .otherwise("train")
     )
+    predicted = predict_lines(open_layers(spark, source).dimension(PRODUCT).withColumn("role", role))
+    columns = ["product_key", "product_number", "product_line", "role", "predicted_line", "confidence"]
+    suggestions = warehouse.full_refresh(predicted.select(*columns), SUGGESTIONS)
+
     commonest = suggestions.where("role = 'train'").select(F.mode("product_line", deterministic=True)).scalar()
     tested = suggestions.where("role = 'test'").withColumn("commonest_line", commonest)
-    accuracy = tested.selectExpr(*(f"avg(int({guess} = product_line))" for guess in ("predicted_line", "commonest_line")))
+    accuracy = tested.selectExpr("avg(int(predicted_line = product_line))", "avg(int(commonest_line = product_line))")
     record_quality(warehouse, "product_line", accuracy=accuracy.first())
     return suggestions

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.models.scorecard import record_quality
-from starloom.operators.baskets import frequent_pairs
+from starloom.operators.baskets import both_directions, frequent_pairs
 from starloom.operators.joins import enrich
 from starloom.operators.ordering import surrogate_key
-from starloom.operators.rows import labelled, spread, union_all
+from starloom.operators.rows import drop_null_keys, labelled, project, spread, union_all
 from starloom.plans.layers import Layers, Source, open_layers, output_warehouse
 from starloom.schemas import PRODUCTS, SALES
 from starloom.session import in_parallel
@@ -31,6 +31,11 @@ RULE_SMOOTHING = 5
 # The best-seller's prior score; the product of rank n gets this divided by n.
 POPULARITY_PRIOR = 0.06
 
+# Nearly every customer's unowned best-sellers lie within this many ranks.
+_SHORT_LIST = 100
+# A longer range of ranks is made in pieces of this length, in different tasks.
+_RANKS_PER_PIECE = 1000
+
 
 class Recommender:
     """Learns from purchases with ``customer_id``, ``product_number``, ``order_number`` and ``order_date``.
@@ -39,47 +44,22 @@ class Recommender:
     """
 
     def __init__(self, history: DataFrame):
-        self._history = history
         buyers = history.groupBy("product_number").agg(F.count_distinct("customer_id").alias("buyers"))
         self._ranks = surrogate_key(buyers, [F.desc("buyers"), "product_number"], "rank").drop("buyers")
-        self._owned = materialize(self._ranked(history).select("customer_id", "rank").distinct())
+        ranked = self._ranked(history)
+        self._owned, self._rules = in_parallel(
+            history.sparkSession,
+            lambda: materialize(ranked.select("customer_id", "rank").distinct()),
+            lambda: _learn_rules(ranked),
+        )
 
     def recommend(self, count: int) -> DataFrame:
         """Each customer's ``count`` best products that they do not own, with ``position`` and ``score``."""
-        evidence = enrich(self._owned.toDF("customer_id", "from_rank"), self._rules(), "from_rank", "inner")
-        return self._best_unowned(union_all([evidence.drop("from_rank"), self._leading_ranks(count)]), count)
-
-    def best_sellers(self, count: int) -> DataFrame:
-        """The list to beat: the same without any rules."""
-        return self._best_unowned(self._leading_ranks(count), count)
-
-    def _ranked(self, purchases: DataFrame) -> DataFrame:
-        return enrich(purchases, self._ranks, "product_number", "inner")
-
-    def _rules(self) -> DataFrame:
-        basket = F.xxhash64("customer_id", "order_date", "order_number").alias("basket")
-        items = materialize(self._ranked(self._history).select(basket, F.col("rank").alias("item")).distinct())
-        pairs = materialize(
-            frequent_pairs(items, MIN_RULE_ORDERS).selectExpr("stack(2, item_a, item_b, item_b, item_a) AS (from_rank, rank)", "baskets")
-        )
-        companions = pairs.groupBy("from_rank").agg(F.sum("baskets").alias("all_baskets"))
-        strength = F.col("baskets") / (F.col("all_baskets") + RULE_SMOOTHING)
-        rules = enrich(pairs, companions, "from_rank").select("from_rank", "rank", strength.alias("strength"))
-        return rules.where(F.col("strength") >= MIN_RULE_STRENGTH)
-
-    def _leading_ranks(self, count: int, chunk: int = 1000) -> DataFrame:
-        """For a customer who owns n products, the ranks 1 to n + count; long ranges are made in chunks."""
-        last = F.least(F.count("*") + count, F.lit(self._ranks.count())).alias("last")
-        chunks = self._owned.groupBy("customer_id").agg(last).selectExpr("*", f"explode(sequence(1L, last, {chunk})) AS first")
-        return spread(chunks, ["customer_id", "first"]).selectExpr(
-            "customer_id", f"explode(sequence(first, least(last, first + {chunk - 1}))) AS rank", "0D AS strength"
-        )
-
-    def _best_unowned(self, candidates: DataFrame, count: int) -> DataFrame:
+        evidence = enrich(self._owned.toDF("customer_id", "from_rank"), self._rules, "from_rank", "inner")
         scored = (
-            union_all([candidates, labelled(self._owned, owned=True)])
+            union_all([evidence.drop("from_rank"), self._leading_ranks(count), labelled(self._owned, owned=True)])
             .groupBy("customer_id", "rank")
-            .agg(F.sum("strength").alias("strength"), F.count("owned").alias("owned"))
+            .agg(F.zeroifnull(F.sum("strength")).alias("strength"), F.count("owned").alias("owned"))
             .where("owned = 0")
             .withColumn("score", F.col("strength") + POPULARITY_PRIOR / F.col("rank"))
         )
@@ -87,31 +67,79 @@ class Recommender:
         best = scored.withColumn("position", position).where(F.col("position") <= count)
         return enrich(best, self._ranks, "rank").select("customer_id", "position", "product_number", "score")
 
+    def best_seller_hits(self, later_purchases: DataFrame, count: int) -> int:
+        """How many customers went on to buy one of the ``count`` best-sellers that they lacked."""
+        new = enrich(self._ranked(later_purchases), self._owned, ["customer_id", "rank"], "anti")
+        best_new = new.groupBy("customer_id").agg(F.min("rank").alias("best_new"))
+        return (
+            enrich(self._owned, best_new, "customer_id", "inner")
+            .groupBy("customer_id", "best_new")
+            .agg(F.count_if(F.col("rank") < F.col("best_new")).alias("owned_ahead"))
+            .where(F.col("best_new") - F.col("owned_ahead") <= count)
+            .count()
+        )
+
+    def _ranked(self, purchases: DataFrame) -> DataFrame:
+        return enrich(purchases, self._ranks, "product_number", "inner")
+
+    def _leading_ranks(self, count: int) -> DataFrame:
+        """For each customer, ranks from 1 on that are sure to include ``count`` products they do not own."""
+        within_short_list = count + F.count_if(F.col("rank") <= _SHORT_LIST)
+        enough = F.when(within_short_list <= _SHORT_LIST, within_short_list).otherwise(count + F.count("*"))
+        pieces = (
+            self._owned.groupBy("customer_id")
+            .agg(F.least(enough, F.lit(self._ranks.count())).alias("last"))
+            .withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_RANKS_PER_PIECE))))
+        )
+        ranks = F.sequence("first", F.least("last", F.col("first") + _RANKS_PER_PIECE - 1))
+        return spread(pieces, ["customer_id", "first"]).select("customer_id", F.explode(ranks).alias("rank"))
+
+
+def _learn_rules(ranked_purchases: DataFrame) -> DataFrame:
+    """Stored rules of ``from_rank``, ``rank`` and ``strength``. A product's strengths add up to less than 1."""
+    basket = F.xxhash64("customer_id", "order_date", "order_number").alias("basket")
+    items = materialize(ranked_purchases.select(basket, F.col("rank").alias("item")).distinct())
+    pairs = both_directions(materialize(frequent_pairs(items, MIN_RULE_ORDERS)))
+    companions = pairs.groupBy("item").agg(F.sum("baskets").alias("all_baskets"))
+    strength = F.col("baskets") / (F.col("all_baskets") + RULE_SMOOTHING)
+    rules = enrich(pairs, companions, "item").select("item", "other", strength).toDF("from_rank", "rank", "strength")
+    return materialize(rules.where(F.col("strength") >= MIN_RULE_STRENGTH))
+
 
 def purchases(layers: Layers) -> DataFrame:
     """The dated sales lines that name a customer and a known product."""
-    lines = layers.silver(SALES).selectExpr(
-        "sls_cust_id AS customer_id", "sls_prd_key AS product_number", "sls_ord_num AS order_number", "sls_order_dt AS order_date"
-    )
+    columns = {
+        "customer_id": "sls_cust_id",
+        "product_number": "sls_prd_key",
+        "order_number": "sls_ord_num",
+        "order_date": "sls_order_dt",
+    }
+    lines = drop_null_keys(project(layers.silver(SALES), columns), ["customer_id", "order_date"])
     products = layers.silver(PRODUCTS).select("prd_key").distinct()
-    return enrich(lines.dropna(subset=["customer_id", "order_date"]), products, {"product_number": "prd_key"}, "semi")
+    return enrich(lines, products, {"product_number": "prd_key"}, "semi")
 
 
-def customers_hit(recommendations: DataFrame, later_purchases: DataFrame) -> float:
+def customers_hit(recommendations: DataFrame, later_purchases: DataFrame) -> int:
     """How many customers went on to buy something that was recommended to them."""
     bought = enrich(later_purchases, recommendations, ["customer_id", "product_number"], "semi")
-    return float(bought.select("customer_id").distinct().count())
+    return bought.select("customer_id").distinct().count()
 
 
-def product_recommendations(spark: SparkSession, source: Source, cutoff: date = date(2024, 7, 1), count: int = 10) -> DataFrame:
-    """Ten products for each customer who bought before ``cutoff``, none of which they had bought by then."""
+def product_recommendations(
+    spark: SparkSession, source: Source, cutoff: date = date(2024, 7, 1), count: int = 10
+) -> DataFrame:
+    """Ten products for each customer who bought before ``cutoff``, none of which they had bought by then.
+
+    How many customers later bought one of them is recorded against the best-seller list.
+    """
     warehouse = output_warehouse(spark, source)
     bought = materialize(purchases(open_layers(spark, source)))
-    recommender, later = Recommender(bought.where(F.col("order_date") < cutoff)), bought.where(F.col("order_date") >= cutoff)
+    recommender = Recommender(bought.where(F.col("order_date") < cutoff))
+    later = bought.where(F.col("order_date") >= cutoff)
     hits = in_parallel(
         spark,
         lambda: customers_hit(warehouse.full_refresh(recommender.recommend(count), RECOMMENDATIONS), later),
-        lambda: customers_hit(recommender.best_sellers(count), later),
+        lambda: recommender.best_seller_hits(later, count),
     )
     record_quality(warehouse, "product_recommendations", customers_hit=hits)
     return warehouse.scan(RECOMMENDATIONS)

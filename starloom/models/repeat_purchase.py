@@ -30,7 +30,11 @@ def snapshot(lines: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
         lines.withColumn("age", F.datediff(F.lit(cutoff), "sls_order_dt"))
         .where(F.col("age") > -horizon_days)
         .groupBy(F.col("sls_cust_id").alias("customer_id"), "sls_ord_num")
-        .agg(F.expr("min(if(age > 0, age, NULL)) AS age"), F.expr("max(age) AS oldest"), F.expr("bool_or(age <= 0) AS later"))
+        .agg(
+            F.min(F.when(F.col("age") > 0, F.col("age"))).alias("age"),
+            F.max("age").alias("oldest"),
+            F.bool_or(F.col("age") <= 0).alias("later"),
+        )
     )
     return (
         orders.groupBy("customer_id")
@@ -56,7 +60,9 @@ def _features() -> list[Column]:
 def _learn_probability(training: DataFrame) -> Column:
     """The fitted model as an expression, so that scoring stays in generated code."""
     features = _features()
-    examples = training.select(array_to_vector(F.array(*features)).alias("features"), F.expr("int(bought_again) AS label"))
+    examples = training.select(
+        array_to_vector(F.array(*features)).alias("features"), F.col("bought_again").cast("int").alias("label")
+    )
     model = LogisticRegression(regParam=0.001, tol=1e-4).fit(examples)
     evidence = sum_of(feature * float(weight) for feature, weight in zip(features, model.coefficients, strict=True))
     return 1 / (1 + F.exp(-model.intercept - evidence))
@@ -79,7 +85,8 @@ def predict_repeat_purchases(sales: DataFrame, cutoff: date, horizon_days: int)
         probability = _learn_probability(training)
     else:
         probability = F.lit((measured["returned"] + 1) / (measured["buyers"] + 2))
-    return buyers.select("customer_id", "prior_orders", "recency_days", "bought_again", probability.alias("probability"))
+    known = ["customer_id", "prior_orders", "recency_days", "bought_again"]
+    return buyers.select(*known, probability.alias("probability"))
 
 
 def _area_under_curve(predictions: DataFrame, score: str) -> float:
@@ -98,11 +105,11 @@ def repeat_purchase_model(
     sales = open_layers(spark, source).silver(SALES)
     predictions = warehouse.full_refresh(predict_repeat_purchases(sales, cutoff, horizon_days), PREDICTIONS)
     errors = predictions.selectExpr("avg(pow(probability - int(bought_again), 2))", "var_pop(int(bought_again))")
-    squared_error, area, area_by_recency = in_parallel(
+    squared_errors, *areas = in_parallel(
         spark,
         errors.first,
         lambda: _area_under_curve(predictions, "probability"),
         lambda: _area_under_curve(predictions, "-recency_days"),
     )
-    record_quality(warehouse, "repeat_purchase", mean_squared_error=squared_error, area_under_roc=(area, area_by_recency))
+    record_quality(warehouse, "repeat_purchase", mean_squared_error=squared_errors, area_under_roc=areas)
     return predictions

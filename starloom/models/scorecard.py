@@ -1,6 +1,7 @@
 """The record of how well each run of a model did."""
 
 import logging
+from collections.abc import Sequence
 
 from starloom.schemas import DOUBLE, TEXT, TIMESTAMP, schema_of
 from starloom.sources.tables import local_frame, utc_now
@@ -12,7 +13,7 @@ MODEL_QUALITY = "audit.model_quality"
 MODEL_QUALITY_SCHEMA = schema_of(model=TEXT, metric=TEXT, value=DOUBLE, baseline=DOUBLE, logged_at=TIMESTAMP)
 
 
-def record_quality(warehouse: Warehouse, model: str, **metrics: tuple[float | None, float | None]) -> None:
+def record_quality(warehouse: Warehouse, model: str, **metrics: Sequence[float | None]) -> None:
     """Append each metric's value for the model and for its baseline; null if nothing was held out."""
     logger.info("%s: %s", model, metrics)
     rows = [

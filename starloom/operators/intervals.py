@@ -58,7 +58,9 @@ def as_of_join(
     Versions are first reduced to periods that do not overlap. A long history is then divided into
     time buckets which become part of the join key, so a row meets only the versions near its day.
     """
-    winners = versions.where(F.isnotnull(key)).groupBy(key, start).agg(F.max(F.struct(*prefer)).alias("_winner"))
+    winners = materialize(
+        versions.where(F.isnotnull(key)).groupBy(key, start).agg(F.max(F.struct(*prefer)).alias("_winner"))
+    )
     until = F.lead(start).over(Window.partitionBy(key).orderBy(start))
     periods = winners.select(key, start, "_winner.*", until.alias("_until"))
 
@@ -75,8 +77,10 @@ def as_of_join(
 
     first = F.when(F.isnotnull(start), _time_bucket(start)).otherwise(0)
     last = F.when(F.isnotnull("_until"), _time_bucket("_until")).otherwise(F.zeroifnull("_last_bucket"))
-    bucketed_periods = enrich(periods, long_histories, key).select(
-        *periods.columns, F.explode(F.sequence(first, last)).alias("_bucket")
+    bucketed_periods = materialize(
+        enrich(periods, long_histories, key)
+        .withColumn("_bucket", F.explode(F.sequence(first, last)))
+        .select(*periods.columns, "_bucket")
     )
     bucketed_rows = enrich(rows, long_histories, key).select(
         *rows.columns, F.when(F.isnotnull(day), _time_bucket(day)).alias("_bucket")

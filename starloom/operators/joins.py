@@ -1,18 +1,32 @@
-"""Lookup joins that tolerate hot keys.
+"""Lookup joins that tolerate hot keys on either side.
 
 None of them forces a broadcast, since dimensions grow with the business. Spark broadcasts a side
-whose size it has found to be under its threshold. Otherwise it shuffles, and adaptive execution
-splits the partitions that a hot or null key has swollen.
+whose size it has found to be under its threshold, and shuffles otherwise.
+
+* A key that is hot among the *rows*, such as a counter account or null, is split by adaptive
+  execution. ``enrich`` writes the join so that it can be.
+* A key that is hot in the *lookup*, such as a placeholder id, cannot be split that way in a left
+  join. ``salted_lookup`` finds such keys first and deals their rows out.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import all_of
+from starloom.operators.rows import shuffle_partitions
+from starloom.operators.sketches import commonest_values
+from starloom.sources.staging import materialize
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
+# A prepared left join, to be applied with ``DataFrame.transform``.
+Lookup = Callable[[DataFrame], DataFrame]
+
+# A lookup key is salted from this many rows on. No more than ``MAX_HOT_KEYS`` keys can each hold 0.5%.
+HOT_KEY_ROWS = 50_000
+MAX_HOT_KEYS = 200
 
 
 def _key_pairs(on: JoinKeys) -> dict[str, str]:
@@ -21,14 +35,14 @@ def _key_pairs(on: JoinKeys) -> dict[str, str]:
     return {on: on} if isinstance(on, str) else {key: key for key in on}
 
 
-def _restated(keys: Sequence[str], side: str) -> list[str]:
-    """The key columns as new columns, whose partitioning Spark does not know.
+def _restated(keys: Sequence[str], side: str) -> dict[str, Column]:
+    """The key columns as new columns with the same values, whose partitioning Spark does not know.
 
     Adaptive execution splits a skewed join only if both inputs come straight from an exchange and
     nothing later relies on the join's partitioning. A lookup that was just grouped by the key, or
     a second join on the same key, would share an exchange and leave the hot key in one task.
     """
-    return [f"least(`{key}`, `{key}`) AS _{side}_key_{index}" for index, key in enumerate(keys)]
+    return {f"_{side}_key_{index}": F.least(key, key) for index, key in enumerate(keys)}
 
 
 def enrich(
@@ -48,24 +62,71 @@ def enrich(
     further test that a match must pass.
     """
     pairs = _key_pairs(on)
-    payload = [f"`{column}`" for column in lookup.columns if column not in pairs.values()]
-    left = rows.selectExpr("*", *_restated(list(pairs), "left"))
-    right = lookup.selectExpr(*payload, *_restated(list(pairs.values()), "right"))
-    equals = "<=>" if match_nulls else "="
-    tests = [F.expr(f"_left_key_{index} {equals} _right_key_{index}") for index in range(len(pairs))]
-    joined = left.join(right, all_of(tests if condition is None else [*tests, condition]), how)
-    return joined.drop(*(f"_{side}_key_{index}" for side in ("left", "right") for index in range(len(pairs))))
+    ours, theirs = _restated(list(pairs), "left"), _restated(list(pairs.values()), "right")
+    tests = [
+        F.equal_null(left, right) if match_nulls else F.col(left) == F.col(right)
+        for left, right in zip(ours, theirs, strict=True)
+    ]
+    if condition is not None:
+        tests.append(condition)
+    joined = rows.withColumns(ours).join(lookup.withColumns(theirs).drop(*pairs.values()), all_of(tests), how)
+    return joined.drop(*ours, *theirs)
+
+
+def salted_lookup(lookup: DataFrame, on: str | Mapping[str, str], hot_rows: int = HOT_KEY_ROWS) -> Lookup:
+    """A left ``enrich`` on one key, for a lookup in which a key may repeat any number of times.
+
+    The lookup's key column is sketched now. The rows of a hot key are then dealt over all shuffle
+    partitions, and a row that looks the key up visits each of them.
+    """
+    ((ours, theirs),) = _key_pairs(on).items()
+    leaders = commonest_values(lookup, theirs, MAX_HOT_KEYS).collect()
+    hot_keys = [leader.value for leader in leaders if leader.estimated_rows >= hot_rows]
+    if not hot_keys:
+        return partial(enrich, lookup=lookup, on=on)
+
+    salts = shuffle_partitions(lookup.sparkSession)
+    # The input partition tells copies apart and, unlike a random salt, is the same in a retried task.
+    salt = F.pmod(F.hash(*lookup.columns, F.spark_partition_id()), F.lit(salts))
+    dealt = lookup.withColumns(
+        {"_salt": F.when(F.col(theirs).isin(hot_keys), salt).otherwise(0), "_found": F.lit(True)}
+    )
+    last_salt = F.when(F.col(ours).isin(hot_keys), salts - 1).otherwise(0)
+
+    def join(rows: DataFrame) -> DataFrame:
+        visits = rows.withColumn("_salt", F.explode(F.sequence(F.lit(0), last_salt)))
+        joined = enrich(visits, dealt, {ours: theirs, "_salt": "_salt"})
+        # A hot key has matches, so its visits to salts that got no rows are not misses.
+        return joined.where(F.isnotnull("_found") | (last_salt == 0)).drop("_salt", "_found")
+
+    return join
+
+
+def repeat_lookup(lookup: DataFrame, key: str) -> Lookup:
+    """A left join that adds no columns, so that all it does is repeat a row once per match.
+
+    Only keys that occur more than once matter for that. They are counted and stored now, and are
+    usually few enough to be broadcast even where the whole lookup is not.
+    """
+    counts = lookup.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").cast("int").alias("_matches"))
+    repeats = materialize(counts.where("_matches > 1"))
+
+    def join(rows: DataFrame) -> DataFrame:
+        copies = F.explode_outer(F.array_repeat(F.lit(True), F.col("_matches")))
+        return enrich(rows, repeats, key).withColumn("_copy", copies).drop("_matches", "_copy")
+
+    return join
 
 
 def lookup_key(facts: DataFrame, dimension: DataFrame, on: Mapping[str, str], *columns: str) -> DataFrame:
     """Swap a fact's natural key for ``columns`` of the dimension, usually its surrogate key.
 
-    A fact without a match stays, with nulls. Only the named columns travel with the join.
+    ``on`` maps the fact's column to the dimension's. A fact without a match stays, with nulls.
+    Only the named columns travel with the join.
     """
-    natural_keys = [F.col(theirs).alias(ours) for ours, theirs in on.items()]
-    swapped = [ours for ours in on if ours not in columns]
-    wanted = [column for column in columns if column not in on]
-    return enrich(facts, dimension.select(*natural_keys, *wanted), list(on)).drop(*swapped)
+    ((ours, theirs),) = on.items()
+    lookup = dimension.select(F.col(theirs).alias(ours), *columns)
+    return facts.transform(salted_lookup(lookup, ours)).drop(ours)
 
 
 def flag_known(rows: DataFrame, master: DataFrame, on: JoinKeys, flag: str) -> DataFrame:

@@ -14,13 +14,10 @@ from itertools import accumulate
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import ColumnOrName
+from starloom.functions.columns import ColumnOrName, place_in_partition
 from starloom.operators.joins import enrich
 from starloom.sources.staging import materialize
 
-# monotonically_increasing_id() keeps the row's place within its partition in the low 33 bits.
-_PLACE_MASK = (1 << 33) - 1
-
 
 def _sorted_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     """The rows with ``_slice`` and their ``_place`` in it, both counted from 0.
@@ -29,11 +26,7 @@ def _sorted_slices(df: DataFrame, order: Sequence[ColumnOrName]) -> DataFrame:
     and, unlike a random salt, is the same when a lost task is run again.
     """
     ordered = df.withColumn("_origin", F.spark_partition_id()).orderBy(*order, "_origin").drop("_origin")
-    return materialize(
-        ordered.selectExpr(
-            "*", "spark_partition_id() AS _slice", f"monotonically_increasing_id() & {_PLACE_MASK} AS _place"
-        )
-    )
+    return materialize(ordered.withColumns({"_slice": F.spark_partition_id(), "_place": place_in_partition()}))
 
 
 def surrogate_key(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> DataFrame:

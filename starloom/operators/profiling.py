@@ -24,7 +24,8 @@ def profile_columns(df: DataFrame, max_text_length: int = 50) -> DataFrame:
     Cells are unpivoted and counted per value, so only distinct values are shuffled. A cell keeps
     its type in a slot for that type, because extremes must not be taken on text.
     """
-    slots = {kind: f"_slot_{n}" for n, kind in enumerate(dict.fromkeys([T.StringType(), *(f.dataType for f in df.schema)]))}
+    kinds = dict.fromkeys([T.StringType(), *(column.dataType for column in df.schema)])
+    slots = {kind: f"_slot_{number}" for number, kind in enumerate(kinds)}
     cells = ", ".join(
         ", ".join([str(index), *(f"`{column.name}`" if kind == column.dataType else "NULL" for kind in slots)])
         for index, column in enumerate(df.schema)

@@ -18,7 +18,7 @@ def distribution(df: DataFrame, by: Sequence[str], value: str, *measures: Column
 
     Further aggregates per value can be taken in the same pass as ``measures``.
     """
-    counts = df.where(F.isnotnull(value)).groupBy(*by, value).agg(F.count("*").alias("rows"), *measures)
+    counts = df.groupBy(*by, value).agg(F.count(value).alias("rows"), *measures).where("rows > 0")
     return running_totals(counts, by, [value], {"rows_so_far": "rows"}, overall={"group_rows": "rows"})
 
 

@@ -4,7 +4,7 @@ from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import wall_clock
@@ -40,10 +40,19 @@ def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)
 
 
+def rebalanced(df: DataFrame, column: str) -> DataFrame:
+    """Ahead of a partitioned write: a rare value's rows in one task, and a common one's over several."""
+    return df.hint("rebalance", column)
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Hash the rows over all shuffle partitions, ahead of work that is large for their size.
 
     Adaptive execution merges partitions by their bytes and cannot know that each row is about to
     turn into many. It leaves an explicit number of partitions alone.
     """
-    return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *keys)
+    return df.repartition(shuffle_partitions(df.sparkSession), *keys)

@@ -36,7 +36,9 @@ def _cuts(pieces: int, max_edits: int) -> str:
 
 def _signatures(texts: DataFrame, max_edits: int, kept_pieces: dict[int, int]) -> DataFrame:
     """``id``, ``signature`` and whether it is ``own``: cut from the text as the shorter of a pair."""
-    cases = " ".join(f"WHEN block_size >= {size} THEN {_cuts(kept + max_edits, max_edits)}" for size, kept in kept_pieces.items())
+    cases = " ".join(
+        f"WHEN block_size >= {size} THEN {_cuts(kept + max_edits, max_edits)}" for size, kept in kept_pieces.items()
+    )
     removed = [f"cut[{1 + index}]" for index in range(max_edits)]
     growth = [f"cut[{1 + max_edits + index}]" for index in range(max_edits)]
 
@@ -79,4 +81,6 @@ def similar_texts(texts: DataFrame, max_edits: int, kept_pieces: dict[int, int]
     )
     for end in ("a", "b"):
         candidates = enrich(candidates, texts.selectExpr(f"id AS {end}", f"text AS text_{end}"), end, "inner")
-    return candidates.select("a", "b", F.levenshtein("text_a", "text_b", max_edits).alias("distance")).where("distance >= 0")
+    # Beyond its threshold, levenshtein gives up early and returns -1.
+    distance = F.levenshtein("text_a", "text_b", max_edits)
+    return candidates.select("a", "b", distance.alias("distance")).where("distance >= 0")

@@ -7,16 +7,18 @@ Lookups keep unmatched rows, and a key that repeats on the looked-up side multip
 thus shows what the sources say, and the quality checks report where that is too much or too little.
 """
 
-from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from starloom.functions.text import prefer_source
 from starloom.operators.intervals import current_versions
-from starloom.operators.joins import enrich, lookup_key
+from starloom.operators.joins import enrich, lookup_key, salted_lookup
 from starloom.operators.ordering import surrogate_key
 from starloom.operators.rows import project
 from starloom.schemas import GOLD
+from starloom.session import in_parallel
 
 # Gold column: the silver column that it comes from.
 CUSTOMER_LINEAGE = {
@@ -51,15 +53,35 @@ SALES_LINEAGE = {
     "quantity": "sls_quantity",
     "price": "sls_price",
 }
+FACT_COLUMNS = {column: SALES_LINEAGE.get(column, column) for column in GOLD["fact_sales"].names}
 
 # The orders in which surrogate keys are handed out. Each tells all different rows apart.
 CUSTOMER_KEY_ORDER = ("customer_id", "country", "gender", "birthdate")
 PRODUCT_KEY_ORDER = tuple(dict.fromkeys(["start_date", "product_number", *PRODUCT_LINEAGE]))
 
 
+@dataclass(frozen=True)
+class Dimension:
+    """A dimension of the star, and the silver sales column that holds its natural key."""
+
+    name: str
+    table: str
+    surrogate_key: str
+    natural_key: str
+    sales_column: str
+
+
+PRODUCT = Dimension("product", "dim_products", "product_key", "product_number", "sls_prd_key")
+CUSTOMER = Dimension("customer", "dim_customers", "customer_key", "customer_id", "sls_cust_id")
+DIMENSIONS = (PRODUCT, CUSTOMER)
+
+
 def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """The customer dimension before numbering. The CRM leads on gender and the ERP fills its gaps."""
-    merged = enrich(enrich(customers, demographics, {"cst_key": "cid"}), locations, {"cst_key": "cid"})
+    add_demographics, add_location = in_parallel(
+        customers.sparkSession, *(partial(salted_lookup, erp, {"cst_key": "cid"}) for erp in (demographics, locations))
+    )
+    merged = customers.transform(add_demographics).transform(add_location)
     return project(merged.withColumn("cst_gndr", prefer_source("cst_gndr", "gen")), CUSTOMER_LINEAGE)
 
 
@@ -76,17 +98,8 @@ def build_dim_products(products: DataFrame, categories: DataFrame) -> DataFrame:
     return surrogate_key(product_rows(products, categories), PRODUCT_KEY_ORDER, "product_key")
 
 
-def sales_with_attributes(
-    sales: DataFrame, products: DataFrame, customers: DataFrame, attributes: Sequence[str]
-) -> DataFrame:
-    """The fact's rows and measures, with the named columns of the two dimensions."""
-    lines = sales.withColumnsRenamed({silver: gold for gold, silver in SALES_LINEAGE.items()})
-    for dimension, on in ((products, {"sls_prd_key": "product_number"}), (customers, {"sls_cust_id": "customer_id"})):
-        lines = lookup_key(lines, dimension, on, *(name for name in attributes if name in dimension.columns))
-    return lines.select(*SALES_LINEAGE, *attributes)
-
-
 def build_fact_sales(sales: DataFrame, dim_products: DataFrame, dim_customers: DataFrame) -> DataFrame:
     """Sales lines, in batch or as a stream, with the keys of their current product and their buyer."""
-    keyed = sales_with_attributes(sales, dim_products, dim_customers, ["product_key", "customer_key"])
-    return keyed.select(*GOLD["fact_sales"].names)
+    lines = lookup_key(sales, dim_products, {"sls_prd_key": "product_number"}, "product_key")
+    lines = lookup_key(lines, dim_customers, {"sls_cust_id": "customer_id"}, "customer_key")
+    return project(lines, FACT_COLUMNS)

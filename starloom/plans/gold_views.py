@@ -7,8 +7,8 @@ gives the same slices each time it is evaluated.
 from collections.abc import Callable, Mapping, Sequence
 
 from starloom.functions.text import UNKNOWN
-from starloom.plans.gold import CUSTOMER_KEY_ORDER, CUSTOMER_LINEAGE, PRODUCT_KEY_ORDER, PRODUCT_LINEAGE, SALES_LINEAGE
-from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, GOLD, LOCATIONS, PRODUCTS, SALES
+from starloom.plans.gold import CUSTOMER_KEY_ORDER, CUSTOMER_LINEAGE, FACT_COLUMNS, PRODUCT_KEY_ORDER, PRODUCT_LINEAGE
+from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
 _NUMBERED = """
 WITH entries AS ({rows}),
@@ -72,7 +72,7 @@ def star_views(qualify: Callable[[str], str], slices: int) -> dict[str, str]:
         LEFT JOIN {silver(CATEGORIES)} ON id = cat_id
     """
     fact = f"""
-        {_select({name: SALES_LINEAGE.get(name, name) for name in GOLD["fact_sales"].names})}
+        {_select(FACT_COLUMNS)}
         FROM {silver(SALES)}
         LEFT JOIN {qualify("gold.dim_products")} ON product_number = sls_prd_key
         LEFT JOIN {qualify("gold.dim_customers")} ON customer_id = sls_cust_id

@@ -1,14 +1,21 @@
-"""One way for checks and reports to reach bronze, silver and gold, wherever those come from."""
+"""One way for checks and reports to reach bronze, silver and gold, wherever those come from.
 
-from collections.abc import Callable
+A job takes a ``Source`` and calls ``open_layers`` on it. Given a folder of raw tables, silver and
+gold are derived on demand. Given a loaded warehouse, its stored tables are read.
+"""
+
+from collections.abc import Callable, Sequence
 from datetime import datetime
-from functools import cached_property
+from functools import partial
 from os import PathLike
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starloom.operators.joins import lookup_key
+from starloom.operators.joins import Lookup, enrich, flag_links, repeat_lookup, salted_lookup
+from starloom.operators.rows import project
 from starloom.plans import gold
+from starloom.plans.gold import CUSTOMER, DIMENSIONS, PRODUCT, SALES_LINEAGE, Dimension
 from starloom.plans.silver import clean_table
 from starloom.schemas import (
     CATEGORIES,
@@ -22,10 +29,15 @@ from starloom.schemas import (
     SILVER,
 )
 from starloom.session import in_parallel
+from starloom.sources.staging import materialize
 from starloom.sources.tables import read_input
 from starloom.sources.warehouse import Warehouse
 
 
+def _columns_of(dimension: Dimension, attributes: Sequence[str]) -> list[str]:
+    return [name for name in attributes if name in GOLD[dimension.table].names]
+
+
 class Layers:
     """Silver and gold derived on demand from the raw tables that ``bronze(name)`` returns."""
 
@@ -33,50 +45,79 @@ class Layers:
         self.spark = spark
         self.bronze = bronze
         self.as_of = as_of
+        self._numbered: dict[Dimension, DataFrame] = {}
 
     @staticmethod
     def from_folder(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_LOAD_TIME) -> "Layers":
         """Layers over a folder of raw Parquet tables."""
-        return Layers(spark, lambda table: read_input(spark, data_dir, table), as_of)
+        return Layers(spark, partial(read_input, spark, data_dir), as_of)
 
     def silver(self, table: str) -> DataFrame:
         return clean_table(table, self.bronze(table), self.as_of)
 
-    @property
-    def customer_rows(self) -> DataFrame:
-        """The customer dimension without its surrogate key, which spares a sort."""
-        return gold.customer_rows(self.silver(CUSTOMERS), self.silver(DEMOGRAPHICS), self.silver(LOCATIONS))
-
-    @property
-    def product_rows(self) -> DataFrame:
-        """The product dimension without its surrogate key, which spares a sort."""
-        return gold.product_rows(self.silver(PRODUCTS), self.silver(CATEGORIES))
-
-    @cached_property
-    def dim_customers(self) -> DataFrame:
-        return gold.build_dim_customers(self.silver(CUSTOMERS), self.silver(DEMOGRAPHICS), self.silver(LOCATIONS))
+    def dimension(self, dimension: Dimension) -> DataFrame:
+        """The dimension with its surrogate key. It is numbered once, when it is first asked for."""
+        if dimension not in self._numbered:
+            build = gold.build_dim_products if dimension == PRODUCT else gold.build_dim_customers
+            self._numbered[dimension] = build(*self._silver_sources(dimension))
+        return self._numbered[dimension]
 
-    @cached_property
-    def dim_products(self) -> DataFrame:
-        return gold.build_dim_products(self.silver(PRODUCTS), self.silver(CATEGORIES))
-
-    @property
     def fact_sales(self) -> DataFrame:
         return self.fact_with("product_key", "customer_key").select(*GOLD["fact_sales"].names)
 
+    def linked_fact(self) -> DataFrame:
+        """The fact with ``has_product_key`` and ``has_customer_key``: whether each finds its dimension row."""
+        # These keys come straight from the dimensions, so only a null one can find nothing.
+        keys = [dimension.surrogate_key for dimension in DIMENSIONS]
+        return self.fact_sales().withColumns({f"has_{key}": F.isnotnull(key) for key in keys})
+
     def fact_with(self, *attributes: str) -> DataFrame:
         """The fact's rows and measures, with the named columns of the two dimensions.
 
-        The attributes ride along with the natural-key lookups, so the sales lines are joined to
-        each dimension once instead of twice. A dimension is numbered only if its key is asked for.
+        Each dimension is joined once and does no more work than the attributes call for.
+        """
+        add_product, add_customer = in_parallel(
+            self.spark, *(partial(self._lookup, dimension, attributes) for dimension in DIMENSIONS)
+        )
+        return self._lines().transform(add_product).transform(add_customer).select(*SALES_LINEAGE, *attributes)
+
+    def fact_apart_from(self, dimension: Dimension, *attributes: str) -> tuple[DataFrame, DataFrame]:
+        """``fact_with`` short of its join to ``dimension``: the lines, and that dimension's ``members``.
+
+        Both have the column ``dimension.name`` to be joined on. A report that first sums the lines
+        per member joins those totals instead of every line.
         """
-        products, customers, sales = in_parallel(
-            self.spark,
-            lambda: self.dim_products if "product_key" in attributes else self.product_rows,
-            lambda: self.dim_customers if "customer_key" in attributes else self.customer_rows,
-            lambda: self.silver(SALES),
+        other = CUSTOMER if dimension == PRODUCT else PRODUCT
+        add_other, members = in_parallel(
+            self.spark, partial(self._lookup, other, attributes), partial(self.members, dimension, *attributes)
         )
-        return gold.sales_with_attributes(sales, products, customers, attributes)
+        return self._lines().transform(add_other).drop(other.name), members
+
+    def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
+        """The dimension's columns among ``attributes``, after the link by which sales lines refer to it."""
+        columns = _columns_of(dimension, attributes)
+        if dimension.surrogate_key in columns:
+            rows = self.dimension(dimension)
+        else:
+            unnumbered = gold.product_rows if dimension == PRODUCT else gold.customer_rows
+            rows = unnumbered(*self._silver_sources(dimension))
+        return rows.select(F.col(dimension.natural_key).alias(dimension.name), *columns)
+
+    def _silver_sources(self, dimension: Dimension) -> list[DataFrame]:
+        tables = (PRODUCTS, CATEGORIES) if dimension == PRODUCT else (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)
+        return [self.silver(table) for table in tables]
+
+    def _lines(self) -> DataFrame:
+        """The fact's measures, with a link to each dimension under that dimension's name."""
+        links = {dimension.name: dimension.sales_column for dimension in DIMENSIONS}
+        return project(self.silver(SALES), {**SALES_LINEAGE, **links})
+
+    def _lookup(self, dimension: Dimension, attributes: Sequence[str]) -> Lookup:
+        columns, members = _columns_of(dimension, attributes), self.members(dimension, *attributes)
+        if not columns:
+            return repeat_lookup(members, dimension.name)
+        # Spark needs a measured size to broadcast a small lookup. A numbered dimension has one already.
+        return salted_lookup(members if dimension.surrogate_key in columns else materialize(members), dimension.name)
 
 
 class StoredBronze(Layers):
@@ -95,35 +136,31 @@ class StoredSilver(StoredBronze):
 
 
 class StoredGold(StoredSilver):
-    """All three layers as a warehouse holds them, with gold as tables or as views."""
+    """All three layers as a warehouse holds them. Lines refer to dimensions by surrogate key."""
 
-    def _gold(self, table: str) -> DataFrame:
-        return self.warehouse.scan(f"gold.{table}").select(*GOLD[table].names)
+    def dimension(self, dimension: Dimension) -> DataFrame:
+        return self._gold(dimension.table)
 
-    @property
-    def customer_rows(self) -> DataFrame:
-        return self.dim_customers.drop("customer_key")
+    def fact_sales(self) -> DataFrame:
+        return self._gold("fact_sales")
 
-    @property
-    def product_rows(self) -> DataFrame:
-        return self.dim_products.drop("product_key")
+    def linked_fact(self) -> DataFrame:
+        return flag_links(self.fact_sales(), {each.surrogate_key: self.dimension(each) for each in DIMENSIONS})
 
-    @property
-    def dim_customers(self) -> DataFrame:
-        return self._gold("dim_customers")
+    def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
+        link = F.col(dimension.surrogate_key).alias(dimension.name)
+        return self.dimension(dimension).select(link, *_columns_of(dimension, attributes))
 
-    @property
-    def dim_products(self) -> DataFrame:
-        return self._gold("dim_products")
+    def _gold(self, table: str) -> DataFrame:
+        return self.warehouse.scan(f"gold.{table}").select(*GOLD[table].names)
 
-    def fact_with(self, *attributes: str) -> DataFrame:
-        """The stored fact, joined by surrogate key to those dimensions that have something to add."""
-        fact = self._gold("fact_sales")
-        for table, key in (("dim_products", "product_key"), ("dim_customers", "customer_key")):
-            wanted = [name for name in attributes if name in GOLD[table].names]
-            if set(wanted) - {key}:
-                fact = lookup_key(fact, self._gold(table), {key: key}, *wanted)
-        return fact.select(*gold.SALES_LINEAGE, *attributes)
+    def _lines(self) -> DataFrame:
+        return self.fact_sales().withColumnsRenamed({each.surrogate_key: each.name for each in DIMENSIONS})
+
+    def _lookup(self, dimension: Dimension, attributes: Sequence[str]) -> Lookup:
+        if set(_columns_of(dimension, attributes)) <= {dimension.surrogate_key}:
+            return lambda lines: lines.withColumn(dimension.surrogate_key, F.col(dimension.name))
+        return partial(enrich, lookup=self.members(dimension, *attributes), on=dimension.name)
 
 
 Source = str | PathLike | Warehouse | Layers

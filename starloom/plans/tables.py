@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starloom.plans.gold import CUSTOMER, PRODUCT
 from starloom.plans.layers import Source, open_layers
 from starloom.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
@@ -33,14 +34,14 @@ def silver_locations(spark: SparkSession, source: Source) -> DataFrame:
 
 def dim_customers(spark: SparkSession, source: Source) -> DataFrame:
     """Customers with what the ERP knows of them, numbered 1 to N by customer id."""
-    return open_layers(spark, source).dim_customers
+    return open_layers(spark, source).dimension(CUSTOMER)
 
 
 def dim_products(spark: SparkSession, source: Source) -> DataFrame:
     """Current products with their category, numbered 1 to N by start date and product number."""
-    return open_layers(spark, source).dim_products
+    return open_layers(spark, source).dimension(PRODUCT)
 
 
 def fact_sales(spark: SparkSession, source: Source) -> DataFrame:
     """Cleaned sales lines with the surrogate keys of their product and customer."""
-    return open_layers(spark, source).fact_sales
+    return open_layers(spark, source).fact_sales()

@@ -1,15 +1,14 @@
 """A first look at what the source systems deliver."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starloom.operators.profiling import profile_columns
 from starloom.operators.rows import labelled, union_all
 from starloom.plans.layers import Source, open_layers
 from starloom.quality.rules import DECLARED_TEXT_WIDTH
-from starloom.schemas import BRONZE, EXTRACT_LINES, EXTRACTS
-from starloom.sources.csv_files import REJECTION_COLUMNS, split_lines, verdict, with_verdict
-from starloom.sources.tables import read_input
+from starloom.schemas import BRONZE, EXTRACT_LINES
+from starloom.sources.csv_files import REJECTION_COLUMNS, parse_lines
+from starloom.sources.tables import data_lines, read_input
 from starloom.sources.warehouse import Warehouse
 
 REJECTED_LINES = "audit.rejected_csv_lines"
@@ -23,16 +22,14 @@ def profile_raw_columns(spark: SparkSession, source: Source) -> DataFrame:
     ).drop("total_length")
 
 
-def unloadable_lines(delivery: DataFrame) -> DataFrame:
-    """The delivered lines that a bronze load would reject, found in one pass over all extracts."""
-    extract = F.col("extract_name")
-    data_lines = split_lines(delivery.where(extract.isin(*EXTRACTS.values()) & (F.col("line_no") != 1)))
-    by_extract = F.coalesce(*(F.when(extract == name, verdict(BRONZE[table])) for table, name in EXTRACTS.items()))
-    rejected = with_verdict(data_lines, by_extract).where("reason IS NOT NULL")
-    return rejected.select("file_id", "line_no", "extract_name", *REJECTION_COLUMNS)
-
-
 def rejected_csv_lines(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
-    """Quarantine the delivery's unloadable lines with their place and reason; returns the stored rows."""
+    """Quarantine the delivered lines that a bronze load would reject; returns them with place and reason."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    return warehouse.full_refresh(unloadable_lines(read_input(spark, data_dir, EXTRACT_LINES)), REJECTED_LINES)
+    delivery = read_input(spark, data_dir, EXTRACT_LINES)
+    rejected = union_all(
+        parse_lines(data_lines(delivery, table), schema)
+        .where("reason IS NOT NULL")
+        .select("file_id", "line_no", "extract_name", *REJECTION_COLUMNS)
+        for table, schema in BRONZE.items()
+    )
+    return warehouse.full_refresh(rejected, REJECTED_LINES)

@@ -39,7 +39,9 @@ def check_outer_spaces(spark: SparkSession, source: Source) -> DataFrame:
     """Names and category labels that start or end with a space, and how many rows hold each."""
     layers = open_layers(spark, source)
     values = union_all(
-        labelled(both_layers(layers, table, columns).unpivot("layer", columns, "column_name", "value"), table_name=table)
+        both_layers(layers, table, columns)
+        .unpivot("layer", columns, "column_name", "value")
+        .withColumn("table_name", F.lit(table))
         for table, columns in TRIMMED_COLUMNS.values()
     )
     return distinct_values(check_trimmed(values, ["value"]), ["layer", "table_name", "column_name", "value"])

@@ -3,11 +3,12 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import any_of
 from starloom.functions.dates import month_of
 from starloom.functions.measures import total
 from starloom.functions.predicates import amounts_disagree, out_of_order
 from starloom.functions.text import loose_key
-from starloom.operators.checks import check_amounts, check_int_date, check_order, distinct_values
+from starloom.operators.checks import check_amounts, check_int_date, check_order, distinct_values, duplicate_keys
 from starloom.operators.joins import enrich, flag_known
 from starloom.operators.ordering import running_totals
 from starloom.operators.quantiles import distribution, median
@@ -16,6 +17,7 @@ from starloom.plans.layers import Source, open_layers, output_warehouse
 from starloom.plans.silver import SALES_DATES, SALES_FIGURES, clean_sales, sales_repairs
 from starloom.quality.rules import SALES_DATE_RANGE
 from starloom.schemas import CUSTOMERS, PRODUCTS, SALES, SILVER
+from starloom.sources.staging import materialize
 
 TRUSTED_SALES = "silver.trusted_sales"
 QUARANTINED_SALES = "audit.quarantined_sales"
@@ -90,9 +92,9 @@ def quarantine_sales(spark: SparkSession, source: Source) -> DataFrame:
     layers, warehouse = open_layers(spark, source), output_warehouse(spark, source)
     lines = clean_sales(layers.bronze(SALES), fill_missing_prices=True)
     tested = with_quarantine_reasons(lines, layers.bronze(CUSTOMERS), layers.silver(PRODUCTS))
-    routed = tested.withColumn("destination", F.when(F.col("reasons") == "", TRUSTED_SALES).otherwise(QUARANTINED_SALES))
-    columns = SILVER[SALES].names
-    for files in warehouse.stage_split(routed, "destination", {TRUSTED_SALES: columns, QUARANTINED_SALES: tested.columns}):
+    destination = F.when(F.col("reasons") == "", TRUSTED_SALES).otherwise(QUARANTINED_SALES)
+    tables = {TRUSTED_SALES: SILVER[SALES].names, QUARANTINED_SALES: tested.columns}
+    for files in warehouse.stage_split(tested.withColumn("destination", destination), "destination", tables):
         warehouse.publish(files)
     return union_all(
         [
@@ -133,28 +135,30 @@ def unmatched_sales_keys(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def check_order_consistency(spark: SparkSession, source: Source) -> DataFrame:
-    """Orders whose lines name several buyers or dates, or that hold copies of a line."""
+    """Orders whose lines name several buyers or dates, or that hold copies of a line.
+
+    Most orders agree with themselves, and their lowest and highest buyer and date show that in
+    one cheap pass. Distinct values are counted only for the others.
+    """
     lines = drop_null_keys(open_layers(spark, source).silver(SALES), ["sls_ord_num"])
     surplus = F.col("row_count") - 1
-    headers = (
-        distinct_values(lines, lines.columns)
-        .groupBy("sls_ord_num", "sls_cust_id", "sls_order_dt")
-        .agg(
-            F.sum("row_count").alias("lines"),
-            F.sum(surplus).alias("surplus_lines"),
-            total(surplus * F.col("sls_sales")).alias("surplus_amount"),
-        )
+    copies = (
+        duplicate_keys(lines, lines.columns)
+        .groupBy("sls_ord_num")
+        .agg(F.sum(surplus).alias("surplus_lines"), total(surplus * F.col("sls_sales")).alias("surplus_amount"))
     )
+    disagrees = any_of(F.min(column) < F.max(column) for column in ("sls_cust_id", "sls_order_dt"))
+    disputed = lines.groupBy("sls_ord_num").agg(disagrees.alias("disagrees")).where("disagrees").drop("disagrees")
+    suspects = materialize(disputed.join(copies, "sls_ord_num", "full").fillna(0, ["surplus_lines", "surplus_amount"]))
     return (
-        headers.groupBy(F.col("sls_ord_num").alias("order_number"))
+        enrich(lines, suspects, "sls_ord_num", "inner")
+        .groupBy(F.col("sls_ord_num").alias("order_number"), "surplus_lines", "surplus_amount")
         .agg(
-            F.sum("lines").alias("lines"),
+            F.count("*").alias("lines"),
             F.count_distinct("sls_cust_id").alias("customers"),
             F.count_distinct("sls_order_dt").alias("order_dates"),
-            F.sum("surplus_lines").alias("surplus_lines"),
-            F.sum("surplus_amount").alias("surplus_amount"),
         )
-        .where("customers > 1 OR order_dates > 1 OR surplus_lines > 0")
+        .select("order_number", "lines", "customers", "order_dates", "surplus_lines", "surplus_amount")
     )
 
 
@@ -162,7 +166,8 @@ def check_price_outliers(spark: SparkSession, source: Source, factor: int = 3, m
     """Lines priced more than ``factor`` times above or below their product's exact median price.
 
     Such a line can be consistent in itself, so the amount check does not see it. Products with
-    fewer than ``min_lines`` priced lines have no usual price.
+    fewer than ``min_lines`` priced lines have no usual price. The outlying prices are worked out
+    from counts per price, and only those few are looked up in the lines.
     """
     priced = (
         open_layers(spark, source)
@@ -170,12 +175,15 @@ def check_price_outliers(spark: SparkSession, source: Source, factor: int = 3, m
         .where("sls_prd_key IS NOT NULL AND sls_price > 0")
         .select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_price")
     )
-    usual = (
-        distribution(priced, ["sls_prd_key"], "sls_price")
-        .groupBy("sls_prd_key")
-        .agg(F.sum("rows").alias("product_lines"), median("sls_price").alias("median_price"))
-        .where(F.col("product_lines") >= min_lines)
+    prices = distribution(priced, ["sls_prd_key"], "sls_price").where(F.col("group_rows") >= min_lines)
+    usual = prices.groupBy("sls_prd_key").agg(
+        F.sum("rows").alias("product_lines"), median("sls_price").alias("median_price")
     )
     price, middle = F.col("sls_price"), F.col("median_price")
     direction = F.when(price > middle * factor, "high").when(price * factor < middle, "low")
-    return enrich(priced, usual, "sls_prd_key", "inner").withColumn("direction", direction).where("direction IS NOT NULL")
+    outlying = (
+        enrich(prices.select("sls_prd_key", "sls_price"), usual, "sls_prd_key", "inner")
+        .withColumn("direction", direction)
+        .where("direction IS NOT NULL")
+    )
+    return enrich(priced, materialize(outlying), ["sls_prd_key", "sls_price"], "inner")

@@ -1,40 +1,49 @@
 """Where the star loses its links to sales lines or multiplies them."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import parse_int_date
 from starloom.functions.measures import total, totals
-from starloom.operators.joins import orphans
-from starloom.operators.rows import drop_null_keys, labelled, union_all
-from starloom.plans.layers import Source, open_layers
+from starloom.operators.joins import enrich
+from starloom.operators.rows import drop_null_keys, union_all
+from starloom.plans.gold import DIMENSIONS, Dimension
+from starloom.plans.layers import Layers, Source, open_layers
 from starloom.schemas import GOLD, SALES
 from starloom.session import in_parallel
+from starloom.sources.staging import materialize
 
 
 def check_fact_orphans(spark: SparkSession, source: Source) -> DataFrame:
     """Fact rows that link to no customer or no product; ``missing`` says which, or ``both``."""
-    layers = open_layers(spark, source)
-    unlinked = orphans(layers.fact_sales, {"customer_key": layers.dim_customers, "product_key": layers.dim_products})
+    unlinked = open_layers(spark, source).linked_fact().where("NOT (has_customer_key AND has_product_key)")
     missing = F.when(F.col("has_product_key"), "customer").when(F.col("has_customer_key"), "product").otherwise("both")
     return unlinked.select(*GOLD["fact_sales"].names, missing.alias("missing"))
 
 
-def _fanout(dimension: DataFrame, natural_key: str, surrogate_key: str, sales: DataFrame, sales_key: str) -> DataFrame:
-    repeated = (
-        drop_null_keys(dimension, [natural_key])
-        .groupBy(F.col(natural_key).alias("key"))
-        .agg(F.count("*").alias("duplicate_count"), F.min(surrogate_key).alias("first_key"))
+def _fanout(layers: Layers, dimension: Dimension) -> DataFrame:
+    repeated = materialize(
+        drop_null_keys(layers.dimension(dimension), [dimension.natural_key])
+        .groupBy(F.col(dimension.natural_key).alias("key"))
+        .agg(F.count("*").alias("duplicate_count"), F.min(dimension.surrogate_key).alias("first_key"))
         .where("duplicate_count > 1")
     )
-    sold = sales.groupBy(F.col(sales_key).alias("key")).agg(F.count("*").alias("lines"), F.sum("sls_sales").alias("amount"))
-    return repeated.join(sold, "key", "left").selectExpr(
-        "string(key) AS natural_key",
+    sold = (
+        enrich(layers.silver(SALES), repeated.select("key"), {dimension.sales_column: "key"}, "semi")
+        .groupBy(F.col(dimension.sales_column).alias("key"))
+        .agg(F.count("*").alias("lines"), F.sum("sls_sales").alias("amount"))
+    )
+    surplus = F.col("duplicate_count") - 1
+    return repeated.join(sold, "key", "left").select(
+        F.lit(dimension.name).alias("dimension"),
+        F.col("key").cast("string").alias("natural_key"),
         "duplicate_count",
         "first_key",
-        "zeroifnull(lines) AS sales_lines",
-        "zeroifnull(lines) * (duplicate_count - 1) AS extra_rows",
-        "zeroifnull(amount) * (duplicate_count - 1) AS extra_amount",
+        F.zeroifnull("lines").alias("sales_lines"),
+        (F.zeroifnull("lines") * surplus).alias("extra_rows"),
+        (F.zeroifnull("amount") * surplus).alias("extra_amount"),
     )
 
 
@@ -44,14 +53,7 @@ def check_dimension_fanout(spark: SparkSession, source: Source) -> DataFrame:
     The excess is worked out from counts, so the multiplied fact is never built.
     """
     layers = open_layers(spark, source)
-    customers, products = in_parallel(spark, lambda: layers.dim_customers, lambda: layers.dim_products)
-    sales = layers.silver(SALES)
-    return union_all(
-        [
-            labelled(_fanout(customers, "customer_id", "customer_key", sales, "sls_cust_id"), dimension="customer"),
-            labelled(_fanout(products, "product_number", "product_key", sales, "sls_prd_key"), dimension="product"),
-        ]
-    )
+    return union_all(in_parallel(spark, *(partial(_fanout, layers, dimension) for dimension in DIMENSIONS)))
 
 
 def reconcile_layers(spark: SparkSession, source: Source) -> DataFrame:

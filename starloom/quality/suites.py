@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.measures import total
 from starloom.operators.checks import (
     check_amounts,
     check_key,
@@ -12,8 +13,8 @@ from starloom.operators.checks import (
     distinct_values,
     quality_report,
 )
-from starloom.operators.joins import flag_links
 from starloom.operators.rows import labelled, union_all
+from starloom.plans.gold import DIMENSIONS, Dimension
 from starloom.plans.layers import Layers, Source, open_layers, output_warehouse
 from starloom.plans.silver import SALES_FIGURES
 from starloom.quality.rules import CODED_COLUMNS, EARLIEST_BIRTHDATE, SALES_DATE_RANGE, TRIMMED_COLUMNS
@@ -46,11 +47,12 @@ def silver_suite(layers: Layers) -> DataFrame:
     return quality_report(checks, profiles)
 
 
-def _repeated_values(dimension: DataFrame, table_name: str, column: str) -> DataFrame:
-    counted = distinct_values(dimension, [column]).selectExpr(
-        "zeroifnull(sum(row_count)) AS rows_checked", f"count_if(row_count > 1 AND {column} IS NOT NULL) AS violations"
+def _repeated_values(layers: Layers, dimension: Dimension, column: str) -> DataFrame:
+    counted = distinct_values(layers.dimension(dimension), [column]).agg(
+        total("row_count").alias("rows_checked"),
+        F.count_if((F.col("row_count") > 1) & F.isnotnull(column)).alias("violations"),
     )
-    return labelled(counted, check_name=column, table_name=table_name)
+    return labelled(counted, check_name=column, table_name=dimension.table)
 
 
 def gold_suite(layers: Layers) -> DataFrame:
@@ -58,25 +60,25 @@ def gold_suite(layers: Layers) -> DataFrame:
 
     The four checks of the fact share one pass over it.
     """
-    linked = flag_links(layers.fact_sales, {"customer_key": layers.dim_customers, "product_key": layers.dim_products})
+    sales_lines = layers.silver(SALES).select(F.count("*")).scalar()
     fact_checks = (
-        linked.selectExpr(
+        layers.linked_fact()
+        .selectExpr(
             "count(*) AS rows_checked",
             "count_if(NOT has_customer_key) AS no_customer",
             "count_if(NOT has_product_key) AS no_product",
             "count_if(NOT has_customer_key OR NOT has_product_key) AS orphans",
         )
-        .withColumn("extra_rows", F.col("rows_checked") - layers.silver(SALES).selectExpr("count(*)").scalar())
+        .withColumn("extra_rows", F.col("rows_checked") - sales_lines)
         .unpivot("rows_checked", None, "check_name", "violations")
     )
-    checks = [
-        _repeated_values(layers.dim_customers, "dim_customers", "customer_key"),
-        _repeated_values(layers.dim_customers, "dim_customers", "customer_id"),
-        _repeated_values(layers.dim_products, "dim_products", "product_key"),
-        _repeated_values(layers.dim_products, "dim_products", "product_number"),
-        labelled(fact_checks, table_name="fact_sales"),
+    key_checks = [
+        _repeated_values(layers, dimension, column)
+        for dimension in DIMENSIONS
+        for column in (dimension.surrogate_key, dimension.natural_key)
     ]
-    return union_all(checks).withColumn("passed", F.col("violations") == 0)
+    checks = union_all([*key_checks, labelled(fact_checks, table_name="fact_sales")])
+    return checks.withColumn("passed", F.col("violations") == 0)
 
 
 def silver_quality_report(spark: SparkSession, source: Source) -> DataFrame:

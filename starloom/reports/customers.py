@@ -10,9 +10,11 @@ from starloom.functions.columns import fill_default, sum_of
 from starloom.functions.dates import completed_years, month_of
 from starloom.functions.measures import total, totals
 from starloom.functions.text import UNKNOWN
+from starloom.operators.joins import enrich
 from starloom.operators.ordering import running_totals
 from starloom.operators.quantiles import distribution, quantile
 from starloom.operators.rows import drop_null_keys
+from starloom.plans.gold import CUSTOMER
 from starloom.plans.layers import Source, open_layers
 from starloom.schemas import SALES
 from starloom.sources.staging import materialize
@@ -32,22 +34,19 @@ PRODUCT_LINE_COLUMNS = {
 
 def customer_behavior(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer, buying or not, with their orders, products, spending and first and last order."""
-    layers = open_layers(spark, source)
-    bought = (
-        layers.fact_with("customer_key", "product_key")
-        .where("customer_key IS NOT NULL")
-        .groupBy("customer_key")
-        .agg(
-            F.count_distinct("order_number").alias("orders"),
-            F.count_distinct("product_key").alias("products"),
-            *totals("sales_amount", "quantity"),
-            F.min("order_date").alias("first_order_date"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    lines, customers = open_layers(spark, source).fact_apart_from(
+        CUSTOMER, "customer_key", "customer_id", "country", "product_key"
+    )
+    bought = lines.groupBy("customer").agg(
+        F.count_distinct("order_number").alias("orders"),
+        F.count_distinct("product_key").alias("products"),
+        *totals("sales_amount", "quantity"),
+        F.min("order_date").alias("first_order_date"),
+        F.max("order_date").alias("last_order_date"),
     )
     return (
-        layers.dim_customers.select("customer_key", "customer_id", "country")
-        .join(bought, "customer_key", "left")
+        enrich(customers, bought, "customer")
+        .drop("customer")
         .fillna(0, ["orders", "products", "sales_amount", "quantity"])
         .withColumn("average_order_value", F.try_divide("sales_amount", "orders"))
     )
@@ -82,9 +81,8 @@ def customer_rfm_scores(spark: SparkSession, source: Source, levels: int = 5) ->
     values = buyers.withColumns(merits).unpivot([], list(merits), "score", "merit")
     boundaries = F.array(*(quantile("merit", Fraction(level, levels)) for level in range(1, levels)))
     limits = dict(distribution(values, ["score"], "merit").groupBy("score").agg(boundaries).collect())
-    return buyers.withColumns(
-        {name: sum_of((merit > limit).cast("int") for limit in limits.get(name, [])) + 1 for name, merit in merits.items()}
-    )
+    points = {name: sum_of((merits[name] > limit).cast("int") for limit in limits.get(name, [])) for name in merits}
+    return buyers.withColumns({name: gained + 1 for name, gained in points.items()})
 
 
 def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
@@ -96,7 +94,9 @@ def cohort_retention(spark: SparkSession, source: Source) -> DataFrame:
         .withColumn("cohort_month", F.min("month").over(Window.partitionBy("sls_cust_id")))
     )
     months_since = F.months_between("month", "cohort_month").cast("int").alias("months_since")
-    cells = active_months.groupBy("cohort_month", months_since).agg(F.count("*").alias("active_customers"), *totals("sales_amount"))
+    cells = active_months.groupBy("cohort_month", months_since).agg(
+        F.count("*").alias("active_customers"), *totals("sales_amount")
+    )
     lifetime = Window.partitionBy("cohort_month").orderBy("months_since")
     cohort_size = F.first("active_customers").over(lifetime)
     return cells.select(
@@ -129,7 +129,9 @@ def customer_order_history(spark: SparkSession, source: Source, dormant_days: in
     )
     gap = F.datediff("order_date", "previous_date")
     kind = F.when(gap.isNull(), "first").when(gap > dormant_days, "reactivated").otherwise("repeat")
-    return history.select(*orders.columns, "order_index", gap.alias("days_since_previous"), "sales_so_far", kind.alias("kind"))
+    return history.select(
+        *orders.columns, "order_index", gap.alias("days_since_previous"), "sales_so_far", kind.alias("kind")
+    )
 
 
 def sales_by_demographics(spark: SparkSession, source: Source) -> DataFrame:
@@ -140,10 +142,12 @@ def sales_by_demographics(spark: SparkSession, source: Source) -> DataFrame:
         .where("customer_key IS NOT NULL")
         .withColumn("age", completed_years("birthdate", "order_date"))
     )
-    age_band = F.coalesce(*(F.when(F.col("age") >= lowest, band) for band, lowest in AGE_BANDS.items()), F.lit(UNKNOWN))
-    product_line = fill_default("product_line", UNKNOWN)
-    return lines.groupBy(age_band.alias("age_band"), "gender", "marital_status").agg(
-        F.count_distinct("customer_key").alias("customers"),
-        *totals("sales_amount"),
-        *(total(F.when(product_line == line, F.col("sales_amount"))).alias(name) for line, name in PRODUCT_LINE_COLUMNS.items()),
+    bands = [F.when(F.col("age") >= lowest, band) for band, lowest in AGE_BANDS.items()]
+    age_band = F.coalesce(*bands, F.lit(UNKNOWN)).alias("age_band")
+    per_product_line = [
+        total(F.when(fill_default("product_line", UNKNOWN) == line, F.col("sales_amount"))).alias(name)
+        for line, name in PRODUCT_LINE_COLUMNS.items()
+    ]
+    return lines.groupBy(age_band, "gender", "marital_status").agg(
+        F.count_distinct("customer_key").alias("customers"), *totals("sales_amount"), *per_product_line
     )

@@ -1,10 +1,13 @@
 """Estimates from sketches: one pass over the data, and only summaries of fixed size are shuffled."""
 
+from math import ceil
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_of
-from starloom.operators.rows import drop_null_keys, labelled, union_all
+from starloom.operators.rows import drop_null_keys, union_all
+from starloom.operators.sketches import commonest_values
 from starloom.plans.layers import Source, open_layers, output_warehouse
 from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES, SILVER
 
@@ -18,8 +21,6 @@ ORDER_VALUE_PERCENTILES = (25, 50, 75, 90, 99)
 # A percentile's rank is off by at most the number of orders divided by this.
 PERCENTILE_ACCURACY = 2000
 
-# With this many counters a key's count is off by less than 0.1% of all lines.
-HEAVY_KEY_COUNTERS = 4096
 # Keys are reported from this estimated share on, which is safely between 0.5% and 1%.
 HEAVY_KEY_SHARE = 0.0075
 
@@ -78,7 +79,8 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
         .agg(F.year(F.min("sls_order_dt")).alias("order_year"), F.sum("sls_sales").alias("value"))
         .where("value IS NOT NULL")
     )
-    values = F.percentile_approx("value", [percentile / 100 for percentile in ORDER_VALUE_PERCENTILES], PERCENTILE_ACCURACY)
+    shares = [percentile / 100 for percentile in ORDER_VALUE_PERCENTILES]
+    values = F.percentile_approx("value", shares, PERCENTILE_ACCURACY)
     by_percentile = F.map_from_arrays(F.lit(list(ORDER_VALUE_PERCENTILES)), values)
     return (
         orders.groupBy("order_year")
@@ -88,22 +90,20 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
     )
 
 
-def heavy_keys(df: DataFrame, column: str, share: float = HEAVY_KEY_SHARE) -> DataFrame:
-    """The values estimated to hold ``share`` of a column's non-null rows, by a frequent-items sketch."""
-    sketch = f"approx_top_k(`{column}`, {int(1 / share) + 1}, {HEAVY_KEY_COUNTERS}) AS leaders"
-    return (
-        drop_null_keys(df, [column])
-        .selectExpr(sketch, "count(*) AS total_lines")
-        .selectExpr("inline(leaders)", "total_lines")
-        .where(F.col("count") >= F.col("total_lines") * share)
-        .selectExpr("string(item) AS key_value", "count AS estimated_lines", "total_lines")
-    )
-
-
 def approx_heavy_sales_keys(spark: SparkSession, source: Source) -> DataFrame:
     """The customers and products that hold 1% of the sales lines or more: the keys that skew joins."""
     lines = open_layers(spark, source).bronze(SALES)
-    return union_all(labelled(heavy_keys(lines, column), column_name=column) for column in ("sls_cust_id", "sls_prd_key"))
+    return union_all(
+        commonest_values(lines, column, ceil(1 / HEAVY_KEY_SHARE))
+        .where(F.col("estimated_rows") >= F.col("total_rows") * HEAVY_KEY_SHARE)
+        .select(
+            F.lit(column).alias("column_name"),
+            F.col("value").cast("string").alias("key_value"),
+            F.col("estimated_rows").alias("estimated_lines"),
+            F.col("total_rows").alias("total_lines"),
+        )
+        for column in ("sls_cust_id", "sls_prd_key")
+    )
 
 
 def approx_key_overlap(spark: SparkSession, source: Source) -> DataFrame:
@@ -128,11 +128,10 @@ def approx_key_overlap(spark: SparkSession, source: Source) -> DataFrame:
         ]
         return layers.silver(table).agg(F.array(*summaries).alias("summaries")).select(F.inline("summaries"))
 
-    sides = (
-        union_all(map(sketch_keys, SILVER))
-        .groupBy("join_name")
-        .agg(*(F.expr(f"first(struct(rows, sketch)) FILTER (WHERE side = '{side}') AS `{side}`") for side in ("left", "right")))
-    )
+    def summary_of(side: str) -> Column:
+        return F.first(F.when(F.col("side") == side, F.struct("rows", "sketch")), ignorenulls=True).alias(side)
+
+    sides = union_all(map(sketch_keys, SILVER)).groupBy("join_name").agg(summary_of("left"), summary_of("right"))
     left_keys, right_keys = F.theta_sketch_estimate("left.sketch"), F.theta_sketch_estimate("right.sketch")
     shared = F.theta_sketch_estimate(F.theta_intersection("left.sketch", "right.sketch"))
     return sides.select(

@@ -8,7 +8,9 @@ from starloom.functions.columns import fill_default
 from starloom.functions.measures import total, totals
 from starloom.functions.predicates import out_of_order
 from starloom.operators.intervals import as_of_join
+from starloom.operators.joins import enrich
 from starloom.operators.ordering import rank_descending, running_totals
+from starloom.plans.gold import PRODUCT
 from starloom.plans.layers import Source, open_layers
 from starloom.schemas import PRODUCTS, SALES
 
@@ -18,86 +20,66 @@ ABC_LIMITS = {"A": 80, "B": 95}
 
 def product_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Every product, sold or not, with its revenue, units, orders, buyers and rank in its category."""
-    layers = open_layers(spark, source)
-    sold = (
-        layers.fact_with("product_key", "customer_key")
-        .where("product_key IS NOT NULL")
-        .groupBy("product_key")
-        .agg(
-            *totals("sales_amount", "quantity"),
-            F.count_distinct("order_number").alias("orders"),
-            F.count_distinct("customer_key").alias("buyers"),
-            F.max("order_date").alias("last_order_date"),
-        )
+    lines, products = open_layers(spark, source).fact_apart_from(
+        PRODUCT, "product_key", "product_number", "product_name", "category", "customer_key"
+    )
+    sold = lines.groupBy("product").agg(
+        *totals("sales_amount", "quantity"),
+        F.count_distinct("order_number").alias("orders"),
+        F.count_distinct("customer_key").alias("buyers"),
+        F.max("order_date").alias("last_order_date"),
     )
-    products = layers.dim_products.select("product_key", "product_number", "product_name", "category")
-    measured = products.join(sold, "product_key", "left").fillna(0, ["sales_amount", "quantity", "orders", "buyers"])
-    return rank_descending(measured, ["category"], "sales_amount", "category_rank")
+    measured = enrich(products, sold, "product").fillna(0, ["sales_amount", "quantity", "orders", "buyers"])
+    return rank_descending(measured.drop("product"), ["category"], "sales_amount", "category_rank")
 
 
 def top_products_by_country(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:
     """The best-selling products of each country, with their share of its revenue."""
-    layers = open_layers(spark, source)
+    product = ["product_key", "product_number", "product_name"]
+    lines, products = open_layers(spark, source).fact_apart_from(PRODUCT, *product, "country")
     measures = totals("sales_amount", "quantity")
-    sold = layers.fact_with("product_key", "country").where("product_key IS NOT NULL")
+    sold = enrich(lines.groupBy("country", "product").agg(*measures), products, "product", "inner")
     # A country's total travels as a row without a product that sorts first. Only the leading rows
     # of each input partition are then shuffled, and no task sees all products of a country.
-    with_totals = (
-        sold.groupBy("country", "product_key")
-        .agg(*measures)
-        .groupingSets([["country", "product_key"], ["country"]], "country", "product_key")
-        .agg(*measures)
-    )
+    with_totals = sold.groupingSets([["country", *product], ["country"]], "country", *product).agg(*measures)
     ranking = Window.partitionBy("country").orderBy(F.isnotnull("product_key"), F.desc("sales_amount"), "product_key")
     leaders = with_totals.withColumn("row", F.row_number().over(ranking)).where(F.col("row") <= top + 1)
-    share = F.try_divide("sales_amount", F.first("sales_amount").over(Window.partitionBy("country").orderBy("row")))
-    return (
-        leaders.withColumns({"position": F.col("row") - 1, "country_share": share})
-        .join(layers.dim_products.select("product_key", "product_number", "product_name"), "product_key")
-        .select(
-            "country",
-            "position",
-            "product_key",
-            "product_number",
-            "product_name",
-            "sales_amount",
-            "quantity",
-            "country_share",
-        )
-    )
+    country_sales = F.first("sales_amount").over(Window.partitionBy("country").orderBy("row"))
+    return leaders.select(
+        "country",
+        (F.col("row") - 1).alias("position"),
+        *product,
+        "sales_amount",
+        "quantity",
+        F.try_divide("sales_amount", country_sales).alias("country_share"),
+    ).where("position > 0")
 
 
 def product_year_over_year(spark: SparkSession, source: Source) -> DataFrame:
     """Each product's yearly revenue beside that of the calendar year before and its own average."""
-    years = (
-        open_layers(spark, source)
-        .fact_with("product_key", "product_number")
-        .where("product_key IS NOT NULL AND order_date IS NOT NULL")
-        .groupBy("product_key", F.year("order_date").alias("order_year"), "product_number")
-        .agg(*totals("sales_amount"))
+    lines, products = open_layers(spark, source).fact_apart_from(PRODUCT, "product_key", "product_number")
+    sold = lines.groupBy("product", F.year("order_date").alias("order_year")).agg(*totals("sales_amount"))
+    years = enrich(sold.where("order_year IS NOT NULL"), products, "product", "inner").select(
+        "product_key", "order_year", "product_number", "sales_amount"
     )
     history = Window.partitionBy("product_key").orderBy("order_year")
     all_years = history.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     current, previous = F.col("sales_amount"), F.col("previous_sales")
+    trend = F.when(current > previous, "up").when(current < previous, "down").when(current == previous, "flat")
     return years.withColumn("previous_sales", F.sum(current).over(history.rangeBetween(-1, -1))).withColumns(
         {
             "growth": F.when(previous > 0, (current - previous) / previous),
             "average_sales": F.avg(current).over(all_years),
-            "trend": F.when(current > previous, "up").when(current < previous, "down").when(current == previous, "flat"),
+            "trend": trend,
         }
     )
 
 
 def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
     """Products with revenue, best first, in classes A, B and C by their cumulative share of it."""
-    earning = (
-        open_layers(spark, source)
-        .fact_with("product_key", "product_number")
-        .where("product_key IS NOT NULL")
-        .groupBy("product_key", "product_number")
-        .agg(*totals("sales_amount"))
-        .where("sales_amount > 0")
-    )
+    lines, products = open_layers(spark, source).fact_apart_from(PRODUCT, "product_key", "product_number")
+    sold = lines.groupBy("product").agg(*totals("sales_amount")).where("sales_amount > 0")
+    earning = enrich(products, sold, "product", "inner").drop("product")
     ranked = running_totals(
         earning,
         by=[],
@@ -105,11 +87,15 @@ def product_abc_classes(spark: SparkSession, source: Source) -> DataFrame:
         so_far={"position": F.lit(1), "sales_so_far": "sales_amount"},
         overall={"all_sales": "sales_amount"},
     )
-    exact = "decimal(25, 0)"
-    before, everything = F.expr("sales_so_far - sales_amount").cast(exact), F.col("all_sales").cast(exact)
-    abc_class = F.coalesce(*(F.when(before * 100 < everything * limit, name) for name, limit in ABC_LIMITS.items()), F.lit("C"))
+    # The limits are compared in whole numbers, so that a share of exactly 80% is not rounded either way.
+    before = F.expr("sales_so_far - sales_amount").cast("decimal(25, 0)")
+    everything = F.col("all_sales").cast("decimal(25, 0)")
+    classes = [F.when(before * 100 < everything * limit, name) for name, limit in ABC_LIMITS.items()]
     return ranked.select(
-        *earning.columns, "position", F.expr("sales_so_far / all_sales AS cumulative_share"), abc_class.alias("abc_class")
+        *earning.columns,
+        "position",
+        (F.col("sales_so_far") / F.col("all_sales")).alias("cumulative_share"),
+        F.coalesce(*classes, F.lit("C")).alias("abc_class"),
     )
 
 
@@ -119,11 +105,13 @@ def margin_by_subcategory(spark: SparkSession, source: Source) -> DataFrame:
     Lines without a positive cost, an amount or a quantity are counted but left out of the sums.
     """
     group = ["category", "subcategory", "product_line"]
+    costed = (F.col("cost") > 0) & F.isnotnull("sales_amount")
+    # Cleaning gives every product a product line, so only rows without a product lack one.
     lines = (
         open_layers(spark, source)
-        .fact_with("product_number", "cost", *group)
-        .where("product_number IS NOT NULL")
-        .withColumn("line_cost", F.when((F.col("cost") > 0) & F.isnotnull("sales_amount"), extended("quantity", "cost")))
+        .fact_with("cost", *group)
+        .where("product_line IS NOT NULL")
+        .withColumn("line_cost", F.when(costed, extended("quantity", "cost")))
     )
     revenue, cost = total(F.when(F.isnotnull("line_cost"), F.col("sales_amount"))), total("line_cost")
     return lines.groupBy(*group).agg(

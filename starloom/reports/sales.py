@@ -8,16 +8,19 @@ from pyspark.sql import functions as F
 from starloom.functions.dates import month_of
 from starloom.functions.measures import total, totals
 from starloom.operators.cubes import cube
-from starloom.operators.joins import lookup_key
+from starloom.operators.joins import enrich, lookup_key
 from starloom.operators.quantiles import distribution, quantile
+from starloom.plans.gold import CUSTOMER, PRODUCT
 from starloom.plans.layers import Source, open_layers
 from starloom.schemas import SALES
+from starloom.sources.staging import materialize
 
 
 def sales_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Lines, orders, units and revenue per product category, with its share of all revenue."""
     layers = open_layers(spark, source)
-    lines = lookup_key(layers.silver(SALES), layers.product_rows, {"sls_prd_key": "product_number"}, "category")
+    products = materialize(layers.members(PRODUCT, "product_number", "category").drop("product"))
+    lines = lookup_key(layers.silver(SALES), products, {"sls_prd_key": "product_number"}, "category")
     categories = lines.groupBy("category").agg(
         F.count("*").alias("lines"),
         F.count_distinct("sls_ord_num").alias("orders"),
@@ -29,18 +32,18 @@ def sales_by_category(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def sales_trends(spark: SparkSession, source: Source) -> DataFrame:
-    """Monthly revenue, units, orders and customers, with a running total and the change on the month before."""
-    months = (
-        open_layers(spark, source)
-        .fact_with("customer_key")
-        .where("order_date IS NOT NULL")
-        .groupBy(month_of("order_date").alias("order_month"))
-        .agg(
-            *totals("sales_amount", "quantity"),
-            F.count_distinct("order_number").alias("orders"),
-            F.count_distinct("customer_key").alias("customers"),
-        )
-    )
+    """Monthly revenue, units, orders and customers, with a running total and the change on the month before.
+
+    Lines are summed per buyer and month before they meet the customer dimension.
+    """
+    lines, customers = open_layers(spark, source).fact_apart_from(CUSTOMER, "customer_id")
+    dated = lines.withColumn("order_month", month_of("order_date"))
+    measures = totals("sales_amount", "quantity")
+    per_customer = enrich(dated.groupBy("order_month", "customer").agg(*measures), customers, "customer")
+    sold = per_customer.groupBy("order_month").agg(*measures, F.count("customer_id").alias("customers"))
+    orders = dated.groupBy("order_month").agg(F.count_distinct("order_number").alias("orders"))
+    months = sold.join(orders, "order_month").select("order_month", "sales_amount", "quantity", "orders", "customers")
+
     timeline = Window.orderBy("order_month")
     adjoins = F.lag("order_month").over(timeline) == F.add_months("order_month", -1)
     previous = F.when(adjoins, F.lag("sales_amount").over(timeline))
@@ -87,11 +90,12 @@ def daily_sales_moving_average(spark: SparkSession, source: Source) -> DataFrame
 
 def shipping_lead_times(spark: SparkSession, source: Source) -> DataFrame:
     """Days from order to shipping per country and year, and the share shipped after the due date."""
+    # A line that was shipped before it was ordered has no lead time, like one without dates.
+    days = F.datediff("shipping_date", "order_date")
     shipped = (
         open_layers(spark, source)
         .fact_with("country")
-        .where("shipping_date >= order_date")
-        .withColumns({"order_year": F.year("order_date"), "days": F.datediff("shipping_date", "order_date")})
+        .withColumns({"order_year": F.year("order_date"), "days": F.when(days >= 0, days)})
     )
     group = ["country", "order_year"]
     late, due = F.expr("count_if(shipping_date > due_date) AS late"), F.count("due_date").alias("due")

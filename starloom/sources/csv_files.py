@@ -2,17 +2,16 @@
 
 The dialect is that of a bulk loader: one header line, fields bound by position, no quoting and an
 empty field for null. Spark's CSV conversion would quietly accept values such as ``2021-1-5``, so
-lines are read whole and their fields are validated with expressions.
+lines are read whole and their fields are validated against the declared schema with expressions.
 """
 
-from collections.abc import Mapping
-
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from starloom.functions.columns import place_in_partition
+from starloom.functions.text import known
 from starloom.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP
-from starloom.sources.files import Files
 
 # How a valid field of each type is written. The cast then judges the range and the calendar.
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -26,52 +25,43 @@ _FORMS = {
 REJECTION_COLUMNS = ("line_text", "field_count", "reason", "column_name")
 
 
-def _typed_value(index: int, schema: StructType) -> str:
-    """SQL for one of a line's ``fields`` in its declared type; null if it is empty or invalid."""
-    field, kind = f"get(fields, {index})", schema[index].dataType
-    if kind == TEXT:
-        return f"nullif({field}, '')"
-    if kind not in _FORMS:
-        raise ValueError(f"CSV extracts cannot hold the {kind.simpleString()} column {schema[index].name}")
-    return rf"if({field} RLIKE r'\A{_FORMS[kind]}\z', try_cast({field} AS {kind.simpleString()}), NULL)"
-
-
-def split_lines(lines: DataFrame) -> DataFrame:
-    """Drop a closing carriage return from ``line_text``, skip blank lines and add their ``fields``."""
-    text = F.expr(r"if(endswith(line_text, '\r'), left(line_text, length(line_text) - 1), line_text)")
-    filled = lines.withColumn("line_text", text).where("trim(line_text) != ''")
-    # As the output of a generator the split is done once; a filter would otherwise inline it per field.
-    return filled.selectExpr("*", "explode(array(split(line_text, ',', -1))) AS fields")
-
-
-def verdict(schema: StructType) -> Column:
-    """``field_count``, ``reason`` and ``column_name`` of a split line; no reason means it is sound.
-
-    The reason is ``field_count``, or ``bad_value`` together with the leftmost invalid column.
-    """
-    invalid = [
-        f"if(get(fields, {index}) != '' AND {_typed_value(index, schema)} IS NULL, '{column.name}', NULL)"
-        for index, column in enumerate(schema)
-        if column.dataType != TEXT
-    ]
-    count = F.size("fields")
-    culprit = F.when(count == len(schema), F.expr(f"coalesce({', '.join([*invalid, 'string(NULL)'])})"))
-    return F.struct(count.alias("field_count"), (count == len(schema)).alias("complete"), culprit.alias("column_name"))
-
-
-def with_verdict(split: DataFrame, judged: Column) -> DataFrame:
-    """Add the columns of a ``verdict`` to split lines."""
-    reason = "CASE WHEN NOT complete THEN 'field_count' WHEN column_name IS NOT NULL THEN 'bad_value' END AS reason"
-    return split.select("*", F.inline(F.array(judged))).selectExpr("*", reason).drop("complete")
+def _typed_value(field: Column, column: StructField) -> Column:
+    """A field in its column's declared type; null if it is empty or invalid."""
+    if column.dataType == TEXT:
+        return known(field, "")
+    if column.dataType not in _FORMS:
+        raise ValueError(f"CSV extracts cannot hold the {column.dataType.simpleString()} column {column.name}")
+    return F.when(field.rlike(rf"\A{_FORMS[column.dataType]}\z"), field.try_cast(column.dataType))
 
 
 def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
-    """Data lines, in batch or as a stream, with the columns of ``schema`` and ``REJECTION_COLUMNS``.
+    """Add the columns of ``schema`` and ``REJECTION_COLUMNS`` to data lines, in batch or as a stream.
 
-    ``reason`` is null on the lines that may be loaded.
+    A closing carriage return is dropped from ``line_text`` and blank lines are skipped. ``reason``
+    is null on the lines that may be loaded. Otherwise it is ``field_count``, or ``bad_value`` with
+    the leftmost invalid column as ``column_name``.
     """
-    values = [f"{_typed_value(index, schema)} AS `{name}`" for index, name in enumerate(schema.names)]
-    return with_verdict(split_lines(lines), verdict(schema)).selectExpr("*", *values).drop("fields")
+    text = F.col("line_text")
+    fields = {column.name: F.get("fields", index) for index, column in enumerate(schema)}
+    typed = (
+        lines.where(~text.rlike(r"\A *\r?\z"))
+        .withColumn("line_text", F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text))
+        .withColumn("fields", F.split("line_text", ","))
+        .withColumns({column.name: _typed_value(fields[column.name], column) for column in schema})
+    )
+
+    complete = F.col("field_count") == len(schema)
+    invalid = [F.when(F.isnull(name) & (field != ""), name) for name, field in fields.items()]
+    findings = F.struct(F.size("fields").alias("field_count"), F.coalesce(*invalid).alias("column_name"))
+    # Coming from a generator, the findings are computed once. A later filter on plain columns would
+    # be pushed down and split the line again for every field.
+    judged = typed.select("*", F.inline(F.array(findings))).drop("fields")
+    return judged.withColumns(
+        {
+            "reason": F.when(~complete, "field_count").when(F.isnotnull("column_name"), "bad_value"),
+            "column_name": F.when(complete, F.col("column_name")),
+        }
+    )
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -83,7 +73,7 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """
     options = {"header": True, "lineSep": "\n", "sep": "\n", "quote": "\n", "recursiveFileLookup": True}
     lines = spark.read.csv(path, schema="line_text string", **options)
-    return lines.selectExpr("line_text", "_metadata.file_path AS source_file")
+    return lines.select("line_text", F.col("_metadata.file_path").alias("source_file"))
 
 
 def ingest_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -93,28 +83,14 @@ def ingest_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return parsed.where(F.assert_true(F.isnull("reason"), complaint).isNull()).select(*schema.names)
 
 
-def land_extracts(
-    lines: DataFrame, schemas: Mapping[str, StructType], folder: str, lines_per_file: int = 1_000_000
-) -> dict[str, str]:
-    """Write a table of delivered lines as CSV files in a new folder; returns each extract's path.
+def write_lines(lines: DataFrame, schema: StructType, folder: str) -> None:
+    """Write ``line_text`` to a new folder as CSV files, each under the header of ``schema``.
 
-    ``lines`` has ``extract_name``, ``file_id``, ``line_no`` and ``line_text``, and ``schemas`` names
-    the extracts to land. A long file is cut into parts so that no task has to write all of it, and
-    every part starts with the declared header in place of the delivered one.
+    Every task writes the lines that it reads, so nothing is shuffled however large a delivered file is.
     """
-    headers = F.create_map(*(F.lit(text) for name, schema in schemas.items() for text in (name, ",".join(schema.names))))
-    part = F.expr(f"concat(file_id, '-', line_no div {lines_per_file})")
-    data = lines.where(F.col("extract_name").isin(*schemas) & (F.col("line_no") != 1)).withColumn("part", part)
-
-    # A line of tabs or control characters is damaged, not blank. The mark keeps it from being skipped.
-    text = F.expr(r"if(line_text RLIKE r'\A(?! *\r?\z)[\x00-\x20]+\z', concat('�', line_text), line_text)")
-    opens_part = F.row_number().over(Window.partitionBy("extract_name", "part").orderBy("line_no")) == 1
-    value = F.concat_ws("\n", F.when(opens_part, headers[F.col("extract_name")]), text)
-    writer = data.select("extract_name", "part", value.alias("value")).write
-    writer.partitionBy("extract_name", "part").option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
-
-    files = Files(lines.sparkSession, folder)
-    paths = {name: f"{folder}/extract_name={name}" for name in schemas}
-    for path in paths.values():
-        files.make_folder(path)
-    return paths
+    text = F.col("line_text")
+    # A line of tabs or control characters is damaged, not blank. A mark keeps readers from skipping it.
+    unprintable = text.rlike(r"\A(?! *\r?\z)[\x00-\x20]+\z")
+    marked = F.when(unprintable, F.concat(F.lit("\N{REPLACEMENT CHARACTER}"), text)).otherwise(text)
+    header = F.when(place_in_partition() == 0, ",".join(schema.names))
+    lines.select(F.concat_ws("\n", header, marked)).write.option("maxRecordsPerFile", 0).text(folder, lineSep="\n")

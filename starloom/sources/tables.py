@@ -5,10 +5,11 @@ from datetime import UTC, datetime
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from starloom.schemas import INPUTS
+from starloom.schemas import EXTRACTS, INPUTS
 
 
 def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -16,6 +17,11 @@ def read_input(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     return spark.read.schema(INPUTS[table]).parquet(f"{data_dir}/{table}.parquet")
 
 
+def data_lines(delivery: DataFrame, table: str) -> DataFrame:
+    """The lines of a delivery that are meant for a bronze table, without their files' headers."""
+    return delivery.where((F.col("extract_name") == EXTRACTS[table]) & (F.col("line_no") != 1))
+
+
 def local_frame(spark: SparkSession, rows: Sequence[Mapping[str, object]], schema: StructType) -> DataFrame:
     """A frame of a few rows, with null for values that a row leaves out.
 

@@ -176,11 +176,12 @@ class Warehouse:
         return self.published(table) or self.define_table(table, schema, partition_by)
 
     def stage(self, df: DataFrame, table: str, partition_by: str | None = None) -> TableFiles:
-        """Write the rows for ``table`` without showing them yet. Partition by an integer or a date."""
+        """Write the rows for ``table`` without showing them yet. Partition by an integer or a date.
+
+        Each task writes a file per partition that it has rows for. With more than a few partitions,
+        pass the rows through ``rebalanced`` first.
+        """
         folder = self._load_folder(table)
-        if partition_by:
-            # Rebalancing gathers a small partition in one file and spreads a large one over tasks.
-            df = df.hint("rebalance", partition_by)
         written = Observation()
         df.observe(written, F.count("*").alias("rows")).write.parquet(folder, partitionBy=partition_by)
         names = self._files.names_in(folder) if partition_by else []

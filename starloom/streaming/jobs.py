@@ -10,13 +10,14 @@ from starloom.functions.predicates import amounts_disagree, out_of_order, out_of
 from starloom.operators.dedupe import surviving_record
 from starloom.operators.joins import enrich, lookup_key
 from starloom.operators.rows import drop_null_keys
-from starloom.plans.gold import build_fact_sales
+from starloom.plans.gold import CUSTOMER, PRODUCT, build_fact_sales
 from starloom.plans.layers import StoredGold
 from starloom.plans.silver import SALES_FIGURES, clean_sales, tidy_customers
 from starloom.quality.rules import SALES_DATE_RANGE
-from starloom.schemas import BRONZE, CUSTOMERS, EXTRACT_LINES, EXTRACTS, INPUTS, SALES
+from starloom.schemas import BRONZE, CUSTOMERS, EXTRACT_LINES, INPUTS, SALES
 from starloom.session import in_parallel
 from starloom.sources.csv_files import REJECTION_COLUMNS, parse_lines
+from starloom.sources.tables import data_lines
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.sinks import append_rows, append_updates, read_inbox, replace_totals, state_on_disk, upsert_rows
 
@@ -34,8 +35,7 @@ LIVE_QUALITY_COUNTS = "audit.live_quality_counts"
 def follow_sales_files(warehouse: Warehouse, inbox: str, every: str | None = None) -> list[StreamingQuery]:
     """Parse delivered sales lines into bronze, quarantine the bad ones and clean bronze into silver."""
     spark, place = warehouse.spark, ["file_id", "line_no"]
-    lines = read_inbox(spark, inbox, INPUTS[EXTRACT_LINES])
-    parsed = parse_lines(lines.where((F.col("extract_name") == EXTRACTS[SALES]) & (F.col("line_no") != 1)), BRONZE[SALES])
+    parsed = parse_lines(data_lines(read_inbox(spark, inbox, INPUTS[EXTRACT_LINES]), SALES), BRONZE[SALES])
     accepted = parsed.where("reason IS NULL").select(*place, *BRONZE[SALES].names)
     rejected = parsed.where("reason IS NOT NULL").select(*place, *REJECTION_COLUMNS)
     ingesting = in_parallel(
@@ -51,7 +51,8 @@ def follow_fact_sales(warehouse: Warehouse, inbox: str, every: str | None = None
     """Clean raw sales lines and append them to a fact with the keys of the stored dimensions."""
     star = StoredGold(warehouse)
     sales = clean_sales(read_inbox(warehouse.spark, inbox, BRONZE[SALES]))
-    return append_rows(build_fact_sales(sales, star.dim_products, star.dim_customers), warehouse, LIVE_FACT, every)
+    fact = build_fact_sales(sales, star.dimension(PRODUCT), star.dimension(CUSTOMER))
+    return append_rows(fact, warehouse, LIVE_FACT, every)
 
 
 def follow_customers(warehouse: Warehouse, inbox: str, every: str | None = None, buckets: int = 16) -> StreamingQuery:
@@ -88,7 +89,9 @@ def follow_distinct_sales(warehouse: Warehouse, inbox: str, every: str | None =
         return append_updates(clean_sales(lines), warehouse, LIVE_DISTINCT_SALES, every)
 
 
-def follow_daily_sales(warehouse: Warehouse, inbox: str, products: DataFrame, every: str | None = None) -> StreamingQuery:
+def follow_daily_sales(
+    warehouse: Warehouse, inbox: str, products: DataFrame, every: str | None = None
+) -> StreamingQuery:
     """Keep lines, units and revenue per order date and category of the product dimension.
 
     ``products`` is read again for every batch, so it should be a stored table.
@@ -97,7 +100,11 @@ def follow_daily_sales(warehouse: Warehouse, inbox: str, products: DataFrame, ev
     days = (
         lookup_key(sales, products, {"sls_prd_key": "product_number"}, "category")
         .groupBy(F.col("sls_order_dt").alias("order_date"), "category")
-        .agg(F.count("*").alias("lines"), total("sls_quantity").alias("quantity"), total("sls_sales").alias("sales_amount"))
+        .agg(
+            F.count("*").alias("lines"),
+            total("sls_quantity").alias("quantity"),
+            total("sls_sales").alias("sales_amount"),
+        )
     )
     return replace_totals(days, warehouse, LIVE_DAILY_SALES, every)
 

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.loads.audit import run_load
 from starloom.loads.full import dimension_steps
+from starloom.plans.gold import PRODUCT
 from starloom.plans.layers import Layers
 from starloom.schemas import CUSTOMERS, EXTRACT_LINES, SALES
 from starloom.sources.files import Files
@@ -65,7 +66,7 @@ def stream_distinct_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_daily_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw sales; returns the totals per order date and category."""
     warehouse, layers = Warehouse.scratch(spark), Layers.from_folder(spark, data_dir)
-    products = materialize(layers.product_rows.select("product_number", "category"))
+    products = materialize(layers.members(PRODUCT, "product_number", "category").drop("product"))
     replay(layers.bronze(SALES), lambda inbox: jobs.follow_daily_sales(warehouse, inbox, products))
     return warehouse.scan(jobs.LIVE_DAILY_SALES)
 

@@ -14,6 +14,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
 from starloom.operators.changes import in_partitions, replace_groups
+from starloom.operators.rows import rebalanced
 from starloom.sources.staging import materialize_measured
 from starloom.sources.warehouse import Warehouse
 
@@ -102,7 +103,7 @@ def upsert_rows(
         changed, measured = materialize_measured(rows, buckets=F.collect_set("bucket"))
         if touched := list(measured["buckets"]):
             stored = warehouse.scan(table).where(in_partitions("bucket", touched))
-            warehouse.replace_partitions(replace_groups(stored, changed, key), table, touched)
+            warehouse.replace_partitions(rebalanced(replace_groups(stored, changed, key), "bucket"), table, touched)
 
     bucketed = stream.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
     warehouse.ensure_table(table, bucketed.schema, "bucket")
