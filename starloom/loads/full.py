@@ -1,10 +1,10 @@
 """Full refreshes: of each layer, and of the whole warehouse from CSV files to the checked star."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.loads.audit import Step, one_by_one, run_load, table_step
@@ -12,9 +12,10 @@ from starloom.plans.gold import CUSTOMER, PRODUCT, build_fact_sales
 from starloom.plans.gold_views import star_views
 from starloom.plans.layers import Layers, StoredBronze, StoredGold, StoredSilver
 from starloom.quality.suites import GOLD_REPORT, SILVER_REPORT, gold_suite, silver_suite
-from starloom.schemas import BRONZE, DEFAULT_LOAD_TIME, SALES, SILVER
+from starloom.schemas import BRONZE, DEFAULT_LOAD_TIME, EXTRACTS, SALES, SILVER
 from starloom.session import in_parallel
 from starloom.sources.csv_files import REJECTION_COLUMNS, parse_lines, read_lines
+from starloom.sources.files import Files
 from starloom.sources.warehouse import TableFiles, Warehouse
 
 
@@ -26,6 +27,18 @@ def create_warehouse(warehouse: Warehouse, reset: bool = False) -> None:
     in_parallel(warehouse.spark, *(partial(warehouse.ensure_table, *table) for table in declared.items()))
 
 
+def find_extracts(spark: SparkSession, folders: Sequence[str]) -> dict[str, str]:
+    """The path of each bronze table's extract: a file such as ``cust_info.csv``, or a folder of that name."""
+    entries = [(folder, name) for folder in folders for name in Files(spark, folder).names_in(folder)]
+    paths = {}
+    for table, extract in EXTRACTS.items():
+        found = [f"{folder}/{name}" for folder, name in entries if name.lower().split(".")[0] == extract]
+        if len(found) != 1:
+            raise FileNotFoundError(f"Expected one {extract} extract in {', '.join(folders)}, but found {len(found)}")
+        paths[table] = found[0]
+    return paths
+
+
 def rejected_lines_table(table: str) -> str:
     """Where the lines are kept that the latest load of a bronze table rejected."""
     return f"audit.rejected_{table}"

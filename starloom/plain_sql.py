@@ -12,6 +12,10 @@ from string import Template
 _FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
 
 
+def has_statement(name: str) -> bool:
+    return name in _FILES
+
+
 @cache
 def statement(name: str) -> str:
     """The complete SQL that computes ``name``."""

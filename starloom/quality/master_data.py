@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import differs
+from starloom.functions.dates import truncate_to_date
 from starloom.functions.text import known
 from starloom.operators.changes import diff_snapshots
 from starloom.operators.checks import check_order, check_range, check_trimmed, distinct_values, duplicate_keys
 from starloom.operators.dedupe import surviving_record
+from starloom.operators.intervals import close_intervals
 from starloom.operators.joins import enrich
 from starloom.operators.ordering import running_totals
 from starloom.operators.rows import drop_null_keys, labelled, sort_report, union_all
@@ -70,6 +72,27 @@ def check_product_periods(spark: SparkSession, source: Source) -> DataFrame:
     return check_order(open_layers(spark, source).silver(PRODUCTS), "prd_start_dt", ["prd_end_dt"])
 
 
+def check_source_end_dates(spark: SparkSession, source: Source) -> DataFrame:
+    """Product versions whose end date in the source is not the one that cleaning rebuilds, and why.
+
+    Silver discards the source's end dates. This list tells the CRM's owners what to correct.
+    """
+    raw = open_layers(spark, source).bronze(PRODUCTS)
+    versions = raw.withColumn("source_end_dt", truncate_to_date("prd_end_dt")).drop("prd_end_dt")
+    compared = close_intervals(versions, ["prd_key"], "prd_start_dt", "rebuilt_end_dt").select(
+        "prd_id", "prd_key", truncate_to_date("prd_start_dt"), "source_end_dt", "rebuilt_end_dt"
+    )
+    stated, rebuilt = F.col("source_end_dt"), F.col("rebuilt_end_dt")
+    finding = (
+        F.when(stated < F.col("prd_start_dt"), "ends_before_start")
+        .when(stated.isNull(), "left_open")
+        .when(rebuilt.isNull(), "no_successor")
+        .when(stated > rebuilt, "overlap")
+        .otherwise("gap")
+    )
+    return compared.where(differs(stated, rebuilt)).withColumn("finding", finding)
+
+
 def check_birthdates(spark: SparkSession, source: Source) -> DataFrame:
     """Birth dates that are ``too_old`` or lie in the ``future``, and how many rows hold each."""
     layers = open_layers(spark, source)

@@ -9,8 +9,10 @@ No data file is changed or deleted. ``unused_folders`` names what a retention jo
 
 import json
 import re
+import time
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from operator import itemgetter
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -53,13 +55,12 @@ class TableFiles:
     partitions: Mapping[str, str] = field(default_factory=dict)
     rows_written: int = 0
 
-    def to_json(self) -> str:
-        return json.dumps({**vars(self), "schema": self.schema.jsonValue()})
+    def to_note(self) -> dict:
+        return {**vars(self), "schema": self.schema.jsonValue()}
 
     @staticmethod
-    def from_json(text: str) -> "TableFiles":
-        values = json.loads(text)
-        return TableFiles(**{**values, "schema": StructType.fromJson(values["schema"])})
+    def from_note(note: dict) -> "TableFiles":
+        return TableFiles(**{**note, "schema": StructType.fromJson(note["schema"])})
 
 
 class Warehouse:
@@ -81,18 +82,25 @@ class Warehouse:
         warehouse.create_layers()
         return warehouse
 
-    def reopen(self) -> "Warehouse":
-        """The same warehouse as a new process would open it."""
-        warehouse = Warehouse(self.spark, self.name, self.root.removesuffix(f"/{self.name}"))
+    @staticmethod
+    def open(spark: SparkSession, name: str, root: str) -> "Warehouse":
+        """An existing warehouse, with its tables and views in this session's catalog."""
+        warehouse = Warehouse(spark, name, root)
+        if not warehouse._generations():
+            raise FileNotFoundError(f"There is no warehouse at {warehouse.root}")
         warehouse.create_layers()
         return warehouse
 
+    def reopen(self) -> "Warehouse":
+        """The same warehouse as a new process would open it."""
+        return Warehouse.open(self.spark, self.name, self.root.removesuffix(f"/{self.name}"))
+
     # Layers and names
 
     def create_layers(self, reset: bool = False) -> None:
         """Create whichever layers are missing; ``reset`` first drops them with all that they hold.
 
-        Tables that earlier sessions published are registered again if the catalog has lost them,
+        What earlier sessions published is registered again if the catalog has lost it,
         as a catalog without a metastore does when its session ends.
         """
         self._refuse_foreign_databases()
@@ -108,9 +116,14 @@ class Warehouse:
                 f"CREATE DATABASE IF NOT EXISTS {self.database(namespace)} COMMENT {_quoted(self.root)} "
                 f"LOCATION {location}"
             )
-        for table in self._files.names_in(self.folder("_published")):
-            if not self.exists(table):
-                self._register(self.published(table))
+        lost = [name for name in self._files.names_in(self.folder("_published")) if not self.exists(name)]
+        notes = {name: self._latest_note(name) for name in lost}
+        for name in lost:
+            if "query" not in notes[name]:
+                self._register(TableFiles.from_note(notes[name]))
+        # Views come after tables, and in the order of publication, since each may read the ones before it.
+        for note in sorted((note for note in notes.values() if "query" in note), key=itemgetter("published_at")):
+            self.spark.sql(f"CREATE VIEW {self.qualify(note['view'])} AS {note['query']}")
 
     def database(self, namespace: str) -> str:
         if namespace not in NAMESPACES:
@@ -144,14 +157,13 @@ class Warehouse:
         return sorted(f"{namespace}.{row.tableName}" for row in listed if not row.isTemporary)
 
     def published(self, table: str) -> TableFiles | None:
-        """The files that were last published as ``table``, if any."""
-        notes = self.folder("_published", table)
-        numbers = self._files.names_in(notes)
-        return TableFiles.from_json(self._files.read_text(f"{notes}/{numbers[-1]}")) if numbers else None
+        """The files that were last published as ``table``; ``None`` for a view or an unknown name."""
+        note = self._latest_note(table)
+        return TableFiles.from_note(note) if note and "query" not in note else None
 
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed loads and of earlier generations. Ask while no load is running."""
-        published = map(self.published, self._files.names_in(self.folder("_published")))
+        published = filter(None, map(self.published, self._files.names_in(self.folder("_published"))))
         in_use = [folder for files in published for folder in (files.folder, *files.partitions.values())]
         loads = [
             f"{layer}/{table}/{load}"
@@ -208,8 +220,7 @@ class Warehouse:
     def publish(self, files: TableFiles) -> None:
         """Make staged files the content of their table."""
         before = self.published(files.table)
-        notes = self.folder("_published", files.table)
-        self._files.create_text(notes, _next_number(self._files.names_in(notes)), files.to_json())
+        self._add_note(files.table, files.to_note())
         self._register(files, before)
 
     def full_refresh(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
@@ -243,6 +254,18 @@ class Warehouse:
         if self._kind(view) == "TABLE":
             self.spark.sql(f"DROP TABLE {name}")
         self.spark.sql(f"CREATE OR REPLACE VIEW {name} AS {query}")
+        self._add_note(view, {"view": view, "query": query, "published_at": time.time()})
+
+    # Notes of what was published, from which a session without a metastore rebuilds its catalog
+
+    def _add_note(self, name: str, note: dict) -> None:
+        notes = self.folder("_published", name)
+        self._files.create_text(notes, _next_number(self._files.names_in(notes)), json.dumps(note))
+
+    def _latest_note(self, name: str) -> dict | None:
+        notes = self.folder("_published", name)
+        numbers = self._files.names_in(notes)
+        return json.loads(self._files.read_text(f"{notes}/{numbers[-1]}")) if numbers else None
 
     # Catalog entries
 

@@ -4,16 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starloom.functions.dates import month_of, parse_int_date
+from starloom.functions.dates import month_of
 from starloom.functions.measures import total
-from starloom.functions.predicates import amounts_disagree, out_of_order, out_of_range
 from starloom.operators.dedupe import surviving_record
-from starloom.operators.joins import enrich, lookup_key
+from starloom.operators.joins import lookup_key
 from starloom.operators.rows import drop_null_keys
 from starloom.plans.gold import CUSTOMER, PRODUCT, build_fact_sales
 from starloom.plans.layers import StoredGold
-from starloom.plans.silver import SALES_FIGURES, clean_sales, tidy_customers
-from starloom.quality.rules import SALES_DATE_RANGE
+from starloom.plans.silver import clean_sales, tidy_customers
+from starloom.quality.monitoring import count_violations
 from starloom.schemas import BRONZE, CUSTOMERS, EXTRACT_LINES, INPUTS, SALES
 from starloom.session import in_parallel
 from starloom.sources.csv_files import REJECTION_COLUMNS, parse_lines
@@ -118,19 +117,6 @@ def follow_quality_counts(
     should be a stored table.
     """
     raw = read_inbox(warehouse.spark, inbox, BRONZE[SALES])
-    lines = enrich(raw, customer_ids.selectExpr("cst_id", "true AS known"), {"sls_cust_id": "cst_id"})
-    rules = {
-        "order_date": out_of_range("sls_order_dt", *SALES_DATE_RANGE),
-        "ship_date": out_of_order("ordered", [parse_int_date("sls_ship_dt")]),
-        "amounts": amounts_disagree(*SALES_FIGURES),
-        "customer": F.isnull("known"),
-    }
-    counts = (
-        lines.withColumn("ordered", parse_int_date("sls_order_dt"))
-        .groupBy(month_of("ordered").alias("order_month"))
-        .agg(F.count("*").alias("lines"), *(F.count_if(rule).alias(name) for name, rule in rules.items()))
-        .unpivot(["order_month", "lines"], list(rules), "check_name", "violations")
-    )
+    counts = count_violations(raw, customer_ids, month_of("ordered")).withColumnRenamed("period", "order_month")
     alert = F.col("violations") * 100 > F.col("lines") * alert_percent
-    report = counts.select("order_month", "check_name", "lines", "violations", alert.alias("alert"))
-    return replace_totals(report, warehouse, LIVE_QUALITY_COUNTS, every)
+    return replace_totals(counts.withColumn("alert", alert), warehouse, LIVE_QUALITY_COUNTS, every)
