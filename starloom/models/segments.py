@@ -24,8 +24,9 @@ def _best_clustering(points: DataFrame, segments: int) -> KMeansModel:
     """Of all starts, the model with the most non-empty segments and then the lowest cost."""
 
     def fit(seed: int, start: str) -> tuple[int, float, KMeansModel]:
-        learner = KMeans(k=segments, seed=seed, initMode=start, maxIter=100, tol=0.01, weightCol="count")
-        model = learner.setPredictionCol("segment").fit(points)
+        # The block solver fails if there are fewer distinct points than segments.
+        learner = KMeans(k=segments, seed=seed, initMode=start, maxIter=100, tol=0.01, solver="row")
+        model = learner.setWeightCol("count").setPredictionCol("segment").fit(points)
         return -sum(size > 0 for size in model.summary.clusterSizes), model.summary.trainingCost, model
 
     runs = in_parallel(points.sparkSession, *(partial(fit, seed, start) for seed, start in enumerate(STARTS)))

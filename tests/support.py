@@ -2,9 +2,11 @@
 
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
+from io import StringIO
 from math import isclose
 from pathlib import Path
+from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
@@ -14,6 +16,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.schemas import INPUTS
+from starloom.sources.warehouse import Warehouse
+
+Rows = DataFrame | pa.Table
+
+# Settings under which a few thousand rows are planned as a large table would be.
+AS_IF_LARGE = {
+    "spark.sql.shuffle.partitions": 8,
+    "spark.sql.autoBroadcastJoinThreshold": -1,
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 
 
 def arrow_table(rows: Sequence[tuple], schema: StructType) -> pa.Table:
@@ -33,17 +45,31 @@ def write_inputs(folder: Path, tables: Mapping[str, Sequence[tuple]]) -> str:
     return str(folder)
 
 
-def tuples(result: DataFrame | pa.Table) -> list[tuple]:
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    return list(zip(*(column.to_pylist() for column in table.columns), strict=True))
+def new_warehouse(spark: SparkSession, root: Path) -> Warehouse:
+    warehouse = Warehouse(spark, f"test_{uuid4().hex[:8]}", str(root))
+    warehouse.create_layers()
+    return warehouse
+
+
+def _fetched(result: Rows) -> pa.Table:
+    return result.toArrow() if isinstance(result, DataFrame) else result
+
+
+def tuples(result: Rows) -> list[tuple]:
+    return list(zip(*(column.to_pylist() for column in _fetched(result).columns), strict=True))
 
 
-def bag(result: DataFrame | pa.Table) -> Counter:
+def bag(result: Rows) -> Counter:
     """The rows without their order, but with their repeats."""
     return Counter(tuples(result))
 
 
-def run_sql(data_dir: str, sql: str) -> pa.Table:
+def nulls_first(row: Sequence) -> list[tuple]:
+    """A sort key that orders rows as Spark does."""
+    return [(value is not None, value) for value in row]
+
+
+def run_sql(data_dir: str | Path, sql: str) -> pa.Table:
     """The result of plain SQL over the input tables, computed by DuckDB."""
     with duckdb.connect() as database:
         for table in INPUTS:
@@ -51,22 +77,34 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(database.sql(sql))
 
 
-def assert_same_rows(actual: DataFrame, expected: pa.Table) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """The same columns, types and rows, in any order; fractions may differ in their last digits."""
-    found = actual.toArrow()
-    assert [(field.name, field.type) for field in found.schema] == [(field.name, field.type) for field in expected.schema]
+    found, wanted = _fetched(actual), _fetched(expected)
+    assert (found.column_names, found.schema.types) == (wanted.column_names, wanted.schema.types)
     exact = [field.name for field in found.schema if not pa.types.is_floating(field.type)]
-    found_rows, expected_rows = bag(found.select(exact)), bag(expected.select(exact))
-    surplus, missing = list(found_rows - expected_rows), list(expected_rows - found_rows)
+    found_rows, wanted_rows = bag(found.select(exact)), bag(wanted.select(exact))
+    surplus, missing = list(found_rows - wanted_rows), list(wanted_rows - found_rows)
     assert not surplus and not missing, f"surplus rows: {surplus[:5]}; missing rows: {missing[:5]}"
 
     fractions = [name for name in found.column_names if name not in exact]
     order = [(name, "ascending") for name in (*exact, *fractions)]
     for name in fractions:
-        for one, other in zip(*(table.sort_by(order)[name].to_pylist() for table in (found, expected)), strict=True):
+        for one, other in zip(*(table.sort_by(order)[name].to_pylist() for table in (found, wanted)), strict=True):
             assert one == other or (None not in (one, other) and isclose(one, other, rel_tol=1e-9)), (name, one, other)
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan as text; after an action on ``df``, with what adaptive execution made of it."""
+    with redirect_stdout(StringIO()) as text:
+        df.explain()
+    return text.getvalue()
+
+
+def largest_partition_share(df: DataFrame) -> float:
+    sizes = [size for _, size in tuples(df.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
+    return max(sizes) / sum(sizes)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Session settings that hold only inside the block."""
