@@ -59,7 +59,7 @@ BAD_FIELDS = [
     *("2023-02-30", "2023-1-5", "05/01/2023", "0000-01-01", "2023-01-05 ", "2023-01-05T10:00:00"),
     *("2023-01-05 24:00:00", "2023-01-05 10:00", "2023-01-05 10:00:00", '"', "\\", "a\rb", "a\x00b", "#", "\t"),
 ]
-BAD_LINES = ["", "   ", " \r", "\r", "\r\r", "\t", ",", '"open', "\ufeffid,name", "#,#,#", "a,b,c,d,e,f,g,h,i,j", "\x00"]
+BAD_LINES = ["", "   ", " \r", "\r", "\r\r", "\t", ",", '"open', "\ufeffid,name", "#,#,#", "a," * 9, "\x00"]
 
 
 def _customers(random: Random, count: int) -> list[tuple]:
