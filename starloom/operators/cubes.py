@@ -20,15 +20,12 @@ def cube(df: DataFrame, attributes: Sequence[str], sums: Sequence[str], distinct
     further shuffle. However common a value is, it then has one row per cell.
     """
     counted = list(distinct.values())
+    measured = [*counted, *sums]
     # One copy of the row per counted column; the first also carries the amounts to be summed.
-    copies = ", ".join(
-        ", ".join(
-            [*(name if name == column else "NULL" for name in counted), *("NULL" if index else name for name in sums)]
-        )
-        for index, column in enumerate(counted)
-    )
+    carried = [{counted[0], *sums}, *({column} for column in counted[1:])]
+    values = [F.col(name) if name in names else F.lit(None) for names in carried for name in measured]
     finest = (
-        df.selectExpr(*attributes, f"stack({len(counted)}, {copies}) AS ({', '.join([*counted, *sums])})")
+        df.select(*attributes, F.stack(F.lit(len(carried)), *values).alias(*measured))
         .groupBy(*counted, *attributes)
         .agg(*totals(*sums))
         .repartition(*counted)

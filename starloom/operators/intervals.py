@@ -25,13 +25,12 @@ def close_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str) ->
     """Set ``end`` to the day before the key's next version starts; null if none is dated.
 
     Versions are ordered by ``start`` and then by the remaining columns, nulls first. Null keys form
-    one group. No task sorts a whole group: the versions of a day are dealt into pieces, where all
-    but the last are plainly followed on the same day. Only the last of each piece goes on to meet
-    the rest of its key, so a task holds at most ``_PIECES_PER_DAY`` rows per calendar day.
+    one group. No task sorts a whole group: the versions of a day are split into pieces by input
+    partition, and all but a piece's last are plainly followed on the same day. Only that one goes
+    on to meet the rest of its key, so a task holds at most ``_PIECES_PER_DAY`` rows per calendar day.
     """
     order = [start, *(column for column in df.columns if column not in (*keys, start, end))]
-    piece = F.pmod(F.xxhash64(*order, F.spark_partition_id()), F.lit(_PIECES_PER_DAY))
-    dealt = df.withColumns({"_day": truncate_to_date(start), "_piece": piece})
+    dealt = df.withColumns({"_day": truncate_to_date(start), "_piece": F.spark_partition_id() % _PIECES_PER_DAY})
 
     followed = F.lead("_piece").over(Window.partitionBy(*keys, "_day", "_piece").orderBy(*order)).isNotNull()
     settled = dealt.withColumn("_settled_in", F.when(followed, F.xxhash64("_day", "_piece")))

@@ -6,62 +6,73 @@ of the other. Each way of cutting gives a signature, and only texts that share o
 This extends the partition filter of Li et al., "Pass-Join" (2011), to more than ``k + 1`` pieces.
 """
 
-from itertools import combinations, product
+from collections.abc import Iterable, Mapping
+from itertools import accumulate, combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
+from starloom.functions.columns import all_of, sum_of
 from starloom.operators.joins import enrich
 from starloom.operators.rows import spread
+from starloom.schemas import INT, schema_of
+from starloom.sources.tables import local_frame
 
 # Texts in a block: how many pieces a signature keeps from that size on, largest first. More pieces
 # make more signatures per text, but each covers more of it and so matches fewer strangers.
 KEPT_PIECES = {20_000: 6, 500: 3, 0: 1}
 
 
-def _cuts(pieces: int, max_edits: int) -> str:
-    """SQL for the array of all cuts: which pieces are removed, and by how much each grew."""
+def _cuts(spark: SparkSession, piece_counts: Iterable[int], max_edits: int) -> DataFrame:
+    """For each number of ``pieces``, every choice of ``removed`` ones and of their ``growth`` by edits."""
     growths = [
         growth
         for growth in product(range(-max_edits, max_edits + 1), repeat=max_edits)
         if sum(map(abs, growth)) <= max_edits and sum(growth) >= 0
     ]
     cuts = [
-        f"array({pieces}, {', '.join(map(str, (*removed, *growth)))})"
+        {"pieces": pieces, "removed": removed, "growth": growth}
+        for pieces in piece_counts
         for removed in combinations(range(pieces), max_edits)
         for growth in growths
     ]
-    return f"array({', '.join(cuts)})"
+    return local_frame(spark, cuts, schema_of(pieces=INT, removed=ArrayType(INT), growth=ArrayType(INT)))
 
 
-def _signatures(texts: DataFrame, max_edits: int, kept_pieces: dict[int, int]) -> DataFrame:
+def _signatures(texts: DataFrame, max_edits: int, kept_pieces: Mapping[int, int]) -> DataFrame:
     """``id``, ``signature`` and whether it is ``own``: cut from the text as the shorter of a pair."""
-    cases = " ".join(
-        f"WHEN block_size >= {size} THEN {_cuts(kept + max_edits, max_edits)}" for size, kept in kept_pieces.items()
-    )
-    removed = [f"cut[{1 + index}]" for index in range(max_edits)]
-    growth = [f"cut[{1 + max_edits + index}]" for index in range(max_edits)]
+    pieces_from = {size: kept + max_edits for size, kept in kept_pieces.items()}
+    pieces = F.coalesce(*(F.when(F.col("block_size") >= size, count) for size, count in pieces_from.items()))
+    removed, growth = ([F.col(name)[index] for index in range(max_edits)] for name in ("removed", "growth"))
 
-    def stretch(index: int) -> str:
-        """What lies between two removed pieces, shifted by the growth of those before it."""
-        start = f"(base * ({removed[index - 1]} + 1)) div cut[0]" if index else "0"
-        end = f"(base * {removed[index]}) div cut[0]" if index < max_edits else "base"
-        return f"substring(text, {' + '.join(['1', start, *growth[:index]])}, {end} - {start})"
+    def start_of(piece: Column) -> Column:
+        """Where a piece starts in the shorter text, whose length is ``base``."""
+        return (F.col("base") * piece / F.col("pieces")).cast("int")
 
-    stretches = ", ".join(stretch(index) for index in range(max_edits + 1))
+    # What lies between the removed pieces, each stretch shifted by the growth of those before it.
+    starts = [F.lit(0), *(start_of(piece + 1) for piece in removed)]
+    ends = [*map(start_of, removed), F.col("base")]
+    stretches = [
+        F.substring("text", start + shift + 1, end - start)
+        for start, end, shift in zip(starts, ends, accumulate(growth, initial=F.lit(0)), strict=True)
+    ]
+    # The number of cuts depends on the arguments alone.
+    cuts = F.broadcast(_cuts(texts.sparkSession, set(pieces_from.values()), max_edits))
     return (
-        texts.selectExpr("*", "length(text) AS length", f"explode(CASE {cases} END) AS cut")
-        .selectExpr("*", f"length - ({' + '.join(growth)}) AS base")
+        texts.withColumns({"pieces": pieces, "length": F.length("text")})
+        .join(cuts, "pieces")
+        .withColumn("base", F.col("length") - sum_of(growth))
         .where("base >= 0")
-        .selectExpr(
+        .select(
             "id",
-            f"xxhash64(block, base, {', '.join(removed)}, {stretches}) AS signature",
-            f"{' AND '.join(f'{value} = 0' for value in growth)} AS own",
+            F.xxhash64("block", "base", *removed, *stretches).alias("signature"),
+            all_of(change == 0 for change in growth).alias("own"),
         )
     )
 
 
-def similar_texts(texts: DataFrame, max_edits: int, kept_pieces: dict[int, int] = KEPT_PIECES) -> DataFrame:
+def similar_texts(texts: DataFrame, max_edits: int, kept_pieces: Mapping[int, int] = KEPT_PIECES) -> DataFrame:
     """All ids ``a < b`` of one block whose texts are at most ``max_edits`` apart, with their ``distance``.
 
     ``texts`` is a stored frame of distinct ``block`` and ``text``, each with a unique ``id``. An edit
@@ -72,15 +83,14 @@ def similar_texts(texts: DataFrame, max_edits: int, kept_pieces: dict[int, int]
     sizes = texts.groupBy("block").agg(F.count("*").alias("block_size")).where("block_size > 1")
     signatures = _signatures(spread(enrich(texts, sizes, "block", "inner"), ["id"]), max_edits, kept_pieces)
     own = signatures.where("own").selectExpr("signature", "id AS other")
-    # Spark estimates an exploded frame at the size of its input, which must not lead to a broadcast.
     candidates = (
-        signatures.join(own.hint("merge"), "signature")
+        signatures.join(own, "signature")
         .where("id != other")
         .selectExpr("least(id, other) AS a", "greatest(id, other) AS b")
         .distinct()
     )
     for end in ("a", "b"):
-        candidates = enrich(candidates, texts.selectExpr(f"id AS {end}", f"text AS text_{end}"), end, "inner")
+        candidates = enrich(candidates, texts.select("id", "text").toDF(end, f"text_{end}"), end, "inner")
     # Beyond its threshold, levenshtein gives up early and returns -1.
     distance = F.levenshtein("text_a", "text_b", max_edits)
     return candidates.select("a", "b", distance.alias("distance")).where("distance >= 0")

@@ -76,10 +76,10 @@ class Layers:
 
         Each dimension is joined once and does no more work than the attributes call for.
         """
-        add_product, add_customer = in_parallel(
-            self.spark, *(partial(self._lookup, dimension, attributes) for dimension in DIMENSIONS)
+        lines, add_product, add_customer = in_parallel(
+            self.spark, self._lines, *(partial(self._lookup, dimension, attributes) for dimension in DIMENSIONS)
         )
-        return self._lines().transform(add_product).transform(add_customer).select(*SALES_LINEAGE, *attributes)
+        return lines.transform(add_product).transform(add_customer).select(*SALES_LINEAGE, *attributes)
 
     def fact_apart_from(self, dimension: Dimension, *attributes: str) -> tuple[DataFrame, DataFrame]:
         """``fact_with`` short of its join to ``dimension``: the lines, and that dimension's ``members``.
@@ -88,10 +88,13 @@ class Layers:
         per member joins those totals instead of every line.
         """
         other = CUSTOMER if dimension == PRODUCT else PRODUCT
-        add_other, members = in_parallel(
-            self.spark, partial(self._lookup, other, attributes), partial(self.members, dimension, *attributes)
+        lines, add_other, members = in_parallel(
+            self.spark,
+            self._lines,
+            partial(self._lookup, other, attributes),
+            partial(self.members, dimension, *attributes),
         )
-        return self._lines().transform(add_other).drop(other.name), members
+        return lines.transform(add_other).drop(other.name), members
 
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         """The dimension's columns among ``attributes``, after the link by which sales lines refer to it."""

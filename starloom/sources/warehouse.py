@@ -74,6 +74,7 @@ class Warehouse:
         self.name = _identifier(name)
         self._files = Files(spark, str(root))
         self.root = f"{self._files.qualified(str(root))}/{name}"
+        self._generation = max(self._generations(), default=None)
 
     @staticmethod
     def scratch(spark: SparkSession) -> "Warehouse":
@@ -86,7 +87,7 @@ class Warehouse:
     def open(spark: SparkSession, name: str, root: str) -> "Warehouse":
         """An existing warehouse, with its tables and views in this session's catalog."""
         warehouse = Warehouse(spark, name, root)
-        if not warehouse._generations():
+        if warehouse._generation is None:
             raise FileNotFoundError(f"There is no warehouse at {warehouse.root}")
         warehouse.create_layers()
         return warehouse
@@ -103,13 +104,12 @@ class Warehouse:
         What earlier sessions published is registered again if the catalog has lost it,
         as a catalog without a metastore does when its session ends.
         """
+        if reset:
+            self.drop_layers()
         self._refuse_foreign_databases()
         generations = self._generations()
-        if reset:
-            for namespace in NAMESPACES:
-                self.spark.sql(f"DROP DATABASE IF EXISTS {self.database(namespace)} CASCADE")
-        if reset or not generations:
-            self._files.make_folder(f"{self.root}/{_next_number(generations)}")
+        self._generation = _next_number(generations) if reset or not generations else generations[-1]
+        self._files.make_folder(self.folder())
         for namespace in NAMESPACES:
             location = _quoted(f"{self.root}/_databases/{uuid4().hex}")
             self.spark.sql(
@@ -125,6 +125,12 @@ class Warehouse:
         for note in sorted((note for note in notes.values() if "query" in note), key=itemgetter("published_at")):
             self.spark.sql(f"CREATE VIEW {self.qualify(note['view'])} AS {note['query']}")
 
+    def drop_layers(self) -> None:
+        """Take the warehouse out of the catalog. Its files stay, and ``open`` brings it back."""
+        self._refuse_foreign_databases()
+        for namespace in NAMESPACES:
+            self.spark.sql(f"DROP DATABASE IF EXISTS {self.database(namespace)} CASCADE")
+
     def database(self, namespace: str) -> str:
         if namespace not in NAMESPACES:
             raise ValueError(f"{namespace!r} is not one of {NAMESPACES}")
@@ -137,10 +143,9 @@ class Warehouse:
 
     def folder(self, *parts: str) -> str:
         """A path among the warehouse's files. A reset starts a new generation of such paths."""
-        generations = self._generations()
-        if not generations:
+        if self._generation is None:
             raise FileNotFoundError(f"There is no warehouse at {self.root}; call create_layers() first")
-        return "/".join([self.root, generations[-1], *parts])
+        return "/".join([self.root, self._generation, *parts])
 
     # Reading
 
@@ -293,7 +298,6 @@ class Warehouse:
                 self.spark.sql(f"DROP {kind} {name}")
             if draft != name:
                 self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
-        self.spark.catalog.refreshTable(name)
 
     def _add_partitions(self, name: str, files: TableFiles) -> None:
         clauses = [

@@ -18,7 +18,7 @@ from starloom.session import in_parallel
 from starloom.sources.csv_files import REJECTION_COLUMNS, parse_lines
 from starloom.sources.tables import data_lines
 from starloom.sources.warehouse import Warehouse
-from starloom.streaming.sinks import append_rows, append_updates, read_inbox, replace_totals, state_on_disk, upsert_rows
+from starloom.streaming.sinks import append_rows, append_updates, read_inbox, replace_totals, upsert_rows
 
 # Streams have tables of their own, so that a full refresh never replaces a table under them.
 LIVE_RAW_SALES = "bronze.live_sales"
@@ -66,8 +66,7 @@ def follow_customers(warehouse: Warehouse, inbox: str, every: str | None = None,
         .agg(surviving_record(details, "cst_create_date").alias("winner"), F.count("*").alias("records"))
         .select("cst_id", "winner.*", "records")
     )
-    with state_on_disk(warehouse.spark):
-        return upsert_rows(tidy_customers(winners), warehouse, LIVE_CUSTOMERS, "cst_id", buckets, every)
+    return upsert_rows(tidy_customers(winners), warehouse, LIVE_CUSTOMERS, "cst_id", buckets, every)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:
@@ -84,8 +83,7 @@ def first_arrivals(stream: DataFrame) -> DataFrame:
 def follow_distinct_sales(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
     """Append each distinct raw sales line once, cleaned, however much later it is sent again."""
     lines = first_arrivals(read_inbox(warehouse.spark, inbox, BRONZE[SALES]))
-    with state_on_disk(warehouse.spark):
-        return append_updates(clean_sales(lines), warehouse, LIVE_DISTINCT_SALES, every)
+    return append_updates(clean_sales(lines), warehouse, LIVE_DISTINCT_SALES, every)
 
 
 def follow_daily_sales(

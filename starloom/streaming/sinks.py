@@ -5,8 +5,9 @@ done, which suits a scheduled job. An interval such as ``"1 minute"`` leaves the
 Progress is kept with the warehouse, so either kind goes on where the last run stopped.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,8 +22,15 @@ from starloom.sources.warehouse import Warehouse
 # A backlog is worked off in batches of at most this much input.
 MAX_BYTES_PER_BATCH = 64 << 30
 
-_STATE_PROVIDER = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State that grows with the data cannot live on the heap, where the default store keeps it. Counting
+# the rows in RocksDB would cost an extra read for every write.
+LARGE_STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
+}
+_starting = Lock()
 
 
 def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame:
@@ -33,33 +41,37 @@ def read_inbox(spark: SparkSession, inbox: str, schema: StructType) -> DataFrame
 
 
 @contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Queries started inside keep their state in RocksDB, unless the session names another store.
-
-    The default store holds all state on the heap, which cannot work for state that grows with the data.
-    """
-    if spark.conf.get(_STATE_PROVIDER, None):
-        yield
-        return
-    spark.conf.set(_STATE_PROVIDER, _ROCKSDB)
-    try:
-        yield
-    finally:
-        spark.conf.unset(_STATE_PROVIDER)
-
-
-def _start(writer: DataStreamWriter, warehouse: Warehouse, table: str, every: str | None) -> StreamingQuery:
+def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Settings for a query that starts inside the block, except those that the session has chosen itself."""
+    with _starting:
+        unset = [name for name in settings if spark.conf.get(name, None) is None]
+        for name in unset:
+            spark.conf.set(name, settings[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)
+
+
+def _start(
+    writer: DataStreamWriter, warehouse: Warehouse, table: str, every: str | None, large_state: bool = False
+) -> StreamingQuery:
     writer = writer.option("checkpointLocation", warehouse.folder("_streams", table))
-    if every:
-        return writer.trigger(processingTime=every).start()
-    query = writer.trigger(availableNow=True).start()
-    query.awaitTermination()
-    warehouse.spark.catalog.refreshTable(warehouse.qualify(table))
+    writer = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _defaults(warehouse.spark, LARGE_STATE_SETTINGS if large_state else {}):
+        query = writer.start()
+    if not every:
+        query.awaitTermination()
+        warehouse.spark.catalog.refreshTable(warehouse.qualify(table))
     return query
 
 
 def append_rows(stream: DataFrame, warehouse: Warehouse, table: str, every: str | None = None) -> StreamingQuery:
-    """Append a stream without aggregation. Spark's file sink hides the files of unfinished batches."""
+    """Append a stream without aggregation. Spark's file sink hides the files of unfinished batches.
+
+    While the query is running, a reader sees new batches after ``REFRESH TABLE``.
+    """
     folder = warehouse.ensure_table(table, stream.schema).folder
     return _start(stream.writeStream.format("parquet").option("path", folder), warehouse, table, every)
 
@@ -77,7 +89,8 @@ def append_updates(stream: DataFrame, warehouse: Warehouse, table: str, every: s
         warehouse.replace_partitions(numbered(rows, batch), table, [batch])
 
     warehouse.ensure_table(table, numbered(stream, 0).schema, "batch")
-    return _start(stream.writeStream.outputMode("update").foreachBatch(write), warehouse, table, every)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write)
+    return _start(writer, warehouse, table, every, large_state=True)
 
 
 def replace_totals(stream: DataFrame, warehouse: Warehouse, table: str, every: str | None = None) -> StreamingQuery:
@@ -107,4 +120,5 @@ def upsert_rows(
 
     bucketed = stream.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
     warehouse.ensure_table(table, bucketed.schema, "bucket")
-    return _start(bucketed.writeStream.outputMode("update").foreachBatch(write), warehouse, table, every)
+    writer = bucketed.writeStream.outputMode("update").foreachBatch(write)
+    return _start(writer, warehouse, table, every, large_state=True)

@@ -104,6 +104,12 @@ def test_a_full_refresh_does_not_depend_on_what_the_warehouse_held(spark, sample
     assert all("order_year=" in file for file in warehouse.scan("gold.fact_sales").inputFiles())
 
 
+@pytest.mark.parametrize("load", [rehearsals.load_bronze, rehearsals.store_gold_star])
+def test_a_second_run_leaves_the_same_rows(spark, dirty_dir, warehouse, load):
+    for _ in range(2):
+        assert_same_rows(load(spark, dirty_dir, warehouse), run_sql(dirty_dir, statement(load.__name__)))
+
+
 def test_views_hold_the_same_star_and_no_data(spark, dirty_dir, warehouse):
     full.refresh_silver(warehouse, Layers.from_folder(spark, dirty_dir))
     full.publish_star_views(warehouse, slices=8)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starloom.schemas import BIGINT, schema_of
 from starloom.sources.staging import CHECKPOINT_SETTING, materialize, shared_folder
-from starloom.sources.warehouse import NAMESPACES, Warehouse
+from starloom.sources.warehouse import Warehouse
 from tests.support import frame, tuples
 
 MONTHS = [(1, date(2024, 1, 1)), (2, date(2024, 2, 1)), (3, date(2024, 3, 1)), (4, None)]
@@ -20,12 +20,6 @@ def ids(warehouse: Warehouse, table: str) -> list[int]:
     return sorted(number for (number,) in tuples(warehouse.scan(table).select("id")))
 
 
-def forget_catalog(warehouse: Warehouse) -> None:
-    """What the end of a session does to a catalog without a metastore."""
-    for namespace in NAMESPACES:
-        warehouse.spark.sql(f"DROP DATABASE {warehouse.database(namespace)} CASCADE")
-
-
 def test_a_refresh_may_read_its_own_table_and_change_its_columns(spark, warehouse):
     warehouse.define_table("silver.numbers", schema_of(id=BIGINT))
     assert ids(warehouse, "silver.numbers") == []
@@ -60,7 +54,7 @@ def test_tables_and_views_come_back_in_a_new_catalog(spark, warehouse):
     warehouse.full_refresh(spark.range(50), "gold.later")
     warehouse.publish_view(f"SELECT id FROM {warehouse.qualify('silver.months')} WHERE id > 1", "gold.later")
     warehouse.publish_view(f"SELECT id FROM {warehouse.qualify('gold.later')} WHERE id > 2", "gold.even_later")
-    forget_catalog(warehouse)
+    warehouse.drop_layers()
     reopened = warehouse.reopen()
     reopened.append(spark.range(2, 3), "audit.log")
     assert ids(reopened, "silver.months") == [1, 2, 3, 4]
@@ -71,7 +65,7 @@ def test_tables_and_views_come_back_in_a_new_catalog(spark, warehouse):
 def test_a_reset_empties_the_layers_for_good_but_deletes_no_file(spark, warehouse):
     files = warehouse.full_refresh(spark.range(3), "bronze.numbers").inputFiles()
     warehouse.create_layers(reset=True)
-    forget_catalog(warehouse)
+    warehouse.drop_layers()
     assert warehouse.reopen().tables("bronze") == []
     assert all(Path(urlparse(file).path).exists() for file in files)
 
