@@ -28,9 +28,9 @@ def load(options: argparse.Namespace) -> int:
     """Rebuild bronze, silver and gold from CSV extracts and show the audit and the quality reports."""
     spark = build_session(options.master)
     warehouse = Warehouse(spark, options.name, options.warehouse)
-    paths = find_extracts(spark, options.extracts)
+    paths, as_of = find_extracts(spark, options.extracts), options.as_of or utc_now()
     try:
-        batch_id = refresh_warehouse(warehouse, paths, options.as_of, options.max_rejected_percent, options.resume)
+        batch_id = refresh_warehouse(warehouse, paths, as_of, options.max_rejected_percent, options.resume)
     except LoadFailed as failure:
         print(f"{failure}\nOnce the cause is fixed, go on with --resume {failure.batch_id}", file=sys.stderr)
         return 1
@@ -50,7 +50,7 @@ def run(options: argparse.Namespace) -> int:
     if options.warehouse:
         source = StoredGold(Warehouse.open(spark, options.name, options.warehouse), options.as_of)
     elif reads_warehouse(job):
-        source = Layers.from_folder(spark, options.tables, options.as_of)
+        source = Layers.from_folder(spark, options.tables, options.as_of or utc_now())
     else:
         source = options.tables
     result = job(spark, source)
@@ -65,7 +65,9 @@ def _parser() -> argparse.ArgumentParser:
     shared = argparse.ArgumentParser(add_help=False)
     shared.add_argument("--master", help="Spark master; by default the launcher's")
     shared.add_argument("--name", default="sales", help="name of the warehouse (default: %(default)s)")
-    shared.add_argument("--as-of", type=datetime.fromisoformat, default=utc_now(), help="load time (default: now)")
+    shared.add_argument(
+        "--as-of", type=datetime.fromisoformat, help="load time (default: now, or that of a loaded warehouse)"
+    )
 
     parser = argparse.ArgumentParser(prog="starloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")

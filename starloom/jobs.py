@@ -48,6 +48,7 @@ TOPICS: dict[str, list[Job]] = {
         rehearsals.warehouse_resume_after_stop,
         rehearsals.upsert_customers_stable_keys,
         rehearsals.merge_sales_orders,
+        rehearsals.merge_fact_sales,
         rehearsals.refresh_monthly_summary,
     ],
     "Quality of inputs and master data": [

@@ -18,6 +18,8 @@ from starloom.sources.csv_files import REJECTION_COLUMNS, parse_lines, read_line
 from starloom.sources.files import Files
 from starloom.sources.warehouse import TableFiles, Warehouse
 
+STORED_FACT = "gold.fact_sales"
+
 
 def create_warehouse(warehouse: Warehouse, reset: bool = False) -> None:
     """Create the layers and the empty bronze and silver tables, keeping what exists unless ``reset``."""
@@ -68,15 +70,23 @@ def silver_steps(warehouse: Warehouse, layers: Layers) -> list[Step]:
     return [table_step(warehouse, f"silver.{table}", partial(layers.silver, table)) for table in SILVER]
 
 
+def keyed_by_stored_dimensions(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+    """Fact rows for cleaned sales lines, in batch or as a stream, with keys that the stored dimensions hold."""
+    stored = StoredGold(warehouse)
+    return build_fact_sales(sales, stored.dimension(PRODUCT), stored.dimension(CUSTOMER))
+
+
+def with_order_year(fact: DataFrame) -> DataFrame:
+    return fact.withColumn("order_year", F.year("order_date"))
+
+
 def gold_phases(warehouse: Warehouse, layers: Layers) -> list[list[Step]]:
     """Both dimensions and then the fact, which takes its keys from the stored dimensions."""
 
     def fact() -> DataFrame:
-        stored = StoredGold(warehouse)
-        rows = build_fact_sales(layers.silver(SALES), stored.dimension(PRODUCT), stored.dimension(CUSTOMER))
-        return rows.withColumn("order_year", F.year("order_date"))
+        return with_order_year(keyed_by_stored_dimensions(warehouse, layers.silver(SALES)))
 
-    return [dimension_steps(warehouse, layers), [table_step(warehouse, "gold.fact_sales", fact, "order_year")]]
+    return [dimension_steps(warehouse, layers), [table_step(warehouse, STORED_FACT, fact, "order_year")]]
 
 
 def dimension_steps(warehouse: Warehouse, layers: Layers) -> list[Step]:
@@ -112,7 +122,10 @@ def import_bronze(warehouse: Warehouse, layers: Layers) -> str:
 
 def refresh_silver(warehouse: Warehouse, layers: Layers | None = None) -> str:
     """Rebuild the silver tables from the warehouse's bronze, or from ``layers``; returns the batch id."""
-    return run_load(warehouse, [silver_steps(warehouse, layers or StoredBronze(warehouse))])
+    layers = layers or StoredBronze(warehouse)
+    batch_id = run_load(warehouse, [silver_steps(warehouse, layers)])
+    warehouse.record_load_time(layers.as_of)
+    return batch_id
 
 
 def refresh_gold(warehouse: Warehouse, layers: Layers | None = None) -> str:
@@ -148,4 +161,6 @@ def refresh_warehouse(
         *gold_phases(warehouse, StoredSilver(warehouse, as_of)),
         report_steps(warehouse, StoredGold(warehouse, as_of)),
     ]
-    return run_load(warehouse, phases, batch_id)
+    batch_id = run_load(warehouse, phases, batch_id)
+    warehouse.record_load_time(as_of)
+    return batch_id

@@ -298,6 +298,14 @@ def merge_sales_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse
     return warehouse.scan(incremental.STORED_SALES).select(*SILVER[SALES].names)
 
 
+def merge_fact_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the star and merge the next delivery into its fact, without a rebuild; returns the stored fact."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    full.refresh_gold(warehouse, Layers.from_folder(spark, data_dir))
+    incremental.merge_orders_into_fact(warehouse, clean_sales(read_input(spark, data_dir, NEXT_SALES)))
+    return StoredGold(warehouse).fact_sales()
+
+
 def refresh_monthly_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the monthly product summary and update it for the next delivery; returns the stored rows."""
     warehouse = warehouse or Warehouse.scratch(spark)

@@ -73,10 +73,14 @@ def forecast_weeks(lines: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
-def category_sales_forecast(spark: SparkSession, source: Source, cutoff: date = date(2024, 9, 30)) -> DataFrame:
-    """Forecast each category's weekly units for the quarter from ``cutoff`` on, beside the actual ones."""
-    warehouse = output_warehouse(spark, source)
-    lines = open_layers(spark, source).fact_with("category").where("quantity > 0 AND category IS NOT NULL")
+def category_sales_forecast(spark: SparkSession, source: Source, cutoff: date | None = None) -> DataFrame:
+    """Forecast each category's weekly units for the quarter from ``cutoff`` on, beside the actual ones.
+
+    By default that is the last 13 whole weeks before the load date, Monday to Sunday.
+    """
+    layers, warehouse = open_layers(spark, source), output_warehouse(spark, source)
+    cutoff = cutoff or layers.days_ago(layers.as_of.weekday() + 7 * HORIZON_WEEKS)
+    lines = layers.fact_with("category").where("quantity > 0 AND category IS NOT NULL")
     forecast = warehouse.full_refresh(forecast_weeks(lines, cutoff), FORECAST)
     misses = [F.abs(F.col(guess) - F.col("actual_quantity")) for guess in ("forecast_quantity", "baseline_quantity")]
     errors = forecast.select(*map(F.sum, misses))

@@ -1,7 +1,5 @@
 """A product's line, guessed from its name and category by naive Bayes."""
 
-from datetime import date
-
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.feature import HashingTF, StringIndexer
@@ -39,15 +37,15 @@ def predict_lines(products: DataFrame) -> DataFrame:
     )
 
 
-def impute_product_line(spark: SparkSession, source: Source, test_from: date = date(2024, 1, 1)) -> DataFrame:
-    """Suggest a line for every product; those that have one and start from ``test_from`` on test the guess."""
-    warehouse = output_warehouse(spark, source)
+def impute_product_line(spark: SparkSession, source: Source, test_days: int = 366) -> DataFrame:
+    """Suggest a line for every product; those that have one and started in the last year test the guess."""
+    layers, warehouse = open_layers(spark, source), output_warehouse(spark, source)
     role = (
         F.when(F.col("product_line") == UNKNOWN, "unknown")
-        .when(F.col("start_date") >= test_from, "test")
+        .when(F.col("start_date") >= layers.days_ago(test_days), "test")
         .otherwise("train")
     )
-    predicted = predict_lines(open_layers(spark, source).dimension(PRODUCT).withColumn("role", role))
+    predicted = predict_lines(layers.dimension(PRODUCT).withColumn("role", role))
     columns = ["product_key", "product_number", "product_line", "role", "predicted_line", "confidence"]
     suggestions = warehouse.full_refresh(predicted.select(*columns), SUGGESTIONS)
 

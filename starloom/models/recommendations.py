@@ -6,12 +6,10 @@ without scoring every product for every customer: one that no rule leads to can
 if it is among the best-sellers that the customer lacks.
 """
 
-from datetime import date
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.models.scorecard import record_quality
+from starloom.models.scorecard import HALF_YEAR_DAYS, record_quality
 from starloom.operators.baskets import both_directions, frequent_pairs
 from starloom.operators.joins import enrich
 from starloom.operators.ordering import surrogate_key
@@ -126,14 +124,15 @@ def customers_hit(recommendations: DataFrame, later_purchases: DataFrame) -> int
 
 
 def product_recommendations(
-    spark: SparkSession, source: Source, cutoff: date = date(2024, 7, 1), count: int = 10
+    spark: SparkSession, source: Source, held_out_days: int = HALF_YEAR_DAYS, count: int = 10
 ) -> DataFrame:
-    """Ten products for each customer who bought before ``cutoff``, none of which they had bought by then.
+    """Ten products for each customer, none of which they had bought, learned without the last half year.
 
-    How many customers later bought one of them is recorded against the best-seller list.
+    How many customers then bought one of them is recorded against the best-seller list. With
+    ``held_out_days=0`` everything before the load date is learned from.
     """
-    warehouse = output_warehouse(spark, source)
-    bought = materialize(purchases(open_layers(spark, source)))
+    layers, warehouse = open_layers(spark, source), output_warehouse(spark, source)
+    bought, cutoff = materialize(purchases(layers)), layers.days_ago(held_out_days)
     recommender = Recommender(bought.where(F.col("order_date") < cutoff))
     later = bought.where(F.col("order_date") >= cutoff)
     hits = in_parallel(

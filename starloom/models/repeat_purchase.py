@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import sum_of
-from starloom.models.scorecard import record_quality
+from starloom.models.scorecard import HALF_YEAR_DAYS, record_quality
 from starloom.operators.rows import drop_null_keys
 from starloom.plans.layers import Source, open_layers, output_warehouse
 from starloom.schemas import SALES
@@ -95,15 +95,16 @@ def _area_under_curve(predictions: DataFrame, score: str) -> float:
 
 
 def repeat_purchase_model(
-    spark: SparkSession, source: Source, cutoff: date = date(2024, 7, 1), horizon_days: int = 184
+    spark: SparkSession, source: Source, cutoff: date | None = None, horizon_days: int = HALF_YEAR_DAYS
 ) -> DataFrame:
     """Predict who orders again in the half year from ``cutoff`` on, beside what really happened.
 
-    The squared error is recorded against the best constant's, and the ranking against one by recency.
+    By default that is the half year before the load date. The squared error is recorded against
+    the best constant's, and the ranking against one by recency.
     """
-    warehouse = output_warehouse(spark, source)
-    sales = open_layers(spark, source).silver(SALES)
-    predictions = warehouse.full_refresh(predict_repeat_purchases(sales, cutoff, horizon_days), PREDICTIONS)
+    layers, warehouse = open_layers(spark, source), output_warehouse(spark, source)
+    predicted = predict_repeat_purchases(layers.silver(SALES), cutoff or layers.days_ago(horizon_days), horizon_days)
+    predictions = warehouse.full_refresh(predicted, PREDICTIONS)
     errors = predictions.selectExpr("avg(pow(probability - int(bought_again), 2))", "var_pop(int(bought_again))")
     squared_errors, *areas = in_parallel(
         spark,

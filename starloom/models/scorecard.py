@@ -9,6 +9,9 @@ from starloom.sources.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
+# The usual span before the load date that is held out: as long as July to December.
+HALF_YEAR_DAYS = 184
+
 MODEL_QUALITY = "audit.model_quality"
 MODEL_QUALITY_SCHEMA = schema_of(model=TEXT, metric=TEXT, value=DOUBLE, baseline=DOUBLE, logged_at=TIMESTAMP)
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import all_of
 from starloom.operators.rows import shuffle_partitions
 from starloom.operators.sketches import commonest_values
+from starloom.session import fits_broadcast
 from starloom.sources.staging import materialize
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
@@ -76,11 +77,11 @@ def enrich(
 def salted_lookup(lookup: DataFrame, on: str | Mapping[str, str], hot_rows: int = HOT_KEY_ROWS) -> Lookup:
     """A left ``enrich`` on one key, for a lookup in which a key may repeat any number of times.
 
-    The lookup's key column is sketched now. The rows of a hot key are then dealt over all shuffle
-    partitions, and a row that looks the key up visits each of them.
+    Unless the lookup is small enough to be broadcast, its key column is sketched now. The rows of a
+    hot key are then dealt over all shuffle partitions, and a row that looks the key up visits each.
     """
     ((ours, theirs),) = _key_pairs(on).items()
-    leaders = commonest_values(lookup, theirs, MAX_HOT_KEYS).collect()
+    leaders = [] if fits_broadcast(lookup) else commonest_values(lookup, theirs, MAX_HOT_KEYS).collect()
     hot_keys = [leader.value for leader in leaders if leader.estimated_rows >= hot_rows]
     if not hot_keys:
         return partial(enrich, lookup=lookup, on=on)

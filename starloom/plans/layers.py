@@ -5,7 +5,7 @@ gold are derived on demand. Given a loaded warehouse, its stored tables are read
 """
 
 from collections.abc import Callable, Sequence
-from datetime import datetime
+from datetime import date, datetime, timedelta
 from functools import partial
 from os import PathLike
 
@@ -52,6 +52,10 @@ class Layers:
         """Layers over a folder of raw Parquet tables."""
         return Layers(spark, partial(read_input, spark, data_dir), as_of)
 
+    def days_ago(self, days: int) -> date:
+        """The day that lies so many days before the load date."""
+        return self.as_of.date() - timedelta(days)
+
     def silver(self, table: str) -> DataFrame:
         return clean_table(table, self.bronze(table), self.as_of)
 
@@ -124,9 +128,13 @@ class Layers:
 
 
 class StoredBronze(Layers):
-    """A warehouse's bronze tables; silver and gold are derived from them."""
+    """A warehouse's bronze tables; silver and gold are derived from them.
+
+    Without ``as_of`` the time is that of the warehouse's latest load.
+    """
 
-    def __init__(self, warehouse: Warehouse, as_of: datetime = DEFAULT_LOAD_TIME):
+    def __init__(self, warehouse: Warehouse, as_of: datetime | None = None):
+        as_of = as_of or warehouse.load_time() or DEFAULT_LOAD_TIME
         super().__init__(warehouse.spark, lambda table: warehouse.scan(f"bronze.{table}"), as_of)
         self.warehouse = warehouse
 

@@ -1,11 +1,11 @@
-"""Starting a Spark session, and running independent jobs in it side by side."""
+"""Starting a Spark session, asking what it would broadcast, and running jobs in it side by side."""
 
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Result = TypeVar("Result")
 
@@ -26,6 +26,12 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def fits_broadcast(df: DataFrame) -> bool:
+    """Whether Spark's estimate of the frame's size is within the session's limit for broadcasts."""
+    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return int(str(size)) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def in_parallel(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent Spark jobs at once and return their results in order.
 

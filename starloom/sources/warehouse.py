@@ -12,6 +12,7 @@ import re
 import time
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass, field, replace
+from datetime import datetime
 from operator import itemgetter
 from uuid import uuid4
 
@@ -26,6 +27,8 @@ LAYERS = ("bronze", "silver", "gold")
 # Load logs, rejected lines and quality reports are kept beside the layers.
 NAMESPACES = (*LAYERS, "audit")
 
+# Folders of notes: on each table and view that was published, and on the warehouse as a whole.
+_PUBLISHED, _FACTS = "_published", "_facts"
 # Spark's folder name for the partition of nulls.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -116,7 +119,7 @@ class Warehouse:
                 f"CREATE DATABASE IF NOT EXISTS {self.database(namespace)} COMMENT {_quoted(self.root)} "
                 f"LOCATION {location}"
             )
-        lost = [name for name in self._files.names_in(self.folder("_published")) if not self.exists(name)]
+        lost = [name for name in self._files.names_in(self.folder(_PUBLISHED)) if not self.exists(name)]
         notes = {name: self._latest_note(name) for name in lost}
         for name in lost:
             if "query" not in notes[name]:
@@ -166,9 +169,14 @@ class Warehouse:
         note = self._latest_note(table)
         return TableFiles.from_note(note) if note and "query" not in note else None
 
+    def load_time(self) -> datetime | None:
+        """The time that the cleaned tables are as of, if a load has recorded one."""
+        note = self._latest_note("load_time", _FACTS)
+        return note and datetime.fromisoformat(note["as_of"])
+
     def unused_folders(self) -> list[str]:
         """Folders of replaced or failed loads and of earlier generations. Ask while no load is running."""
-        published = filter(None, map(self.published, self._files.names_in(self.folder("_published"))))
+        published = filter(None, map(self.published, self._files.names_in(self.folder(_PUBLISHED))))
         in_use = [folder for files in published for folder in (files.folder, *files.partitions.values())]
         loads = [
             f"{layer}/{table}/{load}"
@@ -248,6 +256,9 @@ class Warehouse:
         kept = {value: folder for value, folder in current.partitions.items() if value not in replaced}
         self.publish(replace(current, partitions={**kept, **staged.partitions}, rows_written=staged.rows_written))
 
+    def record_load_time(self, as_of: datetime) -> None:
+        self._add_note("load_time", {"as_of": as_of.isoformat()}, _FACTS)
+
     def append(self, df: DataFrame, table: str) -> None:
         """Add rows to an unpartitioned table, which is created on first use."""
         files = self.ensure_table(table, df.schema)
@@ -263,12 +274,12 @@ class Warehouse:
 
     # Notes of what was published, from which a session without a metastore rebuilds its catalog
 
-    def _add_note(self, name: str, note: dict) -> None:
-        notes = self.folder("_published", name)
+    def _add_note(self, name: str, note: dict, kind: str = _PUBLISHED) -> None:
+        notes = self.folder(kind, name)
         self._files.create_text(notes, _next_number(self._files.names_in(notes)), json.dumps(note))
 
-    def _latest_note(self, name: str) -> dict | None:
-        notes = self.folder("_published", name)
+    def _latest_note(self, name: str, kind: str = _PUBLISHED) -> dict | None:
+        notes = self.folder(kind, name)
         numbers = self._files.names_in(notes)
         return json.loads(self._files.read_text(f"{notes}/{numbers[-1]}")) if numbers else None
 

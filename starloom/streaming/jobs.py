@@ -6,11 +6,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starloom.functions.dates import month_of
 from starloom.functions.measures import total
+from starloom.loads.full import keyed_by_stored_dimensions
 from starloom.operators.dedupe import surviving_record
 from starloom.operators.joins import lookup_key
 from starloom.operators.rows import drop_null_keys
-from starloom.plans.gold import CUSTOMER, PRODUCT, build_fact_sales
-from starloom.plans.layers import StoredGold
 from starloom.plans.silver import clean_sales, tidy_customers
 from starloom.quality.monitoring import count_violations
 from starloom.schemas import BRONZE, CUSTOMERS, EXTRACT_LINES, INPUTS, SALES
@@ -48,10 +47,8 @@ def follow_sales_files(warehouse: Warehouse, inbox: str, every: str | None = Non
 
 def follow_fact_sales(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
     """Clean raw sales lines and append them to a fact with the keys of the stored dimensions."""
-    star = StoredGold(warehouse)
     sales = clean_sales(read_inbox(warehouse.spark, inbox, BRONZE[SALES]))
-    fact = build_fact_sales(sales, star.dimension(PRODUCT), star.dimension(CUSTOMER))
-    return append_rows(fact, warehouse, LIVE_FACT, every)
+    return append_rows(keyed_by_stored_dimensions(warehouse, sales), warehouse, LIVE_FACT, every)
 
 
 def follow_customers(warehouse: Warehouse, inbox: str, every: str | None = None, buckets: int = 16) -> StreamingQuery:

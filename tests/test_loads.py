@@ -1,7 +1,7 @@
 """Full and incremental loads: their audit, their failures and what they leave untouched."""
 
 from collections import Counter
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
@@ -10,6 +10,7 @@ from starloom.loads.audit import LOAD_LOG, LoadFailed, load_audit, run_load, tab
 from starloom.plain_sql import statement
 from starloom.plans.layers import Layers
 from starloom.quality.suites import GOLD_REPORT, SILVER_REPORT, gold_quality_report
+from starloom.reports.customers import customer_rfm_scores
 from starloom.schemas import BRONZE, CATEGORIES, CUSTOMERS, EXTRACT_LINES, GOLD, LOCATIONS, SALES, SILVER
 from starloom.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, bag, frame, run_sql, tuples, write_inputs
@@ -110,6 +111,12 @@ def test_a_second_run_leaves_the_same_rows(spark, dirty_dir, warehouse, load):
         assert_same_rows(load(spark, dirty_dir, warehouse), run_sql(dirty_dir, statement(load.__name__)))
 
 
+def test_jobs_on_a_warehouse_count_from_its_load_time(spark, dirty_dir, warehouse):
+    layers = Layers.from_folder(spark, dirty_dir, as_of=datetime(2024, 6, 1))
+    full.refresh_silver(warehouse, layers)
+    assert_same_rows(customer_rfm_scores(spark, warehouse.reopen()), customer_rfm_scores(spark, layers))
+
+
 def test_views_hold_the_same_star_and_no_data(spark, dirty_dir, warehouse):
     full.refresh_silver(warehouse, Layers.from_folder(spark, dirty_dir))
     full.publish_star_views(warehouse, slices=8)
