@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.loads.audit import Step, one_by_one, run_load, table_step
+from starloom.operators.rows import shuffle_partitions
 from starloom.plans.gold import CUSTOMER, PRODUCT, build_fact_sales
 from starloom.plans.gold_views import star_views
 from starloom.plans.layers import Layers, StoredBronze, StoredGold, StoredSilver
@@ -133,13 +134,14 @@ def refresh_gold(warehouse: Warehouse, layers: Layers | None = None) -> str:
     return run_load(warehouse, gold_phases(warehouse, layers or StoredSilver(warehouse)))
 
 
-def publish_star_views(warehouse: Warehouse, slices: int = 1024) -> None:
+def publish_star_views(warehouse: Warehouse, slices: int | None = None) -> None:
     """Publish the star as views over stored silver, whose dimensions are sorted in ``slices`` parts.
 
     Views are never stale, but every query numbers the dimensions again. ``refresh_gold`` is the
-    better choice for a star that is read more often than it is loaded.
+    better choice for a star that is read more often than it is loaded. Slices vary in size, so by
+    default there are several for each of the session's shuffle partitions.
     """
-    for view, query in star_views(warehouse.qualify, slices).items():
+    for view, query in star_views(warehouse.qualify, slices or 4 * shuffle_partitions(warehouse.spark)).items():
         warehouse.publish_view(query, f"gold.{view}")
 
 

@@ -60,15 +60,18 @@ def as_of_join(
     winners = materialize(
         versions.where(F.isnotnull(key)).groupBy(key, start).agg(F.max(F.struct(*prefer)).alias("_winner"))
     )
-    until = F.lead(start).over(Window.partitionBy(key).orderBy(start))
-    periods = winners.select(key, start, "_winner.*", until.alias("_until"))
+    history = Window.partitionBy(key).orderBy(start)
+    periods = winners.select(key, start, "_winner.*", F.lead(start).over(history).alias("_until"))
 
-    buckets = F.ceil(F.count(start) / _VERSIONS_PER_BUCKET)
+    # The buckets span the middle starts, so that a stray date in 1899 does not make them all too wide.
+    usual_start = F.when(F.percent_rank().over(history).between(0.05, 0.95), F.col(start))
+    buckets = F.ceil(F.count("_usual") / _VERSIONS_PER_BUCKET)
     long_histories = materialize(
-        winners.groupBy(key)
+        winners.select(key, usual_start.alias("_usual"))
+        .groupBy(key)
         .agg(
-            F.min(start).alias("_first_day"),
-            F.ceil(F.try_divide(F.datediff(F.max(start), F.min(start)) + 1, buckets)).alias("_bucket_days"),
+            F.min("_usual").alias("_first_day"),
+            F.ceil(F.try_divide(F.datediff(F.max("_usual"), F.min("_usual")) + 1, buckets)).alias("_bucket_days"),
             (buckets - 1).alias("_last_bucket"),
         )
         .where("_last_bucket > 0")

@@ -15,7 +15,8 @@ from tests.support import new_warehouse, write_inputs
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> SparkSession:
     session = build_session(
-        "local[*]",
+        # A task that fails gets a second attempt, as on a cluster.
+        "local[*, 2]",
         {
             "spark.driver.memory": "6g",
             "spark.sql.shuffle.partitions": "4",
