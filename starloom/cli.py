@@ -8,9 +8,12 @@ from datetime import datetime
 from starloom.jobs import JOBS, TOPICS, reads_warehouse, summary
 from starloom.loads.audit import LoadFailed, load_audit
 from starloom.loads.full import find_extracts, refresh_warehouse
+from starloom.loads.incremental import apply_delivery
 from starloom.plans.layers import Layers, StoredGold
-from starloom.quality.suites import GOLD_REPORT, SILVER_REPORT
+from starloom.quality.suites import GOLD_REPORT, SILVER_REPORT, gold_quality_report, silver_quality_report
+from starloom.schemas import BRONZE, SALES
 from starloom.session import build_session
+from starloom.sources.csv_files import ingest_csv
 from starloom.sources.tables import utc_now
 from starloom.sources.warehouse import Warehouse
 
@@ -40,6 +43,33 @@ def load(options: argparse.Namespace) -> int:
     return 0
 
 
+def merge(options: argparse.Namespace) -> int:
+    """Apply a CSV delivery of new and corrected orders; a single bad line refuses the whole delivery."""
+    spark = build_session(options.master)
+    warehouse = Warehouse.open(spark, options.name, options.warehouse)
+    for table, partitions in apply_delivery(warehouse, ingest_csv(spark, options.delivery, BRONZE[SALES])).items():
+        print(f"{table}: {len(partitions)} partitions rewritten")
+    return 0
+
+
+def check(options: argparse.Namespace) -> int:
+    """Run both quality suites on a warehouse, and end with status 1 if a required check fails."""
+    spark = build_session(options.master)
+    layers = StoredGold(Warehouse.open(spark, options.name, options.warehouse), options.as_of)
+    passed = {}
+    for suite in (silver_quality_report, gold_quality_report):
+        report = suite(spark, layers)
+        report.orderBy("check_name").show(100, truncate=False)
+        passed.update(report.select("check_name", "passed").dropna().collect())
+    if unknown := [name for name in options.require if name not in passed]:
+        print(f"No such check: {', '.join(unknown)}", file=sys.stderr)
+        return 2
+    if failed := [name for name in options.require or sorted(passed) if not passed[name]]:
+        print(f"Failed checks: {', '.join(failed)}", file=sys.stderr)
+        return 1
+    return 0
+
+
 def run(options: argparse.Namespace) -> int:
     """Run one job, and show its first rows or write all of them."""
     job = JOBS[options.job]
@@ -69,17 +99,27 @@ def _parser() -> argparse.ArgumentParser:
         "--as-of", type=datetime.fromisoformat, help="load time (default: now, or that of a loaded warehouse)"
     )
 
+    stored = argparse.ArgumentParser(add_help=False, parents=[shared])
+    stored.add_argument("--warehouse", required=True, metavar="ROOT", help="folder that holds the warehouse")
+
     parser = argparse.ArgumentParser(prog="starloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help=list_jobs.__doc__).set_defaults(command=list_jobs)
 
-    loading = commands.add_parser("load", parents=[shared], help=load.__doc__)
+    loading = commands.add_parser("load", parents=[stored], help=load.__doc__)
     loading.add_argument("--extracts", nargs="+", required=True, metavar="FOLDER", help="where the CSV extracts lie")
-    loading.add_argument("--warehouse", required=True, metavar="ROOT", help="folder that holds the warehouse")
     loading.add_argument("--max-rejected-percent", type=float, default=100, help="bad lines that fail an extract")
     loading.add_argument("--resume", metavar="BATCH", help="finish this batch instead of starting a new one")
     loading.set_defaults(command=load)
 
+    merging = commands.add_parser("merge", parents=[stored], help=merge.__doc__)
+    merging.add_argument("--delivery", required=True, metavar="PATH", help="CSV file or folder of sales lines")
+    merging.set_defaults(command=merge)
+
+    checking = commands.add_parser("check", parents=[stored], help=check.__doc__)
+    checking.add_argument("--require", nargs="+", default=[], metavar="CHECK", help="must pass (default: all)")
+    checking.set_defaults(command=check)
+
     running = commands.add_parser("run", parents=[shared], help=run.__doc__)
     running.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs that 'list' shows")
     source = running.add_mutually_exclusive_group(required=True)

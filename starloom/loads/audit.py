@@ -4,7 +4,6 @@ import logging
 import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
@@ -40,12 +39,14 @@ class Step:
     """The load of one table.
 
     ``stage`` writes the table's rows and, after them, any tables of rows that it rejected. The
-    step fails if those are more than ``max_rejected_percent`` of all rows.
+    step fails if those are more than ``max_rejected_percent`` of all rows. The ``joint`` steps of a
+    phase load tables that refer to one another: none is published unless all have been staged.
     """
 
     table: str
     stage: Callable[[], Sequence[TableFiles]]
     max_rejected_percent: float = 100
+    joint: bool = False
 
 
 def table_step(
@@ -132,9 +133,9 @@ class _RunLog:
 def run_load(warehouse: Warehouse, phases: Sequence[Sequence[Step]], batch_id: str | None = None) -> str:
     """Run a batch of steps, log them and return the batch's id.
 
-    The steps of a phase must not depend on one another. They are staged side by side and published
-    in order. The first failure is logged and raised as ``LoadFailed``: tables before it hold their
-    new rows, and the failed table and all later ones keep their old rows.
+    The steps of a phase must not read one another's tables. They are staged side by side and
+    published in order. The first failure is logged and raised as ``LoadFailed``. The failed table,
+    those joint with it and all later ones keep their old rows; the others hold their new rows.
 
     Given the id of a batch that failed or was stopped, only its unfinished steps are run.
     """
@@ -148,15 +149,16 @@ def run_load(warehouse: Warehouse, phases: Sequence[Sequence[Step]], batch_id: s
                 log.add("started", attempt.step)
             log.flush()
             in_parallel(warehouse.spark, *(attempt.stage for attempt in attempts))
+        joint_failed = any(attempt.step.joint and attempt.error for attempt in attempts)
         for attempt in attempts:
-            if failed:
+            if failed or (joint_failed and attempt.step.joint and not attempt.error):
                 log.add("skipped", attempt.step)
                 continue
             if not attempt.error:
                 attempt.publish(warehouse)
             failed = attempt if attempt.error else None
-            outcome = partial(log.add, seconds=attempt.seconds, **attempt.counts())
-            outcome("failed" if failed else "loaded", attempt.step, attempt.error)
+            status = "failed" if failed else "loaded"
+            log.add(status, attempt.step, attempt.error, seconds=attempt.seconds, **attempt.counts())
     log.add("failed" if failed else "loaded", seconds=time.monotonic() - began)
     log.flush()
     if failed:
@@ -164,9 +166,9 @@ def run_load(warehouse: Warehouse, phases: Sequence[Sequence[Step]], batch_id: s
     return log.batch_id
 
 
-def one_by_one(*phases: Sequence[Step]) -> list[list[Step]]:
+def one_by_one(steps: Sequence[Step]) -> list[list[Step]]:
     """The same steps in phases of one, so that a stop or a failure wastes the least work."""
-    return [[step] for phase in phases for step in phase]
+    return [[step] for step in steps]
 
 
 def load_audit(warehouse: Warehouse, batch_id: str) -> DataFrame:

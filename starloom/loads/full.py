@@ -1,6 +1,7 @@
 """Full refreshes: of each layer, and of the whole warehouse from CSV files to the checked star."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from starloom.loads.audit import Step, one_by_one, run_load, table_step
 from starloom.operators.rows import shuffle_partitions
 from starloom.plans.gold import CUSTOMER, PRODUCT, build_fact_sales
-from starloom.plans.gold_views import star_views
+from starloom.plans.gold_views import SLICES_PER_TASK, star_views
 from starloom.plans.layers import Layers, StoredBronze, StoredGold, StoredSilver
 from starloom.quality.suites import GOLD_REPORT, SILVER_REPORT, gold_suite, silver_suite
 from starloom.schemas import BRONZE, DEFAULT_LOAD_TIME, EXTRACTS, SALES, SILVER
@@ -81,15 +82,6 @@ def with_order_year(fact: DataFrame) -> DataFrame:
     return fact.withColumn("order_year", F.year("order_date"))
 
 
-def gold_phases(warehouse: Warehouse, layers: Layers) -> list[list[Step]]:
-    """Both dimensions and then the fact, which takes its keys from the stored dimensions."""
-
-    def fact() -> DataFrame:
-        return with_order_year(keyed_by_stored_dimensions(warehouse, layers.silver(SALES)))
-
-    return [dimension_steps(warehouse, layers), [table_step(warehouse, STORED_FACT, fact, "order_year")]]
-
-
 def dimension_steps(warehouse: Warehouse, layers: Layers) -> list[Step]:
     return [
         table_step(warehouse, f"gold.{dimension.table}", partial(layers.dimension, dimension))
@@ -97,11 +89,14 @@ def dimension_steps(warehouse: Warehouse, layers: Layers) -> list[Step]:
     ]
 
 
-def report_steps(warehouse: Warehouse, layers: Layers) -> list[Step]:
-    return [
-        table_step(warehouse, SILVER_REPORT, partial(silver_suite, layers)),
-        table_step(warehouse, GOLD_REPORT, partial(gold_suite, layers)),
-    ]
+def gold_steps(warehouse: Warehouse, layers: Layers) -> list[Step]:
+    """Both dimensions and the fact, from one numbering and published only together.
+
+    Keys shift from load to load, so an old fact beside new dimensions would credit sales to the
+    wrong customers and products without any error.
+    """
+    fact = table_step(warehouse, STORED_FACT, lambda: with_order_year(layers.fact_sales()), "order_year")
+    return [replace(step, joint=True) for step in (*dimension_steps(warehouse, layers), fact)]
 
 
 def refresh_bronze(warehouse: Warehouse, paths: Mapping[str, str], max_rejected_percent: float | None = None) -> str:
@@ -131,7 +126,7 @@ def refresh_silver(warehouse: Warehouse, layers: Layers | None = None) -> str:
 
 def refresh_gold(warehouse: Warehouse, layers: Layers | None = None) -> str:
     """Store the star, built from the warehouse's silver or from ``layers``; returns the batch id."""
-    return run_load(warehouse, gold_phases(warehouse, layers or StoredSilver(warehouse)))
+    return run_load(warehouse, [gold_steps(warehouse, layers or StoredSilver(warehouse))])
 
 
 def publish_star_views(warehouse: Warehouse, slices: int | None = None) -> None:
@@ -141,7 +136,8 @@ def publish_star_views(warehouse: Warehouse, slices: int | None = None) -> None:
     better choice for a star that is read more often than it is loaded. Slices vary in size, so by
     default there are several for each of the session's shuffle partitions.
     """
-    for view, query in star_views(warehouse.qualify, slices or 4 * shuffle_partitions(warehouse.spark)).items():
+    slices = slices or SLICES_PER_TASK * shuffle_partitions(warehouse.spark)
+    for view, query in star_views(warehouse.qualify, slices).items():
         warehouse.publish_view(query, f"gold.{view}")
 
 
@@ -157,11 +153,12 @@ def refresh_warehouse(
     Failed checks do not stop the run. Passing the id of an unfinished batch resumes it.
     """
     create_warehouse(warehouse)
+    silver, gold = StoredSilver(warehouse, as_of), StoredGold(warehouse, as_of)
     phases = [
         bronze_steps(warehouse, paths, max_rejected_percent),
         silver_steps(warehouse, StoredBronze(warehouse, as_of)),
-        *gold_phases(warehouse, StoredSilver(warehouse, as_of)),
-        report_steps(warehouse, StoredGold(warehouse, as_of)),
+        [*gold_steps(warehouse, silver), table_step(warehouse, SILVER_REPORT, partial(silver_suite, silver))],
+        [table_step(warehouse, GOLD_REPORT, partial(gold_suite, gold))],
     ]
     batch_id = run_load(warehouse, phases, batch_id)
     warehouse.record_load_time(as_of)

@@ -126,9 +126,13 @@ def load_bronze_stop_on_error(
     A table whose step failed keeps its old rows, which say nothing about this load and are not counted.
     """
     warehouse = warehouse or Warehouse.scratch(spark)
-    full.import_bronze(warehouse, Layers.from_folder(spark, data_dir))
+    _, paths = in_parallel(
+        spark,
+        lambda: full.import_bronze(warehouse, Layers.from_folder(spark, data_dir)),
+        lambda: land_delivery(spark, data_dir),
+    )
     try:
-        batch_id = full.refresh_bronze(warehouse, land_delivery(spark, data_dir), max_rejected_percent)
+        batch_id = full.refresh_bronze(warehouse, paths, max_rejected_percent)
     except LoadFailed as failure:
         batch_id = failure.batch_id
     stored = stored_cells(warehouse, warehouse.tables("bronze"))
@@ -225,18 +229,19 @@ def warehouse_resume_after_stop(spark: SparkSession, data_dir: str, warehouse: W
     warehouse = warehouse or Warehouse.scratch(spark)
     batch_id = uuid4().hex
 
-    def run(stop_in: str | None = None) -> None:
-        reopened = warehouse.reopen()
-        steps = [
-            *full.silver_steps(reopened, Layers.from_folder(spark, data_dir)),
-            *(step for phase in full.gold_phases(reopened, StoredSilver(reopened)) for step in phase),
+    def phases(target: Warehouse) -> list[list[Step]]:
+        return [
+            full.silver_steps(target, Layers.from_folder(spark, data_dir)),
+            full.gold_steps(target, StoredSilver(target)),
         ]
-        run_load(reopened, one_by_one([_stopping_after_write(s) if s.table == stop_in else s for s in steps]), batch_id)
 
+    silver, gold = phases(warehouse)
+    stopping = [_stopping_after_write(step) if step.table == f"silver.{SALES}" else step for step in silver]
     with suppress(_Stopped):
-        run(stop_in=f"silver.{SALES}")
-    run()
-    run()
+        run_load(warehouse, [*one_by_one(stopping), gold], batch_id)
+    for _ in range(2):
+        reopened = warehouse.reopen()
+        run_load(reopened, phases(reopened), batch_id)
     stored = stored_cells(warehouse, [*warehouse.tables("silver"), *warehouse.tables("gold")])
     return (
         load_audit(warehouse, batch_id)

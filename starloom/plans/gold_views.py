@@ -10,12 +10,17 @@ from starloom.functions.text import UNKNOWN
 from starloom.plans.gold import CUSTOMER_KEY_ORDER, CUSTOMER_LINEAGE, FACT_COLUMNS, PRODUCT_KEY_ORDER, PRODUCT_LINEAGE
 from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
+# Slices vary in size, so a task should get several.
+SLICES_PER_TASK = 4
+# The copies of one row get their keys in runs of at most this many, which may go to different tasks.
+_COPIES_PER_RUN = 1000
+
 _NUMBERED = """
-WITH entries AS ({rows}),
+WITH entries AS (SELECT {columns}, count(*) AS copies FROM ({rows}) GROUP BY {columns}),
 keyed AS (SELECT *, struct({order}) AS sort_key FROM entries),
 fences AS (
     SELECT sort_array(collect_list(sort_key))
-    FROM (SELECT sort_key FROM keyed ORDER BY xxhash64(sort_key), sort_key LIMIT {fence_count})
+    FROM (SELECT sort_key FROM keyed WHERE copies > 0 ORDER BY xxhash64(sort_key), sort_key LIMIT {fence_count})
 ),
 sliced AS (
     SELECT * EXCEPT (sort_key, fence),
@@ -24,11 +29,19 @@ sliced AS (
     FROM (SELECT *, (SELECT * FROM fences) AS fence FROM keyed)
 ),
 offsets AS (
-    SELECT slice, sum(count(*)) OVER (ORDER BY slice) - count(*) AS rows_before FROM sliced GROUP BY slice
+    SELECT slice, sum(sum(copies)) OVER (ORDER BY slice) - sum(copies) AS rows_before FROM sliced GROUP BY slice
+),
+ranked AS (
+    SELECT /*+ BROADCAST(offsets) */ {columns}, copies,
+        rows_before + sum(copies) OVER (PARTITION BY slice ORDER BY {order} ROWS UNBOUNDED PRECEDING) AS last_key
+    FROM sliced LEFT JOIN offsets USING (slice)
+),
+runs AS (
+    SELECT /*+ REPARTITION({tasks}, first_key) */
+        *, explode(sequence(last_key - copies + 1, last_key, {run})) AS first_key
+    FROM ranked
 )
-SELECT /*+ BROADCAST(offsets) */
-    rows_before + row_number() OVER (PARTITION BY slice ORDER BY {order}) AS {key}, {columns}
-FROM sliced LEFT JOIN offsets USING (slice)
+SELECT explode(sequence(first_key, least(first_key + {run} - 1, last_key))) AS {key}, {columns} FROM runs
 """
 
 
@@ -37,6 +50,8 @@ def numbered_sql(rows: str, columns: Sequence[str], order: Sequence[str], key: s
 
     The sort keys with the lowest hashes are a repeatable sample and serve as fences. A row finds
     its slice by bisection, and only one fence and one count per slice are gathered in one place.
+    Copies of a row are counted before the sort and come apart only after it. Fences, offsets and
+    rows all use those counts, so Spark evaluates ``rows`` once and reuses its shuffle.
     """
     steps = [1 << bit for bit in reversed(range(max(slices - 1, 1).bit_length()))]
     return _NUMBERED.format(
@@ -44,6 +59,8 @@ def numbered_sql(rows: str, columns: Sequence[str], order: Sequence[str], key: s
         order=", ".join(order),
         fence_count=sum(steps),
         steps=", ".join(map(str, steps)),
+        tasks=max(slices // SLICES_PER_TASK, 1),
+        run=_COPIES_PER_RUN,
         key=key,
         columns=", ".join(columns),
     )

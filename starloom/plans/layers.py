@@ -8,6 +8,7 @@ from collections.abc import Callable, Sequence
 from datetime import date, datetime, timedelta
 from functools import partial
 from os import PathLike
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,6 +47,7 @@ class Layers:
         self.bronze = bronze
         self.as_of = as_of
         self._numbered: dict[Dimension, DataFrame] = {}
+        self._numbering = {dimension: Lock() for dimension in DIMENSIONS}
 
     @staticmethod
     def from_folder(spark: SparkSession, data_dir: str, as_of: datetime = DEFAULT_LOAD_TIME) -> "Layers":
@@ -60,10 +62,11 @@ class Layers:
         return clean_table(table, self.bronze(table), self.as_of)
 
     def dimension(self, dimension: Dimension) -> DataFrame:
-        """The dimension with its surrogate key. It is numbered once, when it is first asked for."""
-        if dimension not in self._numbered:
-            build = gold.build_dim_products if dimension == PRODUCT else gold.build_dim_customers
-            self._numbered[dimension] = build(*self._silver_sources(dimension))
+        """The dimension with its surrogate key. It is numbered once, by the first thread that asks for it."""
+        with self._numbering[dimension]:
+            if dimension not in self._numbered:
+                build = gold.build_dim_products if dimension == PRODUCT else gold.build_dim_customers
+                self._numbered[dimension] = build(*self._silver_sources(dimension))
         return self._numbered[dimension]
 
     def fact_sales(self) -> DataFrame:

@@ -6,6 +6,7 @@ from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import PySparkException
 
 from starloom.cli import main
 from starloom.jobs import JOBS
@@ -50,6 +51,23 @@ def test_a_failed_load_is_resumed_and_then_reported_on(extracts, tmp_path, capsy
     assert tuples(report) == [(1, 7, "Germany", 2, 1, 180, 3, date(2024, 1, 5), date(2024, 2, 1), 90.0)]
 
 
+def test_a_delivery_is_merged_whole_or_not_at_all_and_then_checked(extracts, tmp_path, capsys):
+    warehouse = ["--warehouse", str(tmp_path / "warehouse"), "--name", f"test_{uuid4().hex[:8]}"]
+    unknown_buyer = "header\nSO2,T-1,404,20240301,0,0,60,1,60\n"
+    (tmp_path / "sound.csv").write_text(unknown_buyer)
+    (tmp_path / "damaged.csv").write_text(unknown_buyer + "SO2,T-1\n")
+    assert main(["load", "--extracts", str(extracts), *warehouse]) == 0
+
+    with pytest.raises(PySparkException, match="field_count"):
+        main(["merge", "--delivery", str(tmp_path / "damaged.csv"), *warehouse])
+    assert main(["check", *warehouse, "--require", "orphans", "extra_rows"]) == 0
+
+    assert main(["merge", "--delivery", str(tmp_path / "sound.csv"), *warehouse]) == 0
+    assert "silver.crm_sales_details: 2 partitions rewritten" in capsys.readouterr().out
+    assert main(["check", *warehouse, "--require", "orphans", "extra_rows"]) == 1
+    assert "Failed checks: orphans\n" in capsys.readouterr().err
+
+
 def test_a_job_runs_on_raw_tables_with_a_load_time(dirty_dir, capsys):
     assert main(["run", "silver_locations", "--tables", dirty_dir, "--as-of", "2031-02-03"]) == 0
     assert "2031-02-03 00:00:00" in capsys.readouterr().out

@@ -8,10 +8,22 @@ import pytest
 from starloom.loads import full, incremental, rehearsals
 from starloom.loads.audit import LOAD_LOG, LoadFailed, load_audit, run_load, table_step
 from starloom.plain_sql import statement
-from starloom.plans.layers import Layers
+from starloom.plans.layers import Layers, StoredGold
 from starloom.quality.suites import GOLD_REPORT, SILVER_REPORT, gold_quality_report
 from starloom.reports.customers import customer_rfm_scores
-from starloom.schemas import BRONZE, CATEGORIES, CUSTOMERS, EXTRACT_LINES, GOLD, LOCATIONS, SALES, SILVER
+from starloom.schemas import (
+    BRONZE,
+    CATEGORIES,
+    CUSTOMERS,
+    EXTRACT_LINES,
+    GOLD,
+    LOCATIONS,
+    NEXT_CUSTOMERS,
+    NEXT_SALES,
+    SALES,
+    SILVER,
+)
+from starloom.sources.tables import read_input
 from starloom.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, bag, frame, run_sql, tuples, write_inputs
 
@@ -69,6 +81,19 @@ def test_a_failure_stops_the_batch_and_a_rerun_finishes_it(spark, warehouse):
     assert sorted(tuples(whole_runs)) == [(1, "failed"), (2, "loaded")]
 
 
+def test_a_failed_fact_keeps_the_old_dimensions_too(spark, dirty_dir, warehouse):
+    def renumbered_with_broken_sales(table: str):
+        rows = read_input(spark, dirty_dir, NEXT_CUSTOMERS if table == CUSTOMERS else table)
+        return rows.where("assert_true(sls_cust_id < 0, 'planted') IS NULL") if table == SALES else rows
+
+    full.refresh_gold(warehouse, Layers.from_folder(spark, dirty_dir))
+    with pytest.raises(LoadFailed, match="gold.fact_sales") as failure:
+        full.refresh_gold(warehouse, Layers(spark, renumbered_with_broken_sales))
+    assert [status for status, *_ in statuses(warehouse, failure.value.batch_id)] == ["skipped", "skipped", "failed"]
+    for table in GOLD:
+        assert_same_rows(warehouse.scan(f"gold.{table}").drop("order_year"), run_sql(dirty_dir, statement(table)))
+
+
 def test_the_first_extract_over_the_limit_ends_the_bronze_load(spark, samples, warehouse):
     data_dir = str(samples / "sf0.01")
     outcome = rehearsals.load_bronze_stop_on_error(spark, data_dir, warehouse)
@@ -191,3 +216,26 @@ def test_the_summary_follows_a_moved_order_and_can_be_updated_twice(warehouse, h
     assert bag(summary.select("order_month", "product_number", "sales_amount", "changed")) == Counter(
         [(JANUARY, "P", 1, False), (MARCH, "P", 5, True), (MARCH, "Q", 3, False), (None, "P", 4, False)]
     )
+
+
+def test_lines_set_aside_outlast_later_deliveries(spark, warehouse, history, delivery):
+    incremental.store_sales_by_month(warehouse, history)
+    later = sales(spark, (None, "Q", MARCH, 7), (None, "Q", MARCH, 7))
+    for lines in (delivery, later, later):
+        incremental.merge_orders(warehouse, lines)
+    kept = warehouse.scan(incremental.UNNUMBERED_LINES).select("sls_sales", "copies")
+    assert sorted(tuples(kept)) == [(6, 1), (7, 2)]
+
+
+def test_one_delivery_reaches_silver_the_fact_and_the_summary(spark, dirty_dir, warehouse):
+    full.refresh_silver(warehouse, Layers.from_folder(spark, dirty_dir))
+    full.refresh_gold(warehouse)
+    stored = StoredGold(warehouse)
+    incremental.store_monthly_summary(warehouse, incremental.with_order_month(stored.silver(SALES)))
+    raw_delivery = read_input(spark, dirty_dir, NEXT_SALES)
+    assert all(incremental.apply_delivery(warehouse, raw_delivery).values())
+    assert list(incremental.apply_delivery(warehouse, raw_delivery).values()) == [[], [], []]
+    assert_same_rows(stored.silver(SALES), run_sql(dirty_dir, statement("merge_sales_orders")))
+    assert_same_rows(stored.fact_sales(), run_sql(dirty_dir, statement("merge_fact_sales")))
+    summary = run_sql(dirty_dir, statement("refresh_monthly_summary"))
+    assert_same_rows(warehouse.scan(incremental.MONTHLY_SUMMARY).select(*summary.column_names), summary)

@@ -51,6 +51,13 @@ def test_a_view_numbers_its_rows_alike(spark, rows):
     assert sorted(tuples(spark.sql(query, rows=frame(spark, rows, SCHEMA)))) == numbered(rows)
 
 
+def test_a_view_spreads_the_copies_of_one_row_over_several_tasks(spark):
+    rows = spark.range(60_000).selectExpr("if(id BETWEEN 10 AND 59000, 10, id) AS value")
+    keyed = spark.sql(numbered_sql("SELECT * FROM {rows}", ["value"], ["value"], "key", slices=32), rows=rows)
+    assert sorted(tuples(keyed)) == numbered(tuples(rows))
+    assert support.largest_partition_share(keyed) < 1 / 3
+
+
 def test_identical_rows_are_numbered_in_several_slices(spark):
     copies = spark.range(0, 8000, 1, 16).select(F.lit("same").alias("text"))
     keyed = surrogate_key(copies, ["text"], "key")
