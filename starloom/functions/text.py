@@ -5,7 +5,7 @@ letters, so the outcome does not depend on a locale or a Unicode version.
 """
 
 from collections.abc import Mapping
-from string import ascii_lowercase, ascii_uppercase
+from string import ascii_lowercase, ascii_uppercase, digits
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -29,6 +29,11 @@ def loose_key(column: ColumnOrName) -> Column:
     return upper_ascii(F.trim(column))
 
 
+def text_format(column: ColumnOrName) -> Column:
+    """The text with A for each ASCII capital, a for each small letter and 9 for each digit."""
+    return F.translate(column, ascii_uppercase + ascii_lowercase + digits, "A" * 26 + "a" * 26 + "9" * 10)
+
+
 def _label(column: ColumnOrName, labels: Mapping[str, str]) -> Column:
     entries = [F.lit(text) for code, label in labels.items() for text in (code.upper(), label)]
     return F.try_element_at(F.create_map(*entries), loose_key(column))

@@ -14,7 +14,7 @@ from starloom.matching import duplicates, golden
 from starloom.mining import baskets
 from starloom.models import forecast, product_line, recommendations, repeat_purchase, segments
 from starloom.plans import catalog, marts, tables
-from starloom.quality import inputs, master_data, monitoring, star, suites
+from starloom.quality import inputs, keys, master_data, monitoring, star, suites
 from starloom.quality import sales as sales_quality
 from starloom.reports import customers, estimates, growth, products, sales
 from starloom.streaming import replay
@@ -33,6 +33,7 @@ TOPICS: dict[str, list[Job]] = {
         tables.dim_products,
         tables.fact_sales,
         marts.dim_dates,
+        marts.dim_customer_history,
         marts.conformed_fact_sales,
         catalog.data_catalog,
     ],
@@ -66,6 +67,9 @@ TOPICS: dict[str, list[Job]] = {
         master_data.customer_source_conflicts,
         master_data.dedupe_customers_latest,
         master_data.customer_extract_diff,
+        keys.profile_key_formats,
+        keys.check_column_dependencies,
+        keys.customer_key_drift,
     ],
     "Quality of sales and the star": [
         suites.gold_quality_report,
@@ -89,6 +93,7 @@ TOPICS: dict[str, list[Job]] = {
         sales.sales_cube,
         sales.daily_sales_moving_average,
         sales.shipping_lead_times,
+        sales.order_backlog,
         products.product_performance,
         products.top_products_by_country,
         products.product_year_over_year,
@@ -142,5 +147,5 @@ def summary(job: Job) -> str:
 
 def reads_warehouse(job: Job) -> bool:
     """Whether the job can run on a loaded warehouse, which holds no deliveries that still wait."""
-    waits_for_delivery = job in (master_data.customer_extract_diff, monitoring.delivery_drift)
+    waits_for_delivery = job in (master_data.customer_extract_diff, keys.customer_key_drift, monitoring.delivery_drift)
     return "source" in signature(job).parameters and not waits_for_delivery

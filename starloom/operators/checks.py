@@ -61,6 +61,25 @@ def check_amounts(df: DataFrame, amount: str, quantity: str, price: str) -> Data
     return distinct_values(violations(df, amounts_disagree(amount, quantity, price)), [amount, quantity, price])
 
 
+def measure_dependency(df: DataFrame, determinant: str, dependent: str) -> DataFrame:
+    """One row on how far each value of ``determinant`` goes with a single value of ``dependent``.
+
+    ``conflicting_keys`` of all ``keys`` go with several. ``rows_to_fix`` is the least number of rows
+    that must change for none to do so. Rows with a null in either column are left out.
+    """
+    per_key = (
+        distinct_values(df.dropna(subset=[determinant, dependent]), [determinant, dependent])
+        .groupBy(determinant)
+        .agg(F.sum("row_count").alias("rows"), F.max("row_count").alias("agreeing"))
+    )
+    return per_key.selectExpr(
+        "zeroifnull(sum(rows)) AS rows_checked",
+        "count(*) AS keys",
+        "count_if(agreeing < rows) AS conflicting_keys",
+        "zeroifnull(sum(rows - agreeing)) AS rows_to_fix",
+    )
+
+
 def quality_report(checks: Mapping[str, DataFrame], profiles: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Run a suite as one job: ``check_name``, its number of ``findings`` and whether it ``passed``.
 

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import ColumnOrName
+from starloom.functions.columns import ColumnOrName, differs
 from starloom.functions.dates import truncate_to_date
 from starloom.operators.joins import enrich
 from starloom.sources.staging import materialize
@@ -40,6 +40,30 @@ def close_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str) ->
     return settled.withColumn(end, F.date_sub(next_day, 1)).drop("_day", "_piece", "_settled_in")
 
 
+def track_changes(states: DataFrame, key: str, day: str) -> DataFrame:
+    """Turn dated states into a type 2 history: one row for each period in which a key stayed the same.
+
+    ``states`` has at most one row per key and day, so the calendar bounds what a task sorts for one
+    key. A null day is the earliest. ``day`` becomes ``valid_from``, and ``version``, ``valid_to`` and
+    the ``changed_columns`` since the version before are added.
+    """
+    tracked = [column for column in states.columns if column not in (key, day)]
+    timeline = Window.partitionBy(key).orderBy(day)
+    changed = F.concat_ws(",", *(F.when(differs(column, F.col("_before")[column]), column) for column in tracked))
+    return (
+        states.withColumn("_before", F.lag(F.struct(*tracked)).over(timeline))
+        .where(differs(F.struct(*tracked), "_before"))
+        .select(
+            key,
+            F.row_number().over(timeline).alias("version"),
+            *tracked,
+            F.col(day).alias("valid_from"),
+            F.date_sub(F.lead(day).over(timeline), 1).alias("valid_to"),
+            F.when(F.isnotnull("_before"), changed).alias("changed_columns"),
+        )
+    )
+
+
 def _time_bucket(day: ColumnOrName) -> Column:
     """The bucket of a key's history in which ``day`` falls; 0 for a history that is not divided."""
     bucket = F.floor(F.datediff(day, "_first_day") / F.col("_bucket_days"))

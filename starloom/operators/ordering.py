@@ -46,7 +46,7 @@ def rank_descending(df: DataFrame, by: Sequence[str], value: str, name: str) ->
     """Add 1 plus the number of rows of the same group with a greater ``value``; ties share a rank."""
     numbered = surrogate_key(df, [*by, F.desc(value)], "_number")
     first_of_tie = numbered.groupBy(*by, value).agg(F.min("_number").alias("_tie"))
-    first_of_group = first_of_tie.groupBy(*by).agg(F.min("_tie").alias("_first"))
+    first_of_group = numbered.groupBy(*by).agg(F.min("_number").alias("_first"))
     ranks = enrich(first_of_tie, first_of_group, by, match_nulls=True).select(
         *by, value, (F.col("_tie") - F.col("_first") + 1).alias(name)
     )

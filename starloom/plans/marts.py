@@ -1,14 +1,17 @@
-"""Two tables that dashboards need beside the star: a calendar, and a fact that adds up."""
+"""Tables that dashboards need beside the star: a calendar, customers' history and a fact that adds up."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.text import loose_key
+from starloom.operators.dedupe import dedupe
+from starloom.operators.intervals import track_changes
 from starloom.operators.joins import enrich
-from starloom.operators.rows import project
-from starloom.plans.gold import CUSTOMER, FACT_COLUMNS, PRODUCT
+from starloom.operators.rows import drop_null_keys, project
+from starloom.plans.gold import CUSTOMER, CUSTOMER_LINEAGE, FACT_COLUMNS, PRODUCT
 from starloom.plans.layers import Layers, Source, open_layers
-from starloom.schemas import SALES
+from starloom.plans.silver import tidy_customers
+from starloom.schemas import CUSTOMERS, SALES
 from starloom.session import in_parallel
 from starloom.sources.staging import materialize
 
@@ -44,6 +47,18 @@ def dim_dates(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def dim_customer_history(spark: SparkSession, source: Source) -> DataFrame:
+    """Every version of each customer's CRM details, with the days on which it held and what changed.
+
+    Silver keeps only a customer's oldest record, which is version 1 here. Of several records on one
+    day the same one wins as in silver, and a record that changes nothing once cleaned starts no version.
+    """
+    records = drop_null_keys(open_layers(spark, source).bronze(CUSTOMERS), ["cst_id"])
+    states = tidy_customers(dedupe(records, ["cst_id", "cst_create_date"], "cst_key"))
+    names = {name: column for name, column in CUSTOMER_LINEAGE.items() if column in states.columns}
+    return track_changes(project(states, names), "customer_id", "create_date")
+
+
 def _resolved_products(layers: Layers) -> DataFrame:
     """Each product number that was sold, with the one ``product_key`` it stands for, if any."""
     products = layers.dimension(PRODUCT)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import differs
 from starloom.functions.dates import truncate_to_date
-from starloom.functions.text import known
+from starloom.functions.text import UNKNOWN, known
 from starloom.operators.changes import diff_snapshots
 from starloom.operators.checks import check_order, check_range, check_trimmed, distinct_values, duplicate_keys
 from starloom.operators.dedupe import surviving_record
@@ -127,31 +127,32 @@ def crm_erp_coverage(spark: SparkSession, source: Source) -> DataFrame:
 def customer_source_conflicts(spark: SparkSession, source: Source) -> DataFrame:
     """Customers for whom the sources name more than one gender, birth date or country.
 
-    ERP rows are reduced to their distinct values before the join, so repeats multiply nothing.
+    ERP rows are reduced to their distinct claims before the join, so repeats multiply nothing, and
+    a placeholder id that the CRM lacks is gone before any values are listed.
     """
     layers = open_layers(spark, source)
-    erp_values = (
+    erp_claims = (
         union_all([layers.silver(DEMOGRAPHICS), layers.silver(LOCATIONS)])
-        .where("cid IS NOT NULL")
-        .groupBy("cid")
-        .agg(
-            F.collect_set(known("gen")).alias("gender"),
-            F.collect_set(F.col("bdate").cast("string")).alias("birthdate"),
-            F.collect_set(known("cntry")).alias("country"),
-        )
+        .selectExpr("cid", "gen AS gender", "string(bdate) AS birthdate", "cntry AS country")
+        .unpivot("cid", None, "attribute", "value")
+        .where(F.col("value") != UNKNOWN)
+        .distinct()
     )
-    customers = layers.silver(CUSTOMERS).select("cst_id", "cst_key", known("cst_gndr").alias("crm_gender"))
+    customers = layers.silver(CUSTOMERS).select("cst_id", "cst_key", "cst_gndr")
+    crm_value = F.when(F.col("attribute") == "gender", known("cst_gndr"))
     return (
-        enrich(customers, erp_values, {"cst_key": "cid"}, "inner")
-        .withColumn("gender", F.array_union("gender", F.array_compact(F.array("crm_gender"))))
-        .unpivot(["cst_id", "crm_gender"], ["gender", "birthdate", "country"], "attribute", "claims")
+        enrich(customers, erp_claims, {"cst_key": "cid"}, "inner")
+        .withColumn("crm_value", crm_value)
+        .where(differs("value", "crm_value"))
+        .groupBy("cst_id", "attribute", "crm_value")
+        .agg(F.array_compact(F.array_append(F.collect_list("value"), F.col("crm_value"))).alias("claims"))
         .where("size(claims) > 1")
         .selectExpr(
             "cst_id AS customer_id",
             "attribute",
             "size(claims) AS value_count",
             "array_join(sort_array(claims), '|') AS known_values",
-            "if(attribute = 'gender', crm_gender, NULL) AS crm_value",
+            "crm_value",
         )
     )
 

@@ -3,9 +3,11 @@
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import ColumnOrName, as_column, fill_default
+from starloom.functions.columns import ColumnOrName, as_column
 from starloom.functions.dates import parse_int_date
 from starloom.functions.predicates import amounts_disagree, out_of_order, out_of_range
+from starloom.functions.text import text_format
+from starloom.operators.checks import distinct_values
 from starloom.operators.joins import enrich
 from starloom.operators.rows import labelled, union_all
 from starloom.plans.layers import Source, open_layers
@@ -71,11 +73,8 @@ def sales_quality_incidents(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _shape(column: str) -> Column:
-    """The text with each run of capitals, small letters or digits cut to one: ``SO1846`` is ``A9``."""
-    shape = F.col(column)
-    for run, mark in (("[A-Z]+", "A"), ("[a-z]+", "a"), ("[0-9]+", "9")):
-        shape = F.regexp_replace(shape, run, mark)
-    return shape
+    """A ``text_format`` with each run of capitals, small letters or digits cut to one: ``AA9999`` is ``A9``."""
+    return F.regexp_replace(column, r"([Aa9])\1++", "$1")
 
 
 def _size(column: ColumnOrName) -> Column:
@@ -86,21 +85,27 @@ def _size(column: ColumnOrName) -> Column:
 
 
 def _class_counts(raw_sales: DataFrame) -> DataFrame:
-    """The ``lines`` in each ``class`` of each ``trait``; a missing value is a class of its own."""
-    traits = {
-        "order_number_shape": _shape("sls_ord_num"),
-        "product_number_shape": _shape("sls_prd_key"),
+    """The ``lines`` in each ``class`` of each ``trait``; a missing value is a class of its own.
+
+    Values are counted first, so each is classed once however many lines hold it.
+    """
+    texts = {
+        "order_number_shape": text_format("sls_ord_num"),
+        "product_number_shape": text_format("sls_prd_key"),
         "buyer_given": F.isnotnull("sls_cust_id").cast("string"),
-        "days_to_ship": _size("days_to_ship"),
-        **{name: _size(column) for name, column in zip(("amount", "quantity", "price"), SALES_FIGURES, strict=True)},
     }
-    days_to_ship = F.datediff(parse_int_date("sls_ship_dt"), parse_int_date("sls_order_dt"))
+    numbers = {
+        "days_to_ship": F.datediff(parse_int_date("sls_ship_dt"), parse_int_date("sls_order_dt")),
+        **dict(zip(("amount", "quantity", "price"), map(F.col, SALES_FIGURES), strict=True)),
+    }
+    cells = [*(f"'{name}', {name}, NULL" for name in texts), *(f"'{name}', NULL, {name}" for name in numbers)]
+    values = raw_sales.withColumns({**texts, **numbers}).selectExpr(
+        f"stack({len(cells)}, {', '.join(cells)}) AS (trait, text, number)"
+    )
     return (
-        raw_sales.withColumn("days_to_ship", days_to_ship)
-        .select(*(fill_default(trait, "null").alias(name) for name, trait in traits.items()))
-        .unpivot([], None, "trait", "class")
-        .groupBy("trait", "class")
-        .agg(F.count("*").alias("lines"))
+        distinct_values(values, values.columns)
+        .groupBy("trait", F.coalesce(_shape("text"), _size("number"), F.lit("null")).alias("class"))
+        .agg(F.sum("row_count").alias("lines"))
     )
 
 

@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS
+from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
 # Plausible sales dates, as yyyyMMdd, and the earliest plausible birth date. The bounds pass.
 SALES_DATE_RANGE = (19000101, 20500101)
@@ -14,6 +14,30 @@ DECLARED_TEXT_WIDTH = 50
 # The column that should identify a row of each master table.
 BUSINESS_KEYS = {CUSTOMERS: "cst_id", PRODUCTS: "prd_id", DEMOGRAPHICS: "cid", LOCATIONS: "cid", CATEGORIES: "id"}
 
+# The text column by which each table is joined to the others.
+JOIN_KEYS = {
+    CUSTOMERS: "cst_key",
+    PRODUCTS: "prd_key",
+    SALES: "sls_prd_key",
+    DEMOGRAPHICS: "cid",
+    LOCATIONS: "cid",
+    CATEGORIES: "id",
+}
+
+# What the star takes for granted in silver: a table, a column, and the column whose value that one fixes.
+DEPENDENCIES = [
+    (CUSTOMERS, "cst_key", "cst_id"),
+    (PRODUCTS, "prd_id", "prd_key"),
+    (PRODUCTS, "prd_key", "cat_id"),
+    (SALES, "sls_ord_num", "sls_cust_id"),
+    (SALES, "sls_ord_num", "sls_order_dt"),
+    (DEMOGRAPHICS, "cid", "bdate"),
+    (DEMOGRAPHICS, "cid", "gen"),
+    (LOCATIONS, "cid", "cntry"),
+    (CATEGORIES, "id", "subcat"),
+    (CATEGORIES, "subcat", "cat"),
+]
+
 # Check name: the table and the columns that should have no outer spaces.
 TRIMMED_COLUMNS = {
     "first_name_spaces": (CUSTOMERS, ["cst_firstname"]),

@@ -12,9 +12,14 @@ from starloom.operators.joins import enrich, lookup_key
 from starloom.operators.quantiles import distribution, quantile
 from starloom.plans.gold import CUSTOMER, PRODUCT
 from starloom.plans.layers import Source, open_layers
+from starloom.plans.silver import SALES_DATES
 from starloom.schemas import SALES
 from starloom.sources.staging import materialize
 
+# The backlog has a balance for each state in each unit.
+BACKLOG_STATES = ("open", "overdue")
+BACKLOG_UNITS = ("lines", "amount")
+
 
 def sales_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Lines, orders, units and revenue per product category, with its share of all revenue."""
@@ -111,3 +116,41 @@ def shipping_lead_times(spark: SparkSession, source: Source) -> DataFrame:
             F.try_divide(F.sum("late"), F.sum("due")).alias("late_share"),
         )
     )
+
+
+def order_backlog(spark: SparkSession, source: Source) -> DataFrame:
+    """The lines and revenue waiting to be shipped at the end of each day, and how much of that is overdue.
+
+    A line is open from its order date until it ships, and overdue once its due date has ended. Lines
+    without both dates, or shipped before they were ordered, are left out. Each line is counted
+    where it enters and leaves a state, so the work does not grow with how long lines wait. A day
+    on which nothing happens has no row; the row before it still holds.
+    """
+    spans = (
+        open_layers(spark, source)
+        .silver(SALES)
+        .groupBy(*SALES_DATES)
+        .agg(F.count("*"), total("sls_sales"))
+        .toDF("ordered", "shipped", "due", "lines", "amount")
+        .where("ordered <= shipped")
+        .withColumn("overdue_from", F.expr("if(due < shipped, greatest(due, ordered), NULL)"))
+    )
+    steps = """stack(4,
+        ordered, 1, 0,
+        shipped, -1, 0,
+        overdue_from, 0, 1,
+        nvl2(overdue_from, shipped, NULL), 0, -1
+    ) AS (date, open, overdue)"""
+    balances = {f"{state}_{unit}": F.col(state) * F.col(unit) for state in BACKLOG_STATES for unit in BACKLOG_UNITS}
+    days = (
+        spans.selectExpr(*BACKLOG_UNITS, steps)
+        .where("date IS NOT NULL")
+        .groupBy("date")
+        .agg(
+            total(F.expr("if(open > 0, lines, 0)")).alias("lines_ordered"),
+            total(F.expr("if(open < 0, lines, 0)")).alias("lines_shipped"),
+            *(F.sum(change).alias(name) for name, change in balances.items()),
+        )
+    )
+    # The window spans one row per calendar day.
+    return days.withColumns({name: F.sum(name).over(Window.orderBy("date")) for name in balances})
