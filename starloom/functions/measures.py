@@ -3,7 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import ColumnOrName
+from starloom.functions.columns import ColumnOrName, as_column
 
 
 def total(column: ColumnOrName) -> Column:
@@ -11,6 +11,11 @@ def total(column: ColumnOrName) -> Column:
     return F.zeroifnull(F.sum(column))
 
 
+def total_if(condition: Column, column: ColumnOrName) -> Column:
+    """The total over the rows for which ``condition`` is true."""
+    return total(F.when(condition, as_column(column)))
+
+
 def totals(*columns: str) -> list[Column]:
     """The total of each column under its own name."""
     return [total(column).alias(column) for column in columns]

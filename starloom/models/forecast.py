@@ -80,7 +80,7 @@ def category_sales_forecast(spark: SparkSession, source: Source, cutoff: date |
     """
     layers, warehouse = open_layers(spark, source), output_warehouse(spark, source)
     cutoff = cutoff or layers.days_ago(layers.as_of.weekday() + 7 * HORIZON_WEEKS)
-    lines = layers.fact_with("category").where("quantity > 0 AND category IS NOT NULL")
+    lines = layers.weighted_fact("category").where("quantity > 0 AND category IS NOT NULL")
     forecast = warehouse.full_refresh(forecast_weeks(lines, cutoff), FORECAST)
     misses = [F.abs(F.col(guess) - F.col("actual_quantity")) for guess in ("forecast_quantity", "baseline_quantity")]
     errors = forecast.select(*map(F.sum, misses))

@@ -7,6 +7,8 @@ whose size it has found to be under its threshold, and shuffles otherwise.
   execution. ``enrich`` writes the join so that it can be.
 * A key that is hot in the *lookup*, such as a placeholder id, cannot be split that way in a left
   join. ``salted_lookup`` finds such keys first and deals their rows out.
+* A key that is hot on *both* sides would give all pairs. Where the result is only summed,
+  ``weighted_lookup`` multiplies the figures instead of the rows.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -15,7 +17,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.columns import all_of
+from starloom.functions.columns import all_of, fill_default
 from starloom.operators.rows import shuffle_partitions
 from starloom.operators.sketches import commonest_values
 from starloom.session import fits_broadcast
@@ -103,20 +105,16 @@ def salted_lookup(lookup: DataFrame, on: str | Mapping[str, str], hot_rows: int
     return join
 
 
-def repeat_lookup(lookup: DataFrame, key: str) -> Lookup:
-    """A left join that adds no columns, so that all it does is repeat a row once per match.
+def weighted_lookup(lookup: DataFrame, key: str, measures: Sequence[str]) -> Lookup:
+    """A left join for rows that are about to be summed: copies of a match scale ``measures`` instead of adding rows.
 
-    Only keys that occur more than once matter for that. They are counted and stored now, and are
-    usually few enough to be broadcast even where the whole lookup is not.
+    The copies are counted and stored now, which also gives Spark a measured size. If the lookup is
+    only its key, just the keys that repeat matter, and those are usually few enough to be broadcast.
     """
-    counts = lookup.where(F.isnotnull(key)).groupBy(key).agg(F.count("*").cast("int").alias("_matches"))
-    repeats = materialize(counts.where("_matches > 1"))
-
-    def join(rows: DataFrame) -> DataFrame:
-        copies = F.explode_outer(F.array_repeat(F.lit(True), F.col("_matches")))
-        return enrich(rows, repeats, key).withColumn("_copy", copies).drop("_matches", "_copy")
-
-    return join
+    counts = lookup.where(F.isnotnull(key)).groupBy(*lookup.columns).agg(F.count("*").alias("_copies"))
+    add_copies = salted_lookup(materialize(counts.where("_copies > 1") if lookup.columns == [key] else counts), key)
+    scaled = {name: F.col(name) * fill_default("_copies", 1) for name in measures}
+    return lambda rows: rows.transform(add_copies).withColumns(scaled).drop("_copies")
 
 
 def lookup_key(facts: DataFrame, dimension: DataFrame, on: Mapping[str, str], *columns: str) -> DataFrame:

@@ -13,12 +13,16 @@ from pyspark.sql import functions as F
 from starloom.operators.ordering import running_totals
 
 
-def distribution(df: DataFrame, by: Sequence[str], value: str, *measures: Column) -> DataFrame:
+def distribution(
+    df: DataFrame, by: Sequence[str], value: str, *measures: Column, weight: str | None = None
+) -> DataFrame:
     """One row per group and non-null value, with ``rows``, ``rows_so_far`` and ``group_rows``.
 
-    Further aggregates per value can be taken in the same pass as ``measures``.
+    Further aggregates per value can be taken in the same pass as ``measures``. ``weight`` names a
+    column that says how many rows each one stands for.
     """
-    counts = df.groupBy(*by, value).agg(F.count(value).alias("rows"), *measures).where("rows > 0")
+    rows = F.sum(F.when(F.isnotnull(value), F.col(weight))) if weight else F.count(value)
+    counts = df.groupBy(*by, value).agg(rows.alias("rows"), *measures).where("rows > 0")
     return running_totals(counts, by, [value], {"rows_so_far": "rows"}, overall={"group_rows": "rows"})
 
 

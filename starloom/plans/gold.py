@@ -54,6 +54,8 @@ SALES_LINEAGE = {
     "price": "sls_price",
 }
 FACT_COLUMNS = {column: SALES_LINEAGE.get(column, column) for column in GOLD["fact_sales"].names}
+# What reports sum over fact rows; ``lines`` counts the rows.
+ADDITIVE_MEASURES = ("lines", "quantity", "sales_amount")
 
 # The orders in which surrogate keys are handed out. Each tells all different rows apart.
 CUSTOMER_KEY_ORDER = ("customer_id", "country", "gender", "birthdate")

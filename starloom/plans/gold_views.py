@@ -16,7 +16,7 @@ SLICES_PER_TASK = 4
 _COPIES_PER_RUN = 1000
 
 _NUMBERED = """
-WITH entries AS (SELECT {columns}, count(*) AS copies FROM ({rows}) GROUP BY {columns}),
+WITH entries AS (SELECT {columns}, sum({weight}) AS copies FROM ({rows}) GROUP BY {columns}),
 keyed AS (SELECT *, struct({order}) AS sort_key FROM entries),
 fences AS (
     SELECT sort_array(collect_list(sort_key))
@@ -45,9 +45,13 @@ SELECT explode(sequence(first_key, least(first_key + {run} - 1, last_key))) AS {
 """
 
 
-def numbered_sql(rows: str, columns: Sequence[str], order: Sequence[str], key: str, slices: int) -> str:
+def numbered_sql(
+    rows: str, columns: Sequence[str], order: Sequence[str], key: str, slices: int, weight: str = "1"
+) -> str:
     """A query that numbers the result of ``rows`` 1 to N, sorting it in at least ``slices`` parts.
 
+    ``weight`` is an expression for the number of copies that a row stands for.
+
     The sort keys with the lowest hashes are a repeatable sample and serve as fences. A row finds
     its slice by bisection, and only one fence and one count per slice are gathered in one place.
     Copies of a row are counted before the sort and come apart only after it. Fences, offsets and
@@ -56,6 +60,7 @@ def numbered_sql(rows: str, columns: Sequence[str], order: Sequence[str], key: s
     steps = [1 << bit for bit in reversed(range(max(slices - 1, 1).bit_length()))]
     return _NUMBERED.format(
         rows=rows,
+        weight=weight,
         order=", ".join(order),
         fence_count=sum(steps),
         steps=", ".join(map(str, steps)),
@@ -77,11 +82,15 @@ def star_views(qualify: Callable[[str], str], slices: int) -> dict[str, str]:
         return qualify(f"silver.{table}")
 
     gender = f"coalesce(nullif(cst_gndr, '{UNKNOWN}'), gen, '{UNKNOWN}')"
+    # ERP rows are counted first, so a placeholder id reaches its join once per distinct value. The
+    # second join restates its key to get an exchange of its own, which adaptive execution can split.
     customers = f"""
-        {_select({**CUSTOMER_LINEAGE, "gender": gender})}
+        {_select({**CUSTOMER_LINEAGE, "gender": gender, "matches": "coalesce(births, 1) * coalesce(places, 1)"})}
         FROM {silver(CUSTOMERS)}
-        LEFT JOIN {silver(DEMOGRAPHICS)} AS demographics ON demographics.cid = cst_key
-        LEFT JOIN {silver(LOCATIONS)} AS locations ON locations.cid = cst_key
+        LEFT JOIN (SELECT cid, bdate, gen, count(*) AS births FROM {silver(DEMOGRAPHICS)} GROUP BY ALL) AS demographics
+            ON demographics.cid = cst_key
+        LEFT JOIN (SELECT cid, cntry, count(*) AS places FROM {silver(LOCATIONS)} GROUP BY ALL) AS locations
+            ON locations.cid = least(cst_key, cst_key)
     """
     products = f"""
         {_select(PRODUCT_LINEAGE)}
@@ -95,7 +104,9 @@ def star_views(qualify: Callable[[str], str], slices: int) -> dict[str, str]:
         LEFT JOIN {qualify("gold.dim_customers")} ON customer_id = sls_cust_id
     """
     return {
-        "dim_customers": numbered_sql(customers, list(CUSTOMER_LINEAGE), CUSTOMER_KEY_ORDER, "customer_key", slices),
+        "dim_customers": numbered_sql(
+            customers, list(CUSTOMER_LINEAGE), CUSTOMER_KEY_ORDER, "customer_key", slices, weight="matches"
+        ),
         "dim_products": numbered_sql(products, list(PRODUCT_LINEAGE), PRODUCT_KEY_ORDER, "product_key", slices),
         "fact_sales": fact,
     }

@@ -13,10 +13,10 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import Lookup, enrich, flag_links, repeat_lookup, salted_lookup
+from starloom.operators.joins import Lookup, enrich, flag_links, salted_lookup, weighted_lookup
 from starloom.operators.rows import project
 from starloom.plans import gold
-from starloom.plans.gold import CUSTOMER, DIMENSIONS, PRODUCT, SALES_LINEAGE, Dimension
+from starloom.plans.gold import ADDITIVE_MEASURES, CUSTOMER, DIMENSIONS, PRODUCT, SALES_LINEAGE, Dimension
 from starloom.plans.silver import clean_table
 from starloom.schemas import (
     CATEGORIES,
@@ -83,13 +83,18 @@ class Layers:
 
         Each dimension is joined once and does no more work than the attributes call for.
         """
-        lines, add_product, add_customer = in_parallel(
-            self.spark, self._lines, *(partial(self._lookup, dimension, attributes) for dimension in DIMENSIONS)
-        )
-        return lines.transform(add_product).transform(add_customer).select(*SALES_LINEAGE, *attributes)
+        return self._joined(self._lookup, attributes).drop("lines")
+
+    def weighted_fact(self, *attributes: str) -> DataFrame:
+        """``fact_with`` for reports that add rows up.
+
+        The fact rows that a repeated dimension key makes of one sales line stay a single row if they
+        agree on the attributes. ``lines`` is their number, and ``sales_amount`` and ``quantity`` their totals.
+        """
+        return self._joined(self._weighted_lookup, attributes)
 
     def fact_apart_from(self, dimension: Dimension, *attributes: str) -> tuple[DataFrame, DataFrame]:
-        """``fact_with`` short of its join to ``dimension``: the lines, and that dimension's ``members``.
+        """``weighted_fact`` short of its join to ``dimension``: the lines, and that dimension's ``members``.
 
         Both have the column ``dimension.name`` to be joined on. A report that first sums the lines
         per member joins those totals instead of every line.
@@ -97,8 +102,8 @@ class Layers:
         other = CUSTOMER if dimension == PRODUCT else PRODUCT
         lines, add_other, members = in_parallel(
             self.spark,
-            self._lines,
-            partial(self._lookup, other, attributes),
+            self._counted_lines,
+            partial(self._weighted_lookup, other, attributes),
             partial(self.members, dimension, *attributes),
         )
         return lines.transform(add_other).drop(other.name), members
@@ -122,12 +127,24 @@ class Layers:
         links = {dimension.name: dimension.sales_column for dimension in DIMENSIONS}
         return project(self.silver(SALES), {**SALES_LINEAGE, **links})
 
+    def _counted_lines(self) -> DataFrame:
+        return self._lines().withColumn("lines", F.lit(1))
+
+    def _joined(self, lookup: Callable[[Dimension, Sequence[str]], Lookup], attributes: Sequence[str]) -> DataFrame:
+        lines, add_product, add_customer = in_parallel(
+            self.spark, self._counted_lines, *(partial(lookup, dimension, attributes) for dimension in DIMENSIONS)
+        )
+        return lines.transform(add_product).transform(add_customer).select(*SALES_LINEAGE, "lines", *attributes)
+
     def _lookup(self, dimension: Dimension, attributes: Sequence[str]) -> Lookup:
-        columns, members = _columns_of(dimension, attributes), self.members(dimension, *attributes)
-        if not columns:
-            return repeat_lookup(members, dimension.name)
+        members, numbered = self.members(dimension, *attributes), dimension.surrogate_key in attributes
         # Spark needs a measured size to broadcast a small lookup. A numbered dimension has one already.
-        return salted_lookup(members if dimension.surrogate_key in columns else materialize(members), dimension.name)
+        return salted_lookup(members if numbered else materialize(members), dimension.name)
+
+    def _weighted_lookup(self, dimension: Dimension, attributes: Sequence[str]) -> Lookup:
+        if dimension.surrogate_key in attributes:
+            return self._lookup(dimension, attributes)
+        return weighted_lookup(self.members(dimension, *attributes), dimension.name, ADDITIVE_MEASURES)
 
 
 class StoredBronze(Layers):
@@ -176,6 +193,10 @@ class StoredGold(StoredSilver):
             return lambda lines: lines.withColumn(dimension.surrogate_key, F.col(dimension.name))
         return partial(enrich, lookup=self.members(dimension, *attributes), on=dimension.name)
 
+    def _weighted_lookup(self, dimension: Dimension, attributes: Sequence[str]) -> Lookup:
+        # A surrogate key finds one row, so there are no copies to weigh.
+        return self._lookup(dimension, attributes)
+
 
 Source = str | PathLike | Warehouse | Layers
 

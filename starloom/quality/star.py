@@ -61,13 +61,13 @@ def reconcile_layers(spark: SparkSession, source: Source) -> DataFrame:
     layers = open_layers(spark, source)
     bronze = layers.bronze(SALES).groupBy(F.year(parse_int_date("sls_order_dt")).alias("order_year"))
     silver = layers.silver(SALES).groupBy(F.year("sls_order_dt").alias("order_year"))
-    gold = layers.fact_with("customer_id", "product_number").groupBy(F.year("order_date").alias("order_year"))
+    gold = layers.weighted_fact("customer_id", "product_number").groupBy(F.year("order_date").alias("order_year"))
     linked_amount = F.expr("if(customer_id IS NOT NULL AND product_number IS NOT NULL, sales_amount, NULL)")
     per_layer = [
         bronze.agg(F.count("*").alias("bronze_rows"), total("sls_sales").alias("bronze_amount")),
         silver.agg(F.count("*").alias("silver_rows"), total("sls_sales").alias("silver_amount")),
         gold.agg(
-            F.count("*").alias("gold_rows"),
+            total("lines").alias("gold_rows"),
             total("sales_amount").alias("gold_amount"),
             total(linked_amount).alias("linked_amount"),
         ),

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import fill_default, sum_of
 from starloom.functions.dates import completed_years, month_of
-from starloom.functions.measures import total, totals
+from starloom.functions.measures import total, total_if, totals
 from starloom.functions.text import UNKNOWN
 from starloom.operators.joins import enrich
 from starloom.operators.ordering import running_totals
@@ -138,14 +138,14 @@ def sales_by_demographics(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue by the buyer's age at purchase, gender and marital status, split by product line."""
     lines = (
         open_layers(spark, source)
-        .fact_with("customer_key", "birthdate", "gender", "marital_status", "product_line")
+        .weighted_fact("customer_key", "birthdate", "gender", "marital_status", "product_line")
         .where("customer_key IS NOT NULL")
         .withColumn("age", completed_years("birthdate", "order_date"))
     )
     bands = [F.when(F.col("age") >= lowest, band) for band, lowest in AGE_BANDS.items()]
     age_band = F.coalesce(*bands, F.lit(UNKNOWN)).alias("age_band")
     per_product_line = [
-        total(F.when(fill_default("product_line", UNKNOWN) == line, F.col("sales_amount"))).alias(name)
+        total_if(fill_default("product_line", UNKNOWN) == line, "sales_amount").alias(name)
         for line, name in PRODUCT_LINE_COLUMNS.items()
     ]
     return lines.groupBy(age_band, "gender", "marital_status").agg(

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import extended
 from starloom.functions.columns import fill_default
-from starloom.functions.measures import total, totals
+from starloom.functions.measures import total, total_if, totals
 from starloom.functions.predicates import out_of_order
 from starloom.operators.intervals import as_of_join
 from starloom.operators.joins import enrich
@@ -109,19 +109,19 @@ def margin_by_subcategory(spark: SparkSession, source: Source) -> DataFrame:
     # Cleaning gives every product a product line, so only rows without a product lack one.
     lines = (
         open_layers(spark, source)
-        .fact_with("cost", *group)
+        .weighted_fact("cost", *group)
         .where("product_line IS NOT NULL")
         .withColumn("line_cost", F.when(costed, extended("quantity", "cost")))
     )
-    revenue, cost = total(F.when(F.isnotnull("line_cost"), F.col("sales_amount"))), total("line_cost")
+    revenue, cost = total_if(F.isnotnull("line_cost"), "sales_amount"), total("line_cost")
     return lines.groupBy(*group).agg(
-        F.count("line_cost").alias("costed_lines"),
-        F.count_if(F.isnull("line_cost")).alias("uncosted_lines"),
+        total_if(F.isnotnull("line_cost"), "lines").alias("costed_lines"),
+        total_if(F.isnull("line_cost"), "lines").alias("uncosted_lines"),
         revenue.alias("sales_amount"),
         cost.alias("cost_amount"),
         (revenue - cost).alias("margin"),
         F.try_divide(revenue - cost, revenue).alias("margin_ratio"),
-        F.expr("count_if(quantity > 0 AND sales_amount < line_cost)").alias("loss_lines"),
+        total_if(F.expr("quantity > 0 AND sales_amount < line_cost"), "lines").alias("loss_lines"),
     )
 
 

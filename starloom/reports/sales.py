@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_of
-from starloom.functions.measures import total, totals
+from starloom.functions.measures import total, total_if, totals
 from starloom.operators.cubes import cube
-from starloom.operators.joins import enrich, lookup_key
+from starloom.operators.joins import enrich, weighted_lookup
 from starloom.operators.quantiles import distribution, quantile
-from starloom.plans.gold import CUSTOMER, PRODUCT
+from starloom.operators.rows import labelled, project
+from starloom.plans.gold import ADDITIVE_MEASURES, CUSTOMER, PRODUCT, SALES_LINEAGE
 from starloom.plans.layers import Source, open_layers
 from starloom.plans.silver import SALES_DATES
 from starloom.schemas import SALES
-from starloom.sources.staging import materialize
 
 # The backlog has a balance for each state in each unit.
 BACKLOG_STATES = ("open", "overdue")
@@ -24,13 +24,13 @@ BACKLOG_UNITS = ("lines", "amount")
 def sales_by_category(spark: SparkSession, source: Source) -> DataFrame:
     """Lines, orders, units and revenue per product category, with its share of all revenue."""
     layers = open_layers(spark, source)
-    products = materialize(layers.members(PRODUCT, "product_number", "category").drop("product"))
-    lines = lookup_key(layers.silver(SALES), products, {"sls_prd_key": "product_number"}, "category")
-    categories = lines.groupBy("category").agg(
-        F.count("*").alias("lines"),
-        F.count_distinct("sls_ord_num").alias("orders"),
-        total("sls_quantity").alias("quantity"),
-        total("sls_sales").alias("sales_amount"),
+    products = layers.members(PRODUCT, "product_number", "category").drop("product")
+    add_category = weighted_lookup(products, "product_number", ADDITIVE_MEASURES)
+    lines = labelled(project(layers.silver(SALES), {**SALES_LINEAGE, "product_number": "sls_prd_key"}), lines=1)
+    categories = (
+        lines.transform(add_category)
+        .groupBy("category")
+        .agg(*totals("lines"), F.count_distinct("order_number").alias("orders"), *totals("quantity", "sales_amount"))
     )
     # The window spans one row per entry of the category list.
     return categories.withColumn("sales_share", F.expr("try_divide(sales_amount, sum(sales_amount) OVER ())"))
@@ -67,12 +67,12 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
 
     ``level`` adds 4 if years are summed over, 2 if countries are and 1 if categories are.
     """
-    fact = open_layers(spark, source).fact_with("customer_key", "country", "category")
+    fact = open_layers(spark, source).weighted_fact("customer_key", "country", "category")
     attributes = ["order_year", "country", "category"]
     return cube(
-        fact.withColumns({"order_year": F.year("order_date"), "lines": F.lit(1)}),
+        fact.withColumn("order_year", F.year("order_date")),
         attributes,
-        sums=["lines", "quantity", "sales_amount"],
+        sums=ADDITIVE_MEASURES,
         distinct={"orders": "order_number", "customers": "customer_key"},
     ).select("level", *attributes, "lines", "orders", "customers", "quantity", "sales_amount")
 
@@ -81,7 +81,7 @@ def daily_sales_moving_average(spark: SparkSession, source: Source) -> DataFrame
     """Daily revenue per product line with 7- and 28-day averages, in which a day without sales is 0."""
     days = (
         open_layers(spark, source)
-        .fact_with("product_line")
+        .weighted_fact("product_line")
         .where("order_date IS NOT NULL")
         .groupBy("product_line", "order_date")
         .agg(*totals("sales_amount"))
@@ -99,13 +99,14 @@ def shipping_lead_times(spark: SparkSession, source: Source) -> DataFrame:
     days = F.datediff("shipping_date", "order_date")
     shipped = (
         open_layers(spark, source)
-        .fact_with("country")
+        .weighted_fact("country")
         .withColumns({"order_year": F.year("order_date"), "days": F.when(days >= 0, days)})
     )
     group = ["country", "order_year"]
-    late, due = F.expr("count_if(shipping_date > due_date) AS late"), F.count("due_date").alias("due")
+    late = total_if(F.col("shipping_date") > F.col("due_date"), "lines").alias("late")
+    due = total_if(F.isnotnull("due_date"), "lines").alias("due")
     return (
-        distribution(shipped, group, "days", late, due)
+        distribution(shipped, group, "days", late, due, weight="lines")
         .groupBy(*group)
         .agg(
             F.sum("rows").alias("lines"),

@@ -5,7 +5,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from starloom.operators.joins import enrich, flag_known, lookup_key, orphans, repeat_lookup, salted_lookup
+from starloom.operators.joins import enrich, flag_known, lookup_key, orphans, salted_lookup, weighted_lookup
 from tests.support import AS_IF_LARGE, bag, frame, largest_partition_share, plan_of, settings, tuples
 
 ORDERS = [(1, "a"), (2, "a"), (3, "b"), (4, "A"), (5, "a "), (6, None), (7, "")]
@@ -52,9 +52,19 @@ def test_salting_changes_no_row(spark, orders, prices):
         assert bag(salted) == Counter(MATCHED + UNMATCHED)
 
 
-def test_repeat_lookup_multiplies_like_the_join(orders, prices):
-    repeated = orders.transform(repeat_lookup(prices.withColumnRenamed("name", "item"), "item"))
-    assert bag(repeated) == Counter(row[:2] for row in MATCHED + UNMATCHED)
+@pytest.mark.parametrize("columns", [["item"], ["item", "price"]])
+@pytest.mark.parametrize("copies", [1, 3])
+def test_weights_count_the_rows_that_the_join_would_give(spark, orders, columns, copies):
+    lookup = frame(spark, PRICES * copies, "item string, price int").select(*columns)
+    weighted = orders.withColumn("rows", F.lit(1)).transform(weighted_lookup(lookup, "item", ["rows"]))
+    joined = Counter(row[: 1 + len(columns)] for row in MATCHED * copies + UNMATCHED)
+    assert bag(weighted.select("id", *columns, "rows")) == Counter((*row, count) for row, count in joined.items())
+
+
+def test_a_key_that_is_hot_on_both_sides_is_weighed_instead_of_paired(spark):
+    rows = spark.range(200_000).selectExpr("'hot' AS key", "2 AS amount")
+    weighted = rows.transform(weighted_lookup(rows.selectExpr("key", "'same' AS label"), "key", ["amount"]))
+    assert tuples(weighted.selectExpr("count(*)", "sum(amount)")) == [(200_000, 2 * 200_000**2)]
 
 
 def test_flagging_never_multiplies(orders, prices):
