@@ -5,13 +5,15 @@ import sys
 from collections.abc import Sequence
 from datetime import datetime
 
+from pyspark.sql import DataFrame
+
 from starloom.jobs import JOBS, TOPICS, reads_warehouse, summary
 from starloom.loads.audit import LoadFailed, load_audit
 from starloom.loads.full import find_extracts, refresh_warehouse
-from starloom.loads.incremental import apply_delivery
+from starloom.loads.incremental import add_late_customers, apply_delivery, relink_orphans
 from starloom.plans.layers import Layers, StoredGold
 from starloom.quality.suites import GOLD_REPORT, SILVER_REPORT, gold_quality_report, silver_quality_report
-from starloom.schemas import BRONZE, SALES
+from starloom.schemas import BRONZE, CUSTOMERS, SALES
 from starloom.session import build_session
 from starloom.sources.csv_files import ingest_csv
 from starloom.sources.tables import utc_now
@@ -33,7 +35,9 @@ def load(options: argparse.Namespace) -> int:
     warehouse = Warehouse(spark, options.name, options.warehouse)
     paths, as_of = find_extracts(spark, options.extracts), options.as_of or utc_now()
     try:
-        batch_id = refresh_warehouse(warehouse, paths, as_of, options.max_rejected_percent, options.resume)
+        batch_id = refresh_warehouse(
+            warehouse, paths, as_of, options.max_rejected_percent, options.resume, options.gold_as_views
+        )
     except LoadFailed as failure:
         print(f"{failure}\nOnce the cause is fixed, go on with --resume {failure.batch_id}", file=sys.stderr)
         return 1
@@ -44,11 +48,18 @@ def load(options: argparse.Namespace) -> int:
 
 
 def merge(options: argparse.Namespace) -> int:
-    """Apply a CSV delivery of new and corrected orders; a single bad line refuses the whole delivery."""
+    """Apply CSV files of late customers or of new and corrected orders; one bad line refuses its whole delivery."""
+    if not (options.customers or options.delivery):
+        print("Nothing to merge: pass --customers, --delivery or both", file=sys.stderr)
+        return 2
     spark = build_session(options.master)
     warehouse = Warehouse.open(spark, options.name, options.warehouse)
-    for table, partitions in apply_delivery(warehouse, ingest_csv(spark, options.delivery, BRONZE[SALES])).items():
-        print(f"{table}: {len(partitions)} partitions rewritten")
+    if options.customers:
+        added = add_late_customers(warehouse, ingest_csv(spark, options.customers, BRONZE[CUSTOMERS]))
+        print(f"{added} customer keys added, {len(relink_orphans(warehouse))} years of the fact relinked")
+    if options.delivery:
+        for table, partitions in apply_delivery(warehouse, ingest_csv(spark, options.delivery, BRONZE[SALES])).items():
+            print(f"{table}: {len(partitions)} partitions rewritten")
     return 0
 
 
@@ -83,7 +94,22 @@ def run(options: argparse.Namespace) -> int:
         source = Layers.from_folder(spark, options.tables, options.as_of or utc_now())
     else:
         source = options.tables
-    result = job(spark, source)
+    return _deliver(job(spark, source), options)
+
+
+def sql(options: argparse.Namespace) -> int:
+    """Run a Spark SQL query on a warehouse; gold's tables need no database name."""
+    spark = build_session(options.master)
+    gold = Warehouse.open(spark, options.name, options.warehouse).database("gold")
+    before = spark.catalog.currentDatabase()
+    spark.catalog.setCurrentDatabase(gold)
+    try:
+        return _deliver(spark.sql(options.query), options)
+    finally:
+        spark.catalog.setCurrentDatabase(before)
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> int:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -102,6 +128,10 @@ def _parser() -> argparse.ArgumentParser:
     stored = argparse.ArgumentParser(add_help=False, parents=[shared])
     stored.add_argument("--warehouse", required=True, metavar="ROOT", help="folder that holds the warehouse")
 
+    result = argparse.ArgumentParser(add_help=False)
+    result.add_argument("--output", metavar="FOLDER", help="new folder for the result, as Parquet")
+    result.add_argument("--rows", type=int, default=20, help="rows to show without --output")
+
     parser = argparse.ArgumentParser(prog="starloom", description=__doc__)
     commands = parser.add_subparsers(required=True, metavar="command")
     commands.add_parser("list", help=list_jobs.__doc__).set_defaults(command=list_jobs)
@@ -110,24 +140,28 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--extracts", nargs="+", required=True, metavar="FOLDER", help="where the CSV extracts lie")
     loading.add_argument("--max-rejected-percent", type=float, default=100, help="bad lines that fail an extract")
     loading.add_argument("--resume", metavar="BATCH", help="finish this batch instead of starting a new one")
+    loading.add_argument("--gold-as-views", action="store_true", help="publish the star as views instead of tables")
     loading.set_defaults(command=load)
 
     merging = commands.add_parser("merge", parents=[stored], help=merge.__doc__)
-    merging.add_argument("--delivery", required=True, metavar="PATH", help="CSV file or folder of sales lines")
+    merging.add_argument("--delivery", metavar="PATH", help="CSV file or folder of sales lines")
+    merging.add_argument("--customers", metavar="PATH", help="CSV file or folder of customer records")
     merging.set_defaults(command=merge)
 
     checking = commands.add_parser("check", parents=[stored], help=check.__doc__)
     checking.add_argument("--require", nargs="+", default=[], metavar="CHECK", help="must pass (default: all)")
     checking.set_defaults(command=check)
 
-    running = commands.add_parser("run", parents=[shared], help=run.__doc__)
+    running = commands.add_parser("run", parents=[shared, result], help=run.__doc__)
     running.add_argument("job", choices=JOBS, metavar="job", help="one of the jobs that 'list' shows")
     source = running.add_mutually_exclusive_group(required=True)
     source.add_argument("--tables", metavar="FOLDER", help="folder of raw Parquet tables")
     source.add_argument("--warehouse", metavar="ROOT", help="folder that holds a loaded warehouse")
-    running.add_argument("--output", metavar="FOLDER", help="new folder for the result, as Parquet")
-    running.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     running.set_defaults(command=run)
+
+    querying = commands.add_parser("sql", parents=[stored, result], help=sql.__doc__)
+    querying.add_argument("query", help="a Spark SQL query")
+    querying.set_defaults(command=sql)
     return parser
 
 

@@ -13,8 +13,8 @@ from starloom.loads import rehearsals
 from starloom.matching import duplicates, golden
 from starloom.mining import baskets
 from starloom.models import forecast, product_line, recommendations, repeat_purchase, segments
-from starloom.plans import catalog, marts, tables
-from starloom.quality import inputs, keys, master_data, monitoring, star, suites
+from starloom.plans import catalog, marts, summaries, tables
+from starloom.quality import completeness, inputs, keys, master_data, monitoring, star, suites
 from starloom.quality import sales as sales_quality
 from starloom.reports import customers, estimates, growth, products, sales
 from starloom.streaming import replay
@@ -35,6 +35,7 @@ TOPICS: dict[str, list[Job]] = {
         marts.dim_dates,
         marts.dim_customer_history,
         marts.conformed_fact_sales,
+        summaries.fact_orders,
         catalog.data_catalog,
     ],
     "Load rehearsals": [
@@ -83,6 +84,9 @@ TOPICS: dict[str, list[Job]] = {
         sales_quality.check_price_outliers,
         monitoring.sales_quality_incidents,
         monitoring.delivery_drift,
+        completeness.delivery_restatement,
+        completeness.check_order_number_gaps,
+        completeness.check_sales_timeline,
         star.check_fact_orphans,
         star.check_dimension_fanout,
         star.reconcile_layers,
@@ -100,6 +104,7 @@ TOPICS: dict[str, list[Job]] = {
         products.product_abc_classes,
         products.margin_by_subcategory,
         products.sales_at_product_version,
+        products.product_price_history,
         customers.customer_behavior,
         customers.customer_rfm_scores,
         customers.cohort_retention,
@@ -139,6 +144,14 @@ TOPICS: dict[str, list[Job]] = {
 
 JOBS = {job.__name__: job for topic in TOPICS.values() for job in topic}
 
+# The jobs that compare the loaded tables with a delivery that still waits.
+_PREVIEWS = {
+    master_data.customer_extract_diff,
+    keys.customer_key_drift,
+    monitoring.delivery_drift,
+    completeness.delivery_restatement,
+}
+
 
 def summary(job: Job) -> str:
     """What the job does, in one line."""
@@ -147,5 +160,4 @@ def summary(job: Job) -> str:
 
 def reads_warehouse(job: Job) -> bool:
     """Whether the job can run on a loaded warehouse, which holds no deliveries that still wait."""
-    waits_for_delivery = job in (master_data.customer_extract_diff, keys.customer_key_drift, monitoring.delivery_drift)
-    return "source" in signature(job).parameters and not waits_for_delivery
+    return "source" in signature(job).parameters and job not in _PREVIEWS

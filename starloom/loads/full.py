@@ -4,15 +4,17 @@ from collections.abc import Mapping, Sequence
 from dataclasses import replace
 from datetime import datetime
 from functools import partial
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.loads.audit import Step, one_by_one, run_load, table_step
-from starloom.operators.rows import shuffle_partitions
+from starloom.operators.rows import rebalanced, shuffle_partitions
 from starloom.plans.gold import CUSTOMER, PRODUCT, build_fact_sales
 from starloom.plans.gold_views import SLICES_PER_TASK, star_views
 from starloom.plans.layers import Layers, StoredBronze, StoredGold, StoredSilver
+from starloom.plans.summaries import summarize_months, with_order_month
 from starloom.quality.suites import GOLD_REPORT, SILVER_REPORT, gold_suite, silver_suite
 from starloom.schemas import BRONZE, DEFAULT_LOAD_TIME, EXTRACTS, SALES, SILVER
 from starloom.session import in_parallel
@@ -21,6 +23,7 @@ from starloom.sources.files import Files
 from starloom.sources.warehouse import TableFiles, Warehouse
 
 STORED_FACT = "gold.fact_sales"
+MONTHLY_SUMMARY = "gold.monthly_product_summary"
 
 
 def create_warehouse(warehouse: Warehouse, reset: bool = False) -> None:
@@ -99,6 +102,13 @@ def gold_steps(warehouse: Warehouse, layers: Layers) -> list[Step]:
     return [replace(step, joint=True) for step in (*dimension_steps(warehouse, layers), fact)]
 
 
+def summary_step(warehouse: Warehouse, layers: Layers) -> Step:
+    def summary() -> DataFrame:
+        return rebalanced(summarize_months(with_order_month(layers.silver(SALES))), "order_month")
+
+    return table_step(warehouse, MONTHLY_SUMMARY, summary, "order_month")
+
+
 def refresh_bronze(warehouse: Warehouse, paths: Mapping[str, str], max_rejected_percent: float | None = None) -> str:
     """Replace each bronze table in ``paths`` by the CSV files there; returns the batch id.
 
@@ -147,19 +157,34 @@ def refresh_warehouse(
     as_of: datetime = DEFAULT_LOAD_TIME,
     max_rejected_percent: float = 100,
     batch_id: str | None = None,
+    gold_as_views: bool = False,
 ) -> str:
     """Load all layers from CSV files and store both quality reports; returns the batch id.
 
-    Failed checks do not stop the run. Passing the id of an unfinished batch resumes it.
+    Failed checks do not stop the run. Passing the id of an unfinished batch resumes it, under the
+    load time with which it began. A monthly summary is rebuilt if the warehouse keeps one, since
+    later merges only correct the rows that they touch.
     """
     create_warehouse(warehouse)
+    if batch_id is None:
+        batch_id = uuid4().hex
+        warehouse.record_load_time(as_of, batch_id)
+    elif (as_of := warehouse.load_time(batch_id)) is None:
+        raise ValueError(f"The warehouse at {warehouse.root} has no batch {batch_id} to resume")
+
     silver, gold = StoredSilver(warehouse, as_of), StoredGold(warehouse, as_of)
+    from_silver = [] if gold_as_views else gold_steps(warehouse, silver)
+    from_silver.append(table_step(warehouse, SILVER_REPORT, partial(silver_suite, silver)))
+    if warehouse.published(MONTHLY_SUMMARY):
+        from_silver.append(summary_step(warehouse, silver))
+    if gold_as_views:
+        publish_star_views(warehouse)
     phases = [
         bronze_steps(warehouse, paths, max_rejected_percent),
         silver_steps(warehouse, StoredBronze(warehouse, as_of)),
-        [*gold_steps(warehouse, silver), table_step(warehouse, SILVER_REPORT, partial(silver_suite, silver))],
+        from_silver,
         [table_step(warehouse, GOLD_REPORT, partial(gold_suite, gold))],
     ]
-    batch_id = run_load(warehouse, phases, batch_id)
+    run_load(warehouse, phases, batch_id)
     warehouse.record_load_time(as_of)
     return batch_id

@@ -20,6 +20,7 @@ from starloom.operators.profiling import count_cells, profile_columns
 from starloom.operators.rows import labelled, union_all
 from starloom.plans.layers import Layers, StoredGold, StoredSilver
 from starloom.plans.silver import clean_customers, clean_sales
+from starloom.plans.summaries import with_order_month
 from starloom.schemas import (
     BRONZE,
     CATEGORIES,
@@ -311,10 +312,19 @@ def merge_fact_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse |
     return StoredGold(warehouse).fact_sales()
 
 
+def relink_after_late_customers(warehouse: Warehouse, layers: Layers, late_records: DataFrame) -> DataFrame:
+    """Store the star of ``layers``, add the customers among ``late_records`` and return the relinked fact."""
+    full.refresh_silver(warehouse, layers)
+    full.refresh_gold(warehouse)
+    incremental.add_late_customers(warehouse, late_records)
+    incremental.relink_orphans(warehouse)
+    return StoredGold(warehouse).fact_sales()
+
+
 def refresh_monthly_summary(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the monthly product summary and update it for the next delivery; returns the stored rows."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    sales = incremental.with_order_month(clean_sales(read_input(spark, data_dir, SALES)))
+    sales = with_order_month(clean_sales(read_input(spark, data_dir, SALES)))
     incremental.store_monthly_summary(warehouse, sales)
     incremental.update_monthly_summary(warehouse, sales, clean_sales(read_input(spark, data_dir, NEXT_SALES)))
     return warehouse.scan(incremental.MONTHLY_SUMMARY).select(

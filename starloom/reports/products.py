@@ -5,9 +5,10 @@ from pyspark.sql import functions as F
 
 from starloom.functions.amounts import extended
 from starloom.functions.columns import fill_default
+from starloom.functions.dates import month_of
 from starloom.functions.measures import total, total_if, totals
 from starloom.functions.predicates import out_of_order
-from starloom.operators.intervals import as_of_join
+from starloom.operators.intervals import as_of_join, track_changes
 from starloom.operators.joins import enrich
 from starloom.operators.ordering import rank_descending, running_totals
 from starloom.plans.gold import PRODUCT
@@ -139,3 +140,23 @@ def sales_at_product_version(spark: SparkSession, source: Source) -> DataFrame:
     matched = as_of_join(lines, versions, "sls_prd_key", "sls_order_dt", "prd_start_dt", prefer=["prd_id", "prd_cost"])
     margin = F.col("sls_sales") - extended("sls_quantity", "prd_cost")
     return matched.select(*lines.columns, "prd_id", "prd_start_dt", "prd_cost", margin.alias("margin"))
+
+
+def product_price_history(spark: SparkSession, source: Source) -> DataFrame:
+    """The price list that no source delivers: each product's usual selling price, and from when to when it held.
+
+    A month's usual price is the one on most lines, or the lowest of several such. It holds until a
+    month with another usual price, and ``change_ratio`` compares it with the one before.
+    """
+    usual = (
+        open_layers(spark, source)
+        .silver(SALES)
+        .where("sls_prd_key IS NOT NULL AND sls_order_dt IS NOT NULL AND sls_price > 0")
+        .groupBy(F.col("sls_prd_key").alias("product_number"), month_of("sls_order_dt").alias("month"), "sls_price")
+        .count()
+        .groupBy("product_number", "month")
+        .agg(F.max_by("sls_price", F.struct("count", -F.col("sls_price"))).alias("price"))
+    )
+    before = F.lag("price").over(Window.partitionBy("product_number").orderBy("valid_from"))
+    periods = track_changes(usual, "product_number", "month").drop("changed_columns")
+    return periods.withColumn("change_ratio", (F.col("price") - before) / before)

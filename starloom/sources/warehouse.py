@@ -47,6 +47,10 @@ def _next_number(numbered_names: Sequence[str]) -> str:
     return f"{int(numbered_names[-1]) + 1 if numbered_names else 1:08d}"
 
 
+def _load_time_note(batch_id: str | None) -> str:
+    return _identifier(f"load_time_{batch_id}") if batch_id else "load_time"
+
+
 @dataclass(frozen=True)
 class TableFiles:
     """Where the rows of ``table`` lie. ``partitions`` maps each partition value to its folder."""
@@ -169,9 +173,9 @@ class Warehouse:
         note = self._latest_note(table)
         return TableFiles.from_note(note) if note and "query" not in note else None
 
-    def load_time(self) -> datetime | None:
-        """The time that the cleaned tables are as of, if a load has recorded one."""
-        note = self._latest_note("load_time", _FACTS)
+    def load_time(self, batch_id: str | None = None) -> datetime | None:
+        """The time that the cleaned tables, or one batch, are as of, if a load has recorded one."""
+        note = self._latest_note(_load_time_note(batch_id), _FACTS)
         return note and datetime.fromisoformat(note["as_of"])
 
     def unused_folders(self) -> list[str]:
@@ -256,8 +260,8 @@ class Warehouse:
         kept = {value: folder for value, folder in current.partitions.items() if value not in replaced}
         self.publish(replace(current, partitions={**kept, **staged.partitions}, rows_written=staged.rows_written))
 
-    def record_load_time(self, as_of: datetime) -> None:
-        self._add_note("load_time", {"as_of": as_of.isoformat()}, _FACTS)
+    def record_load_time(self, as_of: datetime, batch_id: str | None = None) -> None:
+        self._add_note(_load_time_note(batch_id), {"as_of": as_of.isoformat()}, _FACTS)
 
     def append(self, df: DataFrame, table: str) -> None:
         """Add rows to an unpartitioned table, which is created on first use."""

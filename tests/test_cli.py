@@ -68,6 +68,36 @@ def test_a_delivery_is_merged_whole_or_not_at_all_and_then_checked(extracts, tmp
     assert "Failed checks: orphans\n" in capsys.readouterr().err
 
 
+def test_a_late_customer_gets_the_next_key_and_their_earlier_sales(extracts, tmp_path, capsys):
+    warehouse = ["--warehouse", str(tmp_path / "warehouse"), "--name", f"test_{uuid4().hex[:8]}"]
+    lines = ["SO1,T-1,7,20220105,0,0,10,1,10", "SO2,T-1,3,20230105,0,0,20,1,20", ",T-1,3,0,0,0,30,1,30"]
+    (extracts / "sales_details.csv").write_text("\n".join(["header", *lines, ",T-1,404,20240105,0,0,40,1,40"]))
+    (tmp_path / "late.csv").write_text("header\n3,KN3,Bo,Borg,M,M,2022-12-01\n7,KN7,Other,Name,S,F,2019-01-01")
+    assert main(["load", "--extracts", str(extracts), *warehouse]) == 0
+
+    for outcome in ("1 customer keys added, 2 years", "0 customer keys added, 0 years"):
+        assert main(["merge", "--customers", str(tmp_path / "late.csv"), *warehouse]) == 0
+        assert outcome in capsys.readouterr().out
+    query = "SELECT sales_amount, customer_key, first_name FROM fact_sales LEFT JOIN dim_customers USING (customer_key)"
+    assert main(["sql", query, *warehouse, "--output", str(tmp_path / "linked")]) == 0
+    linked = sorted(tuples(pq.read_table(tmp_path / "linked")))
+    assert linked == [(10, 1, "Ana"), (20, 2, "Bo"), (30, 2, "Bo"), (40, None, None)]
+
+
+def test_a_star_of_views_follows_a_merge(spark, extracts, tmp_path):
+    name = f"test_{uuid4().hex[:8]}"
+    warehouse = ["--warehouse", str(tmp_path / "warehouse"), "--name", name]
+    (tmp_path / "next.csv").write_text("header\nSO9,T-1,7,20240301,0,0,5,1,5\n")
+    assert main(["load", "--extracts", str(extracts), "--gold-as-views", *warehouse]) == 0
+    assert main(["merge", "--delivery", str(tmp_path / "next.csv"), *warehouse]) == 0
+    assert spark.catalog.getTable(f"{name}_gold.fact_sales").tableType == "VIEW"
+    assert sorted(tuples(spark.table(f"{name}_gold.fact_sales").select("sales_amount"))) == [(5,), (60,), (120,)]
+
+
+def test_a_merge_needs_something_to_merge(tmp_path):
+    assert main(["merge", "--warehouse", str(tmp_path)]) == 2
+
+
 def test_a_job_runs_on_raw_tables_with_a_load_time(dirty_dir, capsys):
     assert main(["run", "silver_locations", "--tables", dirty_dir, "--as-of", "2031-02-03"]) == 0
     assert "2031-02-03 00:00:00" in capsys.readouterr().out

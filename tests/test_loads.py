@@ -9,6 +9,7 @@ from starloom.loads import full, incremental, rehearsals
 from starloom.loads.audit import LOAD_LOG, LoadFailed, load_audit, run_load, table_step
 from starloom.plain_sql import statement
 from starloom.plans.layers import Layers, StoredGold
+from starloom.plans.summaries import with_order_month
 from starloom.quality.suites import GOLD_REPORT, SILVER_REPORT, gold_quality_report
 from starloom.reports.customers import customer_rfm_scores
 from starloom.schemas import (
@@ -206,7 +207,7 @@ def test_a_merge_rewrites_only_the_months_that_change(warehouse, history, delive
 
 
 def test_the_summary_follows_a_moved_order_and_can_be_updated_twice(warehouse, history, delivery):
-    lines = incremental.with_order_month(history)
+    lines = with_order_month(history)
     incremental.store_monthly_summary(warehouse, lines)
     january = files_of(warehouse, incremental.MONTHLY_SUMMARY, JANUARY)
     for _ in range(2):
@@ -231,7 +232,7 @@ def test_one_delivery_reaches_silver_the_fact_and_the_summary(spark, dirty_dir,
     full.refresh_silver(warehouse, Layers.from_folder(spark, dirty_dir))
     full.refresh_gold(warehouse)
     stored = StoredGold(warehouse)
-    incremental.store_monthly_summary(warehouse, incremental.with_order_month(stored.silver(SALES)))
+    incremental.store_monthly_summary(warehouse, with_order_month(stored.silver(SALES)))
     raw_delivery = read_input(spark, dirty_dir, NEXT_SALES)
     assert all(incremental.apply_delivery(warehouse, raw_delivery).values())
     assert list(incremental.apply_delivery(warehouse, raw_delivery).values()) == [[], [], []]
@@ -239,3 +240,22 @@ def test_one_delivery_reaches_silver_the_fact_and_the_summary(spark, dirty_dir,
     assert_same_rows(stored.fact_sales(), run_sql(dirty_dir, statement("merge_fact_sales")))
     summary = run_sql(dirty_dir, statement("refresh_monthly_summary"))
     assert_same_rows(warehouse.scan(incremental.MONTHLY_SUMMARY).select(*summary.column_names), summary)
+
+
+def test_a_resumed_refresh_keeps_its_load_time_and_rebuilds_the_summary(spark, dirty_dir, warehouse, history):
+    incremental.store_monthly_summary(warehouse, with_order_month(history))
+    paths, began = rehearsals.land_delivery(spark, dirty_dir), datetime(2024, 6, 1)
+    with pytest.raises(LoadFailed) as failure:
+        full.refresh_warehouse(warehouse, paths, began, max_rejected_percent=0)
+    full.refresh_warehouse(warehouse.reopen(), paths, datetime(2030, 1, 1), batch_id=failure.value.batch_id)
+
+    stored = StoredGold(warehouse)
+    assert stored.as_of == began
+    assert tuples(stored.silver(LOCATIONS).select("dwh_create_date").distinct()) == [(began,)]
+    summed = warehouse.scan(incremental.MONTHLY_SUMMARY).selectExpr("sum(lines)", "sum(sales_amount)")
+    assert tuples(summed) == tuples(stored.silver(SALES).selectExpr("count(*)", "sum(sls_sales)"))
+
+
+def test_an_unknown_batch_cannot_be_resumed(warehouse):
+    with pytest.raises(ValueError, match="no batch mistyped"):
+        full.refresh_warehouse(warehouse, {}, batch_id="mistyped")
