@@ -78,6 +78,10 @@ CUSTOMER = Dimension("customer", "dim_customers", "customer_key", "customer_id",
 DIMENSIONS = (PRODUCT, CUSTOMER)
 
 
+def other_dimension(dimension: Dimension) -> Dimension:
+    return CUSTOMER if dimension == PRODUCT else PRODUCT
+
+
 def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """The customer dimension before numbering. The CRM leads on gender and the ERP fills its gaps."""
     add_demographics, add_location = in_parallel(

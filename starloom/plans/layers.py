@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starloom.operators.joins import Lookup, enrich, flag_links, salted_lookup, weighted_lookup
 from starloom.operators.rows import project
 from starloom.plans import gold
-from starloom.plans.gold import ADDITIVE_MEASURES, CUSTOMER, DIMENSIONS, PRODUCT, SALES_LINEAGE, Dimension
+from starloom.plans.gold import ADDITIVE_MEASURES, DIMENSIONS, PRODUCT, SALES_LINEAGE, Dimension
 from starloom.plans.silver import clean_table
 from starloom.schemas import (
     CATEGORIES,
@@ -99,7 +99,7 @@ class Layers:
         Both have the column ``dimension.name`` to be joined on. A report that first sums the lines
         per member joins those totals instead of every line.
         """
-        other = CUSTOMER if dimension == PRODUCT else PRODUCT
+        other = gold.other_dimension(dimension)
         lines, add_other, members = in_parallel(
             self.spark,
             self._counted_lines,
@@ -118,17 +118,17 @@ class Layers:
             rows = unnumbered(*self._silver_sources(dimension))
         return rows.select(F.col(dimension.natural_key).alias(dimension.name), *columns)
 
+    def lines(self) -> DataFrame:
+        """The fact's measures, with a link to each dimension's ``members`` under that dimension's name."""
+        links = {dimension.name: dimension.sales_column for dimension in DIMENSIONS}
+        return project(self.silver(SALES), {**SALES_LINEAGE, **links})
+
     def _silver_sources(self, dimension: Dimension) -> list[DataFrame]:
         tables = (PRODUCTS, CATEGORIES) if dimension == PRODUCT else (CUSTOMERS, DEMOGRAPHICS, LOCATIONS)
         return [self.silver(table) for table in tables]
 
-    def _lines(self) -> DataFrame:
-        """The fact's measures, with a link to each dimension under that dimension's name."""
-        links = {dimension.name: dimension.sales_column for dimension in DIMENSIONS}
-        return project(self.silver(SALES), {**SALES_LINEAGE, **links})
-
     def _counted_lines(self) -> DataFrame:
-        return self._lines().withColumn("lines", F.lit(1))
+        return self.lines().withColumn("lines", F.lit(1))
 
     def _joined(self, lookup: Callable[[Dimension, Sequence[str]], Lookup], attributes: Sequence[str]) -> DataFrame:
         lines, add_product, add_customer = in_parallel(
@@ -182,12 +182,12 @@ class StoredGold(StoredSilver):
         link = F.col(dimension.surrogate_key).alias(dimension.name)
         return self.dimension(dimension).select(link, *_columns_of(dimension, attributes))
 
+    def lines(self) -> DataFrame:
+        return self.fact_sales().withColumnsRenamed({each.surrogate_key: each.name for each in DIMENSIONS})
+
     def _gold(self, table: str) -> DataFrame:
         return self.warehouse.scan(f"gold.{table}").select(*GOLD[table].names)
 
-    def _lines(self) -> DataFrame:
-        return self.fact_sales().withColumnsRenamed({each.surrogate_key: each.name for each in DIMENSIONS})
-
     def _lookup(self, dimension: Dimension, attributes: Sequence[str]) -> Lookup:
         if set(_columns_of(dimension, attributes)) <= {dimension.surrogate_key}:
             return lambda lines: lines.withColumn(dimension.surrogate_key, F.col(dimension.name))

@@ -4,7 +4,8 @@ WITH join_keys (layer, table_name, column_name, value) AS (
     UNION ALL SELECT 'silver', 'crm_cust_info', 'cst_key', cst_key FROM ($silver_customers)
     UNION ALL SELECT 'bronze', 'crm_prd_info', 'prd_key', prd_key FROM crm_prd_info
     UNION ALL SELECT 'silver', 'crm_prd_info', 'prd_key', prd_key FROM ($silver_products)
-    UNION ALL SELECT unnest(['bronze', 'silver']), 'crm_sales_details', 'sls_prd_key', sls_prd_key FROM crm_sales_details
+    UNION ALL SELECT unnest(['bronze', 'silver']), 'crm_sales_details', 'sls_prd_key', sls_prd_key
+        FROM crm_sales_details
     UNION ALL SELECT 'bronze', 'erp_cust_az12', 'cid', cid FROM erp_cust_az12
     UNION ALL SELECT 'silver', 'erp_cust_az12', 'cid', cid FROM ($silver_demographics)
     UNION ALL SELECT 'bronze', 'erp_loc_a101', 'cid', cid FROM erp_loc_a101

@@ -10,12 +10,12 @@ from starloom.functions.columns import fill_default, sum_of
 from starloom.functions.dates import completed_years, month_of
 from starloom.functions.measures import total, total_if, totals
 from starloom.functions.text import UNKNOWN
-from starloom.operators.joins import enrich
 from starloom.operators.ordering import running_totals
 from starloom.operators.quantiles import distribution, quantile
 from starloom.operators.rows import drop_null_keys
 from starloom.plans.gold import CUSTOMER
 from starloom.plans.layers import Source, open_layers
+from starloom.reports.members import member_totals
 from starloom.schemas import SALES
 from starloom.sources.staging import materialize
 
@@ -34,21 +34,16 @@ PRODUCT_LINE_COLUMNS = {
 
 def customer_behavior(spark: SparkSession, source: Source) -> DataFrame:
     """Every customer, buying or not, with their orders, products, spending and first and last order."""
-    lines, customers = open_layers(spark, source).fact_apart_from(
-        CUSTOMER, "customer_key", "customer_id", "country", "product_key"
-    )
-    bought = lines.groupBy("customer").agg(
-        F.count_distinct("order_number").alias("orders"),
-        F.count_distinct("product_key").alias("products"),
-        *totals("sales_amount", "quantity"),
-        F.min("order_date").alias("first_order_date"),
-        F.max("order_date").alias("last_order_date"),
-    )
-    return (
-        enrich(customers, bought, "customer")
-        .drop("customer")
-        .fillna(0, ["orders", "products", "sales_amount", "quantity"])
-        .withColumn("average_order_value", F.try_divide("sales_amount", "orders"))
+    customer = ["customer_key", "customer_id", "country"]
+    return member_totals(open_layers(spark, source), CUSTOMER, *customer).select(
+        *customer,
+        "orders",
+        F.col("partners").alias("products"),
+        "sales_amount",
+        "quantity",
+        "first_order_date",
+        "last_order_date",
+        F.try_divide("sales_amount", "orders").alias("average_order_value"),
     )
 
 

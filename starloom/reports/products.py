@@ -13,6 +13,7 @@ from starloom.operators.joins import enrich
 from starloom.operators.ordering import rank_descending, running_totals
 from starloom.plans.gold import PRODUCT
 from starloom.plans.layers import Source, open_layers
+from starloom.reports.members import member_totals
 from starloom.schemas import PRODUCTS, SALES
 
 # A product is of a class while the products before it make up less than this percentage of revenue.
@@ -21,17 +22,11 @@ ABC_LIMITS = {"A": 80, "B": 95}
 
 def product_performance(spark: SparkSession, source: Source) -> DataFrame:
     """Every product, sold or not, with its revenue, units, orders, buyers and rank in its category."""
-    lines, products = open_layers(spark, source).fact_apart_from(
-        PRODUCT, "product_key", "product_number", "product_name", "category", "customer_key"
+    product = ["product_key", "product_number", "product_name", "category"]
+    measured = member_totals(open_layers(spark, source), PRODUCT, *product).select(
+        *product, "sales_amount", "quantity", "orders", F.col("partners").alias("buyers"), "last_order_date"
     )
-    sold = lines.groupBy("product").agg(
-        *totals("sales_amount", "quantity"),
-        F.count_distinct("order_number").alias("orders"),
-        F.count_distinct("customer_key").alias("buyers"),
-        F.max("order_date").alias("last_order_date"),
-    )
-    measured = enrich(products, sold, "product").fillna(0, ["sales_amount", "quantity", "orders", "buyers"])
-    return rank_descending(measured.drop("product"), ["category"], "sales_amount", "category_rank")
+    return rank_descending(measured, ["category"], "sales_amount", "category_rank")
 
 
 def top_products_by_country(spark: SparkSession, source: Source, top: int = 10) -> DataFrame:

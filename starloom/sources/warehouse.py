@@ -300,6 +300,10 @@ class Warehouse:
         )
         if same_layout and not files.partition_by:
             self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_quoted(files.folder)}")
+        elif same_layout and before.folder == files.folder and before.partitions.items() < files.partitions.items():
+            # A stream adds a partition per batch and must not register all earlier ones each time.
+            added = dict(files.partitions.items() - before.partitions.items())
+            self._add_partitions(name, replace(files, partitions=added))
         else:
             # The entry is completed under another name, so that no reader finds part of the partitions.
             draft = f"{name}_{uuid4().hex[:8]}" if kind or files.partitions else name

@@ -108,3 +108,12 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster({CHECKPOINT_SETTING: "hdfs:///shared/"})) == "hdfs:///shared"
     with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
         shared_folder(cluster({}))
+
+
+def test_an_added_partition_is_the_only_one_registered(spark, warehouse, monkeypatch):
+    warehouse.full_refresh(spark.range(3).selectExpr("id", "id AS batch"), "gold.log", "batch")
+    statements, run = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda text: statements.append(text) or run(text))
+    warehouse.replace_partitions(spark.range(3, 4).selectExpr("id", "id AS batch"), "gold.log", [3])
+    assert [text.count("PARTITION (") for text in statements] == [1]
+    assert sorted(tuples(warehouse.scan("gold.log"))) == [(number, number) for number in range(4)]
