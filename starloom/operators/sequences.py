@@ -23,9 +23,9 @@ def sequence_gaps(df: DataFrame, by: Sequence[str], number: str) -> DataFrame:
     """
     place = F.pmod(number, F.lit(_WORD_BITS)).cast("int")
     words = (
-        df.where(F.isnotnull(number))
-        .groupBy(*by, (F.col(number) - place).alias("_base"))
+        df.groupBy(*by, (F.col(number) - place).alias("_base"))
         .agg(F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), place)).alias("_word"))
+        .where("_word IS NOT NULL")
     )
     word = F.col("_word")
     opens, closes = (word.bitwiseAND(F.bitwise_not(shift(word, 1))) for shift in (F.shiftleft, F.shiftrightunsigned))

@@ -1,6 +1,7 @@
 """What no check of a single row can see: orders that never came, missing history and totals about to change."""
 
 from functools import partial
+from string import digits
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -17,8 +18,8 @@ from starloom.schemas import CUSTOMERS, NEXT_SALES, PRODUCTS, SALES
 from starloom.session import in_parallel
 from starloom.sources.staging import materialize
 
-# An order number is a series without digits and a counter that fits into 64 bits.
-ORDER_NUMBER_FORM = r"\A([^0-9]*)([0-9]{1,18})\z"
+# A longer counter might not fit into 64 bits.
+MAX_COUNTER_DIGITS = 18
 
 # The silver table, key and date that tell since when a member of each dimension exists.
 FIRST_RECORDS = {CUSTOMER: (CUSTOMERS, "cst_id", "cst_create_date"), PRODUCT: (PRODUCTS, "prd_key", "prd_start_dt")}
@@ -27,10 +28,12 @@ FIRST_RECORDS = {CUSTOMER: (CUSTOMERS, "cst_id", "cst_create_date"), PRODUCT: (P
 def check_order_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Stretches of order numbers that are missing from their series: orders that may never have been delivered.
 
-    Series compare exactly, and a number that is not a series and a counter belongs to none.
+    A number's closing digits are its counter and what precedes them is its series, compared exactly.
     """
-    series, counter = (F.regexp_extract("sls_ord_num", ORDER_NUMBER_FORM, part) for part in (1, 2))
-    numbers = open_layers(spark, source).silver(SALES).select(series, counter.try_cast("bigint"))
+    series = F.rtrim("sls_ord_num", F.lit(digits))
+    counter = F.substr("sls_ord_num", F.length(series) + 1)
+    usable = F.when(F.length(counter).between(1, MAX_COUNTER_DIGITS), counter.try_cast("bigint"))
+    numbers = open_layers(spark, source).silver(SALES).select(series, usable)
     gaps = sequence_gaps(numbers.toDF("series", "counter"), ["series"], "counter")
     return gaps.withColumn("missing_orders", F.col("last_missing") - F.col("first_missing") + 1)
 

@@ -1,8 +1,10 @@
 -- The counters that are missing between the order numbers of each series.
 WITH numbers AS (
-    SELECT DISTINCT rtrim(sls_ord_num, '0123456789') AS series, regexp_extract(sls_ord_num, '[0-9]+')::BIGINT AS counter
+    SELECT DISTINCT
+        regexp_replace(sls_ord_num, '[0-9]+\z', '') AS series,
+        try_cast(regexp_extract(sls_ord_num, '[0-9]+\z') AS BIGINT) AS counter
     FROM crm_sales_details
-    WHERE regexp_full_match(sls_ord_num, '[^0-9]*[0-9]{1,18}')
+    WHERE regexp_matches(sls_ord_num, '(^|[^0-9])[0-9]{1,18}\z')
 )
 SELECT series, counter + 1 AS first_missing, upcoming - 1 AS last_missing, upcoming - counter - 1 AS missing_orders
 FROM (SELECT *, lead(counter) OVER (PARTITION BY series ORDER BY counter) AS upcoming FROM numbers)

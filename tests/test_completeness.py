@@ -37,9 +37,10 @@ def test_gaps_equal_those_between_sorted_neighbours(spark):
 
 
 def test_each_series_has_its_own_gaps(spark, tmp_path):
-    numbers = ["SO1", "SO002", "SO5", "so3", "SO4 ", "SO" + "9" * 19, "S1O3", "7", "9", "", None]
+    numbers = ["SO1", "SO002", "SO5", "so3", "SO4 ", "SO" + "9" * 19, "S1O3", "S1O6", "7", "9", "", None]
     data_dir = write_inputs(tmp_path, {SALES: [line(number) for number in numbers]})
-    assert bag(check_order_number_gaps(spark, data_dir)) == Counter([("SO", 3, 4, 2), ("", 8, 8, 1)])
+    gaps = check_order_number_gaps(spark, data_dir)
+    assert bag(gaps) == Counter([("SO", 3, 4, 2), ("S1O", 4, 5, 2), ("", 8, 8, 1)])
 
 
 def test_a_restatement_names_the_cause_of_each_change(spark, tmp_path):
