@@ -40,11 +40,14 @@ class Files:
             stream.close()
 
     def create_text(self, folder: str, name: str, text: str) -> None:
+        self.create(folder, name, text.encode())
+
+    def create(self, folder: str, name: str, content: bytes) -> None:
         """Create a small file, which appears whole or not at all."""
         draft = f"{folder}/_{uuid4().hex}"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, f"{folder}/{name}")

@@ -28,7 +28,7 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/starloom/{purpose}-{uuid4().hex}"
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, *partition_by: str) -> DataFrame:
     """Compute ``df`` once, now, and return a scan of the stored rows.
 
     This cuts lineage like ``checkpoint()``. Being Parquet, the copy also lets readers prune columns
@@ -36,7 +36,7 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     spark = df.sparkSession
     folder = new_folder(spark, "stage")
-    df.write.parquet(folder)
+    df.write.parquet(folder, partitionBy=list(partition_by) or None)
     return spark.read.schema(df.schema).parquet(folder)
 
 
