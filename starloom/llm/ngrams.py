@@ -20,12 +20,14 @@ _CHARS_AT_ONCE = 1 << 20
 class CharNgrams:
     """N-grams of ``shortest`` to ``longest`` characters, hashed to ``bits`` bits.
 
-    Texts are lower-cased and set between two spaces, and control characters count as spaces.
+    Texts are lower-cased and set between two spaces, and control characters count as spaces. With
+    ``within_words`` an n-gram may begin or end with a space but holds none inside.
     """
 
     shortest: int
     longest: int
     bits: int
+    within_words: bool = False
 
     @property
     def size(self) -> int:
@@ -45,11 +47,14 @@ class CharNgrams:
     def _starting_in(self, codes: np.ndarray) -> np.ndarray:
         """The feature of every n-gram that starts in the first slice of ``codes``."""
         codes = np.maximum(codes[: _CHARS_AT_ONCE + self.longest - 1], ord(" "))
-        by_length = [codes * _SPREAD]
-        for last in range(1, self.longest):
-            shorter = by_length[-1][:-1]
-            by_length.append(((shorter ^ (shorter >> 15)) + codes[last:]) * _SPREAD)
-        wanted = [hashes[:_CHARS_AT_ONCE] for hashes in by_length[self.shortest - 1 :]]
+        hashes, unbroken, wanted = codes * _SPREAD, np.ones(len(codes), bool), []
+        for length in range(1, self.longest + 1):
+            if length > 1:
+                hashes = ((hashes[:-1] ^ (hashes[:-1] >> 15)) + codes[length - 1 :]) * _SPREAD
+                unbroken = unbroken[:-1] & (length == 2 or codes[length - 2 : -1] != ord(" "))
+            if length >= self.shortest:
+                own = hashes[:_CHARS_AT_ONCE]
+                wanted.append(own.compress(unbroken[:_CHARS_AT_ONCE]) if self.within_words else own)
         return np.concatenate(wanted) >> (32 - self.bits)
 
     def document_frequencies(self, texts: DataFrame) -> tuple[np.ndarray, int]:

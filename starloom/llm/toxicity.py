@@ -14,9 +14,12 @@ from starloom.llm.ngrams import CharNgrams
 from starloom.llm.training import balanced_sample, fit_logistic, labelled_texts, sigmoid
 from starloom.session import in_parallel
 
-NGRAMS = CharNgrams(shortest=3, longest=5, bits=20)
-# An n-gram is used if its G statistic between the classes reaches this value (p = 0.001).
+NGRAMS = CharNgrams(shortest=4, longest=8, bits=22, within_words=True)
+# An n-gram is fitted if so many texts hold it, its G statistic between the classes reaches this
+# value (p = 0.001), and its log-count ratio is this far from 0.
+MIN_TEXTS = 3
 MIN_EVIDENCE = 10.83
+MIN_RATIO = 0.7
 
 
 @dataclass(frozen=True)
@@ -40,15 +43,15 @@ def train_toxicity(
     text_col: str = "text",
     max_rows: int = 30_000,
     max_chars: int = 64_000_000,
-    max_features: int = 10_000,
-    l1: float = 0.3,
-    l2: float = 10.0,
+    max_entries: int = 1_000_000,
+    l1: float = 0.1,
+    l2: float = 3.0,
 ) -> ToxicityModel:
     """Fit on a sample of at most ``max_rows`` labelled documents and about ``max_chars`` characters.
 
-    Spark counts the n-grams of both classes, and the ``max_features`` most telling ones are fitted. Null
-    ids and labels are ignored, null texts are empty and copies of a text count once. Without labels
-    every text scores 0.5; with one class, every text scores as that class.
+    Spark counts the n-grams of both classes. The most telling ones are fitted, as many as occur
+    ``max_entries`` times in the sample. Null ids and labels are ignored, null texts are empty and copies
+    of a text count once. Without labels every text scores 0.5; with one class, it scores as that class.
     """
     sample = balanced_sample(labelled_texts(docs, labels, label_col, max_rows, id_col, text_col), max_rows, max_chars)
     spark = docs.sparkSession
@@ -57,11 +60,12 @@ def train_toxicity(
         lambda: NGRAMS.document_frequencies(sample.where("label = 0")),
         lambda: NGRAMS.document_frequencies(sample.where("label = 1")),
     )
-    features, ratios = log_count_ratios(*toxic, *clean, max_features)
+    features, ratios = log_count_ratios(*toxic, *clean, max_entries)
 
     def columns_of(text: bytes) -> np.ndarray:
         held = NGRAMS.count(text.decode(errors="replace"))[0]
-        return np.isin(features, held, assume_unique=True).nonzero()[0].astype(np.int32)
+        places = np.searchsorted(features, held)
+        return places[np.append(features, -1)[places] == held].astype(np.int32)
 
     columns = per_row(spark, columns_of, "array<int>")(bytes_of("text"))
     examples = sample.select("turn", "label", columns.alias("columns")).toArrow().sort_by("turn")
@@ -75,10 +79,10 @@ def train_toxicity(
 
 
 def log_count_ratios(
-    in_toxic: np.ndarray, toxic: int, in_clean: np.ndarray, clean: int, max_features: int
+    in_toxic: np.ndarray, toxic: int, in_clean: np.ndarray, clean: int, max_entries: int
 ) -> tuple[np.ndarray, np.ndarray]:
     """The features that tell the classes apart best, and their smoothed naive Bayes log-count ratios."""
-    seen = (in_toxic + in_clean).nonzero()[0]
+    seen = (in_toxic + in_clean >= MIN_TEXTS).nonzero()[0]
     if not (toxic and clean and len(seen)):
         return seen[:0], np.zeros(0)
     held, rows = np.stack([in_toxic[seen], in_clean[seen]]), np.array([[toxic], [clean]])
@@ -86,10 +90,12 @@ def log_count_ratios(
     for observed in (held, rows - held):
         expected = observed.sum(axis=0) * rows / rows.sum()
         evidence += 2 * (observed * np.log(np.maximum(observed, 1) / np.maximum(expected, 1e-12))).sum(axis=0)
-    best = np.argsort(-evidence, kind="stable")[:max_features]
-    best = np.sort(best[evidence[best] >= MIN_EVIDENCE])
     shares = (held + 1) / (held + 1).sum(axis=1, keepdims=True)
-    return seen[best], np.log(shares[0, best] / shares[1, best])
+    ratios = np.log(shares[0] / shares[1])
+    telling = ((evidence >= MIN_EVIDENCE) & (np.abs(ratios) >= MIN_RATIO)).nonzero()[0]
+    telling = telling[np.argsort(-evidence[telling], kind="stable")]
+    best = np.sort(telling[np.cumsum(held.sum(axis=0)[telling]) <= max_entries])
+    return seen[best], ratios[best]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
