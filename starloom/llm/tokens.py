@@ -1,6 +1,7 @@
 """Token ids by a published ``tokenizers`` definition."""
 
 import json
+from contextlib import suppress
 from functools import lru_cache
 
 import numpy as np
@@ -30,7 +31,9 @@ class Encoder:
 
     def ids(self, text: str) -> np.ndarray:
         if self._fast and not any(token in text for token in self._added):
-            return self._fast.encode_to_numpy(text, disallowed_special=())
+            # Its pattern matcher gives up on a run of about a million spaces.
+            with suppress(ValueError):
+                return self._fast.encode_to_numpy(text, disallowed_special=())
         return np.array(self._general.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
