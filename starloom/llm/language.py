@@ -164,7 +164,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str =
     return judged.withColumns({"lang_pred": F.col(name).language, "score": F.col(name).score}).drop(name)
 
 
-def keep_identified(docs: DataFrame, model: LanguageModel, min_score: float = 0.5, *, text_col: str = "text") -> DataFrame:
+def keep_identified(
+    docs: DataFrame, model: LanguageModel, min_score: float = 0.5, *, text_col: str = "text"
+) -> DataFrame:
     """The rows, unchanged, whose language ``identify_language`` names with a score of ``min_score`` or more.
 
     A model that knows no language has no grounds for doubt and rejects only texts without a letter.

@@ -103,7 +103,7 @@ class LicenseScanner:
                 self._postings.setdefault(value, []).append((number, word))
                 seen.add(value)
         if not seen:
-            raise ValueError(f"A template of {self._licenses[number]} has under {GRAM + WINDOW - 1} letters and digits.")
+            raise ValueError(f"A template of {self._licenses[number]} needs {GRAM + WINDOW - 1} letters and digits.")
         words = [self._vocabulary.setdefault(word, len(self._vocabulary)) for word in text.words(0, len(text))]
         self._words.append(np.array(words))
         self._fingerprints.append(len(seen))
@@ -119,7 +119,8 @@ class LicenseScanner:
             needed = len(wanted) * (self._min_coverage if len(wanted) > NOTICE_WORDS else 1)
             while (aligned := align_in_band(wanted, words)).matched >= max(needed - 1e-9, 1):
                 words[aligned.first : aligned.last + 1] = -1
-                found.append((aligned.score, aligned.matched / len(wanted), template, low + aligned.first, low + aligned.last))
+                coverage = aligned.matched / len(wanted)
+                found.append((aligned.score, coverage, template, low + aligned.first, low + aligned.last))
 
         taken, matches = np.zeros(len(text), bool), []
         for _, coverage, template, first, last in sorted(found, key=lambda each: (-each[0], -each[1], *each[2:])):
@@ -169,7 +170,8 @@ def align_in_band(template: np.ndarray, words: np.ndarray) -> Alignment:
         same = words[row : row + band] == word
         score, matched, first = cells[:, :band]
         alive = score > 0
-        paired = np.stack([score + np.where(same, MATCH, MISMATCH), matched * alive + same, np.where(alive, first, row + lanes)])
+        opening = np.where(alive, first, row + lanes)
+        paired = np.stack([score + np.where(same, MATCH, MISMATCH), matched * alive + same, opening])
         skipped = cells[:, 1:] + [[GAP], [0], [0]]
         entered = np.where(paired[0] >= skipped[0], paired, skipped)
 
@@ -185,9 +187,13 @@ def align_in_band(template: np.ndarray, words: np.ndarray) -> Alignment:
 
 
 def scan_licenses(
-    docs: DataFrame, templates: Sequence[Template] = COMMON_LICENSES, min_coverage: float = 0.8, *, text_col: str = "text"
+    docs: DataFrame,
+    templates: Sequence[Template] = COMMON_LICENSES,
+    min_coverage: float = 0.8,
+    *,
+    text_col: str = "text",
 ) -> DataFrame:
-    """Add ``matches``, every licence found with its coverage and span, and the fullest one's ``license`` and ``coverage``.
+    """Add ``matches``, each licence found with its coverage and span, and the fullest's ``license`` and ``coverage``.
 
     Spans count characters from 0, and the first of equally full matches is named. A text that is null,
     empty or without a licence has no matches and null for the other two. Rows are scanned alone, repeats

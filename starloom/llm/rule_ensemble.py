@@ -4,7 +4,7 @@ Small boosted trees propose the rules: the path to each of their nodes is one co
 logistic regression keeps a few of them, and those compile into a plain Spark expression.
 """
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -100,7 +100,7 @@ def _boosted_paths(
 
 
 def _best_split(
-    statistics: dict[str, np.ndarray], names: Sequence[str], rows: np.ndarray, errors: np.ndarray, curvatures: np.ndarray
+    statistics: dict[str, np.ndarray], names: list[str], rows: np.ndarray, errors: np.ndarray, curvatures: np.ndarray
 ) -> Condition | None:
     """The cut of ``rows``, midway between two values, that lowers the log loss most; None if none is worth it."""
     if len(rows) < 2 * MIN_LEAF_ROWS:

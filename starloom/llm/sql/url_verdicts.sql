@@ -1,13 +1,19 @@
 -- Each page's host and path, and the longest rule that fits them.
 WITH
     rules(verdict, site, prefix) AS (
-        VALUES ('block', 'net', '/'), ('allow', 'example.net', '/en/'), ('block', 'example.com', '/de/'), ('allow', 'org', '/fr/')
+        VALUES
+            ('block', 'net', '/'),
+            ('allow', 'example.net', '/en/'),
+            ('block', 'example.com', '/de/'),
+            ('allow', 'org', '/fr/')
     ),
     addresses AS (
         SELECT
             page_id,
             translate(
-                regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+                regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1),
+                'ABCDEFGHIJKLMNOPQRSTUVWXYZ',
+                'abcdefghijklmnopqrstuvwxyz'
             ) AS host,
             regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
         FROM pages

@@ -11,6 +11,7 @@ from starloom.llm.frames import text_of
 from starloom.sources.staging import materialize
 
 MAX_CLASSES = 1000
+MAX_STEPS = 300
 # A sample is bounded, so a fixed number of tasks serves it at any corpus size.
 _SAMPLE_TASKS = 8
 
@@ -70,7 +71,7 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    rows: np.ndarray, columns: np.ndarray, scales: np.ndarray, labels: np.ndarray, l1: float, l2: float, steps: int = 300
+    rows: np.ndarray, columns: np.ndarray, scales: np.ndarray, labels: np.ndarray, l1: float, l2: float
 ) -> tuple[np.ndarray, float]:
     """Weights and intercept of a penalised logistic regression, by accelerated proximal gradient descent.
 
@@ -91,7 +92,7 @@ def fit_logistic(
     penalty = np.append(np.full(len(scales), l1), 0.0)
     current = ahead = np.zeros(len(scales) + 1)
     rate, streak = 1.0, 0
-    for _ in range(steps):
+    for _ in range(MAX_STEPS):
         loss, errors = smooth_part(ahead)
         gradient = np.append(np.bincount(columns, errors[rows], len(scales)) * scales + l2 * ahead[:-1], errors.sum())
         while True:

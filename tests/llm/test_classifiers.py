@@ -119,10 +119,13 @@ def test_languages_of_held_out_texts_and_odd_rows(spark):
     random = Random(11)
     languages = random.choices(list(SYLLABLES), [8, 3, 1], k=600)
     rows = [(n, prose(random, random.randint(3, 80), language), language) for n, language in enumerate(languages)]
-    docs = frame(spark, [*rows, (0, None, "dd"), (0, "123", "dd"), (0, "text", None)], "doc_id long, text string, lang string")
+    rows += [(0, None, "dd"), (0, "123", "dd"), (0, "text", None)]
+    docs = frame(spark, rows, "doc_id long, text string, lang string")
     model = train_language_model(docs.where("doc_id < 400").coalesce(3))
-    assert model.languages == ("aa", "bb", "cc") and np.count_nonzero(model.row_of) < (model.idf < model.idf.max()).sum()
-    assert identify_language(docs.where("doc_id >= 400"), model).where("lang_pred = lang AND score > 0.5").count() >= 198
+    assert model.languages == ("aa", "bb", "cc")
+    assert np.count_nonzero(model.row_of) < np.count_nonzero(model.idf < model.idf.max())
+    held_out = identify_language(docs.where("doc_id >= 400"), model)
+    assert held_out.where("lang_pred = lang AND score > 0.5").count() >= 198
 
     odd = with_clashing_columns(documents(spark, odd_rows()))
     found = bag(identify_language(odd, model).where("doc_id != 5").selectExpr("doc_id", "lang_pred", "round(score)"))

@@ -58,7 +58,8 @@ def test_every_pair_at_the_threshold_is_found_and_no_other(spark, threshold):
 def test_only_the_leaking_text_of_an_id_is_dropped_also_without_broadcasts(spark, monkeypatch):
     monkeypatch.setattr("starloom.llm.frames.BROADCAST_ROWS", 0)
     item = prose(Random(8), 20)
-    docs = with_clashing_columns(documents(spark, [(1, item), (1, "clean"), (None, item), (None, None), *[(2, "")] * 2]))
+    rows = [(1, item), (1, "clean"), (None, item), (None, None), (2, ""), (2, "")]
+    docs = with_clashing_columns(documents(spark, rows))
     kept = drop_contaminated(docs, frame(spark, [(1, item)], ITEMS))
     assert kept.columns == docs.columns
     assert bag(kept.select("doc_id", "text")) == Counter([(1, "clean"), (None, None), (2, ""), (2, "")])

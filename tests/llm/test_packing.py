@@ -66,7 +66,7 @@ def test_pieces_give_back_every_document_and_fill_all_sequences(spark, tokenizer
 @pytest.mark.parametrize(("documents_given", "padded_to"), [(0, None), (2, 2), (3, 16)])
 def test_a_short_sequence_is_padded_unless_it_is_a_power_of_two(spark, documents_given, padded_to):
     pieces = pack_documents(documents(spark, [(1, None)] * documents_given), default_tokenizer(), 16)
-    sequences = [np.frombuffer(ids, "<u4").tolist() for (ids,) in tuples(assemble_sequences(pieces, 16, 9).select("ids"))]
+    sequences = [np.frombuffer(row[1], "<u4").tolist() for row in tuples(assemble_sequences(pieces, 16, 9))]
     assert sequences == ([[0] * documents_given + [9] * (padded_to - documents_given)] if padded_to else [])
 
 
@@ -76,7 +76,8 @@ def test_the_plan_places_every_piece_once_without_gaps(counts, depth):
     slots = plan_slots(np.array([0, *counts]), depth)
     placed = sorted((s.position + n * s.stride, s.length, s.first + n) for s in slots for n in range(s.pieces))
     assert [position for position, _, _ in placed] == np.cumsum([0, *(size for _, size, _ in placed)])[:-1].tolist()
-    assert sorted(piece[1:] for piece in placed) == [(size, n) for size, many in enumerate(counts, 1) for n in range(many)]
+    pieces = [(size, n) for size, many in enumerate(counts, 1) for n in range(many)]
+    assert sorted(piece[1:] for piece in placed) == pieces
 
 
 @pytest.mark.parametrize("typical_length", [20, 45, 90])

@@ -39,7 +39,7 @@ def flipped(random: Random, value: int, bits: int, among: int = 64) -> int:
 def test_groups_of_copies_and_odd_rows_match_brute_force(spark):
     random = Random(4)
     original = prose(random, 1500)
-    rows = [*odd_rows(), (30, "One TWO É"), (31, "one\ttwo É"), (32, "one two é"), (33, "one\xa0two É"), (34, "a b c d e")]
+    rows = [*odd_rows(), *enumerate(["One TWO É", "one\ttwo É", "one two é", "one\xa0two É", "a b c d e"], 30)]
     rows += [(50 - n, f"{original} {prose(random, n)}") for n in range(8)] + [(None, original)]
     prints = [plain_fingerprint(text) for _, text in rows]
     component, least = plain_components(prints), {}
@@ -48,7 +48,7 @@ def test_groups_of_copies_and_odd_rows_match_brute_force(spark):
     assert len(least) < len(rows) - 10
 
     docs = with_clashing_columns(documents(spark, rows))
-    expected = Counter((doc_id, value, least[component[value]]) for (doc_id, _), value in zip(rows, prints, strict=True))
+    expected = Counter((row[0], value, least[component[value]]) for row, value in zip(rows, prints, strict=True))
     assert bag(near_duplicate_groups(docs)) == expected
     kept = drop_near_duplicates(docs)
     assert kept.columns == docs.columns

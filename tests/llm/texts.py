@@ -33,7 +33,7 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
     random = Random(1)
     twice = (7, prose(random, 60))
     shared = [(8, prose(random, 50)), (8, prose(random, 50)), (None, prose(random, 50)), (None, None)]
-    return [(1, None), (2, ""), (3, " \n\t"), (4, "12 + 34"), (5, "é"), (6, prose(random, 30_000)), twice, twice, *shared]
+    return [*enumerate([None, "", " \n\t", "12 + 34", "é", prose(random, 30_000)], 1), twice, twice, *shared]
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
