@@ -5,16 +5,19 @@ All but the last return the columns that they were given, extra ones included. A
 through every stage, texts are read whole, and ids may be null or repeat.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import drop_contaminated
 from starloom.llm.frames import releasing_shuffles
 from starloom.llm.language import keep_identified, train_language_model
-from starloom.llm.packing import pack_documents
+from starloom.llm.packing import assemble_sequences, pack_documents
 from starloom.llm.queries import default_tokenizer, read_table
 from starloom.llm.repeats import remove_repeats
 from starloom.llm.simhash import drop_near_duplicates
+from starloom.session import build_session
 from starloom.sources.staging import materialize
 
 
@@ -36,14 +39,17 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     A document that this leaves blank goes. Texts without such a passage, null ones too, stay as they are.
     """
-    wrapped = docs.select("doc_id", "text", F.struct("*").alias("row"))
-    cut = remove_repeats(wrapped, length=200, whole_characters=True)
-    text, untouched = F.col("kept").cast("string"), F.size("spans") == 0
-    row = F.col("row").withField("text", text)
-    if "n_chars" in docs.columns:
-        row = row.withField("n_chars", F.length(text).cast(docs.schema["n_chars"].dataType))
-    remaining = cut.where(untouched | text.rlike(r"\S"))
-    return remaining.select(F.when(untouched, F.col("row")).otherwise(row).alias("row")).select("row.*")
+    # Columns go by their position meanwhile, so that none of them is taken for a result.
+    numbered = docs.toDF(*(f"column_{place}" for place in range(len(docs.columns))))
+    id_col, text_col = (numbered.columns[docs.columns.index(name)] for name in ("doc_id", "text"))
+    cut = remove_repeats(numbered, length=200, id_col=id_col, text_col=text_col, whole_characters=True)
+    text, touched = F.col("kept").cast("string"), F.size("spans") > 0
+    updates = {"text": text, "n_chars": F.length(text)}
+    columns = (
+        F.when(touched, updates[name].cast(kind)).otherwise(F.col(old)) if name in updates else old
+        for (name, kind), old in zip(docs.dtypes, numbered.columns, strict=True)
+    )
+    return cut.where(~touched | text.rlike(r"\S")).select(*columns).toDF(*docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -72,3 +78,16 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         for _, stage in STAGES:
             docs = materialize(stage(spark, docs, sf_dir))
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    options = parser.parse_args(arguments)
+    spark = SparkSession.getActiveSession() or build_session()
+    assemble_sequences(run(spark, options.tables), window=1024).write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
