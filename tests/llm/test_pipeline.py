@@ -64,7 +64,8 @@ def test_texts_without_repeats_pass_the_cutting_stage_even_if_null(spark, tmp_pa
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):
-    assert tuples(corpus_pipeline.run(spark, write_corpus(tmp_path, [], []))) == []
+    corpus_pipeline.main([write_corpus(tmp_path, [], []), str(tmp_path / "sequences")])
+    assert pq.read_table(tmp_path / "sequences").shape == (0, 4)
 
 
 @pytest.mark.parametrize("query", [queries.url_verdicts, queries.benchmark_leaks])
