@@ -86,22 +86,39 @@ def nearest_neighbours(
 ) -> DataFrame:
     """``query_id``, ``rank`` from 1, ``vec_id`` and ``score`` of each query's ``k`` nearest vectors found.
 
-    The score is the exact inner product in double precision, and ties go to the smaller id. A query never
-    finds its own id, and gets all other vectors if they are fewer than ``k``. Queries are usable by the
-    rules of ``build_index``; others give no rows, nor does an empty index. Other columns are not read.
+    The score is the exact inner product in double precision, and ties go to the smaller id. Every row also
+    tells the ``leaf_visits`` that calibration chose and the ``calibrated_recall`` that it measured.
+
+    A query never finds its own id, and gets all other vectors if they are fewer than ``k``. Queries are
+    usable by the rules of ``build_index``; others give no rows, nor does an empty index or an empty table
+    of queries. Other columns are not read, whatever their names.
     """
-    asking, size = counted(_usable(queries, id_col, vector_col).where(F.size("vector") == index.dimension))
-    visits = calibrate_visits(index, least_drawn(asking, "id", calibration_queries, size).toArrow(), k, recall)
-    route = partial(_route, tree=index.tree, leaf_sizes=index.leaf_sizes, visits=visits, k=k)
-    with releasing_shuffles(queries.sparkSession):
+    spark = queries.sparkSession
+    with releasing_shuffles(spark):
+        index = _without_surplus_copies(index, k + 1)
+        asking, size = counted(_usable(queries, id_col, vector_col).where(F.size("vector") == index.dimension))
+        probes = least_drawn(asking, "id", calibration_queries, size).toArrow()
+        visits, reached = calibrate_visits(index, probes, k, recall)
+        route = partial(_route, tree=index.tree, leaf_sizes=index.leaf_sizes, visits=visits, k=k)
         routes = materialize(spread(asking, ["id"]).mapInArrow(route, f"{asking.schema.toDDL()}, leaves array<int>"))
-    return _best(_search_shards(index, routes, k, shard_rows), k).select("query_id", "rank", "vec_id", "score")
+    found = _best(_search_shards(index, routes, k, shard_rows), k).select("query_id", "rank", "vec_id", "score")
+    return found.withColumns({"leaf_visits": F.lit(visits), "calibrated_recall": F.lit(reached)})
+
+
+def _without_surplus_copies(index: VectorIndex, needed: int) -> VectorIndex:
+    """The index with the ``needed`` least ids of each vector. Ties go to the smaller id, so no other could be found."""
+    copy = F.row_number().over(Window.partitionBy(F.xxhash64("vector"), "vector").orderBy("id"))
+    rows = materialize(index.rows.withColumn("copy", copy).where(F.col("copy") <= needed).drop("copy"))
+    return VectorIndex(index.tree, rows, _rows_per_leaf(rows, len(index.leaf_sizes)))
 
 
-def calibrate_visits(index: VectorIndex, probes: pa.Table, k: int, recall: float) -> int:
-    """The fewest leaf visits at which the probes' recall against brute force, less two standard errors, is enough."""
+def calibrate_visits(index: VectorIndex, probes: pa.Table, k: int, recall: float) -> tuple[int, float]:
+    """Widen the leaf visits until the probes' recall against brute force, less two standard errors, is ``recall``.
+
+    Returns those visits and the recall measured at them.
+    """
     if not len(probes):
-        return 1
+        return 1, 1.0
     shared = index.rows.sparkSession.sparkContext.broadcast((probes["id"].to_numpy(), _matrix(probes)))
 
     def brute_force(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,13 +136,13 @@ def calibrate_visits(index: VectorIndex, probes: pa.Table, k: int, recall: float
         for query_id, query in zip(*shared.value, strict=True)
         if query_id in true_leaves
     ]
-    visits = 1
+    visits, recalls = 1, np.ones(1)
     while found_at:
         recalls = np.array([np.mean(reached <= visits) for reached in found_at])
         if recalls.mean() - 2 * recalls.std() / np.sqrt(len(recalls)) >= min(recall, 1):
             break
         visits += 1 + visits // 20
-    return visits
+    return visits, float(recalls.mean())
 
 
 def _visits_to_reach(index: VectorIndex, query: np.ndarray, leaves: list[int]) -> np.ndarray:

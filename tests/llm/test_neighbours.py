@@ -23,15 +23,16 @@ def clustered(rows: int) -> np.ndarray:
 def test_recall_is_reached_with_a_part_of_the_leaves_and_a_third_of_the_rows_alike(spark):
     vectors = clustered(3000)
     vectors[::3] = 4 * vectors[0]
+    vectors[1::6] = vectors[1] * np.linspace(3, 3.01, 500, dtype=np.float32)[:, None]
     table = frame(spark, list(enumerate(vectors.tolist())), VECTORS)
     index = build_index(table, sample_rows=1500, leaf_rows=16)
     assert index.leaf_sizes.sum() == 3000
 
     found = defaultdict(list)
     searched = nearest_neighbours(index, table.where("vec_id % 5 = 0"), 10, shard_rows=300)
-    for query, rank, neighbour, score in sorted(tuples(searched)):
+    for query, rank, neighbour, score, _, calibrated_recall in sorted(tuples(searched)):
         found[query].append((-score, neighbour))
-        assert rank == len(found[query])
+        assert rank == len(found[query]) and calibrated_recall >= 0.95
     hits, exact = 0, vectors.astype(np.float64)
     for query in range(0, 3000, 5):
         scores = (exact * exact[query]).sum(axis=1)
@@ -43,16 +44,22 @@ def test_recall_is_reached_with_a_part_of_the_leaves_and_a_third_of_the_rows_ali
     assert hits >= 0.93 * 6000
 
     probes = index.rows.where("id < 100").toArrow()
-    few, many = (calibrate_visits(index, probes, 10, recall) for recall in (0.5, 0.95))
+    few, many = (calibrate_visits(index, probes, 10, recall)[0] for recall in (0.5, 0.95))
     assert few < many < np.count_nonzero(index.leaf_sizes) / 3
 
 
+def test_a_crowded_leaf_is_searched_in_parts(spark):
+    table = frame(spark, [(n, [1, n]) for n in range(200)], VECTORS)
+    found = nearest_neighbours(build_index(table, sample_rows=5), table, 1, shard_rows=30)
+    assert dict(tuples(found.select("query_id", "vec_id"))) == {0: 1, **dict.fromkeys(range(1, 199), 199), 199: 198}
+
+
 def test_odd_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0, 0], [1, None], [1, float("nan")], [float("-inf"), 1], [1, 2, 3]]
     rows = [(0, [1, 0]), (3, [2, 1]), (2, [2, 5]), (2, [2, 5]), (1, [-1, 0]), (1, [9, 9]), (None, [1, 1])]
     table = with_clashing_columns(frame(spark, [*rows, *enumerate(unusable, 10)], VECTORS))
     found = nearest_neighbours(build_index(table, leaf_rows=1), table.where("vec_id = 0 OR vec_id >= 10"))
-    assert sorted(tuples(found)) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
+    assert sorted(row[:4] for row in tuples(found)) == [(0, 1, 2, 2.0), (0, 2, 3, 2.0), (0, 3, 1, -1.0)]
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1, 2])]])
