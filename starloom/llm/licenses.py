@@ -196,8 +196,9 @@ def scan_licenses(
     """Add ``matches``, each licence found with its coverage and span, and the fullest's ``license`` and ``coverage``.
 
     Spans count characters from 0, and the first of equally full matches is named. A text that is null,
-    empty or without a licence has no matches and null for the other two. Rows are scanned alone, repeats
-    alike, whatever their other columns hold, and nothing is shuffled.
+    empty or without a licence has no matches and null for the other two. A long one is read to its end.
+    Rows are scanned alone, repeats alike, whatever their other columns hold; only columns of those three
+    names are replaced. An empty table stays empty. Nothing is shuffled.
     """
     spark = docs.sparkSession
     scanner = spark.sparkContext.broadcast(LicenseScanner(templates, min_coverage))

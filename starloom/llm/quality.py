@@ -86,7 +86,8 @@ def train_quality(
 def score_quality(docs: DataFrame, model: RuleEnsemble, *, text_col: str = "text") -> DataFrame:
     """Add ``statistics`` and ``score``, the probability that the text is of good quality.
 
-    A null or empty text is scored on statistics of 0. Rows are scored alone, repeats alike, whatever
-    their other columns hold, and nothing is shuffled.
+    A null or empty text is scored on statistics of 0, and a long one on all of it. Rows are scored alone,
+    repeats alike, whatever their other columns hold; only columns of those two names are replaced. An empty
+    table stays empty. Nothing is shuffled.
     """
     return with_statistics(docs, text_col).withColumn("score", model.probability(F.col("statistics")))

@@ -101,8 +101,9 @@ def log_count_ratios(
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:
     """Add ``score``, the probability that the whole text is toxic.
 
-    A null or empty text has no n-grams and scores by the intercept. Rows are scored alone, repeats
-    alike, whatever their other columns hold, and nothing is shuffled.
+    A null or empty text has no n-grams and scores by the intercept; a long one is read to its end in slices.
+    Rows are scored alone, repeats alike, whatever their other columns hold; only a column ``score`` is
+    replaced. An empty table stays empty. Nothing is shuffled.
     """
     shared = docs.sparkSession.sparkContext.broadcast(model)
     score = per_row(docs.sparkSession, lambda text: shared.value.probability(text.decode(errors="replace")), "double")

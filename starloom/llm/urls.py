@@ -87,7 +87,9 @@ def judge_urls(pages: DataFrame, rules: Iterable[UrlRule], default: str = ALLOW,
 
     The host follows the first ``://`` up to ``/``, ``?``, ``#`` or the end, with A-Z lower-cased and any port
     or user left in; the path follows it up to ``?`` or ``#``. Both are empty for a URL that is null or lacks
-    ``://``, which no rule fits. Each row is judged alone, repeats alike, and nothing is shuffled.
+    ``://``, which no rule fits. A URL may be of any length. Of equally long rules the one with the longer host
+    wins, and then the one that blocks. Rows are judged alone, repeats alike, whatever their other columns hold;
+    only columns of those four names are replaced. An empty table stays empty. Nothing is shuffled.
     """
     spark = pages.sparkSession
     trie = spark.sparkContext.broadcast(UrlTrie(rules))
