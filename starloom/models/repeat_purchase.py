@@ -20,8 +20,6 @@ PREDICTIONS = "gold.repeat_purchase_predictions"
 
 # Orders are also counted within each of these numbers of days before the cut-off.
 RECENT_SPANS = (91, 182, 365)
-# Longer spans count as this long, so that a stray date in 1899 does not bend the fit.
-LONGEST_SPAN_DAYS = 1500
 
 
 def snapshot(lines: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
@@ -50,11 +48,12 @@ def snapshot(lines: DataFrame, cutoff: date, horizon_days: int) -> DataFrame:
 
 
 def _features() -> list[Column]:
-    recency, tenure = (F.least(name, F.lit(LONGEST_SPAN_DAYS)) for name in ("recency_days", "tenure_days"))
+    """Spans enter as logarithms and ratios, so a stray date in 1899 does not bend the fit and none needs a limit."""
+    recency, tenure = F.col("recency_days"), F.col("tenure_days")
     # How many orders the customer would have placed since the last one, had they kept their pace.
     orders_missed = recency * F.col("prior_orders") / (tenure + 30)
     counts = ["prior_orders", *(f"orders_in_{span}_days" for span in RECENT_SPANS)]
-    return [recency / 365, *(F.log1p(value) for value in (recency, tenure, orders_missed, *counts))]
+    return [recency / tenure, *(F.log1p(value) for value in (recency, tenure, orders_missed, *counts))]
 
 
 def _learn_probability(training: DataFrame) -> Column:
@@ -91,7 +90,7 @@ def predict_repeat_purchases(sales: DataFrame, cutoff: date, horizon_days: int)
 
 def _area_under_curve(predictions: DataFrame, score: str) -> float:
     ranked = predictions.selectExpr(f"double({score}) AS rawPrediction", "double(bought_again) AS label")
-    return BinaryClassificationEvaluator().evaluate(ranked)
+    return BinaryClassificationEvaluator(numBins=0).evaluate(ranked)
 
 
 def repeat_purchase_model(

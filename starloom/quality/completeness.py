@@ -18,9 +18,6 @@ from starloom.schemas import CUSTOMERS, NEXT_SALES, PRODUCTS, SALES
 from starloom.session import in_parallel
 from starloom.sources.staging import materialize
 
-# A longer counter might not fit into 64 bits.
-MAX_COUNTER_DIGITS = 18
-
 # The silver table, key and date that tell since when a member of each dimension exists.
 FIRST_RECORDS = {CUSTOMER: (CUSTOMERS, "cst_id", "cst_create_date"), PRODUCT: (PRODUCTS, "prd_key", "prd_start_dt")}
 
@@ -29,13 +26,16 @@ def check_order_number_gaps(spark: SparkSession, source: Source) -> DataFrame:
     """Stretches of order numbers that are missing from their series: orders that may never have been delivered.
 
     A number's closing digits are its counter and what precedes them is its series, compared exactly.
+    A number without a counter, or with one of more than 38 digits after its leading zeros, cannot be
+    placed. It gets a row of its own, as ``unreadable_number``.
     """
     series = F.rtrim("sls_ord_num", F.lit(digits))
-    counter = F.substr("sls_ord_num", F.length(series) + 1)
-    usable = F.when(F.length(counter).between(1, MAX_COUNTER_DIGITS), counter.try_cast("bigint"))
-    numbers = open_layers(spark, source).silver(SALES).select(series, usable)
-    gaps = sequence_gaps(numbers.toDF("series", "counter"), ["series"], "counter")
-    return gaps.withColumn("missing_orders", F.col("last_missing") - F.col("first_missing") + 1)
+    counter = F.substr("sls_ord_num", F.length(series) + 1).try_cast("decimal(38)")
+    lines = drop_null_keys(open_layers(spark, source).silver(SALES), ["sls_ord_num"])
+    numbers = lines.select("sls_ord_num", series.alias("series"), counter.alias("counter"))
+    gaps = sequence_gaps(numbers, ["series"], "counter")
+    unreadable = numbers.where("counter IS NULL").selectExpr("series", "sls_ord_num AS unreadable_number").distinct()
+    return union_all([gaps.withColumn("missing_orders", F.expr("last_missing - first_missing + 1")), unreadable])
 
 
 def _sold_too_early(layers: Layers, dimension: Dimension) -> DataFrame:

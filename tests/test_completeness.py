@@ -36,11 +36,18 @@ def test_gaps_equal_those_between_sorted_neighbours(spark):
         assert bag(gaps) == Counter(expected)
 
 
-def test_each_series_has_its_own_gaps(spark, tmp_path):
-    numbers = ["SO1", "SO002", "SO5", "so3", "SO4 ", "SO" + "9" * 19, "S1O3", "S1O6", "7", "9", "", None]
-    data_dir = write_inputs(tmp_path, {SALES: [line(number) for number in numbers]})
-    gaps = check_order_number_gaps(spark, data_dir)
-    assert bag(gaps) == Counter([("SO", 3, 4, 2), ("S1O", 4, 5, 2), ("", 8, 8, 1)])
+def test_each_series_has_its_own_gaps_and_unreadable_numbers_are_named(spark, tmp_path):
+    endless = "SO" + "9" * 39
+    numbers = ["SO1", "SO002", "SO5", "so3", "SO4 ", endless, "S1O3", "S1O6", "7", "9", "", None]
+    gaps = check_order_number_gaps(spark, write_inputs(tmp_path, {SALES: [line(number) for number in numbers]}))
+    unreadable = [(number.rstrip("9"), None, None, None, number) for number in ("SO4 ", endless, "")]
+    assert bag(gaps) == Counter([("SO", 3, 4, 2, None), ("S1O", 4, 5, 2, None), ("", 8, 8, 1, None), *unreadable])
+
+
+def test_wide_counters_give_their_gaps(spark, tmp_path):
+    numbers = [f"{series}{base + step:020}" for series, base in [("A", 0), ("B", 10**19)] for step in (1, 2, 9)]
+    gaps = check_order_number_gaps(spark, write_inputs(tmp_path, {SALES: [line(number) for number in numbers]}))
+    assert bag(gaps) == Counter([("A", 3, 8, 6, None), ("B", 10**19 + 3, 10**19 + 8, 6, None)])
 
 
 def test_a_restatement_names_the_cause_of_each_change(spark, tmp_path):
