@@ -11,7 +11,7 @@ from starloom.operators.checks import distinct_values
 from starloom.operators.joins import enrich
 from starloom.operators.rows import labelled, union_all
 from starloom.plans.layers import Source, open_layers
-from starloom.plans.silver import SALES_FIGURES
+from starloom.plans.silver import SALES_DATES, SALES_FIGURES
 from starloom.quality.rules import SALES_DATE_RANGE
 from starloom.schemas import CUSTOMERS, NEXT_SALES, SALES
 from starloom.sources.staging import materialize
@@ -54,11 +54,14 @@ def count_violations(raw_sales: DataFrame, customer_ids: DataFrame, period: Colu
 def sales_quality_incidents(spark: SparkSession, source: Source) -> DataFrame:
     """The order dates on which a rule failed far more often than in the eight weeks before.
 
-    A fixed limit either misses an outage or cries wolf over the source's everyday dirt.
+    A fixed limit either misses an outage or cries wolf over the source's everyday dirt. A line whose
+    order date is missing or implausible counts on its ship date, or else its due date.
     """
+    plausible = (F.when(~out_of_range(column, *SALES_DATE_RANGE), parse_int_date(column)) for column in SALES_DATES)
+    day = F.coalesce(*plausible)
     layers = open_layers(spark, source)
     customer_ids = materialize(layers.bronze(CUSTOMERS).select("cst_id").distinct())
-    days = count_violations(layers.bronze(SALES), customer_ids, "ordered").withColumnRenamed("period", "order_date")
+    days = count_violations(layers.bronze(SALES), customer_ids, day).withColumnRenamed("period", "order_date")
     before = Window.partitionBy("check_name").orderBy(F.unix_date("order_date")).rangeBetween(-USUAL_DAYS, -1)
     compared = days.withColumns(
         {"usual_lines": F.sum("lines").over(before), "usual_violations": F.sum("violations").over(before)}

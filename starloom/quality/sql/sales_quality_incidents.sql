@@ -2,7 +2,10 @@
 WITH
     verdicts AS (
         SELECT
-            ordered,
+            list_any_value([
+                try_strptime(n::TEXT, '%Y%m%d')::DATE FOR n IN [sls_order_dt, sls_ship_dt, sls_due_dt]
+                IF n BETWEEN 19000101 AND 20500101
+            ]) AS placed,
             sls_order_dt NOT BETWEEN 19000101 AND 20500101 AS order_date,
             ordered > shipped AS ship_date,
             (sls_quantity > 0 AND sls_price > 0 AND sls_sales = expected_amount) IS NOT TRUE AS amounts,
@@ -10,7 +13,7 @@ WITH
         FROM ($sales_before_and_after)
     ),
     days AS (
-        SELECT ordered, check_name, count(*) AS lines, count(*) FILTER (broken) AS violations
+        SELECT placed AS ordered, check_name, count(*) AS lines, count(*) FILTER (broken) AS violations
         FROM verdicts UNPIVOT INCLUDE NULLS (broken FOR check_name IN (order_date, ship_date, amounts, customer))
         GROUP BY ALL
     )

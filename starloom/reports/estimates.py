@@ -18,8 +18,8 @@ HLL_LOG_SIZE = 14
 THETA_LOG_SIZE = 14
 
 ORDER_VALUE_PERCENTILES = (25, 50, 75, 90, 99)
-# A percentile's rank is off by at most the number of orders divided by this.
-PERCENTILE_ACCURACY = 2000
+# With a KLL sketch of this size, a percentile's rank is off by under 0.1% of the orders.
+KLL_SIZE = 4096
 
 # Keys are reported from this estimated share on, which is safely between 0.5% and 1%.
 HEAVY_KEY_SHARE = 0.0075
@@ -80,7 +80,8 @@ def approx_order_value_quantiles(spark: SparkSession, source: Source) -> DataFra
         .where("value IS NOT NULL")
     )
     shares = [percentile / 100 for percentile in ORDER_VALUE_PERCENTILES]
-    values = F.percentile_approx("value", shares, PERCENTILE_ACCURACY)
+    # Unlike percentile_approx, which passes through doubles, this sketch keeps all 64 bits of a value.
+    values = F.kll_sketch_get_quantile_bigint(F.kll_sketch_agg_bigint("value", KLL_SIZE), F.lit(shares))
     by_percentile = F.map_from_arrays(F.lit(list(ORDER_VALUE_PERCENTILES)), values)
     return (
         orders.groupBy("order_year")

@@ -17,7 +17,8 @@ def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
 
     Products sold in only one of the two years are ``new_products`` or ``dropped_products``. For the
     others, ``volume_effect`` is the change in units at last year's price and ``price_effect`` is
-    the rest. Only lines with a product, a date and a positive quantity and amount count.
+    the rest. Only lines with a product, a date and a positive quantity and amount count. A category that
+    stops selling still has a row for the year after, unless that lies beyond the last year with any sales.
     """
     lines, products = open_layers(spark, source).fact_apart_from(PRODUCT, "category")
     yearly = (
@@ -48,7 +49,10 @@ def revenue_bridge(spark: SparkSession, source: Source) -> DataFrame:
             total(F.when(kept, F.col("revenue") - F.col("revenue_before") - volume_effect)).alias("price_effect"),
             total("revenue").alias("sales_amount"),
         )
-        .where("order_year IS NOT NULL AND sales_amount > 0")
+        # The window spans one row per category and year.
+        .withColumn("last_year", F.expr("max(if(sales_amount > 0, order_year, NULL)) OVER ()"))
+        .where("order_year <= last_year")
+        .drop("last_year")
     )
 
 
@@ -56,9 +60,11 @@ def customer_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
     """Each month's buyers split into new, retained and returning ones, and those lost since the month before.
 
     A retained buyer also bought in the month before, and a returning one only earlier than that.
+    A month without buyers has a row if it lost some and began before the load date.
     """
+    layers = open_layers(spark, source)
     active_months = (
-        drop_null_keys(open_layers(spark, source).silver(SALES), ["sls_cust_id"])
+        drop_null_keys(layers.silver(SALES), ["sls_cust_id"])
         .select("sls_cust_id", month_of("sls_order_dt").alias("order_month"))
         .where("order_month IS NOT NULL")
         .distinct()
@@ -71,7 +77,15 @@ def customer_lifecycle(spark: SparkSession, source: Source) -> DataFrame:
         F.count_if(F.col("last_active") == month_before).alias("retained_customers"),
         F.count_if(F.col("last_active") < month_before).alias("returning_customers"),
     )
-    timeline = Window.orderBy("order_month")
-    adjoins = F.lag("order_month").over(timeline) == month_before
-    active_before = F.when(adjoins, F.lag("active_customers").over(timeline))
-    return months.withColumn("lost_customers", F.zeroifnull(active_before) - F.col("retained_customers"))
+    # A month's buyers are the present of that month and the past of the next.
+    counts = months.columns[1:]
+    both_months = f"""stack(2,
+        order_month, 0L, {", ".join(counts)},
+        add_months(order_month, 1), active_customers, {", ".join("0L" for _ in counts)}
+    ) AS (order_month, active_before, {", ".join(counts)})"""
+    return (
+        months.selectExpr(both_months)
+        .groupBy("order_month")
+        .agg(*totals(*counts), (total("active_before") - total("retained_customers")).alias("lost_customers"))
+        .where((F.col("active_customers") > 0) | (F.col("order_month") < layers.as_of.date()))
+    )

@@ -16,4 +16,4 @@ SELECT
     count(*) - active_customers AS lost_customers
 FROM active FULL JOIN moved_on USING (buyer, order_month) LEFT JOIN firsts ON firsts.buyer = active.buyer
 GROUP BY order_month
-HAVING active_customers > 0
+HAVING active_customers > 0 OR order_month < DATE '2025-01-01'

@@ -23,7 +23,7 @@ SELECT
     coalesce(-sum(before) FILTER (revenue IS NULL), 0)::BIGINT AS dropped_products,
     coalesce(sum(by_volume), 0)::BIGINT AS volume_effect,
     coalesce(sum(revenue - before - by_volume), 0)::BIGINT AS price_effect,
-    sum(revenue)::BIGINT AS sales_amount
+    coalesce(sum(revenue), 0)::BIGINT AS sales_amount
 FROM compared
 GROUP BY category, order_year
-HAVING sales_amount > 0
+HAVING order_year <= (SELECT max(y) FROM yearly)
