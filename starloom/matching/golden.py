@@ -1,9 +1,10 @@
 """Golden records: one merged record per person, from all CRM and ERP records.
 
-1. Customer numbers are repaired. ERP rows have no name, so the number is what ties them to CRM
-   records; a number that the CRM lacks makes a record of its own.
-2. Records are candidates for a match if they share a number, or a birth date and nearly a name.
+1. Customer numbers are repaired. ERP rows have no name, so the number ties them to CRM records. Numbers
+   that only one system knows are linked if they are one slip apart and that is likelier than chance.
+2. Records become candidates by number, rare name or birth date; see ``candidates``.
 3. Candidates are compared field by field and scored with weights learned from the data.
+   A shared name counts for more the rarer it is, and a number that a crowd shares counts for less.
 4. Likely matches and records with the same customer id are closed into groups, one per person.
 5. Each attribute of a person is taken from the newest record that has it.
 """
@@ -14,25 +15,22 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import any_of
-from starloom.functions.text import known, upper_ascii
-from starloom.matching.weights import MatchWeights, count_patterns, learn_weights
+from starloom.functions.text import known
+from starloom.matching.candidates import CROWD, MAX_NAME_EDITS, candidate_pairs, one_slip_apart
+from starloom.matching.erp import erp_profiles, repaired_number, under_crm_numbers
+from starloom.matching.weights import MIN_MATCH_PROBABILITY, MatchWeights, count_patterns, equality, learn_weights
 from starloom.operators.components import connected_components, links_within
 from starloom.operators.joins import enrich
 from starloom.operators.ordering import surrogate_key
 from starloom.operators.rows import union_all
-from starloom.operators.similarity import similar_texts
 from starloom.plans.layers import Layers, Source, open_layers
-from starloom.plans.silver import ERP_ID_PREFIX, tidy_customers
-from starloom.quality.rules import EARLIEST_BIRTHDATE
-from starloom.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
+from starloom.plans.silver import tidy_customers
+from starloom.schemas import CUSTOMERS
 from starloom.session import in_parallel
 from starloom.sources.staging import materialize
 
-MAX_NAME_EDITS = 2
-MIN_MATCH_PROBABILITY = 0.5
-
 AGREEMENT_LEVELS = {
-    "customer_number": ("same", "different"),
+    "customer_number": ("same", "crowded", "near", "different"),
     "name": ("same", "close", "partly", "different"),
     "birthdate": ("same", "different"),
     "gender": ("same", "different"),
@@ -48,27 +46,6 @@ class Linkage:
     weights: MatchWeights
 
 
-def repaired_number(column: str) -> Column:
-    """A customer number in upper case, without padding, separators or any number of ERP prefixes."""
-    bare = F.regexp_replace(upper_ascii(column), r"[\s-]", "")
-    return known(F.regexp_replace(bare, f"^({ERP_ID_PREFIX})+", ""), "").alias("customer_number")
-
-
-def _erp_profiles(layers: Layers) -> DataFrame:
-    """What the ERP knows under each number. Birth dates too old to be true are placeholders."""
-    plausible_birth = F.when(F.col("bdate") >= EARLIEST_BIRTHDATE, F.col("bdate"))
-    return (
-        union_all([layers.silver(DEMOGRAPHICS), layers.silver(LOCATIONS)])
-        .groupBy(repaired_number("cid"))
-        .agg(
-            F.min(plausible_birth).alias("birthdate"),
-            F.min(known("gen")).alias("erp_gender"),
-            F.min(known("cntry")).alias("country"),
-        )
-        .where("customer_number IS NOT NULL")
-    )
-
-
 def person_records(layers: Layers) -> DataFrame:
     """The distinct CRM records with their ERP profile, and the profiles without one, each with an ``id``."""
     crm = (
@@ -84,7 +61,8 @@ def person_records(layers: Layers) -> DataFrame:
         )
         .distinct()
     )
-    crm, erp = in_parallel(layers.spark, lambda: materialize(crm), lambda: materialize(_erp_profiles(layers)))
+    crm, erp = in_parallel(layers.spark, lambda: materialize(crm), lambda: materialize(erp_profiles(layers)))
+    erp = materialize(under_crm_numbers(erp, crm))
     erp_only = enrich(erp, crm.select("customer_number").distinct(), "customer_number", "anti")
     records = union_all([enrich(crm, erp, "customer_number"), erp_only]).withColumns(
         {"name": F.expr("lower(concat(first_name, ' ', last_name))"), "gender": F.coalesce("crm_gender", "erp_gender")}
@@ -92,26 +70,29 @@ def person_records(layers: Layers) -> DataFrame:
     return surrogate_key(records, [F.asc_nulls_last(column) for column in crm.columns], "id")
 
 
-def _candidate_pairs(records: DataFrame) -> DataFrame:
-    """Ids ``a < b`` that are worth comparing. Within a group of equals, each record meets the first."""
-    dated = records.dropna(subset=["birthdate", "name"]).selectExpr("birthdate AS block", "name AS text", "id")
-    names = materialize(dated.groupBy("block", "text").agg(F.min("id").alias("id")))
-    return union_all(
-        [
-            links_within(records, ["customer_number"], "id"),
-            links_within(dated, ["block", "text"], "id"),
-            similar_texts(names, MAX_NAME_EDITS).drop("distance"),
-        ]
-    ).distinct()
+def _with_frequencies(records: DataFrame, count: int) -> DataFrame:
+    """Add whether the number is ``crowded``, and the ``namesakes`` that mixing first and last names would give."""
+    named = parts = records.withColumns({"given": F.lower("first_name"), "family": F.lower("last_name")})
+    for part in ("given", "family"):
+        named = enrich(named, parts.groupBy(part).agg(F.count("*").alias(f"{part}_count")), part)
+    names = records.groupBy("customer_number").agg(F.count_distinct("name").alias("names"))
+    crowds = names.where(F.col("names") > CROWD).selectExpr("customer_number", "true AS crowded")
+    namesakes = (F.col("given_count") / max(count, 1) * F.col("family_count")).alias("namesakes")
+    return materialize(enrich(named.select(*records.columns, namesakes), crowds, "customer_number"))
 
 
 def _agreement() -> list[Column]:
     """The level of agreement in each field, for the records ``one`` and ``other``."""
     one, other = F.col("one"), F.col("other")
 
-    def equality(field: str) -> Column:
-        return F.when(one[field] == other[field], "same").when(one[field] != other[field], "different")
+    def level(field: str) -> Column:
+        return equality(one[field], other[field])
 
+    number = (
+        F.when((one["customer_number"] == other["customer_number"]) & one["crowded"], "crowded")
+        .when(one_slip_apart("one.customer_number", "other.customer_number"), "near")
+        .otherwise(level("customer_number"))
+    )
     shares_a_name = any_of(F.lower(one[part]) == F.lower(other[part]) for part in ("first_name", "last_name"))
     name = (
         F.when(one["name"].isNull() | other["name"].isNull(), None)
@@ -124,8 +105,9 @@ def _agreement() -> list[Column]:
     own_profiles = one["customer_number"] != other["customer_number"]
     return [
         name.alias("name"),
-        *(equality(field).alias(field) for field in ("customer_number", "gender")),
-        *(F.when(own_profiles, equality(field)).alias(field) for field in ("birthdate", "country")),
+        number.alias("customer_number"),
+        level("gender").alias("gender"),
+        *(F.when(own_profiles, level(field)).alias(field) for field in ("birthdate", "country")),
     ]
 
 
@@ -133,12 +115,14 @@ def link_records(layers: Layers) -> Linkage:
     """Group the CRM and ERP records into persons; a person is named after their lowest record id."""
     records = person_records(layers)
     count = records.count()
-    packed = records.select("id", F.struct("customer_id", "first_name", "last_name", *AGREEMENT_LEVELS).alias("one"))
+    rated = _with_frequencies(records, count)
+    details = F.struct("customer_id", "first_name", "last_name", "namesakes", "crowded", *AGREEMENT_LEVELS)
+    packed = rated.select("id", details.alias("one"))
     different_customers = "NOT coalesce(one.customer_id = other.customer_id, false)"
 
     def compare_candidates() -> DataFrame:
-        pairs = enrich(enrich(_candidate_pairs(records), packed.toDF("a", "one"), "a"), packed.toDF("b", "other"), "b")
-        return materialize(pairs.where(different_customers).select("a", "b", *_agreement()))
+        pairs = enrich(enrich(candidate_pairs(rated), packed.toDF("a", "one"), "a"), packed.toDF("b", "other"), "b")
+        return materialize(pairs.where(different_customers).select("a", "b", "one.namesakes", *_agreement()))
 
     def compare_strangers() -> dict:
         """Each record meets the next one in a shuffled group of about 64."""
@@ -147,8 +131,12 @@ def link_records(layers: Layers) -> Linkage:
         return count_patterns(pairs.select(*_agreement()), AGREEMENT_LEVELS)
 
     candidates, strangers = in_parallel(layers.spark, compare_candidates, compare_strangers)
-    weights = learn_weights(count_patterns(candidates, AGREEMENT_LEVELS), strangers, count, AGREEMENT_LEVELS)
-    matches = candidates.where(weights.probability() >= MIN_MATCH_PROBABILITY).select("a", "b")
+    all_pairs = count * (count - 1) / 2
+    weights = learn_weights(count_patterns(candidates, AGREEMENT_LEVELS), strangers, all_pairs, AGREEMENT_LEVELS)
+    # The weight of an equal name is that of an average one. This one may be rarer or commoner.
+    rarity = F.log(weights.by_chance["name"]["same"] * count / F.col("namesakes"))
+    probability = weights.probability(F.when(F.col("name") == "same", rarity).otherwise(0.0))
+    matches = candidates.where(probability >= MIN_MATCH_PROBABILITY).select("a", "b")
     groups = connected_components(union_all([matches, links_within(records, ["customer_id"], "id")]))
     linked = records.join(groups.toDF("id", "person_id"), "id", "left")
     return Linkage(linked.withColumn("person_id", F.coalesce("person_id", "id")), weights)

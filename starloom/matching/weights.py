@@ -19,28 +19,38 @@ Pattern = tuple[str | None, ...]
 # Each compared field with its levels, from the closest agreement to the least.
 Levels = Mapping[str, Sequence[str]]
 
+MIN_MATCH_PROBABILITY = 0.5
 _ITERATIONS = 30
 
 
 @dataclass(frozen=True)
 class MatchWeights:
-    """The log odds that two records drawn at random match, and what each field's level adds to them."""
+    """The log odds that two records drawn at random match, and what each field's level adds to them.
+
+    ``by_chance`` is how often each level occurs among strangers.
+    """
 
     prior: float
     fields: Mapping[str, Mapping[str, float]]
+    by_chance: Mapping[str, Mapping[str, float]]
 
     def probability_of(self, pattern: Pattern) -> float:
         evidence = sum(weights[level] for weights, level in zip(self.fields.values(), pattern, strict=True) if level)
         return 1 / (1 + exp(-self.prior - evidence))
 
-    def probability(self) -> Column:
-        """``probability_of`` as an expression over one column of levels per field."""
+    def probability(self, further_evidence: Column | float = 0.0) -> Column:
+        """``probability_of`` as an expression over one column of levels per field, with any further log odds."""
         evidence = sum_of(
             F.when(F.col(field) == level, weight).otherwise(0.0)
             for field, weights in self.fields.items()
             for level, weight in weights.items()
         )
-        return 1 / (1 + F.exp(-self.prior - evidence))
+        return 1 / (1 + F.exp(-self.prior - evidence - further_evidence))
+
+
+def equality(one: Column, other: Column) -> Column:
+    """The level ``same`` or ``different``; null if either value is missing."""
+    return F.when(one == other, "same").when(one != other, "different")
 
 
 def count_patterns(compared: DataFrame, levels: Levels) -> dict[Pattern, int]:
@@ -61,7 +71,7 @@ def _level_shares(patterns: Mapping[Pattern, float], levels: Levels) -> dict[str
 
 
 def learn_weights(
-    candidates: Mapping[Pattern, int], strangers: Mapping[Pattern, int], records: int, levels: Levels
+    candidates: Mapping[Pattern, int], strangers: Mapping[Pattern, int], all_pairs: float, levels: Levels
 ) -> MatchWeights:
     """Fit the weights by expectation maximisation, from the patterns of candidate and of random pairs.
 
@@ -69,7 +79,6 @@ def learn_weights(
     discounts the candidates that chance would explain better.
     """
     by_chance = _level_shares(strangers, levels)
-    all_pairs = records * (records - 1) / 2
     matches: Mapping[Pattern, float] = candidates
     for _ in range(_ITERATIONS):
         among_matches, expected = _level_shares(matches, levels), sum(matches.values())
@@ -79,6 +88,7 @@ def learn_weights(
                 field: {name: log(among_matches[field][name] / by_chance[field][name]) for name in names}
                 for field, names in levels.items()
             },
+            by_chance,
         )
         matches = {pattern: count * weights.probability_of(pattern) for pattern, count in candidates.items()}
     return weights

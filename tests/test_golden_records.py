@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from itertools import combinations, count
 from random import Random
 
-from starloom.matching.golden import link_records, merge_persons
+from starloom.matching.golden import link_records, merge_persons, person_records
 from starloom.plans.layers import Layers
 from starloom.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
 from tests.support import frame, tuples, write_inputs
@@ -16,8 +16,9 @@ SYLLABLES = ["ka", "lo", "mi", "ne", "ru", "sa", "ti", "vo", "ber", "dan", "fel"
 def population(people: int) -> tuple[dict[str, list[tuple]], dict[int, int]]:
     """Tables in which some people have two ids, and the person behind each id.
 
-    A second id has the same customer number in a damaged form, or a new number and a misspelt name.
-    Some strangers share a name, a birth date, or a number that was handed out twice.
+    A second id has the same customer number in a damaged form, a new number and a misspelt name,
+    no number, or a mistyped one. Some strangers share a name, a birth date or a number, also under a lower id.
+    Some people have no birth date, and a crowd shares a placeholder number.
     """
     random, ids = Random(8), count(1)
     tables, truth = defaultdict(list), {}
@@ -37,10 +38,15 @@ def population(people: int) -> tuple[dict[str, list[tuple]], dict[int, int]]:
         first, last, gender = name(2), name(3), random.choice("FM")
         born = random.choice([date(1900, 1, 1), *[date(1950, 1, 1) + timedelta(random.randrange(18_000))] * 30])
         details = (born, gender, random.choice(["DE", "US", "Norway", "Japan"]))
-        register(person, f"KN{person}", first, last, gender)
-        profile(f"KN{person}", *details)
+        if person % 30 == 1:
+            register(-person, f"KN{person}", name(2), name(3), random.choice("FM"))
+        register(person, f"KN{person}" if person % 10 < 8 else "UNKNOWN", first, last, gender)
+        if person % 70 not in (1, 5, 6):
+            profile(f"KN{person}", *details)
         if person % 10 == 1:
             register(person, f" kn{person}", f"{first.upper()}\t", last, gender)
+        elif person % 10 in (5, 6):
+            register(person, None if person % 10 == 5 else f"NK{person}", first, last, gender)
         elif person % 10 == 2:
             register(person, f"KN{person}B", first, last[:2] + last[3:], gender)
             profile(f"KN{person}B", *details)
@@ -62,12 +68,27 @@ def pairs_within(group_of: dict[int, int]) -> set[tuple[int, int]]:
 def test_second_ids_are_found_and_strangers_are_kept_apart(spark, tmp_path):
     tables, truth = population(1500)
     linkage = link_records(Layers.from_folder(spark, write_inputs(tmp_path, tables)))
-    found, true = pairs_within(dict(tuples(linkage.records.select("customer_id", "person_id")))), pairs_within(truth)
+    person_of = dict(tuples(linkage.records.select("customer_id", "person_id").dropna()))
+    found, true = pairs_within(person_of), pairs_within(truth)
     assert len(found & true) >= 0.95 * len(true)
     assert len(found & true) >= 0.95 * len(found)
     assert linkage.weights.fields["name"]["same"] > 0 > linkage.weights.fields["name"]["different"]
 
 
+def test_erp_rows_are_linked_despite_a_slip_and_their_conflicts_go_by_majority(spark, tmp_path):
+    random = Random(9)
+    numbers = [f"KN{random.getrandbits(40)}" for _ in range(200)]
+    mistyped = [number[:5] + number[6:] if place % 2 else number for place, number in enumerate(numbers)]
+    disputed = [(numbers[0], None, "F"), (numbers[0], None, "M"), (numbers[2], None, "F")]
+    tables = {
+        CUSTOMERS: [(place, number, "Ana", number, "S", None, None) for place, number in enumerate(numbers)],
+        DEMOGRAPHICS: [(cid, date(1980, 1, 1) + timedelta(n), "M") for n, cid in enumerate(mistyped)] + disputed,
+    }
+    records = person_records(Layers.from_folder(spark, write_inputs(tmp_path, tables)))
+    found = tuples(records.selectExpr("customer_id", "datediff(birthdate, '1980-01-01')", "gender"))
+    assert set(found) == {(place, place, None if place == 2 else "Male") for place in range(200)}
+
+
 def test_the_newest_known_value_survives(spark):
     schema = """person_id long, id long, customer_id long, customer_number string, first_name string, last_name string,
         marital_status string, crm_gender string, erp_gender string, birthdate date, country string, create_date date"""
