@@ -8,10 +8,10 @@ import pytest
 
 from starloom.operators.baskets import BasketSizes, frequent_pairs, shared_baskets
 from starloom.operators.components import connected_components, links_within
-from starloom.operators.page_rank import page_rank
+from starloom.operators.page_rank import page_rank, salted_edges
 from starloom.operators.similarity import similar_texts
 from starloom.sources.staging import materialize
-from tests.support import bag, frame, tuples
+from tests.support import AS_IF_LARGE, bag, frame, largest_partition_share, settings, tuples
 
 # The same baskets are handled as ordinary ones, as large ones, and partly as giants.
 SIZES = {"ordinary": BasketSizes(), "large": BasketSizes(4, 1000), "giant": BasketSizes(4, 20)}
@@ -40,8 +40,8 @@ def test_frequent_pairs_do_not_depend_on_how_baskets_are_split(items, baskets, s
     assert bag(frequent_pairs(items, least, SIZES[sizes])) == expected
 
 
-@pytest.mark.parametrize("sizes", ["large", "giant"])
-def test_page_rank_does_not_depend_on_how_baskets_are_split(items, baskets, sizes):
+@pytest.mark.parametrize(("sizes", "hub_edges"), [("large", 7), ("giant", 1000)])
+def test_page_rank_does_not_depend_on_how_baskets_and_hubs_are_split(items, baskets, sizes, hub_edges):
     weights = defaultdict(dict)
     for (one, other), count in shared_counts(baskets).items():
         weights[one][other] = weights[other][one] = count
@@ -51,11 +51,24 @@ def test_page_rank_does_not_depend_on_how_baskets_are_split(items, baskets, size
         sent = {item: score / totals[item] for item, score in scores.items()}
         received = {item: sum(sent[other] * count for other, count in links.items()) for item, links in weights.items()}
         scores = {item: 0.15 / len(weights) + 0.85 * inflow for item, inflow in received.items()}
-    ranked = tuples(page_rank(shared_baskets(items, 3, SIZES[sizes]), 6, 0.85))
+    ranked = tuples(page_rank(shared_baskets(items, SIZES[sizes]), 6, 0.85, hub_edges))
     assert {row[:3] for row in ranked} == {(item, len(links), totals[item]) for item, links in weights.items()}
     assert {item: score for item, *_, score in ranked} == pytest.approx(scores)
 
 
+def test_many_giants_with_a_small_result_are_never_paired(spark):
+    # Twelve baskets of 50,000 items would make 15 billion pairs. Only two items lie in all of them.
+    own = spark.range(600_000).selectExpr("id % 12 AS basket", "id AS item")
+    common = spark.range(24).selectExpr("id % 12 AS basket", "-1 - id DIV 12 AS item")
+    assert tuples(frequent_pairs(materialize(own.union(common)), 3)) == [(-2, -1, 12)]
+
+
+def test_the_edges_of_a_hub_are_spread_over_tasks(spark):
+    star = spark.range(1, 4000).selectExpr("0L AS item_a", "id AS item_b", "1 AS baskets")
+    with settings(spark, AS_IF_LARGE):
+        assert largest_partition_share(salted_edges(star, frame(spark, [(0, 100)], "item long, salts long"))) < 0.25
+
+
 def test_components_of_a_long_chain_a_hub_and_a_loop(spark):
     random = Random(6)
     chain = random.sample(range(100, 400), 300)
