@@ -2,24 +2,35 @@
 
 import argparse
 import sys
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starloom.jobs import JOBS, TOPICS, reads_warehouse, summary
 from starloom.loads.audit import LoadFailed, load_audit
-from starloom.loads.full import find_extracts, refresh_warehouse
+from starloom.loads.compaction import compact as compact_table
+from starloom.loads.deliveries import load_delivery
+from starloom.loads.full import create_warehouse, find_extracts, refresh_bronze, refresh_silver, refresh_warehouse
 from starloom.loads.incremental import add_late_customers, apply_delivery, relink_orphans
-from starloom.plans.layers import Layers, StoredGold
+from starloom.plans.layers import Layers, StoredBronze, StoredGold
 from starloom.quality.suites import GOLD_REPORT, SILVER_REPORT, gold_quality_report, silver_quality_report
-from starloom.schemas import BRONZE, CUSTOMERS, SALES
+from starloom.schemas import BRONZE, CUSTOMERS, PRODUCTS, SALES
 from starloom.session import build_session
 from starloom.sources.csv_files import ingest_csv
 from starloom.sources.tables import utc_now
 from starloom.sources.warehouse import Warehouse
 
 
+def _session(options: argparse.Namespace) -> SparkSession:
+    """The caller's session, with its settings untouched, or else a new one."""
+    return SparkSession.getActiveSession() or build_session(options.master)
+
+
+def _opened(options: argparse.Namespace) -> Warehouse:
+    return Warehouse.open(_session(options), options.name, options.warehouse)
+
+
 def list_jobs(_options: argparse.Namespace) -> int:
     """Show every job and what it does."""
     for topic, jobs in TOPICS.items():
@@ -31,7 +42,7 @@ def list_jobs(_options: argparse.Namespace) -> int:
 
 def load(options: argparse.Namespace) -> int:
     """Rebuild bronze, silver and gold from CSV extracts and show the audit and the quality reports."""
-    spark = build_session(options.master)
+    spark = _session(options)
     warehouse = Warehouse(spark, options.name, options.warehouse)
     paths, as_of = find_extracts(spark, options.extracts), options.as_of or utc_now()
     try:
@@ -47,16 +58,60 @@ def load(options: argparse.Namespace) -> int:
     return 0
 
 
+def _outcome(batch: Callable[[], str]) -> int:
+    try:
+        print(f"Batch {batch()} loaded")
+    except (LoadFailed, FileNotFoundError) as failure:
+        print(failure, file=sys.stderr)
+        return 1
+    return 0
+
+
+def bronze(options: argparse.Namespace) -> int:
+    """Reload bronze from CSV extracts, and leave the other layers as they are."""
+    warehouse = Warehouse(_session(options), options.name, options.warehouse)
+    create_warehouse(warehouse)
+    limit = options.max_rejected_percent
+    return _outcome(lambda: refresh_bronze(warehouse, find_extracts(warehouse.spark, options.extracts), limit))
+
+
+def silver(options: argparse.Namespace) -> int:
+    """Rebuild silver from the stored bronze, and leave the other layers as they are."""
+    warehouse = _opened(options)
+    return _outcome(lambda: refresh_silver(warehouse, StoredBronze(warehouse, options.as_of or utc_now())))
+
+
+def reset(options: argparse.Namespace) -> int:
+    """Drop all layers of a warehouse and create empty bronze and silver tables; no file is deleted."""
+    create_warehouse(Warehouse(_session(options), options.name, options.warehouse), reset=True)
+    return 0
+
+
+def update(options: argparse.Namespace) -> int:
+    """Load new customer and product extracts and a sales delivery through all layers, keeping surrogate keys."""
+    warehouse = _opened(options)
+    paths = {CUSTOMERS: options.customers, PRODUCTS: options.products, SALES: options.delivery}
+    delivery = [ingest_csv(warehouse.spark, path, BRONZE[table]) for table, path in paths.items()]
+    return _outcome(lambda: load_delivery(warehouse, *delivery))
+
+
+def compact(options: argparse.Namespace) -> int:
+    """Merge the small files of a partitioned table."""
+    print(f"{options.table}: {len(compact_table(_opened(options), options.table))} partitions rewritten")
+    return 0
+
+
 def merge(options: argparse.Namespace) -> int:
     """Apply CSV files of late customers or of new and corrected orders; one bad line refuses its whole delivery."""
     if not (options.customers or options.delivery):
         print("Nothing to merge: pass --customers, --delivery or both", file=sys.stderr)
         return 2
-    spark = build_session(options.master)
+    spark = _session(options)
     warehouse = Warehouse.open(spark, options.name, options.warehouse)
     if options.customers:
-        added = add_late_customers(warehouse, ingest_csv(spark, options.customers, BRONZE[CUSTOMERS]))
-        print(f"{added} customer keys added, {len(relink_orphans(warehouse))} years of the fact relinked")
+        records = ingest_csv(spark, options.customers, BRONZE[CUSTOMERS])
+        added = add_late_customers(warehouse, records)
+        print(f"{added} customer keys added, {len(relink_orphans(warehouse, records))} months of the fact relinked")
     if options.delivery:
         for table, partitions in apply_delivery(warehouse, ingest_csv(spark, options.delivery, BRONZE[SALES])).items():
             print(f"{table}: {len(partitions)} partitions rewritten")
@@ -65,7 +120,7 @@ def merge(options: argparse.Namespace) -> int:
 
 def check(options: argparse.Namespace) -> int:
     """Run both quality suites on a warehouse, and end with status 1 if a required check fails."""
-    spark = build_session(options.master)
+    spark = _session(options)
     layers = StoredGold(Warehouse.open(spark, options.name, options.warehouse), options.as_of)
     passed = {}
     for suite in (silver_quality_report, gold_quality_report):
@@ -87,7 +142,7 @@ def run(options: argparse.Namespace) -> int:
     if options.warehouse and not reads_warehouse(job):
         print(f"{options.job} needs a folder of raw tables: pass --tables", file=sys.stderr)
         return 2
-    spark = build_session(options.master)
+    spark = _session(options)
     if options.warehouse:
         source = StoredGold(Warehouse.open(spark, options.name, options.warehouse), options.as_of)
     elif reads_warehouse(job):
@@ -99,7 +154,7 @@ def run(options: argparse.Namespace) -> int:
 
 def sql(options: argparse.Namespace) -> int:
     """Run a Spark SQL query on a warehouse; gold's tables need no database name."""
-    spark = build_session(options.master)
+    spark = _session(options)
     gold = Warehouse.open(spark, options.name, options.warehouse).database("gold")
     before = spark.catalog.currentDatabase()
     spark.catalog.setCurrentDatabase(gold)
@@ -143,6 +198,27 @@ def _parser() -> argparse.ArgumentParser:
     loading.add_argument("--gold-as-views", action="store_true", help="publish the star as views instead of tables")
     loading.set_defaults(command=load)
 
+    landing = commands.add_parser("bronze", parents=[stored], help=bronze.__doc__)
+    landing.add_argument("--extracts", nargs="+", required=True, metavar="FOLDER", help="where the CSV extracts lie")
+    landing.add_argument("--max-rejected-percent", type=float, help="bad lines that fail an extract")
+    landing.set_defaults(command=bronze)
+
+    commands.add_parser("silver", parents=[stored], help=silver.__doc__).set_defaults(command=silver)
+
+    resetting = commands.add_parser("reset", parents=[stored], help=reset.__doc__)
+    resetting.add_argument("--yes", action="store_true", required=True, help="confirm that all tables are to go")
+    resetting.set_defaults(command=reset)
+
+    updating = commands.add_parser("update", parents=[stored], help=update.__doc__)
+    updating.add_argument("--customers", required=True, metavar="PATH", help="the full customer extract, as CSV")
+    updating.add_argument("--products", required=True, metavar="PATH", help="the full product extract, as CSV")
+    updating.add_argument("--delivery", required=True, metavar="PATH", help="new and corrected orders, as CSV")
+    updating.set_defaults(command=update)
+
+    compacting = commands.add_parser("compact", parents=[stored], help=compact.__doc__)
+    compacting.add_argument("table", help="such as silver.crm_sales_details")
+    compacting.set_defaults(command=compact)
+
     merging = commands.add_parser("merge", parents=[stored], help=merge.__doc__)
     merging.add_argument("--delivery", metavar="PATH", help="CSV file or folder of sales lines")
     merging.add_argument("--customers", metavar="PATH", help="CSV file or folder of customer records")

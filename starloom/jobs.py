@@ -51,7 +51,12 @@ TOPICS: dict[str, list[Job]] = {
         rehearsals.upsert_customers_stable_keys,
         rehearsals.merge_sales_orders,
         rehearsals.merge_fact_sales,
+        rehearsals.relink_orphan_facts,
         rehearsals.refresh_monthly_summary,
+        rehearsals.warehouse_incremental_load,
+        rehearsals.publish_star_as_one,
+        rehearsals.warehouse_layer_commands,
+        rehearsals.compact_stored_sales,
     ],
     "Quality of inputs and master data": [
         suites.silver_quality_report,
@@ -104,6 +109,7 @@ TOPICS: dict[str, list[Job]] = {
         products.product_abc_classes,
         products.margin_by_subcategory,
         products.sales_at_product_version,
+        products.cost_restatement,
         products.product_price_history,
         customers.customer_behavior,
         customers.customer_rfm_scores,
@@ -150,6 +156,7 @@ _PREVIEWS = {
     keys.customer_key_drift,
     monitoring.delivery_drift,
     completeness.delivery_restatement,
+    products.cost_restatement,
 }
 
 

@@ -10,8 +10,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starloom.schemas import BIGINT, DOUBLE, INT, TEXT, TIMESTAMP, schema_of
-from starloom.session import in_parallel
-from starloom.sources.tables import local_frame, utc_now
+from starloom.session import submitted
+from starloom.sources.tables import utc_now
 from starloom.sources.warehouse import TableFiles, Warehouse
 
 logger = logging.getLogger(__name__)
@@ -39,8 +39,8 @@ class Step:
     """The load of one table.
 
     ``stage`` writes the table's rows and, after them, any tables of rows that it rejected. The
-    step fails if those are more than ``max_rejected_percent`` of all rows. The ``joint`` steps of a
-    phase load tables that refer to one another: none is published unless all have been staged.
+    step fails if those are more than ``max_rejected_percent`` of all rows. Neighbouring ``joint`` steps
+    of a phase load tables that refer to one another, and are published as one.
     """
 
     table: str
@@ -49,11 +49,9 @@ class Step:
     joint: bool = False
 
 
-def table_step(
-    warehouse: Warehouse, table: str, rows: Callable[[], DataFrame], partition_by: str | None = None
-) -> Step:
-    """A step that replaces ``table``. ``rows`` is called once the steps before it are published."""
-    return Step(table, lambda: [warehouse.stage(rows(), table, partition_by)])
+def table_step(warehouse: Warehouse, table: str, rows: Callable[[], DataFrame], *partition_by: str) -> Step:
+    """A step that replaces ``table``. ``rows`` is called once the phases before it are published."""
+    return Step(table, lambda: [warehouse.stage(rows(), table, *partition_by)])
 
 
 class LoadFailed(RuntimeError):
@@ -81,16 +79,13 @@ class _Attempt:
             self.error = error
         self.seconds = time.monotonic() - began
 
-    def publish(self, warehouse: Warehouse) -> None:
-        """Rejected rows are published even if there are too many, since they explain the failure."""
+    def accept(self, warehouse: Warehouse) -> TableFiles:
+        """The table's files, if it is within its limit. Rejected rows are published first, to explain a failure."""
         accepted, *rejected = self.staged
-        try:
-            for files in rejected:
-                warehouse.publish(files)
-            self._enforce_limit()
-            warehouse.publish(accepted)
-        except Exception as error:
-            self.error = error
+        for files in rejected:
+            warehouse.publish(files)
+        self._enforce_limit()
+        return accepted
 
     def counts(self) -> dict[str, int]:
         written = [files.rows_written for files in self.staged]
@@ -127,38 +122,72 @@ class _RunLog:
 
     def flush(self) -> None:
         entries, self._entries = self._entries, []
-        self._warehouse.append(local_frame(self._warehouse.spark, entries, LOAD_LOG_SCHEMA).coalesce(1), LOAD_LOG)
+        self._warehouse.append_entries(entries, LOAD_LOG_SCHEMA, LOAD_LOG)
+
+
+def _publications(steps: Sequence[Step]) -> list[list[_Attempt]]:
+    """An attempt at each step, grouped as they are published."""
+    groups: list[list[_Attempt]] = []
+    for step in steps:
+        if not (step.joint and groups and groups[-1][-1].step.joint):
+            groups.append([])
+        groups[-1].append(_Attempt(step))
+    return groups
+
+
+def _publish(warehouse: Warehouse, attempts: Sequence[_Attempt]) -> _Attempt | None:
+    """Publish staged attempts as one; returns the attempt that kept them from it, if any."""
+    if failed := next((attempt for attempt in attempts if attempt.error), None):
+        return failed
+    try:
+        accepted = [attempt.accept(warehouse) for attempt in attempts]
+        if len(accepted) > 1:
+            warehouse.publish_together(accepted)
+        else:
+            warehouse.publish(accepted[0])
+    except Exception as error:
+        attempts[-1].error = error
+        return attempts[-1]
+    return None
+
+
+def _run_phase(warehouse: Warehouse, steps: Sequence[Step], log: _RunLog) -> _Attempt | None:
+    """Stage all steps at once, and publish and log each as soon as its turn has come; returns the first failure."""
+    groups = _publications(steps)
+    with submitted(warehouse.spark, *(attempt.stage for group in groups for attempt in group)) as staging:
+        for group in groups:
+            for attempt in group:
+                log.add("started", attempt.step)
+            log.flush()
+            for _ in group:
+                staging.pop(0).result()
+            if failed := _publish(warehouse, group):
+                log.add("failed", failed.step, failed.error, seconds=failed.seconds, **failed.counts())
+                return failed
+            for attempt in group:
+                log.add("loaded", attempt.step, seconds=attempt.seconds, **attempt.counts())
+                log.finished.add(attempt.step.table)
+    return None
 
 
 def run_load(warehouse: Warehouse, phases: Sequence[Sequence[Step]], batch_id: str | None = None) -> str:
     """Run a batch of steps, log them and return the batch's id.
 
-    The steps of a phase must not read one another's tables. They are staged side by side and
-    published in order. The first failure is logged and raised as ``LoadFailed``. The failed table,
-    those joint with it and all later ones keep their old rows; the others hold their new rows.
+    The steps of a phase must not read one another's tables. They are staged ahead, side by side, but
+    take their turns in order: a step counts as started once all before it are published and logged.
+    The first failure is logged and raised as ``LoadFailed``. The failed table, those joint with it and
+    all later ones keep their old rows; the others hold their new rows.
 
     Given the id of a batch that failed or was stopped, only its unfinished steps are run.
     """
-    began = time.monotonic()
-    log = _RunLog(warehouse, [step for phase in phases for step in phase], batch_id)
-    failed = None
+    began, steps = time.monotonic(), [step for phase in phases for step in phase]
+    log, failed = _RunLog(warehouse, steps, batch_id), None
     for phase in phases:
-        attempts = [_Attempt(step) for step in phase if step.table not in log.finished]
-        if attempts and not failed:
-            for attempt in attempts:
-                log.add("started", attempt.step)
-            log.flush()
-            in_parallel(warehouse.spark, *(attempt.stage for attempt in attempts))
-        joint_failed = any(attempt.step.joint and attempt.error for attempt in attempts)
-        for attempt in attempts:
-            if failed or (joint_failed and attempt.step.joint and not attempt.error):
-                log.add("skipped", attempt.step)
-                continue
-            if not attempt.error:
-                attempt.publish(warehouse)
-            failed = attempt if attempt.error else None
-            status = "failed" if failed else "loaded"
-            log.add(status, attempt.step, attempt.error, seconds=attempt.seconds, **attempt.counts())
+        if failed := _run_phase(warehouse, [step for step in phase if step.table not in log.finished], log):
+            break
+    for step in steps:
+        if step.table not in log.finished and step is not failed.step:
+            log.add("skipped", step)
     log.add("failed" if failed else "loaded", seconds=time.monotonic() - began)
     log.flush()
     if failed:

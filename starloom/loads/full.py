@@ -9,6 +9,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.dates import month_of
 from starloom.loads.audit import Step, one_by_one, run_load, table_step
 from starloom.operators.rows import rebalanced, shuffle_partitions
 from starloom.plans.gold import CUSTOMER, PRODUCT, build_fact_sales
@@ -24,6 +25,8 @@ from starloom.sources.warehouse import TableFiles, Warehouse
 
 STORED_FACT = "gold.fact_sales"
 MONTHLY_SUMMARY = "gold.monthly_product_summary"
+# The fact has a folder per year. One that takes merges has a folder per month within those.
+FACT_BY_MONTH = ("order_year", "order_month")
 
 
 def create_warehouse(warehouse: Warehouse, reset: bool = False) -> None:
@@ -35,11 +38,12 @@ def create_warehouse(warehouse: Warehouse, reset: bool = False) -> None:
 
 
 def find_extracts(spark: SparkSession, folders: Sequence[str]) -> dict[str, str]:
-    """The path of each bronze table's extract: a file such as ``cust_info.csv``, or a folder of that name."""
+    """Each bronze table's extract, such as ``cust_info.csv``, or a folder ``cust_info`` or ``extract=cust_info``."""
     entries = [(folder, name) for folder in folders for name in Files(spark, folder).names_in(folder)]
     paths = {}
     for table, extract in EXTRACTS.items():
-        found = [f"{folder}/{name}" for folder, name in entries if name.lower().split(".")[0] == extract]
+        names = (extract, f"extract={extract}")
+        found = [f"{folder}/{name}" for folder, name in entries if name.lower().split(".")[0] in names]
         if len(found) != 1:
             raise FileNotFoundError(f"Expected one {extract} extract in {', '.join(folders)}, but found {len(found)}")
         paths[table] = found[0]
@@ -81,8 +85,8 @@ def keyed_by_stored_dimensions(warehouse: Warehouse, sales: DataFrame) -> DataFr
     return build_fact_sales(sales, stored.dimension(PRODUCT), stored.dimension(CUSTOMER))
 
 
-def with_order_year(fact: DataFrame) -> DataFrame:
-    return fact.withColumn("order_year", F.year("order_date"))
+def with_order_periods(fact: DataFrame) -> DataFrame:
+    return fact.withColumns({"order_year": F.year("order_date"), "order_month": month_of("order_date")})
 
 
 def dimension_steps(warehouse: Warehouse, layers: Layers) -> list[Step]:
@@ -92,14 +96,20 @@ def dimension_steps(warehouse: Warehouse, layers: Layers) -> list[Step]:
     ]
 
 
-def gold_steps(warehouse: Warehouse, layers: Layers) -> list[Step]:
-    """Both dimensions and the fact, from one numbering and published only together.
+def gold_steps(warehouse: Warehouse, layers: Layers, by_month: bool = False) -> list[Step]:
+    """Both dimensions and the fact, from one numbering and published as one.
 
     Keys shift from load to load, so an old fact beside new dimensions would credit sales to the
     wrong customers and products without any error.
     """
-    fact = table_step(warehouse, STORED_FACT, lambda: with_order_year(layers.fact_sales()), "order_year")
-    return [replace(step, joint=True) for step in (*dimension_steps(warehouse, layers), fact)]
+
+    def stage_fact() -> list[TableFiles]:
+        fact = with_order_periods(layers.fact_sales())
+        if by_month:
+            return [warehouse.stage(rebalanced(fact, "order_month"), STORED_FACT, *FACT_BY_MONTH)]
+        return [warehouse.stage(fact.drop("order_month"), STORED_FACT, "order_year")]
+
+    return [replace(step, joint=True) for step in (*dimension_steps(warehouse, layers), Step(STORED_FACT, stage_fact))]
 
 
 def summary_step(warehouse: Warehouse, layers: Layers) -> Step:
@@ -134,9 +144,12 @@ def refresh_silver(warehouse: Warehouse, layers: Layers | None = None) -> str:
     return batch_id
 
 
-def refresh_gold(warehouse: Warehouse, layers: Layers | None = None) -> str:
-    """Store the star, built from the warehouse's silver or from ``layers``; returns the batch id."""
-    return run_load(warehouse, [gold_steps(warehouse, layers or StoredSilver(warehouse))])
+def refresh_gold(warehouse: Warehouse, layers: Layers | None = None, by_month: bool = False) -> str:
+    """Store the star, built from the warehouse's silver or from ``layers``; returns the batch id.
+
+    ``by_month`` lays the fact out for merges at once, which the first merge would otherwise have to do.
+    """
+    return run_load(warehouse, [gold_steps(warehouse, layers or StoredSilver(warehouse), by_month)])
 
 
 def publish_star_views(warehouse: Warehouse, slices: int | None = None) -> None:

@@ -7,21 +7,24 @@ Each works in a new scratch warehouse in the cluster's shared folder unless it i
 from collections.abc import Collection, Iterable, Sequence
 from contextlib import suppress
 from dataclasses import replace
-from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import totals
+from starloom.functions.measures import total, totals
 from starloom.loads import full, incremental
-from starloom.loads.audit import LoadFailed, Step, load_audit, one_by_one, run_load, table_step
+from starloom.loads.audit import LoadFailed, Step, load_audit, run_load, table_step
+from starloom.loads.compaction import compact, small_files
+from starloom.loads.deliveries import load_delivery
+from starloom.operators.joins import enrich
 from starloom.operators.profiling import count_cells, profile_columns
-from starloom.operators.rows import labelled, union_all
+from starloom.operators.rows import labelled, rebalanced, union_all
 from starloom.plans.layers import Layers, StoredGold, StoredSilver
 from starloom.plans.silver import clean_customers, clean_sales
 from starloom.plans.summaries import with_order_month
 from starloom.schemas import (
+    BIGINT,
     BRONZE,
     CATEGORIES,
     CUSTOMERS,
@@ -29,17 +32,20 @@ from starloom.schemas import (
     EXTRACTS,
     GOLD,
     INT,
+    LATE_CUSTOMERS,
     NEXT_CUSTOMERS,
+    NEXT_PRODUCTS,
     NEXT_SALES,
+    PRODUCTS,
     SALES,
     SILVER,
     TEXT,
     schema_of,
 )
 from starloom.session import in_parallel
-from starloom.sources.csv_files import write_lines
+from starloom.sources.csv_files import write_extracts
 from starloom.sources.staging import materialize, new_folder
-from starloom.sources.tables import data_lines, local_frame, read_input
+from starloom.sources.tables import local_frame, read_input
 from starloom.sources.warehouse import LAYERS, TableFiles, Warehouse
 
 # The queries whose rows the steps of a silver-and-gold batch store, in step order.
@@ -56,19 +62,18 @@ _JOB_NAMES = [
 
 def land_delivery(spark: SparkSession, data_dir: str, tables: Collection[str] = tuple(BRONZE)) -> dict[str, str]:
     """Land the delivered lines as CSV files and return the path of each bronze table's files."""
-    delivery, landing = read_input(spark, data_dir, EXTRACT_LINES), new_folder(spark, "landing")
-    paths = {table: f"{landing}/{EXTRACTS[table]}" for table in tables}
-    writes = [partial(write_lines, data_lines(delivery, table), BRONZE[table], paths[table]) for table in tables]
-    in_parallel(spark, *writes)
-    return paths
+    lines, landing = read_input(spark, data_dir, EXTRACT_LINES).where("line_no != 1"), new_folder(spark, "landing")
+    paths = write_extracts(lines, {EXTRACTS[table]: BRONZE[table] for table in tables}, landing)
+    return {table: paths[EXTRACTS[table]] for table in tables}
 
 
 def stored_cells(warehouse: Warehouse, tables: Iterable[str]) -> DataFrame:
-    """``count_cells`` of stored tables, by ``layer`` and ``table_name``, without the fact's partition column."""
+    """``count_cells`` of stored tables, by ``layer`` and ``table_name``, without partition columns."""
     counts = []
     for table in tables:
         layer, name = table.split(".")
-        counts.append(labelled(count_cells(warehouse.scan(table).drop("order_year")), layer=layer, table_name=name))
+        cells = count_cells(warehouse.scan(table).drop(*full.FACT_BY_MONTH))
+        counts.append(labelled(cells, layer=layer, table_name=name))
     return union_all(counts)
 
 
@@ -239,7 +244,7 @@ def warehouse_resume_after_stop(spark: SparkSession, data_dir: str, warehouse: W
     silver, gold = phases(warehouse)
     stopping = [_stopping_after_write(step) if step.table == f"silver.{SALES}" else step for step in silver]
     with suppress(_Stopped):
-        run_load(warehouse, [*one_by_one(stopping), gold], batch_id)
+        run_load(warehouse, [stopping, gold], batch_id)
     for _ in range(2):
         reopened = warehouse.reopen()
         run_load(reopened, phases(reopened), batch_id)
@@ -307,17 +312,18 @@ def merge_sales_orders(spark: SparkSession, data_dir: str, warehouse: Warehouse
 def merge_fact_sales(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Store the star and merge the next delivery into its fact, without a rebuild; returns the stored fact."""
     warehouse = warehouse or Warehouse.scratch(spark)
-    full.refresh_gold(warehouse, Layers.from_folder(spark, data_dir))
+    full.refresh_gold(warehouse, Layers.from_folder(spark, data_dir), by_month=True)
     incremental.merge_orders_into_fact(warehouse, clean_sales(read_input(spark, data_dir, NEXT_SALES)))
     return StoredGold(warehouse).fact_sales()
 
 
-def relink_after_late_customers(warehouse: Warehouse, layers: Layers, late_records: DataFrame) -> DataFrame:
-    """Store the star of ``layers``, add the customers among ``late_records`` and return the relinked fact."""
-    full.refresh_silver(warehouse, layers)
-    full.refresh_gold(warehouse)
+def relink_orphan_facts(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store the star, add the customers who were entered late and link their sales; returns the stored fact."""
+    warehouse, late_records = warehouse or Warehouse.scratch(spark), read_input(spark, data_dir, LATE_CUSTOMERS)
+    full.refresh_silver(warehouse, Layers.from_folder(spark, data_dir))
+    full.refresh_gold(warehouse, by_month=True)
     incremental.add_late_customers(warehouse, late_records)
-    incremental.relink_orphans(warehouse)
+    incremental.relink_orphans(warehouse, late_records)
     return StoredGold(warehouse).fact_sales()
 
 
@@ -330,3 +336,103 @@ def refresh_monthly_summary(spark: SparkSession, data_dir: str, warehouse: Wareh
     return warehouse.scan(incremental.MONTHLY_SUMMARY).select(
         "order_month", "product_number", "lines", "orders", "quantity", "sales_amount", "changed"
     )
+
+
+def warehouse_incremental_load(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Store all layers and load the next delivery into them, twice; returns the fact with key attributes."""
+    warehouse = warehouse or Warehouse.scratch(spark)
+    full.import_bronze(warehouse, Layers.from_folder(spark, data_dir))
+    full.refresh_silver(warehouse)
+    full.refresh_gold(warehouse, by_month=True)
+    delivery = [read_input(spark, data_dir, table) for table in (NEXT_CUSTOMERS, NEXT_PRODUCTS, NEXT_SALES)]
+    load_delivery(warehouse, *delivery)
+    load_delivery(warehouse, *delivery)
+    attributes = ["customer_id", "marital_status", "product_number", "cost"]
+    fact = StoredGold(warehouse).fact_with("product_key", "customer_key", *attributes)
+    return fact.select(*GOLD["fact_sales"].names, *attributes)
+
+
+class _FailingAtTheFact(Warehouse):
+    """Loses its storage in mid-publication: after both dimensions are recorded, and before the fact is."""
+
+    def note_files(self, files: TableFiles, publication: str | None = None) -> None:
+        if files.table == full.STORED_FACT:
+            raise OSError("Rehearsed failure while the star was being published")
+        super().note_files(files, publication)
+
+
+def publish_star_as_one(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Replace the star by a renumbered one, failing once midway; returns its totals after each attempt."""
+    warehouse, following = warehouse or Warehouse.scratch(spark), {CUSTOMERS: NEXT_CUSTOMERS, PRODUCTS: NEXT_PRODUCTS}
+    renumbered = Layers(spark, lambda table: read_input(spark, data_dir, following.get(table, table)))
+
+    def totals_on_reopening(stage: str) -> DataFrame:
+        linked = StoredGold(warehouse.reopen()).fact_with("customer_id", "country", "product_number", "category")
+        summed = linked.groupBy("country", "category").agg(
+            F.count("*").alias("lines"),
+            F.count_distinct("customer_id").alias("customers"),
+            F.count_distinct("product_number").alias("products"),
+            *totals("sales_amount"),
+        )
+        return labelled(materialize(summed), stage=stage)
+
+    full.refresh_gold(warehouse, Layers.from_folder(spark, data_dir))
+    # The error is in the load log.
+    with suppress(LoadFailed):
+        full.refresh_gold(_FailingAtTheFact(spark, warehouse.name, warehouse.parent), renumbered)
+    after_failure = totals_on_reopening("after_failure")
+    full.refresh_gold(warehouse, renumbered)
+    return union_all([after_failure, totals_on_reopening("after_publish")])
+
+
+def warehouse_layer_commands(spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Give the commands bronze, silver and reset to a loaded warehouse; returns its tables' sizes after each."""
+    # The command line lists this job, so it can only be imported once both are defined.
+    from starloom.cli import main
+
+    warehouse = warehouse or Warehouse.scratch(spark)
+    full.import_bronze(warehouse, Layers.from_folder(spark, data_dir))
+    _, paths = in_parallel(spark, lambda: full.refresh_silver(warehouse), lambda: land_delivery(spark, data_dir))
+    commands = {
+        "bronze": ["--extracts", paths[SALES].rpartition("/")[0]],
+        "silver": ["--as-of", warehouse.load_time().isoformat()],
+        "reset": ["--yes"],
+    }
+    sizes = []
+    for command, arguments in commands.items():
+        if status := main([command, *arguments, "--warehouse", warehouse.parent, "--name", warehouse.name]):
+            raise RuntimeError(f"The command {command} ended with status {status}")
+        stored = warehouse.reopen()
+        cells = stored_cells(stored, [*stored.tables("bronze"), *stored.tables("silver")]).drop("na_cells")
+        sizes.append(labelled(materialize(cells), command=command))
+    return union_all(sizes)
+
+
+def compact_stored_sales(
+    spark: SparkSession, data_dir: str, warehouse: Warehouse | None = None, appends: int = 8
+) -> DataFrame:
+    """Store sales in eight appends and compact them, twice; returns each month's totals and its small files."""
+    warehouse, table = warehouse or Warehouse.scratch(spark), incremental.STORED_SALES
+    sales = with_order_month(clean_sales(read_input(spark, data_dir, SALES)))
+    dealt = materialize(sales.withColumn("append", F.pmod(F.hash(*sales.columns), F.lit(appends))), "append")
+    warehouse.define_table(table, sales.schema, "order_month")
+    for append in range(appends):
+        warehouse.append(rebalanced(dealt.where(F.col("append") == append), "order_month"), table)
+
+    before = warehouse.partition_files(table)
+    compact(warehouse, table)
+    compact(warehouse, table)
+    after, expired = warehouse.partition_files(table), tuple(f"{folder}/" for folder in warehouse.unused_folders())
+    schema = schema_of(month=TEXT, small_files_before=BIGINT, small_files_after=BIGINT, files_to_expire=BIGINT)
+    counts = (
+        (month, small_files(sizes), small_files(after[month]), sum(path.startswith(expired) for path in sizes))
+        for month, sizes in before.items()
+    )
+    files = local_frame(spark, [dict(zip(schema.names, row, strict=True)) for row in counts], schema)
+    months = warehouse.scan(table).groupBy("order_month").agg(
+        F.count("*").alias("lines"),
+        F.count_distinct("sls_ord_num").alias("orders"),
+        total("sls_quantity").alias("quantity"),
+        total("sls_sales").alias("sales_amount"),
+    )
+    return enrich(months, files.withColumn("month", F.to_date("month")), {"order_month": "month"}, match_nulls=True)

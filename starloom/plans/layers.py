@@ -19,6 +19,7 @@ from starloom.plans import gold
 from starloom.plans.gold import ADDITIVE_MEASURES, DIMENSIONS, PRODUCT, SALES_LINEAGE, Dimension
 from starloom.plans.silver import clean_table
 from starloom.schemas import (
+    BRONZE,
     CATEGORIES,
     CUSTOMERS,
     DEFAULT_LOAD_TIME,
@@ -78,6 +79,20 @@ class Layers:
         keys = [dimension.surrogate_key for dimension in DIMENSIONS]
         return self.fact_sales().withColumns({f"has_{key}": F.isnotnull(key) for key in keys})
 
+    def link_counts(self) -> DataFrame:
+        """The flags of ``linked_fact``, on rows that each stand for ``lines`` of its rows."""
+        lookups = (
+            partial(
+                weighted_lookup,
+                self.members(each, each.surrogate_key).selectExpr(each.name, f"true AS has_{each.surrogate_key}"),
+                each.name,
+                ["lines"],
+            )
+            for each in DIMENSIONS
+        )
+        add_product, add_customer = in_parallel(self.spark, *lookups)
+        return self._counted_lines().transform(add_product).transform(add_customer).fillna(False)
+
     def fact_with(self, *attributes: str) -> DataFrame:
         """The fact's rows and measures, with the named columns of the two dimensions.
 
@@ -155,9 +170,12 @@ class StoredBronze(Layers):
 
     def __init__(self, warehouse: Warehouse, as_of: datetime | None = None):
         as_of = as_of or warehouse.load_time() or DEFAULT_LOAD_TIME
-        super().__init__(warehouse.spark, lambda table: warehouse.scan(f"bronze.{table}"), as_of)
+        super().__init__(warehouse.spark, self._stored_bronze, as_of)
         self.warehouse = warehouse
 
+    def _stored_bronze(self, table: str) -> DataFrame:
+        return self.warehouse.scan(f"bronze.{table}").select(*BRONZE[table].names)
+
 
 class StoredSilver(StoredBronze):
     """A warehouse's bronze and silver tables; gold is derived from them."""
@@ -178,6 +196,9 @@ class StoredGold(StoredSilver):
     def linked_fact(self) -> DataFrame:
         return flag_links(self.fact_sales(), {each.surrogate_key: self.dimension(each) for each in DIMENSIONS})
 
+    def link_counts(self) -> DataFrame:
+        return self.linked_fact().withColumn("lines", F.lit(1))
+
     def members(self, dimension: Dimension, *attributes: str) -> DataFrame:
         link = F.col(dimension.surrogate_key).alias(dimension.name)
         return self.dimension(dimension).select(link, *_columns_of(dimension, attributes))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.functions.amounts import extended
-from starloom.functions.columns import fill_default
+from starloom.functions.columns import differs, fill_default
 from starloom.functions.dates import month_of
 from starloom.functions.measures import total, total_if, totals
 from starloom.functions.predicates import out_of_order
@@ -13,8 +13,9 @@ from starloom.operators.joins import enrich
 from starloom.operators.ordering import rank_descending, running_totals
 from starloom.plans.gold import PRODUCT
 from starloom.plans.layers import Source, open_layers
+from starloom.plans.silver import clean_products
 from starloom.reports.members import member_totals
-from starloom.schemas import PRODUCTS, SALES
+from starloom.schemas import NEXT_PRODUCTS, PRODUCTS, SALES
 
 # A product is of a class while the products before it make up less than this percentage of revenue.
 ABC_LIMITS = {"A": 80, "B": 95}
@@ -121,22 +122,49 @@ def margin_by_subcategory(spark: SparkSession, source: Source) -> DataFrame:
     )
 
 
+def _with_version_in_force(lines: DataFrame, products: DataFrame) -> DataFrame:
+    # Rebuilt periods leave no gaps. So among the versions that lasted at least a day, the one
+    # that started last is also the one whose period holds the date.
+    lasting = products.where(~fill_default(out_of_order("prd_start_dt", ["prd_end_dt"]), False))
+    versions = lasting.withColumnRenamed("prd_key", "sls_prd_key")
+    return as_of_join(lines, versions, "sls_prd_key", "sls_order_dt", "prd_start_dt", prefer=["prd_id", "prd_cost"])
+
+
 def sales_at_product_version(spark: SparkSession, source: Source) -> DataFrame:
     """Every sales line with the product version, cost and margin in force on its order date."""
     layers = open_layers(spark, source)
     lines = layers.silver(SALES).select("sls_ord_num", "sls_prd_key", "sls_order_dt", "sls_quantity", "sls_sales")
-    # Rebuilt periods leave no gaps. So among the versions that lasted at least a day, the one
-    # that started last is also the one whose period holds the date.
-    versions = (
-        layers.silver(PRODUCTS)
-        .where(~fill_default(out_of_order("prd_start_dt", ["prd_end_dt"]), False))
-        .withColumnRenamed("prd_key", "sls_prd_key")
-    )
-    matched = as_of_join(lines, versions, "sls_prd_key", "sls_order_dt", "prd_start_dt", prefer=["prd_id", "prd_cost"])
+    matched = _with_version_in_force(lines, layers.silver(PRODUCTS))
     margin = F.col("sls_sales") - extended("sls_quantity", "prd_cost")
     return matched.select(*lines.columns, "prd_id", "prd_start_dt", "prd_cost", margin.alias("margin"))
 
 
+def cost_restatement(spark: SparkSession, source: Source) -> DataFrame:
+    """How the next product extract would change the cost and margin of booked sales, per product and month.
+
+    Only lines whose unit cost differs count: they gain a cost, lose it or change it. Lines are summed per
+    product and day first, since all of those meet the same two versions.
+    """
+    layers = open_layers(spark, source)
+    days = layers.silver(SALES).groupBy("sls_prd_key", "sls_order_dt")
+    days = days.agg(F.count("*").alias("lines"), total("sls_quantity").alias("units"))
+    for cost, products in {"old": layers.silver(PRODUCTS), "new": clean_products(layers.bronze(NEXT_PRODUCTS))}.items():
+        days = _with_version_in_force(days, products).select(*days.columns, F.col("prd_cost").cast("long").alias(cost))
+    old, new, units = F.col("old"), F.col("new"), F.col("units")
+    return (
+        days.where(differs(old, new))
+        .groupBy(F.col("sls_prd_key").alias("product_number"), month_of("sls_order_dt").alias("order_month"))
+        .agg(
+            total_if(old.isNull(), "lines").alias("lines_gained"),
+            total_if(new.isNull(), "lines").alias("lines_lost"),
+            total_if(old != new, "lines").alias("lines_changed"),
+            total(units * old).alias("old_cost_amount"),
+            total(units * new).alias("new_cost_amount"),
+            total(units * (old - new)).alias("margin_change"),
+        )
+    )
+
+
 def product_price_history(spark: SparkSession, source: Source) -> DataFrame:
     """The price list that no source delivers: each product's usual selling price, and from when to when it held.
 

@@ -24,7 +24,9 @@ CATEGORIES = "erp_px_cat_g1v2"
 
 # Deliveries that wait to be loaded.
 NEXT_CUSTOMERS = "crm_cust_info_next"
+NEXT_PRODUCTS = "crm_prd_info_next"
 NEXT_SALES = "crm_sales_details_next"
+LATE_CUSTOMERS = "crm_cust_info_late"
 EXTRACT_LINES = "extract_lines"
 
 # The CSV extract that feeds each bronze table, in load order.
@@ -148,6 +150,8 @@ GOLD = {
 INPUTS = {
     **BRONZE,
     NEXT_CUSTOMERS: BRONZE[CUSTOMERS],
+    NEXT_PRODUCTS: BRONZE[PRODUCTS],
     NEXT_SALES: BRONZE[SALES],
+    LATE_CUSTOMERS: BRONZE[CUSTOMERS],
     EXTRACT_LINES: schema_of(file_id=BIGINT, line_no=BIGINT, extract_name=TEXT, line_text=TEXT),
 }

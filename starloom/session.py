@@ -1,7 +1,8 @@
 """Starting a Spark session, asking what it would broadcast, and running jobs in it side by side."""
 
-from collections.abc import Callable, Mapping
-from concurrent.futures import ThreadPoolExecutor
+from collections.abc import Callable, Iterator, Mapping
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -34,14 +35,20 @@ def fits_broadcast(df: DataFrame) -> bool:
     return int(str(size)) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
 
 
-def in_parallel(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
-    """Submit independent Spark jobs at once and return their results in order.
+@contextmanager
+def submitted(spark: SparkSession, *jobs: Callable[[], Result]) -> Iterator[list[Future]]:
+    """Submit independent Spark jobs at once. The block gets their futures, and ends when all are done.
 
     A small table alone leaves most of a cluster idle. The jobs inherit the caller's job group and
     tags, so cancelling the caller cancels them.
     """
+    with ThreadPoolExecutor(max(len(jobs), 1)) as pool:
+        yield [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+
+
+def in_parallel(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
+    """The results, in order, of jobs that are ``submitted`` at once."""
     if len(jobs) <= 1:
         return [job() for job in jobs]
-    with ThreadPoolExecutor(len(jobs)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+    with submitted(spark, *jobs) as futures:
         return [future.result() for future in futures]

@@ -5,6 +5,8 @@ empty field for null. Spark's CSV conversion would quietly accept values such as
 lines are read whole and their fields are validated against the declared schema with expressions.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
@@ -12,6 +14,7 @@ from pyspark.sql.types import StructField, StructType
 from starloom.functions.columns import place_in_partition
 from starloom.functions.text import known
 from starloom.schemas import BIGINT, DATE, INT, TEXT, TIMESTAMP
+from starloom.sources.files import Files
 
 # How a valid field of each type is written. The cast then judges the range and the calendar.
 _DAY = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
@@ -83,14 +86,28 @@ def ingest_csv(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     return parsed.where(F.assert_true(F.isnull("reason"), complaint).isNull()).select(*schema.names)
 
 
-def write_lines(lines: DataFrame, schema: StructType, folder: str) -> None:
-    """Write ``line_text`` to a new folder as CSV files, each under the header of ``schema``.
+def write_extracts(lines: DataFrame, schemas: Mapping[str, StructType], folder: str) -> dict[str, str]:
+    """Write ``line_text`` as CSV files with headers, in one pass; returns the folder of each ``extract_name``.
 
     Every task writes the lines that it reads, so nothing is shuffled however large a delivered file is.
+    Lines of extracts that ``schemas`` does not name are left out.
     """
     text = F.col("line_text")
     # A line of tabs or control characters is damaged, not blank. A mark keeps readers from skipping it.
     unprintable = text.rlike(r"\A(?! *\r?\z)[\x00-\x20]+\z")
     marked = F.when(unprintable, F.concat(F.lit("\N{REPLACEMENT CHARACTER}"), text)).otherwise(text)
-    header = F.when(place_in_partition() == 0, ",".join(schema.names))
-    lines.select(F.concat_ws("\n", header, marked)).write.option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
+
+    def entry(extract: Column, is_data: bool, line: Column) -> Column:
+        return F.struct(extract.alias("extract"), F.lit(is_data).alias("is_data"), line.alias("line"))
+
+    own = entry(F.col("extract_name"), True, marked)
+    headers = [entry(F.lit(name), False, F.lit(",".join(schema.names))) for name, schema in schemas.items()]
+    wanted = lines.where(F.col("extract_name").isin(*schemas)).withColumn("opens", place_in_partition() == 0)
+    entries = wanted.select(F.inline(F.when(F.col("opens"), F.array(*headers, own)).otherwise(F.array(own))))
+    writer = entries.sortWithinPartitions("extract", "is_data").drop("is_data").write.partitionBy("extract")
+    writer.option("maxRecordsPerFile", 0).text(folder, lineSep="\n")
+
+    files, paths = Files(lines.sparkSession, folder), {name: f"{folder}/extract={name}" for name in schemas}
+    for path in paths.values():
+        files.make_folder(path)
+    return paths

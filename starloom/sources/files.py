@@ -16,20 +16,28 @@ class Files:
         """The absolute form of ``path``, with its scheme."""
         return self._system.makeQualified(self._path(path)).toString()
 
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
     def names_in(self, folder: str) -> list[str]:
         """The folder's entries, sorted, without those that Spark treats as hidden; none if it is missing."""
-        path = self._path(folder)
-        if not self._system.exists(path):
-            return []
-        names = (status.getPath().getName() for status in self._system.listStatus(path))
-        return sorted(name for name in names if not name.startswith((".", "_")))
+        return sorted(self._entries(folder))
+
+    def sizes_in(self, folder: str) -> dict[str, int]:
+        """The path and the bytes of each of ``names_in``."""
+        return {f"{folder}/{name}": status.getLen() for name, status in self._entries(folder).items()}
+
+    def _entries(self, folder: str) -> dict:
+        listed = self._system.listStatus(self._path(folder)) if self.exists(folder) else []
+        named = ((status.getPath().getName(), status) for status in listed)
+        return {name: status for name, status in named if not name.startswith((".", "_"))}
 
     def make_folder(self, folder: str) -> None:
         self._system.mkdirs(self._path(folder))
 
     def move(self, source: str, target: str) -> None:
         """Rename ``source``; nothing that exists is replaced."""
-        if self._system.exists(self._path(target)) or not self._system.rename(self._path(source), self._path(target)):
+        if self.exists(target) or not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"Could not move {source} to {target}")
 
     def read_text(self, path: str) -> str:

@@ -10,14 +10,18 @@ No data file is changed or deleted. ``unused_folders`` names what a retention jo
 import json
 import re
 import time
-from collections.abc import Collection, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
+from contextlib import suppress
 from dataclasses import dataclass, field, replace
 from datetime import datetime
 from operator import itemgetter
 from uuid import uuid4
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from starloom.sources.files import Files
@@ -27,8 +31,9 @@ LAYERS = ("bronze", "silver", "gold")
 # Load logs, rejected lines and quality reports are kept beside the layers.
 NAMESPACES = (*LAYERS, "audit")
 
-# Folders of notes: on each table and view that was published, and on the warehouse as a whole.
-_PUBLISHED, _FACTS = "_published", "_facts"
+# Folders of notes: on each table and view that was published, on the warehouse as a whole, and on
+# the joint publications that went through.
+_PUBLISHED, _FACTS, _COMMITTED = "_published", "_facts", "_committed"
 # Spark's folder name for the partition of nulls.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -43,6 +48,10 @@ def _quoted(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _partition_name(value: object) -> str:
+    return _NULL_PARTITION if value is None else str(value)
+
+
 def _next_number(numbered_names: Sequence[str]) -> str:
     return f"{int(numbered_names[-1]) + 1 if numbered_names else 1:08d}"
 
@@ -53,12 +62,16 @@ def _load_time_note(batch_id: str | None) -> str:
 
 @dataclass(frozen=True)
 class TableFiles:
-    """Where the rows of ``table`` lie. ``partitions`` maps each partition value to its folder."""
+    """Where the rows of ``table`` lie.
+
+    ``partitions`` maps each value of the last ``partition_by`` column to its folder. A column before it
+    only groups those folders, as a year does its months.
+    """
 
     table: str
     schema: StructType
     folder: str
-    partition_by: str | None = None
+    partition_by: tuple[str, ...] = ()
     partitions: Mapping[str, str] = field(default_factory=dict)
     rows_written: int = 0
 
@@ -67,7 +80,10 @@ class TableFiles:
 
     @staticmethod
     def from_note(note: dict) -> "TableFiles":
-        return TableFiles(**{**note, "schema": StructType.fromJson(note["schema"])})
+        columns = note["partition_by"] or ()
+        layout = (columns,) if isinstance(columns, str) else tuple(columns)
+        schema = StructType.fromJson(note["schema"])
+        return TableFiles(note["table"], schema, note["folder"], layout, note["partitions"], note["rows_written"])
 
 
 class Warehouse:
@@ -80,7 +96,8 @@ class Warehouse:
         self.spark = spark
         self.name = _identifier(name)
         self._files = Files(spark, str(root))
-        self.root = f"{self._files.qualified(str(root))}/{name}"
+        self.parent = self._files.qualified(str(root))
+        self.root = f"{self.parent}/{name}"
         self._generation = max(self._generations(), default=None)
 
     @staticmethod
@@ -101,7 +118,7 @@ class Warehouse:
 
     def reopen(self) -> "Warehouse":
         """The same warehouse as a new process would open it."""
-        return Warehouse.open(self.spark, self.name, self.root.removesuffix(f"/{self.name}"))
+        return Warehouse.open(self.spark, self.name, self.parent)
 
     # Layers and names
 
@@ -109,7 +126,7 @@ class Warehouse:
         """Create whichever layers are missing; ``reset`` first drops them with all that they hold.
 
         What earlier sessions published is registered again if the catalog has lost it,
-        as a catalog without a metastore does when its session ends.
+        as a catalog without a metastore does when its session ends, or if a joint publication broke off.
         """
         if reset:
             self.drop_layers()
@@ -123,14 +140,7 @@ class Warehouse:
                 f"CREATE DATABASE IF NOT EXISTS {self.database(namespace)} COMMENT {_quoted(self.root)} "
                 f"LOCATION {location}"
             )
-        lost = [name for name in self._files.names_in(self.folder(_PUBLISHED)) if not self.exists(name)]
-        notes = {name: self._latest_note(name) for name in lost}
-        for name in lost:
-            if "query" not in notes[name]:
-                self._register(TableFiles.from_note(notes[name]))
-        # Views come after tables, and in the order of publication, since each may read the ones before it.
-        for note in sorted((note for note in notes.values() if "query" in note), key=itemgetter("published_at")):
-            self.spark.sql(f"CREATE VIEW {self.qualify(note['view'])} AS {note['query']}")
+        self._restore_catalog()
 
     def drop_layers(self) -> None:
         """Take the warehouse out of the catalog. Its files stay, and ``open`` brings it back."""
@@ -160,6 +170,11 @@ class Warehouse:
         """A table or view as it is now; the frame keeps these rows when the table is replaced."""
         return self.spark.table(self.qualify(table))
 
+    def read_staged(self, files: TableFiles) -> DataFrame:
+        """The rows that publishing ``files`` would show, without their partition columns."""
+        folders = list(files.partitions.values()) if files.partition_by else [files.folder]
+        return self.spark.read.schema(files.schema).parquet(*folders).drop(*files.partition_by)
+
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.qualify(table))
 
@@ -178,45 +193,73 @@ class Warehouse:
         note = self._latest_note(_load_time_note(batch_id), _FACTS)
         return note and datetime.fromisoformat(note["as_of"])
 
+    def partition_files(self, table: str) -> dict[str | None, dict[str, int]]:
+        """The path and bytes of each data file in use, by partition value as text."""
+        folders = self.published(table).partitions.items()
+        return {None if value == _NULL_PARTITION else value: self._files.sizes_in(folder) for value, folder in folders}
+
     def unused_folders(self) -> list[str]:
-        """Folders of replaced or failed loads and of earlier generations. Ask while no load is running."""
-        published = filter(None, map(self.published, self._files.names_in(self.folder(_PUBLISHED))))
-        in_use = [folder for files in published for folder in (files.folder, *files.partitions.values())]
-        loads = [
-            f"{layer}/{table}/{load}"
-            for layer in map(self.folder, NAMESPACES)
-            for table in self._files.names_in(layer)
-            for load in self._files.names_in(f"{layer}/{table}")
-        ]
+        """Folders of replaced loads and partitions, failed loads and earlier generations. Ask while no load runs."""
+        published = list(filter(None, map(self.published, self._files.names_in(self.folder(_PUBLISHED)))))
+        with_rows = {files.folder for files in published if not files.partition_by}
+        with_rows |= {folder for files in published for folder in files.partitions.values()}
+        needed = with_rows | {files.folder for files in published}
+
+        def unused_within(folder: str) -> Iterator[str]:
+            for path in (f"{folder}/{name}" for name in self._files.names_in(folder)):
+                if not any(f"{kept}/".startswith(f"{path}/") for kept in needed):
+                    yield path
+                elif path not in with_rows:
+                    yield from unused_within(path)
+
+        tables = [f"{layer}/{name}" for layer in map(self.folder, NAMESPACES) for name in self._files.names_in(layer)]
         earlier = [f"{self.root}/{generation}" for generation in self._generations()[:-1]]
-        return earlier + [load for load in loads if not any(folder.startswith(load) for folder in in_use)]
+        return earlier + [path for table in tables for path in unused_within(table)]
 
     # Writing
 
-    def define_table(self, table: str, schema: StructType, partition_by: str | None = None) -> TableFiles:
+    def define_table(self, table: str, schema: StructType, *partition_by: str) -> TableFiles:
         """Make ``table`` an empty table with this schema, whatever it was before."""
         files = TableFiles(table, schema, self._load_folder(table), partition_by)
         self._files.make_folder(files.folder)
         self.publish(files)
         return files
 
-    def ensure_table(self, table: str, schema: StructType, partition_by: str | None = None) -> TableFiles:
+    def ensure_table(self, table: str, schema: StructType, *partition_by: str) -> TableFiles:
         """The table's files; it is defined first if it does not exist."""
-        return self.published(table) or self.define_table(table, schema, partition_by)
+        return self.published(table) or self.define_table(table, schema, *partition_by)
 
-    def stage(self, df: DataFrame, table: str, partition_by: str | None = None) -> TableFiles:
-        """Write the rows for ``table`` without showing them yet. Partition by an integer or a date.
+    def stage(self, df: DataFrame, table: str, *partition_by: str) -> TableFiles:
+        """Write the rows for ``table`` without showing them yet. Partition by integers or dates.
 
         Each task writes a file per partition that it has rows for. With more than a few partitions,
         pass the rows through ``rebalanced`` first.
         """
         folder = self._load_folder(table)
         written = Observation()
-        df.observe(written, F.count("*").alias("rows")).write.parquet(folder, partitionBy=partition_by)
-        names = self._files.names_in(folder) if partition_by else []
-        partitions = {name.removeprefix(f"{partition_by}="): f"{folder}/{name}" for name in names}
+        df.observe(written, F.count("*").alias("rows")).write.parquet(folder, partitionBy=list(partition_by) or None)
+        innermost = [folder] if partition_by else []
+        for _ in partition_by:
+            innermost = [f"{outer}/{name}" for outer in innermost for name in self._files.names_in(outer)]
+        partitions = {path.rpartition("=")[2]: path for path in innermost}
         return TableFiles(table, df.schema, folder, partition_by, partitions, written.get["rows"])
 
+    def stage_partitions(self, df: DataFrame, table: str, values: Collection[object]) -> TableFiles:
+        """Stage the table with ``df`` in place of the partitions with these values; the others keep their files.
+
+        A listed partition for which ``df`` has no rows is dropped. Without values nothing is read or written.
+        """
+        current = self.published(table)
+        if current is None or not current.partition_by:
+            raise ValueError(f"{table} is not a partitioned table")
+        if not (replaced := set(map(_partition_name, values))):
+            return replace(current, rows_written=0)
+        staged = self.stage(df.to(current.schema.toNullable()), table, *current.partition_by)
+        if strays := staged.partitions.keys() - replaced:
+            raise ValueError(f"Rows for {table} fall into partitions that were not listed: {sorted(strays)}")
+        kept = {value: folder for value, folder in current.partitions.items() if value not in replaced}
+        return replace(current, partitions={**kept, **staged.partitions}, rows_written=staged.rows_written)
+
     def stage_split(self, df: DataFrame, destination: str, tables: Mapping[str, Sequence[str]]) -> list[TableFiles]:
         """Stage several tables in one pass, so that each row lands in exactly one of them.
 
@@ -237,36 +280,67 @@ class Warehouse:
     def publish(self, files: TableFiles) -> None:
         """Make staged files the content of their table."""
         before = self.published(files.table)
-        self._add_note(files.table, files.to_note())
+        self.note_files(files)
         self._register(files, before)
 
-    def full_refresh(self, df: DataFrame, table: str, partition_by: str | None = None) -> DataFrame:
+    def publish_together(self, staged: Sequence[TableFiles]) -> None:
+        """Publish tables that refer to one another, all or none.
+
+        Their notes count only once a single marker is written, and the catalog is switched after that.
+        If the switch breaks off, it is finished now if possible, or else when the warehouse is next opened.
+        """
+        publication, before = uuid4().hex, [self.published(files.table) for files in staged]
+        self._add_note("switching", {"tables": [files.table for files in staged]}, _FACTS)
+        for files in staged:
+            self.note_files(files, publication)
+        self._files.create_text(self.folder(_COMMITTED), publication, "")
+        try:
+            for files, earlier in zip(staged, before, strict=True):
+                self._register(files, earlier)
+        except Exception:
+            with suppress(Exception):
+                self._restore_catalog()
+            raise
+        self._add_note("switching", {"tables": []}, _FACTS)
+
+    def note_files(self, files: TableFiles, publication: str | None = None) -> None:
+        """Record a table's new files, outright or pending a joint ``publication``."""
+        self._add_note(files.table, {**files.to_note(), "publication": publication})
+
+    def full_refresh(self, df: DataFrame, table: str, *partition_by: str) -> DataFrame:
         """Replace the whole table by ``df``, which may read that table, and return the stored rows."""
-        self.publish(self.stage(df, table, partition_by))
+        self.publish(self.stage(df, table, *partition_by))
         return self.scan(table).select(*df.columns)
 
     def replace_partitions(self, df: DataFrame, table: str, values: Collection[object]) -> None:
-        """Replace the partitions with these values by ``df``; the others keep their files.
-
-        A listed partition for which ``df`` has no rows is dropped.
-        """
-        current = self.published(table)
-        if current is None or current.partition_by is None:
-            raise ValueError(f"{table} is not a partitioned table")
-        replaced = {_NULL_PARTITION if value is None else str(value) for value in values}
-        staged = self.stage(df.to(current.schema.toNullable()), table, current.partition_by)
-        if strays := staged.partitions.keys() - replaced:
-            raise ValueError(f"Rows for {table} fall into partitions that were not listed: {sorted(strays)}")
-        kept = {value: folder for value, folder in current.partitions.items() if value not in replaced}
-        self.publish(replace(current, partitions={**kept, **staged.partitions}, rows_written=staged.rows_written))
+        """Publish what ``stage_partitions`` stages."""
+        if values:
+            self.publish(self.stage_partitions(df, table, values))
 
     def record_load_time(self, as_of: datetime, batch_id: str | None = None) -> None:
         self._add_note(_load_time_note(batch_id), {"as_of": as_of.isoformat()}, _FACTS)
 
-    def append(self, df: DataFrame, table: str) -> None:
-        """Add rows to an unpartitioned table, which is created on first use."""
-        files = self.ensure_table(table, df.schema)
-        df.select(*files.schema.names).write.insertInto(self.qualify(table))
+    def append(self, df: DataFrame, table: str, *partition_by: str) -> None:
+        """Add rows to a table, which is created on first use. None shows until all have been written."""
+        files = self.ensure_table(table, df.schema, *partition_by)
+        if not files.partition_by:
+            df.select(*files.schema.names).write.insertInto(self.qualify(table))
+            return
+        staged = self.stage(df.select(*files.schema.names), table, *files.partition_by)
+        for value in staged.partitions.keys() & files.partitions.keys():
+            for name in self._files.names_in(staged.partitions[value]):
+                self._files.move(f"{staged.partitions[value]}/{name}", f"{files.partitions[value]}/{name}")
+        if staged.partitions.keys() - files.partitions.keys():
+            self.publish(replace(staged, folder=files.folder, partitions={**staged.partitions, **files.partitions}))
+        self.spark.catalog.refreshTable(self.qualify(table))
+
+    def append_entries(self, entries: Sequence[Mapping[str, object]], schema: StructType, table: str) -> None:
+        """Add a few rows to a log as one small file. It takes no Spark job, so it never waits behind a load."""
+        content = pa.BufferOutputStream()
+        pq.write_table(pa.Table.from_pylist(list(entries), to_arrow_schema(schema)), content)
+        folder = self.ensure_table(table, schema).folder
+        self._files.create(folder, f"{uuid4().hex}.parquet", content.getvalue().to_pybytes())
+        self.spark.catalog.refreshTable(self.qualify(table))
 
     def publish_view(self, query: str, view: str) -> None:
         """Make ``view`` a view of the SQL ``query``, whatever it was before."""
@@ -284,11 +358,27 @@ class Warehouse:
 
     def _latest_note(self, name: str, kind: str = _PUBLISHED) -> dict | None:
         notes = self.folder(kind, name)
-        numbers = self._files.names_in(notes)
-        return json.loads(self._files.read_text(f"{notes}/{numbers[-1]}")) if numbers else None
+        for number in reversed(self._files.names_in(notes)):
+            note = json.loads(self._files.read_text(f"{notes}/{number}"))
+            if not note.get("publication") or self._files.exists(self.folder(_COMMITTED, note["publication"])):
+                return note
+        return None
 
     # Catalog entries
 
+    def _restore_catalog(self) -> None:
+        """Register from the notes whatever the catalog lacks, or may have been left half switched."""
+        switching = (self._latest_note("switching", _FACTS) or {}).get("tables", [])
+        names = self._files.names_in(self.folder(_PUBLISHED))
+        doubtful = [name for name in names if name in switching or not self.exists(name)]
+        notes = list(filter(None, map(self._latest_note, doubtful)))
+        for note in notes:
+            if "query" not in note:
+                self._register(TableFiles.from_note(note))
+        # Views come after tables, and in the order of publication, since each may read the ones before it.
+        for note in sorted((note for note in notes if "query" in note), key=itemgetter("published_at")):
+            self.spark.sql(f"CREATE OR REPLACE VIEW {self.qualify(note['view'])} AS {note['query']}")
+
     def _register(self, files: TableFiles, before: TableFiles | None = None) -> None:
         """Point the catalog at ``files``, with a single statement where one will do."""
         name, kind = self.qualify(files.table), self._kind(files.table)
@@ -307,7 +397,7 @@ class Warehouse:
         else:
             # The entry is completed under another name, so that no reader finds part of the partitions.
             draft = f"{name}_{uuid4().hex[:8]}" if kind or files.partitions else name
-            partitioning = f"PARTITIONED BY ({files.partition_by})" if files.partition_by else ""
+            partitioning = f"PARTITIONED BY ({', '.join(files.partition_by)})" if files.partition_by else ""
             self.spark.sql(
                 f"CREATE TABLE {draft} ({columns.toDDL()}) USING parquet {partitioning} "
                 f"LOCATION {_quoted(files.folder)}"
@@ -319,11 +409,12 @@ class Warehouse:
                 self.spark.sql(f"ALTER TABLE {draft} RENAME TO {name}")
 
     def _add_partitions(self, name: str, files: TableFiles) -> None:
-        clauses = [
-            f"PARTITION ({files.partition_by} = {'NULL' if value == _NULL_PARTITION else _quoted(value)}) "
-            f"LOCATION {_quoted(folder)}"
-            for value, folder in files.partitions.items()
-        ]
+        def clause(folder: str) -> str:
+            levels = (level.split("=") for level in folder.split("/")[-len(files.partition_by) :])
+            values = (f"{key} = {'NULL' if value == _NULL_PARTITION else _quoted(value)}" for key, value in levels)
+            return f"PARTITION ({', '.join(values)}) LOCATION {_quoted(folder)}"
+
+        clauses = [clause(folder) for folder in files.partitions.values()]
         if clauses:
             self.spark.sql(f"ALTER TABLE {name} ADD {' '.join(clauses)}")
 

@@ -14,8 +14,10 @@ from starloom.schemas import (
     DEMOGRAPHICS,
     EXTRACT_LINES,
     EXTRACTS,
+    LATE_CUSTOMERS,
     LOCATIONS,
     NEXT_CUSTOMERS,
+    NEXT_PRODUCTS,
     NEXT_SALES,
     PRODUCTS,
     SALES,
@@ -171,4 +173,8 @@ def dirty_tables(seed: int = 1) -> dict[str, list[tuple]]:
         NEXT_CUSTOMERS: staying + _customers(random, 10) + [(0, *[None] * 6)],
         NEXT_SALES: _sales(random, range(200, 240)) + [line for line in sales if line[0] in ("SO1", "SO2")],
     }
-    return {**tables, EXTRACT_LINES: _csv_lines(random, tables)}
+    tables[EXTRACT_LINES] = _csv_lines(random, tables)
+    newly_listed = (70, "DD-EE-P-404", "Beacon", 9, "S", None, None)
+    tables[NEXT_PRODUCTS] = [*tables[PRODUCTS][25:], *_products(random)[:20], newly_listed]
+    tables[LATE_CUSTOMERS] = [(pick([404, 404, 77, row[0]]), *row[1:]) for row in _customers(random, 12)]
+    return tables

@@ -75,7 +75,7 @@ def test_a_late_customer_gets_the_next_key_and_their_earlier_sales(extracts, tmp
     (tmp_path / "late.csv").write_text("header\n3,KN3,Bo,Borg,M,M,2022-12-01\n7,KN7,Other,Name,S,F,2019-01-01")
     assert main(["load", "--extracts", str(extracts), *warehouse]) == 0
 
-    for outcome in ("1 customer keys added, 2 years", "0 customer keys added, 0 years"):
+    for outcome in ("1 customer keys added, 2 months", "0 customer keys added, 0 months"):
         assert main(["merge", "--customers", str(tmp_path / "late.csv"), *warehouse]) == 0
         assert outcome in capsys.readouterr().out
     query = "SELECT sales_amount, customer_key, first_name FROM fact_sales LEFT JOIN dim_customers USING (customer_key)"
@@ -83,6 +83,29 @@ def test_a_late_customer_gets_the_next_key_and_their_earlier_sales(extracts, tmp
     linked = sorted(tuples(pq.read_table(tmp_path / "linked")))
     assert linked == [(10, 1, "Ana"), (20, 2, "Bo"), (30, 2, "Bo"), (40, None, None)]
 
+    assert main(["silver", *warehouse]) == 0
+    names = f"SELECT cst_firstname FROM {warehouse[-1]}_silver.crm_cust_info"
+    assert main(["sql", names, *warehouse, "--output", str(tmp_path / "reloaded")]) == 0
+    assert sorted(tuples(pq.read_table(tmp_path / "reloaded"))) == [("Ana",), ("Bo",)]
+
+
+def test_an_update_keeps_keys_and_a_failed_layer_command_says_so(spark, extracts, tmp_path):
+    name = f"test_{uuid4().hex[:8]}"
+    warehouse = ["--warehouse", str(tmp_path / "warehouse"), "--name", name]
+    assert main(["bronze", "--extracts", str(extracts), "--max-rejected-percent", "1", *warehouse]) == 1
+    assert main(["load", "--extracts", str(extracts), *warehouse]) == 0
+    (tmp_path / "customers.csv").write_text("header\n3,KN3,Bo,Borg,M,M,2022-12-01")
+    (tmp_path / "orders.csv").write_text("header\nSO2,T-1,3,20240301,0,0,5,1,5")
+    files = {
+        "customers": tmp_path / "customers.csv",
+        "products": extracts / "prd_info.csv",
+        "delivery": tmp_path / "orders.csv",
+    }
+    assert main(["update", *(f"--{option}={path}" for option, path in files.items()), *warehouse]) == 0
+    assert main(["compact", "gold.fact_sales", *warehouse]) == 0
+    fact = spark.table(f"{name}_gold.fact_sales")
+    assert sorted(tuples(fact.select("customer_key", "sales_amount"))) == [(1, 120), (2, 5)]
+
 
 def test_a_star_of_views_follows_a_merge(spark, extracts, tmp_path):
     name = f"test_{uuid4().hex[:8]}"

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 
 from starloom.loads.full import find_extracts
 from starloom.schemas import DATE, DOUBLE, EXTRACTS, INT, TEXT, TIMESTAMP, schema_of
-from starloom.sources.csv_files import ingest_csv, parse_lines, read_lines, write_lines
+from starloom.sources.csv_files import ingest_csv, parse_lines, read_lines, write_extracts
 from tests.support import bag, frame, settings, tuples
 
 SCHEMA = schema_of(number=INT, name=TEXT, day=DATE, moment=TIMESTAMP)
@@ -51,8 +51,9 @@ def test_each_line_is_accepted_rejected_or_skipped(lines):
 
 
 def test_written_files_give_the_same_verdicts(spark, lines, tmp_path):
-    write_lines(lines.repartition(3), SCHEMA, str(tmp_path / "out"))
-    files = list((tmp_path / "out").glob("part-*"))
+    named = lines.selectExpr("*", "explode(array('wanted', 'other')) AS extract_name")
+    write_extracts(named.repartition(3), {"wanted": SCHEMA}, str(tmp_path / "out"))
+    files = list((tmp_path / "out").glob("*/part-*"))
     assert len(files) == 3 and all(file.read_bytes().startswith(b"number,name,day,moment\n") for file in files)
     columns = [*SCHEMA.names, "field_count", "reason", "column_name"]
     read_back = parse_lines(read_lines(spark, str(tmp_path / "out")), SCHEMA)

@@ -7,10 +7,12 @@ import pytest
 
 from starloom.loads import full, incremental, rehearsals
 from starloom.loads.audit import LOAD_LOG, LoadFailed, load_audit, run_load, table_step
+from starloom.loads.deliveries import load_delivery
+from starloom.operators.changes import replace_groups
 from starloom.plain_sql import statement
 from starloom.plans.layers import Layers, StoredGold
 from starloom.plans.summaries import with_order_month
-from starloom.quality.suites import GOLD_REPORT, SILVER_REPORT, gold_quality_report
+from starloom.quality.suites import GOLD_REPORT, SILVER_REPORT, gold_quality_report, silver_suite
 from starloom.reports.customers import customer_rfm_scores
 from starloom.schemas import (
     BRONZE,
@@ -21,6 +23,7 @@ from starloom.schemas import (
     LOCATIONS,
     NEXT_CUSTOMERS,
     NEXT_SALES,
+    PRODUCTS,
     SALES,
     SILVER,
 )
@@ -70,13 +73,13 @@ def test_a_failure_stops_the_batch_and_a_rerun_finishes_it(spark, warehouse):
         run_load(warehouse, phases("1 div (id - 4) AS id"))
     batch_id = failure.value.batch_id
     assert [warehouse.scan(table).count() for table in tables] == [5, 1, 1, 1]
-    assert statuses(warehouse, batch_id) == [("loaded", 1, 1), ("failed", 1, 1), ("skipped", 1, 1), ("skipped", 1, 0)]
+    assert statuses(warehouse, batch_id) == [("loaded", 1, 1), ("failed", 1, 1), ("skipped", 1, 0), ("skipped", 1, 0)]
     assert "DIVIDE_BY_ZERO" in load_audit(warehouse, batch_id).where("step = 2").first().error_message
 
     finished = warehouse.published("silver.first")
     run_load(warehouse.reopen(), phases("id"), batch_id)
     assert [warehouse.scan(table).count() for table in tables] == [5, 5, 5, 5]
-    assert statuses(warehouse, batch_id) == [("loaded", 1, 1), ("loaded", 2, 2), ("loaded", 2, 2), ("loaded", 2, 1)]
+    assert statuses(warehouse, batch_id) == [("loaded", 1, 1), ("loaded", 2, 2), ("loaded", 2, 1), ("loaded", 2, 1)]
     assert warehouse.published("silver.first") == finished
     whole_runs = warehouse.scan(LOAD_LOG).where("step IS NULL AND seconds > 0").select("run", "status")
     assert sorted(tuples(whole_runs)) == [(1, "failed"), (2, "loaded")]
@@ -228,19 +231,83 @@ def test_lines_set_aside_outlast_later_deliveries(spark, warehouse, history, del
     assert sorted(tuples(kept)) == [(6, 1), (7, 2)]
 
 
-def test_one_delivery_reaches_silver_the_fact_and_the_summary(spark, dirty_dir, warehouse):
-    full.refresh_silver(warehouse, Layers.from_folder(spark, dirty_dir))
+def test_one_delivery_reaches_every_layer_and_outlasts_a_silver_reload(spark, dirty_dir, warehouse):
+    full.import_bronze(warehouse, Layers.from_folder(spark, dirty_dir))
+    full.refresh_silver(warehouse)
     full.refresh_gold(warehouse)
     stored = StoredGold(warehouse)
     incremental.store_monthly_summary(warehouse, with_order_month(stored.silver(SALES)))
     raw_delivery = read_input(spark, dirty_dir, NEXT_SALES)
     assert all(incremental.apply_delivery(warehouse, raw_delivery).values())
-    assert list(incremental.apply_delivery(warehouse, raw_delivery).values()) == [[], [], []]
+    assert list(incremental.apply_delivery(warehouse, raw_delivery).values()) == [[]] * 4
     assert_same_rows(stored.silver(SALES), run_sql(dirty_dir, statement("merge_sales_orders")))
     assert_same_rows(stored.fact_sales(), run_sql(dirty_dir, statement("merge_fact_sales")))
     summary = run_sql(dirty_dir, statement("refresh_monthly_summary"))
     assert_same_rows(warehouse.scan(incremental.MONTHLY_SUMMARY).select(*summary.column_names), summary)
 
+    odd_dates = "sls_order_dt NOT BETWEEN 19000101 AND 20500101"
+    numbered = raw_delivery.where("sls_ord_num IS NOT NULL")
+    merged = replace_groups(read_input(spark, dirty_dir, SALES), numbered, "sls_ord_num")
+    findings = dict(tuples(silver_suite(stored).select("check_name", "findings")))
+    assert findings["order_date"] == merged.where(odd_dates).count()
+    full.refresh_silver(warehouse)
+    assert_same_rows(stored.silver(SALES), run_sql(dirty_dir, statement("merge_sales_orders")))
+
+
+def test_a_small_delivery_and_a_late_customer_write_only_their_months(spark, tmp_path, warehouse):
+    lines = [(f"SO{month}", "P", month, 20240001 + 100 * month, 0, 0, 1, 1, 1) for month in range(1, 13)] * 5
+    data_dir = write_inputs(tmp_path / "inputs", {SALES: lines, CUSTOMERS: [(1, *[None] * 6)]})
+    full.refresh_silver(warehouse, Layers.from_folder(spark, data_dir))
+    full.refresh_gold(warehouse, by_month=True)
+    incremental.merge_orders_into_fact(warehouse, sales(spark, ("new", "P", MARCH, 1)))
+    assert warehouse.published(full.STORED_FACT).rows_written == 6
+    assert all("order_year=2024/order_month=" in file for file in warehouse.scan(full.STORED_FACT).inputFiles())
+
+    late, known = frame(spark, [(2, *[None] * 6)], BRONZE[CUSTOMERS]), warehouse.scan("gold.dim_customers").inputFiles()
+    assert incremental.add_late_customers(warehouse, late) == 1
+    assert set(known) < set(warehouse.scan("gold.dim_customers").inputFiles())
+    assert [incremental.relink_orphans(warehouse, late) for _ in range(2)] == [[FEBRUARY], []]
+    assert warehouse.published(full.STORED_FACT).rows_written == 5
+
+
+def test_a_whole_delivery_fails_if_the_layers_disagree(spark, empty_dir, warehouse, history):
+    layers = Layers.from_folder(spark, empty_dir)
+    full.create_warehouse(warehouse)
+    incremental.store_sales_by_month(warehouse, history)
+    with pytest.raises(LoadFailed, match="would hold 4 lines"):
+        load_delivery(warehouse, *map(layers.bronze, (CUSTOMERS, PRODUCTS, SALES)))
+
+
+def test_a_refresh_that_stops_in_silver_sales_repeats_no_table_before_it(spark, dirty_dir, warehouse, monkeypatch):
+    paths, stage = rehearsals.land_delivery(spark, dirty_dir), warehouse.stage
+
+    def stopping(rows, table: str, *partition_by: str):
+        if table == incremental.STORED_SALES:
+            raise KeyboardInterrupt
+        return stage(rows, table, *partition_by)
+
+    monkeypatch.setattr(warehouse, "stage", stopping)
+    with pytest.raises(KeyboardInterrupt):
+        full.refresh_warehouse(warehouse, paths)
+    finished = [warehouse.published(f"silver.{table}") for table in (CUSTOMERS, PRODUCTS)]
+    batch_id = full.refresh_warehouse(warehouse.reopen(), paths, batch_id=warehouse.scan(LOAD_LOG).first().batch_id)
+    assert [warehouse.published(f"silver.{table}") for table in (CUSTOMERS, PRODUCTS)] == finished
+    assert statuses(warehouse, batch_id) == [*[("loaded", 1, 1)] * 8, ("loaded", 2, 2), *[("loaded", 2, 1)] * 8]
+
+
+def test_a_table_is_replaced_only_by_a_load_that_ends(spark, warehouse):
+    faulty = spark.range(9).where("assert_true(id < 8, 'planted') IS NULL")
+    stages = rehearsals.replace_after_failure(warehouse, "silver.numbers", spark.range(1), faulty, spark.range(5, 6))
+    assert sorted(tuples(stages)) == [("after_failure", 0), ("after_refresh", 5)]
+
+
+def test_compacted_months_keep_their_lines_and_list_their_old_files(spark, tmp_path):
+    lines = [(f"SO{n % 3}", "P", n, 20240105 * (n % 2), 0, 0, 2, 1, 2) for n in range(400)]
+    data_dir = write_inputs(tmp_path, {SALES: [*lines, ("SO", "P", 1, 20240301, 0, 0, 2, 1, 2)]})
+    assert bag(rehearsals.compact_stored_sales(spark, data_dir)) == Counter(
+        [(JANUARY, 200, 3, 200, 400, 8, 1, 8), (None, 200, 3, 200, 400, 8, 1, 8), (MARCH, 1, 1, 1, 2, 1, 1, 0)]
+    )
+
 
 def test_a_resumed_refresh_keeps_its_load_time_and_rebuilds_the_summary(spark, dirty_dir, warehouse, history):
     incremental.store_monthly_summary(warehouse, with_order_month(history))

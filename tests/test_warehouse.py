@@ -1,6 +1,7 @@
 """Storing tables: replacement is all or nothing, and a warehouse outlives its session's catalog."""
 
 from datetime import date
+from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -8,6 +9,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import functions as F
 
+from starloom.loads.compaction import compact
 from starloom.schemas import BIGINT, schema_of
 from starloom.sources.staging import CHECKPOINT_SETTING, materialize, shared_folder
 from starloom.sources.warehouse import Warehouse
@@ -76,8 +78,47 @@ def test_retention_is_told_only_of_folders_that_no_table_uses(spark, warehouse):
     abandoned = warehouse.stage(spark.range(2), "silver.numbers")
     warehouse.full_refresh(spark.range(3), "silver.numbers")
     warehouse.full_refresh(frame(spark, MONTHS, "id int, month date"), "silver.months", "month")
-    warehouse.replace_partitions(frame(spark, [(6, None)], "id int, month date"), "silver.months", [None])
-    assert set(warehouse.unused_folders()) == {replaced.folder, abandoned.folder}
+    february = warehouse.published("silver.months").partitions["2024-02-01"]
+    warehouse.replace_partitions(frame(spark, [MONTHS[1]], "id int, month date"), "silver.months", [MONTHS[1][1]])
+    assert set(warehouse.unused_folders()) == {replaced.folder, abandoned.folder, february}
+
+
+@pytest.mark.parametrize("stop", range(8))
+def test_tables_published_together_agree_wherever_the_process_stops(spark, warehouse, monkeypatch, stop):
+    layouts = {"gold.one": [], "gold.other": [], "gold.parted": ["part"]}
+
+    def staged(number: int) -> list:
+        rows = frame(spark, [(number, number)], "id int, part int")
+        return [warehouse.stage(rows, table, *layout) for table, layout in layouts.items()]
+
+    def stopping(method):
+        def counted(*arguments: object) -> None:
+            if next(writes) == stop:
+                raise KeyboardInterrupt
+            method(*arguments)
+
+        return counted
+
+    warehouse.publish_together(staged(1))
+    writes = count()
+    for name in ("_add_note", "_register"):
+        monkeypatch.setattr(warehouse, name, stopping(getattr(warehouse, name)))
+    with pytest.raises(KeyboardInterrupt):
+        warehouse.publish_together(staged(2))
+    reopened = warehouse.reopen()
+    assert [ids(reopened, table) for table in layouts] == [[1 if stop < 4 else 2]] * 3
+
+
+def test_compaction_merges_small_files_and_leaves_other_partitions_alone(spark, warehouse):
+    for rows in (MONTHS, MONTHS[2:], MONTHS[3:]):
+        warehouse.append(frame(spark, rows, "id int, month date"), "silver.months", "month")
+    before = warehouse.published("silver.months").partitions
+    assert compact(warehouse, "silver.months") == {"2024-03-01", None}
+    assert compact(warehouse, "silver.months") == set()
+    assert ids(warehouse, "silver.months") == [1, 2, 3, 3, 4, 4, 4]
+    assert [len(sizes) for sizes in warehouse.partition_files("silver.months").values()] == [1] * 4
+    assert warehouse.published("silver.months").partitions["2024-01-01"] == before["2024-01-01"]
+    assert before["2024-03-01"] in warehouse.unused_folders()
 
 
 def test_another_warehouses_databases_are_left_alone(spark, warehouse, tmp_path):
