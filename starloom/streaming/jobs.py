@@ -51,7 +51,9 @@ def follow_fact_sales(warehouse: Warehouse, inbox: str, every: str | None = None
     return append_rows(keyed_by_stored_dimensions(warehouse, sales), warehouse, LIVE_FACT, every)
 
 
-def follow_customers(warehouse: Warehouse, inbox: str, every: str | None = None, buckets: int = 16) -> StreamingQuery:
+def follow_customers(
+    warehouse: Warehouse, inbox: str, every: str | None = None, max_batches: int = 32
+) -> StreamingQuery:
     """Keep one cleaned row per customer id, whatever the order in which raw records arrive.
 
     The state holds each id's winning record uncleaned, since later records compete on raw values.
@@ -63,7 +65,7 @@ def follow_customers(warehouse: Warehouse, inbox: str, every: str | None = None,
         .agg(surviving_record(details, "cst_create_date").alias("winner"), F.count("*").alias("records"))
         .select("cst_id", "winner.*", "records")
     )
-    return upsert_rows(tidy_customers(winners), warehouse, LIVE_CUSTOMERS, "cst_id", buckets, every)
+    return upsert_rows(tidy_customers(winners), warehouse, LIVE_CUSTOMERS, "cst_id", every, max_batches)
 
 
 def first_arrivals(stream: DataFrame) -> DataFrame:

@@ -53,7 +53,7 @@ def stream_silver_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the raw customer records; returns the cleaned customers with their number of records."""
     warehouse = Warehouse.scratch(spark)
     replay(read_input(spark, data_dir, CUSTOMERS), lambda inbox: jobs.follow_customers(warehouse, inbox))
-    return warehouse.scan(jobs.LIVE_CUSTOMERS).drop("bucket")
+    return warehouse.scan(jobs.LIVE_CUSTOMERS)
 
 
 def stream_distinct_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:

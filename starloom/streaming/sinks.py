@@ -5,7 +5,7 @@ done, which suits a scheduled job. An interval such as ``"1 minute"`` leaves the
 Progress is kept with the warehouse, so either kind goes on where the last run stopped.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
@@ -14,9 +14,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from pyspark.sql.types import StructType
 
-from starloom.operators.changes import in_partitions, replace_groups
-from starloom.operators.rows import rebalanced
-from starloom.sources.staging import materialize_measured
+from starloom.operators.changes import in_partitions
+from starloom.operators.dedupe import dedupe
 from starloom.sources.warehouse import Warehouse
 
 # A backlog is worked off in batches of at most this much input.
@@ -76,19 +75,20 @@ def append_rows(stream: DataFrame, warehouse: Warehouse, table: str, every: str
     return _start(stream.writeStream.format("parquet").option("path", folder), warehouse, table, every)
 
 
+def _in_batch(rows: DataFrame, batch: int) -> DataFrame:
+    return rows.withColumn("batch", F.lit(batch).cast("bigint"))
+
+
 def append_updates(stream: DataFrame, warehouse: Warehouse, table: str, every: str | None = None) -> StreamingQuery:
     """Append the rows that an aggregation emits in each batch, as the partition ``batch``.
 
     A batch that is run again replaces its own partition.
     """
 
-    def numbered(rows: DataFrame, batch: int) -> DataFrame:
-        return rows.withColumn("batch", F.lit(batch).cast("bigint"))
-
     def write(rows: DataFrame, batch: int) -> None:
-        warehouse.replace_partitions(numbered(rows, batch), table, [batch])
+        warehouse.replace_partitions(_in_batch(rows, batch), table, [batch])
 
-    warehouse.ensure_table(table, numbered(stream, 0).schema, "batch")
+    warehouse.ensure_table(table, _in_batch(stream, 0).schema, "batch")
     writer = stream.writeStream.outputMode("update").foreachBatch(write)
     return _start(writer, warehouse, table, every, large_state=True)
 
@@ -103,22 +103,42 @@ def replace_totals(stream: DataFrame, warehouse: Warehouse, table: str, every: s
     return _start(stream.writeStream.outputMode("complete").foreachBatch(write), warehouse, table, every)
 
 
+def _latest_rows(table: str, key: str, columns: Sequence[str]) -> str:
+    details = ", ".join(column for column in columns if column != key)
+    latest = f"SELECT {key}, max_by(struct({details}), batch) AS latest FROM {table} GROUP BY {key}"
+    return f"SELECT {key}, latest.* FROM ({latest})"
+
+
+def _fold_batches(warehouse: Warehouse, changes: str, key: str, before: int) -> None:
+    """Merge finished batches into the latest of them, leaving out old ones that outweigh all that came after.
+
+    A row is thus rewritten only when its part of the table has doubled.
+    """
+    stored = warehouse.scan(changes).where(F.col("batch") < before)
+    sizes = sorted(stored.groupBy("batch").count().collect())
+    while sizes and sizes[0][1] > sum(size for _, size in sizes[1:]):
+        sizes.pop(0)
+    if batches := [batch for batch, _ in sizes]:
+        latest = dedupe(stored.where(in_partitions("batch", batches)), [key], "batch", keep="last")
+        warehouse.replace_partitions(_in_batch(latest, batches[-1]), changes, batches)
+
+
 def upsert_rows(
-    stream: DataFrame, warehouse: Warehouse, table: str, key: str, buckets: int, every: str | None = None
+    stream: DataFrame, warehouse: Warehouse, table: str, key: str, every: str | None = None, max_batches: int = 32
 ) -> StreamingQuery:
-    """Merge the rows that an aggregation by ``key`` changed in each batch into the table.
+    """Keep the latest row per ``key`` of an aggregation, at a cost per batch of the rows that it changed.
 
-    The table is hashed into ``buckets`` partitions, and only those with a changed key are
-    rewritten. Their number must stay the same for the life of the table.
+    Those are appended to ``<table>_changes``, of which ``table`` is a view. From ``max_batches`` stored
+    batches on, earlier ones are folded together. A batch that is run again replaces its own rows.
     """
+    changes = f"{table}_changes"
 
-    def write(rows: DataFrame, _batch: int) -> None:
-        changed, measured = materialize_measured(rows, buckets=F.collect_set("bucket"))
-        if touched := list(measured["buckets"]):
-            stored = warehouse.scan(table).where(in_partitions("bucket", touched))
-            warehouse.replace_partitions(rebalanced(replace_groups(stored, changed, key), "bucket"), table, touched)
-
-    bucketed = stream.withColumn("bucket", F.pmod(F.xxhash64(key), F.lit(buckets)).cast("int"))
-    warehouse.ensure_table(table, bucketed.schema, "bucket")
-    writer = bucketed.writeStream.outputMode("update").foreachBatch(write)
-    return _start(writer, warehouse, table, every, large_state=True)
+    def write(rows: DataFrame, batch: int) -> None:
+        if len(warehouse.published(changes).partitions) >= max_batches:
+            _fold_batches(warehouse, changes, key, before=batch)
+        warehouse.replace_partitions(_in_batch(rows, batch), changes, [batch])
+
+    warehouse.ensure_table(changes, _in_batch(stream, 0).schema, "batch")
+    warehouse.publish_view(_latest_rows(warehouse.qualify(changes), key, stream.columns), table)
+    writer = stream.writeStream.outputMode("update").foreachBatch(write)
+    return _start(writer, warehouse, changes, every, large_state=True)

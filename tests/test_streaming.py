@@ -91,6 +91,20 @@ def test_a_late_older_record_replaces_the_stored_customer(warehouse, inbox, monk
     assert sorted(tuples(stored)) == [(1, "old", "Single", 2), (2, "c", "Single", 2)]
 
 
+def test_a_small_batch_writes_only_its_rows_and_old_batches_are_folded(warehouse, inbox):
+    changes = f"{jobs.LIVE_CUSTOMERS}_changes"
+    deliver(inbox, CUSTOMERS, *((number, *[None] * 6) for number in range(100)))
+    jobs.follow_customers(warehouse, str(inbox))
+    first_batch = warehouse.published(changes).partitions["0"]
+    for _ in range(3):
+        deliver(inbox, CUSTOMERS, (7, *[None] * 6))
+        jobs.follow_customers(warehouse, str(inbox), max_batches=3)
+        assert warehouse.published(changes).rows_written == 1
+    partitions = warehouse.published(changes).partitions
+    assert sorted(partitions) == ["0", "2", "3"] and partitions["0"] == first_batch
+    assert bag(warehouse.scan(jobs.LIVE_CUSTOMERS).select("records")) == {(1,): 99, (4,): 1}
+
+
 def test_a_running_query_counts_late_lines_after_a_far_off_date(spark, warehouse, inbox):
     products = frame(spark, [("P", "Packs")], "product_number string, category string")
     query = jobs.follow_daily_sales(warehouse, str(inbox), products, every="100 milliseconds")
