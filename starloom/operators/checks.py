@@ -1,6 +1,8 @@
 """Data-quality checks. A check returns what offends, so no rows means that it passed."""
 
 from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from itertools import starmap
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +85,8 @@ def measure_dependency(df: DataFrame, determinant: str, dependent: str) -> DataF
 def quality_report(checks: Mapping[str, DataFrame], profiles: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """Run a suite as one job: ``check_name``, its number of ``findings`` and whether it ``passed``.
 
-    A profile lists values for a person to judge, so it neither passes nor fails.
+    A profile lists values for a person to judge, so it neither passes nor fails. Each frame is
+    evaluated by itself; ``rule_report`` is cheaper where several checks look at one table.
     """
 
     def outcome(name: str, findings: DataFrame, passed: str) -> DataFrame:
@@ -95,3 +98,44 @@ def quality_report(checks: Mapping[str, DataFrame], profiles: Mapping[str, DataF
             *(outcome(name, values, "boolean(NULL)") for name, values in (profiles or {}).items()),
         ]
     )
+
+
+@dataclass(frozen=True)
+class Rule:
+    """What to count among the rows ``where`` a condition is true: the rows, or the ``distinct`` values of some columns.
+
+    With ``as_key`` only the values count that repeat or hold a null. A ``profile`` neither passes nor fails.
+    """
+
+    where: Column | None = None
+    distinct: Sequence[str] = ()
+    as_key: bool = False
+    profile: bool = False
+
+
+def rule_report(tables: Sequence[tuple[DataFrame, Mapping[str, Rule]]]) -> DataFrame:
+    """``quality_report`` for named rules on each of some tables, in one pass per table and two shuffles in all."""
+    rules = {name: rule for _, named in tables for name, rule in named.items()}
+
+    def sighting(name: str, rule: Rule) -> Column:
+        value = F.array(*(F.col(column).cast("string") for column in rule.distinct)).cast("array<string>")
+        seen = F.struct(F.lit(list(rules).index(name)).alias("rule"), value.alias("value"))
+        return seen if rule.where is None else F.when(rule.where, seen)
+
+    def setting(values: list) -> Column:
+        return F.lit(values)[F.col("rule")]
+
+    sightings = union_all(df.select(F.inline(F.array(*starmap(sighting, named.items())))) for df, named in tables)
+    rows, is_key = F.col("count"), setting([rule.as_key for rule in rules.values()])
+    bad_key = (rows > 1) | (F.size(F.array_compact("value")) < F.size("value"))
+    findings = F.when(F.size("value") == 0, rows).otherwise((~is_key | bad_key).cast("long"))
+    counted = sightings.where("rule IS NOT NULL").groupBy("rule", "value").count()
+    found = counted.select("rule", findings.alias("findings"))
+    every_rule = found.sparkSession.range(0, len(rules), 1, 1).selectExpr("int(id) AS rule", "0L AS findings")
+    passed = F.when(~setting([rule.profile for rule in rules.values()]), F.col("findings") == 0)
+    return (
+        union_all([found, every_rule])
+        .groupBy("rule")
+        .agg(F.sum("findings").alias("findings"))
+        .select(setting(list(rules)).alias("check_name"), "findings", passed.alias("passed"))
+    )

@@ -2,17 +2,17 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import totals
+from starloom.functions.measures import total, totals
 
 
 def cube(df: DataFrame, attributes: Sequence[str], sums: Sequence[str], distinct: Mapping[str, str]) -> DataFrame:
     """Sums and distinct counts for every subset of ``attributes``; ``distinct`` maps result to column.
 
     An attribute that is summed over is null and sets its bit in ``level``, the first attribute
-    being the highest bit.
+    being the highest bit. A counted struct with a field ``copies`` stands for that many different values.
 
     ``DataFrame.cube`` would copy each input row once per subset and per distinct count before its
     shuffle. Here rows are first reduced to one per counted value and finest cell. These are brought
@@ -32,11 +32,16 @@ def cube(df: DataFrame, attributes: Sequence[str], sums: Sequence[str], distinct
     )
     summed_over = {name: F.col("level").bitwiseAND(1 << bit) != 0 for bit, name in enumerate(reversed(attributes))}
     cell = ["level", *attributes]
+
+    def tally(column: str) -> Column:
+        weighted = "copies" in getattr(df.schema[column].dataType, "names", ())
+        return total(f"{column}.copies") if weighted else F.count(column)
+
     return (
         finest.withColumn("level", F.explode(F.lit(list(range(1 << len(attributes))))))
         .withColumns({name: F.when(~hidden, F.col(name)) for name, hidden in summed_over.items()})
         .groupBy(*counted, *cell)
         .agg(*totals(*sums))
         .groupBy(*cell)
-        .agg(*totals(*sums), *(F.count(column).alias(name) for name, column in distinct.items()))
+        .agg(*totals(*sums), *(tally(column).alias(name) for name, column in distinct.items()))
     )

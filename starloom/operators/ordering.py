@@ -43,14 +43,15 @@ def surrogate_key(df: DataFrame, order: Sequence[ColumnOrName], name: str) -> Da
 
 
 def rank_descending(df: DataFrame, by: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add 1 plus the number of rows of the same group with a greater ``value``; ties share a rank."""
-    numbered = surrogate_key(df, [*by, F.desc(value)], "_number")
-    first_of_tie = numbered.groupBy(*by, value).agg(F.min("_number").alias("_tie"))
-    first_of_group = numbered.groupBy(*by).agg(F.min("_number").alias("_first"))
-    ranks = enrich(first_of_tie, first_of_group, by, match_nulls=True).select(
-        *by, value, (F.col("_tie") - F.col("_first") + 1).alias(name)
-    )
-    return enrich(numbered.drop("_number"), ranks, [*by, value], match_nulls=True)
+    """Add 1 plus the number of rows of the same group with a greater ``value``; ties share a rank.
+
+    Only the count of each value in each group is sorted, and the rows are joined to their rank once.
+    """
+    rows = materialize(df)
+    ties = rows.groupBy(*by, value).agg(F.count("*").alias("_tied"))
+    ranks = running_totals(ties, by, [F.desc(value)], {"_so_far": "_tied"})
+    ranks = ranks.select(*by, value, F.expr("_so_far - _tied + 1").alias(name))
+    return enrich(rows, ranks, [*by, value], match_nulls=True)
 
 
 def running_totals(

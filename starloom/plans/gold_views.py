@@ -7,7 +7,16 @@ gives the same slices each time it is evaluated.
 from collections.abc import Callable, Mapping, Sequence
 
 from starloom.functions.text import UNKNOWN
-from starloom.plans.gold import CUSTOMER_KEY_ORDER, CUSTOMER_LINEAGE, FACT_COLUMNS, PRODUCT_KEY_ORDER, PRODUCT_LINEAGE
+from starloom.plans.gold import (
+    CUSTOMER,
+    CUSTOMER_KEY_ORDER,
+    CUSTOMER_LINEAGE,
+    FACT_COLUMNS,
+    PRODUCT,
+    PRODUCT_KEY_ORDER,
+    PRODUCT_LINEAGE,
+    Dimension,
+)
 from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
 
 # Slices vary in size, so a task should get several.
@@ -75,6 +84,27 @@ def _select(expressions: Mapping[str, str]) -> str:
     return "SELECT " + ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
 
 
+def _keys_for_all_lines(dimension: Dimension, qualify: Callable[[str], str], members: str) -> str:
+    """The dimension's natural and surrogate keys, and a null surrogate for each natural key that only sales have.
+
+    With it the fact is an inner join, in which adaptive execution can split a hot key on either side.
+    ``members`` selects the dimension's natural keys from silver, which spares a second numbering.
+    """
+    natural, sold = dimension.natural_key, dimension.sales_column
+    view, sales = qualify(f"gold.{dimension.table}"), qualify(f"silver.{SALES}")
+    return f"""
+        SELECT {natural}, {dimension.surrogate_key} FROM {view} WHERE {natural} IS NOT NULL
+        UNION ALL
+        SELECT {sold}, NULL
+        FROM (
+            SELECT {sold}, false AS known FROM {sales}
+            UNION ALL
+            SELECT member, member IS NOT NULL FROM ({members}) AS members (member)
+        )
+        GROUP BY {sold} HAVING NOT bool_or(known)
+    """
+
+
 def star_views(qualify: Callable[[str], str], slices: int) -> dict[str, str]:
     """Each view's query, dimensions first. ``qualify`` turns ``layer.table`` into a catalog name."""
 
@@ -97,11 +127,14 @@ def star_views(qualify: Callable[[str], str], slices: int) -> dict[str, str]:
         FROM (SELECT * FROM {silver(PRODUCTS)} WHERE prd_end_dt IS NULL)
         LEFT JOIN {silver(CATEGORIES)} ON id = cat_id
     """
+    current_numbers = f"SELECT prd_key FROM {silver(PRODUCTS)} WHERE prd_end_dt IS NULL"
+    product_keys = _keys_for_all_lines(PRODUCT, qualify, current_numbers)
+    customer_keys = _keys_for_all_lines(CUSTOMER, qualify, f"SELECT cst_id FROM {silver(CUSTOMERS)}")
     fact = f"""
         {_select(FACT_COLUMNS)}
         FROM {silver(SALES)}
-        LEFT JOIN {qualify("gold.dim_products")} ON product_number = sls_prd_key
-        LEFT JOIN {qualify("gold.dim_customers")} ON customer_id = sls_cust_id
+        JOIN ({product_keys}) ON product_number <=> sls_prd_key
+        JOIN ({customer_keys}) ON customer_id <=> sls_cust_id
     """
     return {
         "dim_customers": numbered_sql(

@@ -3,16 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starloom.functions.measures import total
-from starloom.operators.checks import (
-    check_amounts,
-    check_key,
-    check_order,
-    check_range,
-    check_trimmed,
-    distinct_values,
-    quality_report,
-)
+from starloom.functions.columns import any_of
+from starloom.functions.measures import total, total_if
+from starloom.functions.predicates import amounts_disagree, has_outer_spaces, out_of_order, out_of_range
+from starloom.operators.checks import Rule, distinct_values, rule_report
 from starloom.operators.rows import labelled, union_all
 from starloom.plans.gold import DIMENSIONS, Dimension
 from starloom.plans.layers import Layers, Source, open_layers, output_warehouse
@@ -29,22 +23,27 @@ def silver_suite(layers: Layers) -> DataFrame:
 
     Order dates and amounts are checked on the raw lines, since cleaning hides what was wrong.
     """
-    silver = {table: layers.silver(table) for table in SILVER}
-    raw_sales = layers.bronze(SALES)
-    odd_births = check_range(silver[DEMOGRAPHICS], "bdate", EARLIEST_BIRTHDATE, layers.as_of.date())
-    checks = {
-        "customer_id": check_key(silver[CUSTOMERS], "cst_id"),
-        "product_id": check_key(silver[PRODUCTS], "prd_id"),
-        **{name: check_trimmed(silver[table], columns) for name, (table, columns) in TRIMMED_COLUMNS.items()},
-        "product_cost": check_range(silver[PRODUCTS], "prd_cost", low=0, flag_null=True),
-        "product_period": check_order(silver[PRODUCTS], "prd_start_dt", ["prd_end_dt"]),
-        "ship_date": check_order(silver[SALES], "sls_order_dt", ["sls_ship_dt"]),
-        "birthdate": distinct_values(odd_births, ["bdate"]),
-        "order_date": check_range(raw_sales, "sls_order_dt", *SALES_DATE_RANGE),
-        "amounts": check_amounts(raw_sales, *SALES_FIGURES),
+    odd_birth = out_of_range("bdate", EARLIEST_BIRTHDATE, layers.as_of.date())
+    rules = {table: {} for table in SILVER} | {
+        CUSTOMERS: {"customer_id": Rule(distinct=["cst_id"], as_key=True)},
+        PRODUCTS: {
+            "product_id": Rule(distinct=["prd_id"], as_key=True),
+            "product_cost": Rule(out_of_range("prd_cost", low=0, flag_null=True)),
+            "product_period": Rule(out_of_order("prd_start_dt", ["prd_end_dt"])),
+        },
+        SALES: {"ship_date": Rule(out_of_order("sls_order_dt", ["sls_ship_dt"]))},
+        DEMOGRAPHICS: {"birthdate": Rule(odd_birth, ["bdate"])},
     }
-    profiles = {name: distinct_values(silver[table], columns) for name, (table, columns) in CODED_COLUMNS.items()}
-    return quality_report(checks, profiles)
+    for name, (table, columns) in TRIMMED_COLUMNS.items():
+        rules[table][name] = Rule(any_of(map(has_outer_spaces, columns)))
+    for name, (table, columns) in CODED_COLUMNS.items():
+        rules[table][name] = Rule(distinct=columns, profile=True)
+    on_raw_sales = {
+        "order_date": Rule(out_of_range("sls_order_dt", *SALES_DATE_RANGE)),
+        "amounts": Rule(amounts_disagree(*SALES_FIGURES), SALES_FIGURES),
+    }
+    on_silver = [(layers.silver(table), named) for table, named in rules.items()]
+    return rule_report([*on_silver, (layers.bronze(SALES), on_raw_sales)])
 
 
 def _repeated_values(layers: Layers, dimension: Dimension, column: str) -> DataFrame:
@@ -58,16 +57,17 @@ def _repeated_values(layers: Layers, dimension: Dimension, column: str) -> DataF
 def gold_suite(layers: Layers) -> DataFrame:
     """Eight checks of the star: unique keys, linked facts, and no more fact rows than sales lines.
 
-    The four checks of the fact share one pass over it.
+    The four checks of the fact share one pass over it, in which a line is weighed by its copies.
     """
     sales_lines = layers.silver(SALES).select(F.count("*")).scalar()
+    no_customer, no_product = ~F.col("has_customer_key"), ~F.col("has_product_key")
     fact_checks = (
-        layers.linked_fact()
-        .selectExpr(
-            "count(*) AS rows_checked",
-            "count_if(NOT has_customer_key) AS no_customer",
-            "count_if(NOT has_product_key) AS no_product",
-            "count_if(NOT has_customer_key OR NOT has_product_key) AS orphans",
+        layers.link_counts()
+        .agg(
+            total("lines").alias("rows_checked"),
+            total_if(no_customer, "lines").alias("no_customer"),
+            total_if(no_product, "lines").alias("no_product"),
+            total_if(no_customer | no_product, "lines").alias("orphans"),
         )
         .withColumn("extra_rows", F.col("rows_checked") - sales_lines)
         .unpivot("rows_checked", None, "check_name", "violations")

@@ -15,7 +15,7 @@ from starloom.operators.quantiles import distribution, quantile
 from starloom.operators.rows import drop_null_keys
 from starloom.plans.gold import CUSTOMER
 from starloom.plans.layers import Source, open_layers
-from starloom.reports.members import member_totals
+from starloom.reports.members import lines_by_buyers, member_totals
 from starloom.schemas import SALES
 from starloom.sources.staging import materialize
 
@@ -132,9 +132,8 @@ def customer_order_history(spark: SparkSession, source: Source, dormant_days: in
 def sales_by_demographics(spark: SparkSession, source: Source) -> DataFrame:
     """Revenue by the buyer's age at purchase, gender and marital status, split by product line."""
     lines = (
-        open_layers(spark, source)
-        .weighted_fact("customer_key", "birthdate", "gender", "marital_status", "product_line")
-        .where("customer_key IS NOT NULL")
+        lines_by_buyers(open_layers(spark, source), "birthdate", "gender", "marital_status", "product_line")
+        .where("buyers IS NOT NULL")
         .withColumn("age", completed_years("birthdate", "order_date"))
     )
     bands = [F.when(F.col("age") >= lowest, band) for band, lowest in AGE_BANDS.items()]
@@ -143,6 +142,9 @@ def sales_by_demographics(spark: SparkSession, source: Source) -> DataFrame:
         total_if(fill_default("product_line", UNKNOWN) == line, "sales_amount").alias(name)
         for line, name in PRODUCT_LINE_COLUMNS.items()
     ]
-    return lines.groupBy(age_band, "gender", "marital_status").agg(
-        F.count_distinct("customer_key").alias("customers"), *totals("sales_amount"), *per_product_line
+    return (
+        lines.groupBy(age_band, "gender", "marital_status", "buyers")
+        .agg(*totals("sales_amount"), *per_product_line)
+        .groupBy("age_band", "gender", "marital_status")
+        .agg(total("buyers.copies").alias("customers"), *totals("sales_amount", *PRODUCT_LINE_COLUMNS.values()))
     )

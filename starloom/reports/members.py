@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import fill_default
 from starloom.functions.measures import total, totals
-from starloom.operators.joins import enrich
+from starloom.operators.joins import enrich, salted_lookup
 from starloom.operators.rows import union_all
-from starloom.plans.gold import Dimension, other_dimension
+from starloom.plans.gold import ADDITIVE_MEASURES, CUSTOMER, Dimension, other_dimension
 from starloom.plans.layers import Layers
 from starloom.session import in_parallel
 from starloom.sources.staging import materialize
@@ -17,6 +17,19 @@ from starloom.sources.staging import materialize
 _SUMS = ("sales_amount", "quantity")
 
 
+def lines_by_buyers(layers: Layers, *attributes: str) -> DataFrame:
+    """``weighted_fact`` with ``buyers``, by which a report counts customer keys without a row for each.
+
+    A value of ``buyers`` stands for the ``copies`` rows of one customer that agree on the attributes.
+    It is null for a line without a customer.
+    """
+    lines, members = layers.fact_apart_from(CUSTOMER, *attributes)
+    alike = materialize(members.groupBy(*members.columns).agg(F.count("*").alias("copies")))
+    scaled = {name: F.col(name) * fill_default("copies", 1) for name in ADDITIVE_MEASURES}
+    buyers = F.when(F.isnotnull("copies"), F.struct(*alike.columns))
+    return lines.transform(salted_lookup(alike, CUSTOMER.name)).withColumns({**scaled, "buyers": buyers})
+
+
 def member_totals(layers: Layers, dimension: Dimension, *attributes: str) -> DataFrame:
     """The ``attributes`` of every dimension row, with the totals, orders and first and last order date of its facts.
 

@@ -14,6 +14,7 @@ from starloom.operators.rows import labelled, project
 from starloom.plans.gold import ADDITIVE_MEASURES, CUSTOMER, PRODUCT, SALES_LINEAGE
 from starloom.plans.layers import Source, open_layers
 from starloom.plans.silver import SALES_DATES
+from starloom.reports.members import lines_by_buyers
 from starloom.schemas import SALES
 
 # The backlog has a balance for each state in each unit.
@@ -67,13 +68,13 @@ def sales_cube(spark: SparkSession, source: Source) -> DataFrame:
 
     ``level`` adds 4 if years are summed over, 2 if countries are and 1 if categories are.
     """
-    fact = open_layers(spark, source).weighted_fact("customer_key", "country", "category")
+    fact = lines_by_buyers(open_layers(spark, source), "country", "category")
     attributes = ["order_year", "country", "category"]
     return cube(
         fact.withColumn("order_year", F.year("order_date")),
         attributes,
         sums=ADDITIVE_MEASURES,
-        distinct={"orders": "order_number", "customers": "customer_key"},
+        distinct={"orders": "order_number", "customers": "buyers"},
     ).select("level", *attributes, "lines", "orders", "customers", "quantity", "sales_amount")
 
 

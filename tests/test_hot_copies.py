@@ -19,6 +19,7 @@ EXPECTED = {
     "daily_sales_moving_average": {"year_to_date": 6 * FACT_ROWS},
     "sales_trends": {"sales_amount": 6 * FACT_ROWS, "customers": COPIES},
     "reconcile_layers": {"silver_rows": COPIES, "gold_rows": FACT_ROWS, "balanced": False},
+    "sales_by_demographics": {"customers": COPIES, "mountain_sales": 6 * FACT_ROWS},
 }
 
 
@@ -38,3 +39,9 @@ def copied_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
 def test_a_report_counts_the_copies_without_building_them(spark, copied_dir, name):
     expected = EXPECTED[name]
     assert tuples(JOBS[name](spark, copied_dir).select(*expected)) == [tuple(expected.values())]
+
+
+def test_the_cube_and_the_gold_checks_count_them_too(spark, copied_dir):
+    assert tuples(JOBS["sales_cube"](spark, copied_dir).select("lines", "customers")) == [(FACT_ROWS, COPIES)] * 8
+    failed = JOBS["gold_quality_report"](spark, copied_dir).where("NOT passed").select("check_name", "violations")
+    assert dict(tuples(failed)) == {"customer_id": 1, "extra_rows": FACT_ROWS - COPIES}

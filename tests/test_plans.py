@@ -5,11 +5,13 @@ import re
 import pytest
 
 from starloom.jobs import JOBS
+from starloom.loads.full import publish_star_views, refresh_silver
 from starloom.plain_sql import statement
 from starloom.plans.catalog import data_catalog
 from starloom.plans.layers import Layers
-from starloom.schemas import GOLD, SALES
-from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, run_sql, settings
+from starloom.quality.suites import silver_suite
+from starloom.schemas import CUSTOMERS, GOLD, LOCATIONS, SALES, SILVER
+from tests.support import AS_IF_LARGE, assert_same_rows, plan_of, run_sql, settings, tuples, write_inputs
 
 
 @pytest.mark.parametrize("name", ["silver_sales", "silver_demographics", "silver_locations", "check_ship_before_order"])
@@ -34,6 +36,29 @@ def test_no_dimension_is_broadcast_unless_spark_finds_it_small(spark, dirty_dir)
         assert_same_rows(result, run_sql(dirty_dir, statement("fact_sales")))
 
 
+def test_the_silver_suite_reads_each_table_once(spark, dirty_dir):
+    # Sales are checked both raw and cleaned.
+    assert plan_of(silver_suite(Layers.from_folder(spark, dirty_dir))).count("FileScan") == len(SILVER) + 1
+
+
+def test_the_fact_view_spreads_a_key_that_is_hot_in_a_dimension(spark, tmp_path, warehouse):
+    tables = {
+        CUSTOMERS: [(number, f"KN{number}", *[None] * 5) for number in range(50)],
+        LOCATIONS: [("KN1", "DE")] * 40_000,
+        SALES: [("SO", "P", number, *[None] * 6) for number in range(60)],
+    }
+    splitting = {
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
+    }
+    with settings(spark, AS_IF_LARGE | splitting):
+        refresh_silver(warehouse, Layers.from_folder(spark, write_inputs(tmp_path / "inputs", tables)))
+        publish_star_views(warehouse)
+        keys = warehouse.scan("gold.fact_sales").selectExpr("spark_partition_id() AS task", "customer_key")
+        per_task = [rows for _, rows in tuples(keys.groupBy("task").agg({"customer_key": "count"}))]
+    assert max(per_task) < sum(per_task) / 2
+
+
 def test_filters_and_columns_reach_the_scan(spark, dirty_dir):
     lines = Layers.from_folder(spark, dirty_dir).silver(SALES).where("sls_cust_id = 7").select("sls_order_dt")
     with settings(spark, {"spark.sql.maxMetadataStringLength": 1000}):
