@@ -26,6 +26,7 @@ from starloom.sources.staging import materialize
 _WORD = r"[\p{L}\p{M}\p{N}]+"
 # Signature values beyond those that may be missed. With two, one stock phrase makes no candidate.
 _REQUIRED_HITS = 2
+_NARROW_BYTES = 64
 
 
 def find_contamination(
@@ -80,7 +81,8 @@ def _leaks(docs: DataFrame, items: DataFrame, threshold: float, width: int, id_c
             F.min("needed").alias("needed"),
             F.max(F.array_max("signature")).alias("ceiling"),
             F.sum(F.size("signature")).alias("hashes"),
-            F.sum("size").alias("shingles"),
+            # Long words make wide rows, each of which counts as several.
+            F.sum(F.greatest("size", F.octet_length(F.array_join("shingles", "")) / _NARROW_BYTES)).alias("shingles"),
         )
         .collect()
     )

@@ -61,11 +61,11 @@ def _multikey_quicksort(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray,
 def _order_by_blind_tries(tails: np.ndarray, starts: np.ndarray, ranks: np.ndarray) -> None:
     """Refine ``ranks`` in place, with one blind trie for each group of equal rank.
 
-    A blind trie knows only the offsets at which it branches and the byte on each branch. In a round,
+    A blind trie knows only the offsets at which it branches and the byte on each branch. In each step,
     every open subtree takes one member as its leaf. Each other member has reached that leaf by
     branch bytes alone, is compared with it once, and branches off at the first difference. Walking
     the branches from left to right gives the order, and a branch with several members is a subtree
-    of the next round. Members that equal the leaf stay in it.
+    of the next step. Members that equal the leaf stay in it.
     """
     width = tails.shape[1]
     members = (np.bincount(ranks)[ranks] > 1).nonzero()[0]
