@@ -20,6 +20,8 @@ UNDETERMINED = "und"
 NGRAMS = CharNgrams(shortest=1, longest=3, bits=18)
 # Each sampled text also gives one snippet of each of these lengths, so that short texts are learned too.
 SNIPPET_CHARS = (12, 40)
+# And it is shown once with a quotation from any other, this long in proportion, so that the main language wins.
+QUOTED_SHARE = 0.4
 # Of each language's sampled texts, one in so many is kept back for the temperature.
 CALIBRATION_EVERY = 5
 
@@ -138,8 +140,10 @@ def train_language_model(
     for _, language, content in sorted(sample):
         taken[language] += 1
         part = fitting if taken[language] % CALIBRATION_EVERY else calibrating
-        for text in _with_snippets(content.decode(errors="replace"), random):
-            part.append((tf_idf(text, idf), languages.index(language)))
+        other = sample[random.integers(len(sample))][-1]
+        for text in _variants(content.decode(errors="replace"), other.decode(errors="replace"), random):
+            features, values = tf_idf(text, idf)
+            part.append(((features.astype(np.int32), values), languages.index(language)))
 
     used, weights = (optimiser or Ftrl()).fit(fitting, len(languages))
     row_of, weights = np.zeros(NGRAMS.size, np.int32), np.pad(weights, ((1, 0), (0, 0)))
@@ -149,9 +153,10 @@ def train_language_model(
     return LanguageModel(languages, idf, row_of, weights, temperature)
 
 
-def _with_snippets(text: str, random: np.random.Generator) -> list[str]:
+def _variants(text: str, other: str, random: np.random.Generator) -> list[str]:
     places = ((random.integers(len(text) - chars), chars) for chars in SNIPPET_CHARS if chars < len(text))
-    return [text, *(text[start : start + chars] for start, chars in places)]
+    quoting = f"{text} {other[: int(QUOTED_SHARE * len(text))]}"
+    return [text, quoting, *(text[start : start + chars] for start, chars in places)]
 
 
 def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str = "text") -> DataFrame:

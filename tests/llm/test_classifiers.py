@@ -126,6 +126,8 @@ def test_languages_of_held_out_texts_and_odd_rows(spark):
     assert np.count_nonzero(model.row_of) < np.count_nonzero(model.idf < model.idf.max())
     held_out = identify_language(docs.where("doc_id >= 400"), model)
     assert held_out.where("lang_pred = lang AND score > 0.5").count() >= 198
+    quoting = documents(spark, [(n, f"{prose(random, 200)} {prose(random, 40, 'cc')}") for n in range(10)])
+    assert set(tuples(identify_language(quoting, model).select("lang_pred"))) == {("aa",)}
 
     odd = with_clashing_columns(documents(spark, odd_rows()))
     found = bag(identify_language(odd, model).where("doc_id != 5").selectExpr("doc_id", "lang_pred", "round(score)"))
