@@ -5,6 +5,7 @@ import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 from uuid import uuid4
 
 import pyarrow as pa
@@ -18,6 +19,7 @@ from starloom.sources.staging import materialize_measured, new_folder
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "starloom-workers.zip"
+_shipping = Lock()
 
 # Narrow rows up to this number are broadcast: some tens of megabytes.
 BROADCAST_ROWS = 1_000_000
@@ -25,17 +27,20 @@ BROADCAST_ROWS = 1_000_000
 
 def ship_library(spark: SparkSession) -> None:
     """Make the library importable in the application's Python workers, even where it is not installed."""
-    context = spark.sparkContext
-    if not _PACKAGE.is_dir() or any(path.endswith(_ARCHIVE) for path in context.listFiles):
-        return
+    with _shipping:
+        if _PACKAGE.is_dir() and not any(path.endswith(_ARCHIVE) for path in spark.sparkContext.listFiles):
+            folder = new_folder(spark, "code")
+            files = Files(spark, folder)
+            files.create(folder, _ARCHIVE, _zipped_library())
+            spark.sparkContext.addPyFile(files.qualified(f"{folder}/{_ARCHIVE}"))
+
+
+def _zipped_library() -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in _PACKAGE.rglob("*.py"):
             archive.writestr(module.relative_to(_PACKAGE.parent).as_posix(), module.read_bytes())
-    folder = new_folder(spark, "code")
-    files = Files(spark, folder)
-    files.create(folder, _ARCHIVE, content.getvalue())
-    context.addPyFile(files.qualified(f"{folder}/{_ARCHIVE}"))
+    return content.getvalue()
 
 
 def text_of(column: str) -> Column:
