@@ -9,7 +9,7 @@ One suffix array of a whole corpus fits nowhere, so it is built in buckets that
    bytes of most stretches never move.
 3. Each remaining bucket is sorted deep-shallow. Suffixes that tie to ``length`` bytes are the repeats.
 4. A crowded bucket is sorted in parts. Each part passes one suffix for each distinct string on to
-   another round, whose longer anchors spread them over new buckets.
+   another level, whose longer anchors spread them over new buckets.
 
 Hashes only choose buckets. Bytes decide what is equal, so the result is exact.
 """
@@ -43,15 +43,15 @@ def remove_repeats(
     id_col: str = "doc_id",
     text_col: str = "text",
     whole_characters: bool = False,
-    bucket_suffixes: int = 1 << 16,
+    bucket_bytes: int = 1 << 15,
 ) -> DataFrame:
     """Cut out every byte that lies in a string of ``length`` bytes which also starts somewhere else.
 
     Adds ``spans``, the maximal removed runs as ``start`` and exclusive ``end`` in the UTF-8 text, and
     ``kept``, the remaining bytes. All occurrences go, the first too; they may overlap or lie in the same
     document, but never cross documents. With ``whole_characters`` a run also takes the rest of any
-    character that it cuts, so ``kept`` is valid text. ``bucket_suffixes`` is about the most that a task
-    sorts together; it does not change the result.
+    character that it cuts, so ``kept`` is valid text. ``bucket_bytes`` is about the most of one bucket
+    that is sorted together; it does not change the result.
 
     A null text is empty, and a text shorter than ``length`` stays whole. Ids may be null or repeat. Each
     row counts as an occurrence, so repeated rows erase one another.
@@ -62,7 +62,8 @@ def remove_repeats(
     texts = docs.select(key.alias("key"), F.lit(0).cast("long").alias("base"), text.alias("text"))
     found = scratch_name()
     with releasing_shuffles(spark):
-        spans = _repeated_spans(texts, length, bucket_suffixes)
+        # A part must hold several suffixes, or passing one on from each would never thin a bucket out.
+        spans = _repeated_spans(texts, length, max(bucket_bytes, 16 * length))
         by_document = materialize(spans.groupBy("key").agg(F.flatten(F.collect_list(F.array("start", "end")))))
 
     cut = per_row(
@@ -75,10 +76,10 @@ def remove_repeats(
     return marked.withColumns({"spans": F.col(found).spans, "kept": F.coalesce(F.col(found).kept, text)}).drop(found)
 
 
-def _repeated_spans(texts: DataFrame, length: int, bucket_suffixes: int) -> DataFrame:
+def _repeated_spans(texts: DataFrame, length: int, bucket_bytes: int) -> DataFrame:
     """``key``, ``start`` and ``end`` of byte ranges, which may overlap, that together cover all repeats."""
     key = f"key {texts.schema['key'].dataType.simpleString()}"
-    slack, rounds = 2 * length // 3, []
+    slack, levels = 2 * length // 3, []
     for seed in count():
         stretches = materialize(
             texts.mapInArrow(
@@ -86,7 +87,7 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_suffixes: int) -> Data
                 f"{key}, base long, bucket long, start int, suffixes int, recurs boolean",
             )
         )
-        wanted, most = _in_shared_buckets(stretches, bucket_suffixes)
+        wanted, most = _in_shared_buckets(stretches, length, bucket_bytes)
         if most["copies"] > 1:
             texts = texts.dropDuplicates(["key", "base"])
         filled = texts.join(wanted, ["key", "base"]).mapInArrow(
@@ -100,18 +101,18 @@ def _repeated_spans(texts: DataFrame, length: int, bucket_suffixes: int) -> Data
                 partial(_sort_buckets, length=length), f"{key}, start long, end long, text binary"
             )
         )
-        rounds.append(outcome.where("text IS NULL").drop("text"))
+        levels.append(outcome.where("text IS NULL").drop("text"))
         if most["parts"] <= 1:
-            return union_all(rounds)
+            return union_all(levels)
         texts = outcome.where("text IS NOT NULL").selectExpr("key", "start AS base", "text")
         slack //= 8
 
 
-def _in_shared_buckets(stretches: DataFrame, bucket_suffixes: int) -> tuple[DataFrame, dict]:
+def _in_shared_buckets(stretches: DataFrame, length: int, bucket_bytes: int) -> tuple[DataFrame, dict]:
     """Per text, the stretches whose anchor occurs again; and the most ``parts`` of a bucket and ``copies`` of a row."""
     buckets = stretches.groupBy("bucket").agg(
         F.sum(F.col("recurs").cast("int") + 1).alias("anchors"),
-        F.ceil(F.sum("suffixes") / bucket_suffixes).alias("parts"),
+        F.ceil(F.sum(F.col("suffixes") + length - 1) / bucket_bytes).alias("parts"),
     )
     shared = enrich(stretches, buckets.where("anchors > 1").drop("anchors"), "bucket", "inner")
     per_text = shared.groupBy("key", "base").agg(
@@ -183,7 +184,7 @@ def _sort_buckets(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[pa
 
 
 def _find_repeats(stretches: pa.RecordBatch, length: int) -> Iterator[pa.RecordBatch]:
-    """The repeated ranges of some whole buckets, without ``text``, and then those for the next round, with it."""
+    """The repeated ranges of some whole buckets, without ``text``, and then those for the next level, with it."""
     encoded = stretches["text"].dictionary_encode()
     distinct, text_of_row = encoded.dictionary, encoded.indices.to_numpy()
     first_row = np.unique(text_of_row, return_index=True)[1]
