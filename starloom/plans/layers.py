@@ -13,6 +13,7 @@ from threading import Lock
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starloom.functions.columns import fill_default
 from starloom.operators.joins import Lookup, enrich, flag_links, salted_lookup, weighted_lookup
 from starloom.operators.rows import project
 from starloom.plans import gold
@@ -81,17 +82,14 @@ class Layers:
 
     def link_counts(self) -> DataFrame:
         """The flags of ``linked_fact``, on rows that each stand for ``lines`` of its rows."""
-        lookups = (
-            partial(
-                weighted_lookup,
-                self.members(each, each.surrogate_key).selectExpr(each.name, f"true AS has_{each.surrogate_key}"),
-                each.name,
-                ["lines"],
-            )
-            for each in DIMENSIONS
-        )
-        add_product, add_customer = in_parallel(self.spark, *lookups)
-        return self._counted_lines().transform(add_product).transform(add_customer).fillna(False)
+        lines = self._counted_lines()
+        members = in_parallel(self.spark, *(partial(self.members, each, each.surrogate_key) for each in DIMENSIONS))
+        for dimension, rows in zip(DIMENSIONS, members, strict=True):
+            copies = rows.groupBy(dimension.name).agg(F.count(dimension.surrogate_key).alias("copies"))
+            found = {f"has_{dimension.surrogate_key}": F.isnotnull("copies")}
+            weighed = {"lines": F.col("lines") * fill_default("copies", 1)}
+            lines = enrich(lines, copies, dimension.name).withColumns(found | weighed).drop("copies")
+        return lines
 
     def fact_with(self, *attributes: str) -> DataFrame:
         """The fact's rows and measures, with the named columns of the two dimensions.
