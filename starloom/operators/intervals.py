@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import ColumnOrName, differs
 from starloom.functions.dates import truncate_to_date
 from starloom.operators.joins import enrich
+from starloom.operators.rows import union_all
+from starloom.operators.sketches import HOT_KEY_ROWS, hot_values
 from starloom.sources.staging import materialize
 
-# Tasks over which the versions that share a key and a day are spread.
+# Tasks over which the versions that share a hot key and a day are spread.
 _PIECES_PER_DAY = 256
 # Versions that a row is compared with, on average, when its version is looked up.
 _VERSIONS_PER_BUCKET = 16
@@ -21,23 +23,36 @@ def current_versions(df: DataFrame, end: str) -> DataFrame:
     return df.where(F.isnull(end))
 
 
-def close_intervals(df: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+def close_intervals(
+    df: DataFrame, keys: Sequence[str], start: str, end: str, hot_rows: int = HOT_KEY_ROWS
+) -> DataFrame:
     """Set ``end`` to the day before the key's next version starts; null if none is dated.
 
     Versions are ordered by ``start`` and then by the remaining columns, nulls first. Null keys form
-    one group. No task sorts a whole group: the versions of a day are split into pieces by input
-    partition, and all but a piece's last are plainly followed on the same day. Only that one goes
-    on to meet the rest of its key, so a task holds at most ``_PIECES_PER_DAY`` rows per calendar day.
+    one group. A row is shuffled once, unless a sketch finds that its key has ``hot_rows`` versions. Those
+    are thinned out first, so that a task holds at most ``_PIECES_PER_DAY`` of them per calendar day.
     """
     order = [start, *(column for column in df.columns if column not in (*keys, start, end))]
-    dealt = df.withColumns({"_day": truncate_to_date(start), "_piece": F.spark_partition_id() % _PIECES_PER_DAY})
-
-    followed = F.lead("_piece").over(Window.partitionBy(*keys, "_day", "_piece").orderBy(*order)).isNotNull()
-    settled = dealt.withColumn("_settled_in", F.when(followed, F.xxhash64("_day", "_piece")))
+    dated = df.withColumns(
+        {"_key": F.xxhash64(*keys), "_day": truncate_to_date(start), "_settled_in": F.lit(None).cast("bigint")}
+    )
+    if hot_keys := hot_values(dated, "_key", hot_rows):
+        hot = F.col("_key").isin(hot_keys)
+        dated = union_all([dated.where(~hot), _settle_within_days(dated.where(hot), keys, order)])
 
     next_open_day = F.lead("_day").over(Window.partitionBy(*keys, "_settled_in").orderBy(*order))
     next_day = F.when(F.isnull("_settled_in"), next_open_day).otherwise(F.col("_day"))
-    return settled.withColumn(end, F.date_sub(next_day, 1)).drop("_day", "_piece", "_settled_in")
+    return dated.withColumn(end, F.date_sub(next_day, 1)).drop("_key", "_day", "_settled_in")
+
+
+def _settle_within_days(versions: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """Split the versions of a day into pieces by input partition, and name in ``_settled_in`` the piece of most.
+
+    All but a piece's last are plainly followed on the same day. Only that one must meet the rest of its key.
+    """
+    dealt = versions.withColumn("_piece", F.spark_partition_id() % _PIECES_PER_DAY)
+    followed = F.lead("_piece").over(Window.partitionBy(*keys, "_day", "_piece").orderBy(*order)).isNotNull()
+    return dealt.withColumn("_settled_in", F.when(followed, F.xxhash64("_day", "_piece"))).drop("_piece")
 
 
 def track_changes(states: DataFrame, key: str, day: str) -> DataFrame:

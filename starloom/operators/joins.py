@@ -19,18 +19,13 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import all_of, fill_default
 from starloom.operators.rows import shuffle_partitions
-from starloom.operators.sketches import commonest_values
-from starloom.session import fits_broadcast
+from starloom.operators.sketches import HOT_KEY_ROWS, hot_values
 from starloom.sources.staging import materialize
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 # A prepared left join, to be applied with ``DataFrame.transform``.
 Lookup = Callable[[DataFrame], DataFrame]
 
-# A lookup key is salted from this many rows on. No more than ``MAX_HOT_KEYS`` keys can each hold 0.5%.
-HOT_KEY_ROWS = 50_000
-MAX_HOT_KEYS = 200
-
 
 def _key_pairs(on: JoinKeys) -> dict[str, str]:
     if isinstance(on, Mapping):
@@ -83,8 +78,7 @@ def salted_lookup(lookup: DataFrame, on: str | Mapping[str, str], hot_rows: int
     hot key are then dealt over all shuffle partitions, and a row that looks the key up visits each.
     """
     ((ours, theirs),) = _key_pairs(on).items()
-    leaders = [] if fits_broadcast(lookup) else commonest_values(lookup, theirs, MAX_HOT_KEYS).collect()
-    hot_keys = [leader.value for leader in leaders if leader.estimated_rows >= hot_rows]
+    hot_keys = hot_values(lookup, theirs, hot_rows)
     if not hot_keys:
         return partial(enrich, lookup=lookup, on=on)
 

@@ -3,6 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starloom.session import fits_broadcast
+
+# A key is hot from this many rows on. No more than ``MAX_HOT_KEYS`` keys can each hold 0.5%.
+HOT_KEY_ROWS = 50_000
+MAX_HOT_KEYS = 200
 # With this many counters a value's count is off by less than 0.1% of all rows.
 _COUNTERS = 4096
 
@@ -12,3 +17,9 @@ def commonest_values(df: DataFrame, column: str, limit: int) -> DataFrame:
     leaders = F.call_function("approx_top_k", F.col(column), F.lit(limit), F.lit(_COUNTERS))
     summary = df.where(F.isnotnull(column)).agg(leaders.alias("leaders"), F.count("*").alias("total_rows"))
     return summary.select(F.inline("leaders").alias("value", "estimated_rows"), "total_rows")
+
+
+def hot_values(df: DataFrame, column: str, hot_rows: int = HOT_KEY_ROWS) -> list:
+    """The values with ``hot_rows`` rows or more, sketched now. A frame that fits a broadcast is not read for them."""
+    leaders = [] if fits_broadcast(df) else commonest_values(df, column, MAX_HOT_KEYS).collect()
+    return [leader.value for leader in leaders if leader.estimated_rows >= hot_rows]

@@ -5,10 +5,12 @@ from datetime import date, datetime, timedelta
 from itertools import pairwise
 from random import Random
 
+import pytest
+
 from starloom.operators.intervals import as_of_join, close_intervals, current_versions
 from starloom.plans.silver import clean_products
 from starloom.schemas import BRONZE, PRODUCTS
-from tests.support import bag, frame, nulls_first, tuples
+from tests.support import AS_IF_LARGE, bag, frame, largest_partition_share, nulls_first, plan_of, settings, tuples
 
 
 def test_product_periods_are_rebuilt_per_composite_key(spark):
@@ -31,7 +33,8 @@ def test_product_periods_are_rebuilt_per_composite_key(spark):
     assert sorted(row[0] for row in tuples(current_versions(cleaned, "prd_end_dt"))) == [2, 4, 5, 6, 8, 9]
 
 
-def test_a_long_history_with_ties_and_copies_is_closed_like_a_sorted_one(spark):
+@pytest.mark.parametrize("hot_rows", [1, 1000, 10_000])
+def test_a_long_history_with_ties_and_copies_is_closed_like_a_sorted_one(spark, hot_rows):
     random = Random(3)
     starts = [None, *(datetime(2020, 1, day, hour) for day in (1, 2, 9) for hour in (0, 5, 23))]
     keys = ["hot"] * 8 + ["cold", None]
@@ -43,6 +46,19 @@ def test_a_long_history_with_ties_and_copies_is_closed_like_a_sorted_one(spark):
             expected[(*row, next_start and next_start.date() - timedelta(1))] += 1
     versions = frame(spark, rows, "key string, start timestamp_ntz, number int").repartition(5)
     assert bag(close_intervals(versions, ["key"], "start", "end")) == expected
+    with settings(spark, AS_IF_LARGE):
+        assert bag(close_intervals(versions, ["key"], "start", "end", hot_rows)) == expected
+
+
+@pytest.mark.parametrize("hot_key", ["-1", "NULL"])
+def test_versions_are_shuffled_once_but_a_hot_key_is_spread_over_tasks(spark, hot_key):
+    key = f"if(id % 3 = 0, id, {hot_key}) AS key"
+    versions = spark.range(0, 9000, 1, 32).selectExpr(key, "DATE'2020-01-01' + int(id % 4) AS start")
+    with settings(spark, AS_IF_LARGE):
+        ordinary = close_intervals(versions.where("key >= 0"), ["key"], "start", "end", hot_rows=1000)
+        assert plan_of(ordinary).count("Exchange") == 1
+        closed = close_intervals(versions, ["key"], "start", "end", hot_rows=1000)
+        assert largest_partition_share(closed.dropna(subset="end")) < 0.4
 
 
 def test_each_row_gets_the_version_that_started_last(spark):
