@@ -1,6 +1,7 @@
 """DataFrame plumbing that the corpus operators share."""
 
 import io
+import json
 import zipfile
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
@@ -12,13 +13,14 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
-from pyspark.sql.types import DataType
+from pyspark.sql.types import DataType, StructType
 
 from starloom.sources.files import Files
 from starloom.sources.staging import materialize_measured, new_folder
 
 _PACKAGE = Path(__file__).parents[1]
 _ARCHIVE = "starloom-workers.zip"
+_FINISHED = "finished.json"
 _shipping = Lock()
 
 # Narrow rows up to this number are broadcast: some tens of megabytes.
@@ -89,6 +91,24 @@ def counted(df: DataFrame) -> tuple[DataFrame, int]:
     return stored, measured["rows"]
 
 
+def stored_once(spark: SparkSession, folder: str, source: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The rows that ``compute`` makes of ``source``, read from ``folder``. It is called only if they are not there yet.
+
+    Each attempt writes Parquet to a folder of its own and is noted once it is whole, so one that broke off is
+    neither read nor overwritten. A folder that was filled from another source is refused.
+    """
+    files, finished = Files(spark, folder), f"{folder}/{_FINISHED}"
+    if not files.exists(finished):
+        rows, attempt = compute(), uuid4().hex
+        rows.write.parquet(f"{folder}/{attempt}")
+        note = {"source": source, "attempt": attempt, "schema": rows.schema.jsonValue()}
+        files.create_text(folder, _FINISHED, json.dumps(note))
+    note = json.loads(files.read_text(finished))
+    if note["source"] != source:
+        raise ValueError(f"{folder} holds rows made from {note['source']}, not from {source}.")
+    return spark.read.schema(StructType.fromJson(note["schema"])).parquet(f"{folder}/{note['attempt']}")
+
+
 def broadcast_if_few(df: DataFrame, rows: int) -> DataFrame:
     """Mark a narrow frame of at most ``rows`` rows for broadcast if that is safe; else its joins shuffle."""
     return F.broadcast(df) if rows <= BROADCAST_ROWS else df
