@@ -6,19 +6,20 @@ through every stage, texts are read whole, and ids may be null or repeat.
 """
 
 import argparse
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.llm.decontamination import drop_contaminated
-from starloom.llm.frames import releasing_shuffles
+from starloom.llm.frames import releasing_shuffles, stored_once
 from starloom.llm.language import keep_identified, train_language_model
 from starloom.llm.packing import assemble_sequences, pack_documents
 from starloom.llm.queries import default_tokenizer, read_table
 from starloom.llm.repeats import remove_repeats
 from starloom.llm.simhash import drop_near_duplicates
 from starloom.session import build_session
-from starloom.sources.staging import materialize
+from starloom.sources.staging import new_folder
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -71,12 +72,16 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to ``documents``. Each result is stored as Parquet in the shared folder and read again."""
-    docs = read_table(spark, sf_dir, "documents")
+def run(spark: SparkSession, sf_dir: str, work_dir: str | None = None) -> DataFrame:
+    """Apply the stages to ``documents``. Each result is stored as Parquet under its stage's name and read again.
+
+    The results go to ``work_dir``, or else to a new folder in the shared one. Given the ``work_dir`` of a run
+    that stopped, it goes on after the last finished stage; the tables must not have changed meanwhile.
+    """
+    docs, work_dir = read_table(spark, sf_dir, "documents"), work_dir or new_folder(spark, "corpus")
     with releasing_shuffles(spark):
-        for _, stage in STAGES:
-            docs = materialize(stage(spark, docs, sf_dir))
+        for name, stage in STAGES:
+            docs = stored_once(spark, f"{work_dir}/{name}", str(sf_dir), partial(stage, spark, docs, sf_dir))
     return docs
 
 
@@ -84,9 +89,10 @@ def main(arguments: list[str] | None = None) -> None:
     parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
     parser.add_argument("tables", help="folder that holds documents.parquet and benchmark.parquet")
     parser.add_argument("output", help="new folder for the sequences, as Parquet")
+    parser.add_argument("--work", help="shared folder for the stages' results; name it again to resume a stopped run")
     options = parser.parse_args(arguments)
     spark = SparkSession.getActiveSession() or build_session()
-    assemble_sequences(run(spark, options.tables), window=1024).write.parquet(options.output)
+    assemble_sequences(run(spark, options.tables, options.work), window=1024).write.parquet(options.output)
 
 
 if __name__ == "__main__":
