@@ -43,7 +43,8 @@ def find_contamination(
     Returns the document's id, ``item_id``, ``shared_shingles``, ``item_shingles`` and ``containment``. Words are
     runs of letters and digits, in lower case. An item of fewer words than a shingle is one shingle, to be
     found whole. Texts that are null or without words match nothing. Ids may be null or repeat: each
-    distinct id and text is judged by itself, and repeated rows give their pair once.
+    distinct id and text is judged by itself, and repeated rows give their pair once. A text of any length is
+    searched to its end. If either table is empty there are no pairs. Other columns are not read, whatever their names.
     """
     return _leaks(docs, items, threshold, shingle_words, id_col, text_col).select(
         F.col("key.id").alias(id_col),

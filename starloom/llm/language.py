@@ -163,7 +163,9 @@ def identify_language(docs: DataFrame, model: LanguageModel, *, text_col: str =
     """Add ``lang_pred``, the likeliest language of the whole text, and ``score``, its probability.
 
     A text that is null or has no letter is ``und`` with score 0, as is any text if the model knows no
-    language. A tie goes to the first language in sorted order. Rows are judged alone, repeats alike.
+    language. A tie goes to the first language in sorted order. A long text is read to its end in slices.
+    Rows are judged alone, repeats alike, whatever their other columns hold; only columns of those two names are
+    replaced. An empty table stays empty. Nothing is shuffled.
     """
     judged, name = _with_prediction(docs, model, text_col)
     return judged.withColumns({"lang_pred": F.col(name).language, "score": F.col(name).score}).drop(name)

@@ -49,7 +49,8 @@ def pack_documents(
     last. The plan combines up to ``depth`` rests by least squares, and more greedily.
 
     A null or empty text is just the separator. Every row is packed, also if it repeats or its id is null;
-    rests of equal length take their places in input order. Other columns are not read.
+    rests of equal length take their places in input order. A long text fills as many sequences as it needs.
+    An empty table gives no pieces. Other columns are not read, whatever their names.
     """
     if window < 1:
         raise ValueError("window must be positive")

@@ -54,7 +54,8 @@ def remove_repeats(
     that is sorted together; it does not change the result.
 
     A null text is empty, and a text shorter than ``length`` stays whole. Ids may be null or repeat. Each
-    row counts as an occurrence, so repeated rows erase one another.
+    row counts as an occurrence, so repeated rows erase one another. A long text is read to its end in slices.
+    Other columns stay, but for any named ``spans`` or ``kept``, which are replaced. An empty table stays empty.
     """
     spark = docs.sparkSession
     ship_library(spark)

@@ -62,7 +62,8 @@ def near_duplicate_groups(
 
     Fingerprints link if they differ in at most ``max_distance`` bits, and links chain. Null, empty and
     blank texts have fingerprint 0 and link like any other. Rows that share an id are judged each by its
-    own text. A null id links too, but names a component only if it has no other. Other columns are not read.
+    own text. A null id links too, but names a component only if it has no other. Every shingle of a long
+    text votes, and a tied bit is 0. An empty table gives no rows. Other columns are not read, whatever their names.
     """
     groups = _groups(docs, shingle_words, max_distance, id_col, text_col)
     return groups.select(F.col("key.id").alias(id_col), "fingerprint", F.col("leader.id").alias("component_id"))

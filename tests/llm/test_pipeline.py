@@ -63,6 +63,30 @@ def test_texts_without_repeats_pass_the_cutting_stage_even_if_null(spark, tmp_pa
     assert bag(corpus_pipeline.cut_repeated_passages(spark, docs, data_dir)) == bag(docs)
 
 
+def test_a_stopped_run_goes_on_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    data_dir, work_dir, calls = write_corpus(tmp_path, [(1, "one"), (2, "two"), (3, None)], []), f"{tmp_path}/work", []
+
+    def filtering(name: str, condition: str) -> tuple:
+        def stage(spark, docs, data_dir):
+            calls.append(name)
+            return docs.where(condition)
+
+        return name, stage
+
+    first = filtering("first", "text IS NOT NULL")
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, filtering("second", "isnull(assert_true(doc_id = 1))")])
+    with pytest.raises(Exception, match="is not true"):
+        corpus_pipeline.run(spark, data_dir, work_dir)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [first, filtering("second", "doc_id > 1")])
+    for _ in range(2):
+        assert tuples(corpus_pipeline.run(spark, data_dir, work_dir)) == [(2, "two", "aa", 3)]
+    assert calls == ["first", "second", "second"]
+
+    (tmp_path / "other").mkdir()
+    with pytest.raises(ValueError, match="holds rows made from"):
+        corpus_pipeline.run(spark, write_corpus(tmp_path / "other", [], []), work_dir)
+
+
 def test_an_empty_corpus_passes_through(spark, tmp_path):
     corpus_pipeline.main([write_corpus(tmp_path, [], []), str(tmp_path / "sequences")])
     assert pq.read_table(tmp_path / "sequences").shape == (0, 4)

@@ -15,6 +15,8 @@ SYLLABLES = {
 }
 # Names that the operators use for results or along the way.
 CLASHING = ("score", "key", "label", "words", "statistics", "matches", "spans", "kept", "fingerprint", "length", "rule")
+# Names that differ from those only in case, or that Spark would read as a path into a struct.
+AWKWARD = ("Bucket", "ID", "key.id", "text.`of`")
 
 
 def prose(random: Random, words: int, language: str = "aa") -> str:
@@ -37,4 +39,4 @@ def odd_rows() -> list[tuple[int | None, str | None]]:
 
 
 def with_clashing_columns(docs: DataFrame) -> DataFrame:
-    return docs.withColumns({name: F.lit(f"own {name}") for name in CLASHING})
+    return docs.withColumns({name: F.lit(f"own {name}") for name in (*CLASHING, *AWKWARD)})
