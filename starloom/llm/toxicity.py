@@ -1,7 +1,8 @@
 """Toxicity scores from a linear classifier over naive-Bayes-scaled character n-grams (Wang and Manning, 2012).
 
-A feature is the presence of an n-gram times its log-count ratio between toxic and clean texts. The
+A feature is the count of an n-gram times its log-count ratio between toxic and clean texts. The
 scaling lets a telling n-gram carry weight at little penalty, and n-grams catch inflected insults.
+Counts, unlike mere presence, tell a text that heaps up a stem from one that uses it once in passing.
 """
 
 from dataclasses import dataclass
@@ -20,6 +21,8 @@ NGRAMS = CharNgrams(shortest=4, longest=8, bits=22, within_words=True)
 MIN_TEXTS = 3
 MIN_EVIDENCE = 10.83
 MIN_RATIO = 0.7
+# A feature stops growing at this count, so that the length of a text cannot outweigh its wording.
+SATURATION = 4
 
 
 @dataclass(frozen=True)
@@ -31,7 +34,13 @@ class ToxicityModel:
     intercept: float
 
     def probability(self, text: str) -> float:
-        return float(sigmoid(self.weights[self.ngrams.count(text)[0]].sum(dtype=np.float64) + self.intercept))
+        held, counts = saturated_counts(self.ngrams, text)
+        return float(sigmoid((self.weights[held] * counts).sum() + self.intercept))
+
+
+def saturated_counts(ngrams: CharNgrams, text: str) -> tuple[np.ndarray, np.ndarray]:
+    held, counts = ngrams.count(text)
+    return held, np.minimum(counts, SATURATION)
 
 
 def train_toxicity(
@@ -62,17 +71,18 @@ def train_toxicity(
     )
     features, ratios = log_count_ratios(*toxic, *clean, max_entries)
 
-    def columns_of(text: bytes) -> np.ndarray:
-        held = NGRAMS.count(text.decode(errors="replace"))[0]
+    def vector_of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
+        held, counts = saturated_counts(NGRAMS, text.decode(errors="replace"))
         places = np.searchsorted(features, held)
-        return places[np.append(features, -1)[places] == held].astype(np.int32)
-
-    columns = per_row(spark, columns_of, "array<int>")(bytes_of("text"))
-    examples = sample.select("turn", "label", columns.alias("columns")).toArrow().sort_by("turn")
-    held = examples["columns"].combine_chunks()
-    fitted, intercept = fit_logistic(
-        held.value_parent_indices().to_numpy(), held.flatten().to_numpy(), ratios, examples["label"].to_numpy(), l1, l2
-    )
+        telling = np.append(features, -1)[places] == held
+        return places[telling].astype(np.int32), counts[telling].astype(np.int8)
+
+    vector = per_row(spark, vector_of, "columns array<int>, counts array<tinyint>")(bytes_of("text"))
+    examples = sample.select("turn", "label", vector.alias("vector")).toArrow().sort_by("turn")
+    vectors = examples["vector"].combine_chunks()
+    rows = vectors.field("columns").value_parent_indices().to_numpy()
+    columns, counts = (field.flatten().to_numpy() for field in vectors.flatten())
+    fitted, intercept = fit_logistic(rows, columns, ratios, examples["label"].to_numpy(), l1, l2, counts)
     weights = np.zeros(NGRAMS.size, np.float32)
     weights[features] = fitted * ratios
     return ToxicityModel(NGRAMS, weights, intercept)

@@ -71,30 +71,38 @@ def sigmoid(margins: np.ndarray) -> np.ndarray:
 
 
 def fit_logistic(
-    rows: np.ndarray, columns: np.ndarray, scales: np.ndarray, labels: np.ndarray, l1: float, l2: float
+    rows: np.ndarray,
+    columns: np.ndarray,
+    scales: np.ndarray,
+    labels: np.ndarray,
+    l1: float,
+    l2: float,
+    counts: np.ndarray | None = None,
 ) -> tuple[np.ndarray, float]:
     """Weights and intercept of a penalised logistic regression, by accelerated proximal gradient descent.
 
-    The features are sparse indicators: example ``rows[i]`` has feature ``columns[i]``, whose value is that
-    feature's entry in ``scales``. The penalties are set against the summed loss. Half an example of each
-    class without features keeps the intercept finite when a class is missing.
+    The features are sparse: example ``rows[i]`` has feature ``columns[i]`` once, or ``counts[i]`` times, and each
+    time adds that feature's entry in ``scales`` to its value. The penalties are set against the summed loss. Half
+    an example of each class without features keeps the intercept finite when a class is missing.
     """
 
     def smooth_part(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, intercept = point[:-1], point[-1]
-        margins = np.append(np.bincount(rows, (weights * scales)[columns], len(labels)), 0.0) + intercept
+        margins = np.append(np.bincount(rows, (weights * scales)[columns] * counts, len(labels)), 0.0) + intercept
         loss = (np.logaddexp(0, margins) - targets * margins).sum() + l2 / 2 * weights @ weights
         return loss, sigmoid(margins) - targets
 
     targets = np.append(labels, 0.5)
+    counts = np.ones(len(columns), np.float32) if counts is None else counts.astype(np.float32)
     # Each coordinate steps in inverse proportion to its curvature, so rare features learn as fast as common ones.
-    curvature = np.append(np.bincount(columns, minlength=len(scales)) * scales**2, len(targets)) / 4 + l2 + 1e-9
+    curvature = np.append(np.bincount(columns, counts**2, len(scales)) * scales**2, len(targets)) / 4 + l2 + 1e-9
     penalty = np.append(np.full(len(scales), l1), 0.0)
     current = ahead = np.zeros(len(scales) + 1)
     rate, streak = 1.0, 0
     for _ in range(MAX_STEPS):
         loss, errors = smooth_part(ahead)
-        gradient = np.append(np.bincount(columns, errors[rows], len(scales)) * scales + l2 * ahead[:-1], errors.sum())
+        slopes = np.bincount(columns, errors[rows] * counts, len(scales)) * scales
+        gradient = np.append(slopes + l2 * ahead[:-1], errors.sum())
         while True:
             moved = ahead - rate * gradient / curvature
             moved = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty / curvature, 0)

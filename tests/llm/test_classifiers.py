@@ -61,6 +61,18 @@ def test_without_both_classes_all_texts_score_alike(spark, train, score):
     assert only > 0.9
 
 
+def test_a_heaped_up_stem_is_told_from_one_used_in_passing(spark):
+    def with_stem(random: Random, times: int) -> str:
+        # The insult is made up for the test.
+        return " ".join([prose(random, 30), *["blorx"] * times, prose(random, 30)])
+
+    times = {n: (3, 1, 0, 0, 0, 0)[n % 6] for n in range(600)}
+    docs = frame(spark, [(n, with_stem(Random(n), often), int(often > 1)) for n, often in times.items()], LABELLED)
+    model = train_toxicity(docs.coalesce(2), docs.where("doc_id < 480"), "label")
+    assert score_toxicity(docs.where("doc_id >= 480"), model).where("int(score >= 0.5) != label").count() == 0
+    assert model.probability("blorx " * 4) == model.probability("blorx " * 4000)
+
+
 def test_statistics_of_a_small_text(spark):
     ((found,),) = tuples(with_statistics(documents(spark, [(1, "Ab ab ab 1.\n\n#É")])).select("statistics"))
     shares = {"letter_share": 7 / 15, "capital_share": 2 / 15, "symbol_share": 1 / 15, "ended_line_share": 1 / 2}
@@ -90,6 +102,15 @@ def test_the_logistic_fit_meets_the_conditions_of_an_optimum():
     assert np.allclose(gradient[weights != 0], -3.0 * np.sign(weights[weights != 0]), atol=1e-3)
 
 
+def test_the_logistic_fit_weighs_a_feature_by_its_count():
+    random = np.random.default_rng(3)
+    counts, scales = random.poisson(0.8, (400, 6)), random.normal(size=6)
+    labels = (random.random(400) < sigmoid(2.0 * counts[:, 0] - 2.0)).astype(int)
+    weights, intercept = fit_logistic(*counts.nonzero(), scales, labels, l1=0.0, l2=0.5, counts=counts[counts > 0])
+    gradient = (sigmoid(counts * scales @ weights + intercept) - labels) @ (counts * scales) + 0.5 * weights
+    assert np.allclose(gradient, 0, atol=1e-3)
+
+
 def test_only_telling_ngrams_get_a_log_count_ratio():
     counts = np.array([0, 39, 49, 9]), 100, np.array([0, 0, 49, 48]), 100
     assert log_count_ratios(*counts, max_entries=50)[0].tolist() == [1]
