@@ -37,6 +37,12 @@ _CREATIVE_COMMONS = {
     "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
     "BY-NC-ND": "Attribution-NonCommercial-NoDerivatives",
 }
+# The identifiers by which a source file's SPDX tag names these licences.
+_SPDX_IDS = (
+    *("Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "CC0-1.0", "ISC", "MIT", "MPL-2.0", "Unlicense"),
+    *(key for key, _ in _GNU),
+    *(f"CC-{code}-4.0" for code in _CREATIVE_COMMONS),
+)
 
 # The licences' published grants and file headers, and the one-line notices that commonly stand for them.
 COMMON_LICENSES = (
@@ -83,4 +89,5 @@ COMMON_LICENSES = (
         Template(f"CC-{code}-4.0", f"Creative Commons {name} 4.0 International")
         for code, name in _CREATIVE_COMMONS.items()
     ),
+    *(Template(key, f"SPDX-License-Identifier: {key}") for key in _SPDX_IDS),
 )

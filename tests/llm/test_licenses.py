@@ -39,6 +39,22 @@ def test_an_edited_licence_reports_the_share_of_words_that_remain(scanner):
     assert scanner.scan("Licensed under the Apache License, Version 1.1") == []
 
 
+@pytest.mark.parametrize(
+    ("tag", "expected"),
+    [
+        ("MIT", ["MIT"]),
+        ("GPL-2.0-or-later", ["GPL-2.0"]),
+        ("LGPL-3.0-only", ["LGPL-3.0"]),
+        ("CC-BY-NC-SA-4.0", ["CC-BY-NC-SA-4.0"]),
+        ("Apache-1.1", []),
+        ("Zlib", []),
+    ],
+)
+def test_an_spdx_tag_names_its_own_licence_or_none(scanner, tag, expected):
+    found = scanner.scan(f"// SPDX-License-Identifier: {tag}\nint main(void) {{ return 0; }}")
+    assert [match.license for match in found] == expected
+
+
 def test_each_occurrence_is_reported(scanner):
     found = scanner.scan("All rights reserved. " * 30 + "Released under the MIT License")
     assert [match.license for match in found] == ["All-Rights-Reserved"] * 30 + ["MIT"]
