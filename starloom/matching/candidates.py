@@ -1,7 +1,8 @@
 """The pairs of records that are worth comparing, found without pairing everyone under a hot number or name.
 
 Records that agree in every compared field are one *description*, named after the first of them. Whether two
-descriptions meet never depends on a third one's id.
+descriptions meet never depends on a third one's id. The bearers of a crowded number, and a crowd under a rare name,
+are also gathered in *circles*, whose members meet through representatives.
 """
 
 from collections.abc import Sequence
@@ -15,7 +16,7 @@ from starloom.operators.similarity import similar_texts
 from starloom.sources.staging import materialize
 
 MAX_NAME_EDITS = 2
-# A number or a name that more descriptions bear is no sign of one person, and needs further agreement.
+# A number under more names, or a rare name with more descriptions, is compared in circles instead of pair by pair.
 CROWD = 12
 
 _DESCRIPTION = ["customer_number", "name", "gender", "birthdate", "country"]
@@ -33,42 +34,77 @@ def one_slip_apart(one: str, other: str) -> Column:
 
 
 def candidate_pairs(records: DataFrame) -> DataFrame:
-    """Ids ``a < b``. ``records`` also says how many ``namesakes`` chance would give each.
+    """Ids ``a < b``. ``records`` also has the ``namesakes`` that chance would give, and marks ``crowded`` numbers.
 
     Descriptions meet if they share a number or a rare name; a name and nearly a number; or nearly a name and
-    either a birth date or a crowded number.
+    either a birth date or a crowded number. The other pairs of a crowd are left to ``crowd_circles``.
     """
-    alike = records.groupBy(*_DESCRIPTION)
+    alike = records.groupBy(*_DESCRIPTION, "crowded")
     descriptions = materialize(alike.agg(F.min("id").alias("id"), F.min("namesakes").alias("namesakes")))
     firsts = descriptions.select(*_DESCRIPTION, F.col("id").alias("a"))
     copies = enrich(records, firsts, _DESCRIPTION, match_nulls=True).where("a < id").selectExpr("a", "id AS b")
 
     by_number, by_name = (materialize(_with_bearers(descriptions, column)) for column in ("customer_number", "name"))
-    few = F.col("bearers") <= CROWD
+    few, crowded = F.col("bearers") <= CROWD, F.isnotnull("crowded")
     slips = by_name.where("customer_number IS NOT NULL").withColumn("slip", F.explode(slip_keys("customer_number")))
     blocks = [
         descriptions.withColumn("block", F.concat(F.lit("born "), "birthdate")),
-        by_number.where(~few).withColumn("block", F.concat(F.lit("number "), "customer_number")),
+        by_number.where(crowded).withColumn("block", F.concat(F.lit("number "), "customer_number")),
     ]
     return union_all(
         [
             copies,
-            _all_within(by_number.where(few), ["customer_number"]),
-            _all_within(by_name.where(few & (F.col("namesakes") < 1)), ["name"]),
-            _all_within(slips, ["name", "slip"]),
+            all_within(by_number.where(~crowded), ["customer_number"]),
+            all_within(by_name.where(few & (F.col("namesakes") < 1)), ["name"]),
+            all_within(slips, ["name", "slip"]),
             _nearly_namesakes(union_all(blocks).dropna(subset=["block", "name"])),
         ]
     ).distinct()
 
 
+def crowd_circles(records: DataFrame) -> DataFrame:
+    """The ``id`` of each record in a crowd, once for each ``circle`` that it is in, with its ``kind`` there.
+
+    A circle shares a crowded ``number``, alone or with a first or a last name, or else a rare name. Its ``level`` is
+    the least that its names agree. Records of one kind score alike with any member, unless they share more with it.
+    """
+
+    def circle(number: Column, level: str, field: str) -> Column:
+        shared = F.concat(F.lit(f"{field} "), F.lower(field)).alias("shared")
+        return F.struct(number.alias("number"), F.lit(level).alias("level"), shared)
+
+    number, crowded, named = F.col("customer_number"), F.col("crowded"), F.isnotnull("name")
+    circles = F.array(
+        F.when(crowded, circle(number, "different", "customer_number")),
+        *(F.when(crowded & named, circle(number, "partly", part)) for part in ("first_name", "last_name")),
+        F.when(F.isnotnull("bearers") & (F.col("namesakes") < 1), circle(F.lit(None).cast("string"), "same", "name")),
+    )
+    kind = F.struct(
+        "gender",
+        "country",
+        *(F.isnull(field).alias(f"no_{field}") for field in ("customer_number", "name", "birthdate")),
+        F.when(F.col("circle.level") == "same", F.col("namesakes")).alias("namesakes"),
+    )
+    names = records.groupBy("name").agg(F.count("*").alias("bearers")).where(F.col("bearers") > CROWD)
+    members = enrich(records, names, "name").withColumn("circle", F.explode(F.array_compact(circles)))
+    return members.select("id", "circle", kind.alias("kind"))
+
+
+def representative_pairs(circles: DataFrame) -> DataFrame:
+    """Ids ``a < b`` and their ``circle``: each member with the first of every kind."""
+    firsts = circles.groupBy("circle", "kind").agg(F.min("id").alias("first")).drop("kind")
+    pairs = enrich(circles, firsts, "circle", "inner").where("id != first")
+    return pairs.selectExpr("least(id, first) AS a", "greatest(id, first) AS b", "circle")
+
+
 def _with_bearers(descriptions: DataFrame, column: str) -> DataFrame:
     """The descriptions that share their value of ``column``, with the number of its ``bearers``."""
     counts = descriptions.groupBy(column).agg(F.count("*").alias("bearers")).where("bearers > 1")
     return enrich(descriptions, counts, column, "inner")
 
 
-def _all_within(descriptions: DataFrame, group: Sequence[str]) -> DataFrame:
-    """All pairs in groups that are bounded: by ``CROWD``, or by the number of slips that lead to one key."""
+def all_within(descriptions: DataFrame, group: Sequence[str]) -> DataFrame:
+    """All ids ``a < b`` in each group. They grow with the square of its size."""
     ones, others = (descriptions.select(*group, F.col("id").alias(end)) for end in ("a", "b"))
     return enrich(ones, others, group, "inner", condition=F.expr("a < b")).select("a", "b")
 

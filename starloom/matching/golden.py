@@ -5,10 +5,12 @@
 2. Records become candidates by number, rare name or birth date; see ``candidates``.
 3. Candidates are compared field by field and scored with weights learned from the data.
    A shared name counts for more the rarer it is, and a number that a crowd shares counts for less.
+   A crowd is scored through representatives, after the weights are learned: its pairs would outvote all others.
 4. Likely matches and records with the same customer id are closed into groups, one per person.
 5. Each attribute of a person is taken from the newest record that has it.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -16,7 +18,15 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import any_of
 from starloom.functions.text import known
-from starloom.matching.candidates import CROWD, MAX_NAME_EDITS, candidate_pairs, one_slip_apart
+from starloom.matching.candidates import (
+    CROWD,
+    MAX_NAME_EDITS,
+    all_within,
+    candidate_pairs,
+    crowd_circles,
+    one_slip_apart,
+    representative_pairs,
+)
 from starloom.matching.erp import erp_profiles, repaired_number, under_crm_numbers
 from starloom.matching.weights import MIN_MATCH_PROBABILITY, MatchWeights, count_patterns, equality, learn_weights
 from starloom.operators.components import connected_components, links_within
@@ -27,7 +37,7 @@ from starloom.plans.layers import Layers, Source, open_layers
 from starloom.plans.silver import tidy_customers
 from starloom.schemas import CUSTOMERS
 from starloom.session import in_parallel
-from starloom.sources.staging import materialize
+from starloom.sources.staging import materialize, materialize_measured
 
 AGREEMENT_LEVELS = {
     "customer_number": ("same", "crowded", "near", "different"),
@@ -111,6 +121,41 @@ def _agreement() -> list[Column]:
     ]
 
 
+def _plain_agreement() -> dict[str, Column]:
+    """How ``one`` and ``other`` would agree if they shared no more than their kinds and their ``circle`` imply."""
+    one, other, own_profiles = F.col("one"), F.col("other"), F.isnull("circle.number")
+
+    def if_known(field: str, level: Column) -> Column:
+        return F.when(one[field].isNotNull() & other[field].isNotNull(), level)
+
+    return {
+        "name": if_known("name", F.col("circle.level")),
+        "customer_number": if_known("customer_number", F.when(own_profiles, "different").otherwise("crowded")),
+        "birthdate": if_known("birthdate", F.when(own_profiles, "different")),
+        "country": F.when(own_profiles, equality(one["country"], other["country"])),
+        "namesakes": F.least(one["namesakes"], other["namesakes"]),
+    }
+
+
+def _links_in_crowds(records: DataFrame, compare: Callable[[DataFrame], DataFrame], is_match: Column) -> DataFrame:
+    """Matches ``a`` and ``b`` that, with the candidates, connect a crowd as comparing all its pairs would.
+
+    If two kinds match, all their members are connected through the first of each. A first one can fail to stand for
+    its kind only where sharing more with a member lowers their score. Such a circle is compared pair by pair.
+    """
+    circles = materialize(crowd_circles(records))
+    compared = compare(representative_pairs(circles)).withColumn("match", is_match)
+    judged = compared.withColumns(_plain_agreement()).withColumn("atypical", is_match & ~F.col("match"))
+    judged, measured = materialize_measured(
+        judged.select("a", "b", "circle", "match", "atypical"), atypical=F.count_if("atypical")
+    )
+    links = judged.where("match").select("a", "b")
+    if not measured["atypical"]:
+        return links
+    unsettled = enrich(circles, judged.where("atypical").select("circle").distinct(), "circle", "semi")
+    return links.union(compare(all_within(unsettled, ["circle"])).where(is_match).select("a", "b"))
+
+
 def link_records(layers: Layers) -> Linkage:
     """Group the CRM and ERP records into persons; a person is named after their lowest record id."""
     records = person_records(layers)
@@ -120,9 +165,12 @@ def link_records(layers: Layers) -> Linkage:
     packed = rated.select("id", details.alias("one"))
     different_customers = "NOT coalesce(one.customer_id = other.customer_id, false)"
 
+    def compare(ids: DataFrame) -> DataFrame:
+        pairs = enrich(enrich(ids, packed.toDF("a", "one"), "a"), packed.toDF("b", "other"), "b")
+        return pairs.where(different_customers).select("*", "one.namesakes", *_agreement())
+
     def compare_candidates() -> DataFrame:
-        pairs = enrich(enrich(candidate_pairs(rated), packed.toDF("a", "one"), "a"), packed.toDF("b", "other"), "b")
-        return materialize(pairs.where(different_customers).select("a", "b", "one.namesakes", *_agreement()))
+        return materialize(compare(candidate_pairs(rated)).drop("one", "other"))
 
     def compare_strangers() -> dict:
         """Each record meets the next one in a shuffled group of about 64."""
@@ -136,7 +184,8 @@ def link_records(layers: Layers) -> Linkage:
     # The weight of an equal name is that of an average one. This one may be rarer or commoner.
     rarity = F.log(weights.by_chance["name"]["same"] * count / F.col("namesakes"))
     probability = weights.probability(F.when(F.col("name") == "same", rarity).otherwise(0.0))
-    matches = candidates.where(probability >= MIN_MATCH_PROBABILITY).select("a", "b")
+    is_match = probability >= MIN_MATCH_PROBABILITY
+    matches = candidates.where(is_match).select("a", "b").union(_links_in_crowds(rated, compare, is_match))
     groups = connected_components(union_all([matches, links_within(records, ["customer_id"], "id")]))
     linked = records.join(groups.toDF("id", "person_id"), "id", "left")
     return Linkage(linked.withColumn("person_id", F.coalesce("person_id", "id")), weights)

@@ -5,7 +5,11 @@ from datetime import date, timedelta
 from itertools import combinations, count
 from random import Random
 
+import pytest
+
+from starloom.matching import golden
 from starloom.matching.golden import link_records, merge_persons, person_records
+from starloom.matching.weights import MatchWeights
 from starloom.plans.layers import Layers
 from starloom.schemas import CUSTOMERS, DEMOGRAPHICS, LOCATIONS
 from tests.support import frame, tuples, write_inputs
@@ -75,6 +79,70 @@ def test_second_ids_are_found_and_strangers_are_kept_apart(spark, tmp_path):
     assert linkage.weights.fields["name"]["same"] > 0 > linkage.weights.fields["name"]["different"]
 
 
+def persons(spark, folder: str) -> dict[int, int]:
+    linked = link_records(Layers.from_folder(spark, folder)).records
+    return dict(tuples(linked.select("customer_id", "person_id").dropna()))
+
+
+def test_a_second_id_is_found_however_many_descriptions_bear_its_name_or_number(spark, tmp_path):
+    tables, _ = population(1500)
+    names = {12: ("Quilla", "Wexby"), 13: ("Joss", "Pyzhe"), 20: ("Uzzo", "Chiqua")}
+    for size, name in names.items():
+        tables[CUSTOMERS] += [(10_000 + size, f"X{size}Y{n}", *name, "S", "F", None) for n in range(size - 1)]
+        tables[CUSTOMERS].append((20_000 + size, None, *name, "S", "F", None))
+    # Others have changed their surname under one number, so that the weights allow for it.
+    for n in range(200):
+        tables[CUSTOMERS] += [(n + at, f"W{n}W", f"Wed{n}", f"{at}{n}", "M", "F", None) for at in (41_111, 52_222)]
+    surnames = ["Ashby", "Birchall", "Cowper", "Dunmow", "Eyre"]
+    tables[CUSTOMERS] += [(30_000, "Z1", "Yva", last, "S", gender, None) for last in surnames for gender in "FM "]
+    tables[CUSTOMERS] += [(30_001, "Z1", "Yva", "Fitzhugh", "M", "F", None), (30_002, "Z1", None, None, "M", "F", None)]
+    tables[CUSTOMERS] += [(30_003, "Z2", "Oda", "Gwynne", "M", "F", None), (30_004, "Z2", None, None, "M", "F", None)]
+
+    person_of = persons(spark, write_inputs(tmp_path, tables))
+    first_ids = {20_000 + size: 10_000 + size for size in names} | {30_001: 30_000}
+    assert [second for second, first in first_ids.items() if person_of[second] != person_of[first]] == []
+    assert len({person_of[first] for first in first_ids.values()}) == 4
+    # A record without a name is judged alike among many descriptions and beside a single one.
+    assert (person_of[30_002] == person_of[30_000]) == (person_of[30_004] == person_of[30_003])
+
+
+@pytest.mark.parametrize(
+    ("number", "name", "gender"),
+    [
+        ((9, 4.5, 2, -1), (5, 4, 0.2, -5), (0.4, -9)),
+        # Weights under which closer agreement counts against a pair.
+        ((9, -4, -9, 0), (5, -9, -9, 8), (2, -9)),
+    ],
+)
+def test_crowds_are_grouped_as_if_all_their_pairs_were_scored(spark, tmp_path, monkeypatch, number, name, gender):
+    random, tables = Random(3), defaultdict(list)
+    for n in range(60):
+        first, last = (random.choice(["", *SYLLABLES]) * times for times in (3, 4))
+        tables[CUSTOMERS].append((n, "UNKNOWN", first, last, "S", random.choice("FM "), None))
+    for n in range(100, 120):
+        key = random.choice([None, "UNKNOWN", *[f"KN{n}"] * 4])
+        tables[CUSTOMERS].append((n, key, "Joss", "Pyzhe", "S", random.choice("FM "), None))
+        tables[DEMOGRAPHICS].append((f"KN{n}", random.choice([None, date(1980, 1, 1 + n % 9)]), None))
+        tables[LOCATIONS].append((f"KN{n}", random.choice([None, "Norway", "Japan"])))
+    tables[CUSTOMERS] += [(n, f"OWN{n}", f"A{n}", f"B{n}", "S", "F", None) for n in range(1000, 1500)]
+    tables[CUSTOMERS] += [(200, "Z1", "Yva", last * 5, "S", sex, None) for last in SYLLABLES[:5] for sex in "FM "]
+    tables[CUSTOMERS].append((201, "Z1", None, None, "S", "F", None))
+    folder = write_inputs(tmp_path, tables)
+
+    values = zip(golden.AGREEMENT_LEVELS.items(), (number, name, (3, -2), gender, (1, -2)), strict=True)
+    fields = {field: dict(zip(levels, map(float, weights), strict=True)) for (field, levels), weights in values}
+    monkeypatch.setattr(golden, "learn_weights", lambda *_: MatchWeights(-5.0, fields, {"name": {"same": 0.001}}))
+    found = persons(spark, folder)
+    assert found[201] == found[200]
+
+    def every_pair(records):
+        ones, others = (records.select("id", "customer_number", "name").toDF(end, f"k{end}", f"n{end}") for end in "ab")
+        return ones.crossJoin(others).where("a < b AND (ka = kb OR na = nb)").select("a", "b")
+
+    monkeypatch.setattr(golden, "candidate_pairs", every_pair)
+    assert found == persons(spark, folder) and len(found) - len(set(found.values())) > 20
+
+
 def test_erp_rows_are_linked_despite_a_slip_and_their_conflicts_go_by_majority(spark, tmp_path):
     random = Random(9)
     numbers = [f"KN{random.getrandbits(40)}" for _ in range(200)]
