@@ -2,6 +2,8 @@
 
 from typing import NamedTuple
 
+from starloom.llm.license_texts import BSD_DISCLAIMER, WHOLE_TEXTS
+
 
 class Template(NamedTuple):
     """One wording of a licence. Case, punctuation and line breaks do not matter."""
@@ -17,6 +19,10 @@ _BSD_CONDITIONS = (
     "copyright notice, this list of conditions and the following disclaimer in the documentation and/or other "
     "materials provided with the distribution."
 )
+_BSD_3_CONDITIONS = (
+    f"{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be used "
+    "to endorse or promote products derived from this software without specific prior written permission."
+)
 _GNU_HEADER = (
     "is free software: you can redistribute it and/or modify it under the terms of the {name} as published by the "
     "Free Software Foundation, either version {version} of the License, or (at your option) any later version."
@@ -44,7 +50,7 @@ _SPDX_IDS = (
     *(f"CC-{code}-4.0" for code in _CREATIVE_COMMONS),
 )
 
-# The licences' published grants and file headers, and the one-line notices that commonly stand for them.
+# The licences' whole texts, grants and file headers, and the one-line notices that commonly stand for them.
 COMMON_LICENSES = (
     Template("All-Rights-Reserved", "All rights reserved."),
     Template("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
@@ -58,11 +64,9 @@ COMMON_LICENSES = (
         "limitations under the License.",
     ),
     Template("BSD-2-Clause", _BSD_CONDITIONS),
-    Template(
-        "BSD-3-Clause",
-        f"{_BSD_CONDITIONS} 3. Neither the name of the copyright holder nor the names of its contributors may be used "
-        "to endorse or promote products derived from this software without specific prior written permission.",
-    ),
+    Template("BSD-2-Clause", f"{_BSD_CONDITIONS} {BSD_DISCLAIMER}"),
+    Template("BSD-3-Clause", _BSD_3_CONDITIONS),
+    Template("BSD-3-Clause", f"{_BSD_3_CONDITIONS} {BSD_DISCLAIMER}"),
     Template("CC0-1.0", "CC0 1.0 Universal Public Domain Dedication"),
     Template(
         "ISC",
@@ -90,4 +94,5 @@ COMMON_LICENSES = (
         for code, name in _CREATIVE_COMMONS.items()
     ),
     *(Template(key, f"SPDX-License-Identifier: {key}") for key in _SPDX_IDS),
+    *(Template(key, text) for key, text in WHOLE_TEXTS.items()),
 )

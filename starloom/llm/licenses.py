@@ -7,7 +7,7 @@ Smith-Waterman within a band around the fingerprints' diagonal.
 """
 
 import sys
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator, Sequence
 from functools import cache
 from typing import NamedTuple
@@ -116,8 +116,8 @@ class LicenseScanner:
             first, end = max(low, 0), min(high + len(wanted), len(text))
             words = np.full(high + len(wanted) - low, -1)
             words[first - low : end - low] = [self._vocabulary.get(word, -1) for word in text.words(first, end)]
-            needed = len(wanted) * (self._min_coverage if len(wanted) > NOTICE_WORDS else 1)
-            while (aligned := align_in_band(wanted, words)).matched >= max(needed - 1e-9, 1):
+            needed = max(len(wanted) * (self._min_coverage if len(wanted) > NOTICE_WORDS else 1) - 1e-9, 1)
+            while _in_common(wanted, words) >= needed and (aligned := align_in_band(wanted, words)).matched >= needed:
                 words[aligned.first : aligned.last + 1] = -1
                 coverage = aligned.matched / len(wanted)
                 found.append((aligned.score, coverage, template, low + aligned.first, low + aligned.last))
@@ -150,6 +150,11 @@ class LicenseScanner:
             yield from ((template, low - BAND, high + BAND) for low, high in bands)
 
 
+def _in_common(template: np.ndarray, words: np.ndarray) -> int:
+    """How many words the two share in any order. No alignment matches more, and aligning a long text is dear."""
+    return (Counter(template.tolist()) & Counter(words.tolist())).total()
+
+
 class Alignment(NamedTuple):
     score: int
     matched: int

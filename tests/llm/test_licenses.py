@@ -1,6 +1,7 @@
 """Licence scans on planted texts, and the banded alignment against a plain one."""
 
 from collections import Counter
+from pathlib import Path
 from random import Random
 
 import numpy as np
@@ -29,6 +30,14 @@ def test_every_template_is_found_as_itself_with_its_span(scanner):
         assert scanner.scan(text) == [(name, 1.0, len(before), len(before) + len(wording.rstrip(".")))]
 
 
+def test_a_licence_file_is_matched_from_its_title_to_its_last_word(scanner):
+    text = Path(__file__).with_name("LGPL-3.0.txt").read_text()
+    assert scanner.scan(text) == [("LGPL-3.0", 1.0, text.index("GNU"), text.rindex("."))]
+    shortened = text[:3000] + text[3700:]
+    ((name, coverage, _, end),) = scanner.scan(shortened)
+    assert (name, end) == ("LGPL-3.0", shortened.rindex(".")) and 0.88 < coverage < 0.93
+
+
 def test_an_edited_licence_reports_the_share_of_words_that_remain(scanner):
     words = MIT_GRANT.split()
     edited = [*words[:10], *words[14:40], "some", "added", "words", *words[40:60], "other", *words[61:]]
