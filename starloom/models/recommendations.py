@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.models.scorecard import HALF_YEAR_DAYS, record_quality
-from starloom.operators.baskets import both_directions, corroborated_pairs, shared_baskets
+from starloom.operators.baskets import strong_pairs
 from starloom.operators.joins import enrich
 from starloom.operators.ordering import surrogate_key
 from starloom.operators.rows import drop_null_keys, labelled, project, spread, union_all
@@ -96,18 +96,13 @@ class Recommender:
 def _learn_rules(ranked_purchases: DataFrame) -> DataFrame:
     """Stored rules of ``from_rank``, ``rank`` and ``strength``. A product's strengths add up to less than 1.
 
-    A basket is an order, or a buyer's unnumbered lines of one day. A giant order says next to nothing about
-    any two of its products, so it only supports pairs that a smaller one holds too, and is never paired up.
+    A basket is an order, or a buyer's unnumbered lines of one day. Baskets of every size count alike.
     """
     unnumbered = F.when(F.isnull("order_number"), F.struct("customer_id", "order_date"))
     basket = F.xxhash64("order_number", unnumbered).alias("basket")
     items = materialize(ranked_purchases.select(basket, F.col("rank").alias("item")).distinct())
-    frequent = corroborated_pairs(shared_baskets(items)).where(F.col("baskets") >= MIN_RULE_ORDERS)
-    pairs = both_directions(materialize(frequent))
-    companions = pairs.groupBy("item").agg(F.sum("baskets").alias("all_baskets"))
-    strength = F.col("baskets") / (F.col("all_baskets") + RULE_SMOOTHING)
-    rules = enrich(pairs, companions, "item").select("item", "other", strength).toDF("from_rank", "rank", "strength")
-    return materialize(rules.where(F.col("strength") >= MIN_RULE_STRENGTH))
+    rules = strong_pairs(items, MIN_RULE_ORDERS, MIN_RULE_STRENGTH, RULE_SMOOTHING)
+    return materialize(rules.toDF("from_rank", "rank", "strength"))
 
 
 def purchases(layers: Layers) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.models.forecast import category_sales_forecast
 from starloom.models.product_line import impute_product_line, predict_lines
-from starloom.models.recommendations import Recommender, product_recommendations
+from starloom.models.recommendations import POPULARITY_PRIOR, Recommender, product_recommendations
 from starloom.models.repeat_purchase import repeat_purchase_model
 from starloom.models.scorecard import MODEL_QUALITY
 from starloom.models.segments import FEATURES, customer_segments
@@ -168,6 +168,14 @@ def test_a_customer_who_owns_nearly_everything_gets_what_is_left(spark):
     assert sorted(tuples(lists)) == [(1, 1, "P1500"), (1, 2, "P1501"), (2, 1, "P0000")]
 
 
+def test_products_that_share_only_giant_orders_weaken_each_others_rules(spark):
+    orders = [(1, range(4096)), (1, range(4096)), (2, [0, 1]), (2, [0, 1]), (3, [0])]
+    rows = [(who, f"P{item:05}", f"SO{n}", date(2024, 1, 1)) for n, (who, items) in enumerate(orders) for item in items]
+    history = frame(spark, rows, "customer_id long, product_number string, order_number string, order_date date")
+    best = Recommender(history).recommend(1).where("customer_id = 3").select("product_number", "score")
+    assert tuples(best) == [("P00001", POPULARITY_PRIOR / 2)]
+
+
 def test_product_lines_are_guessed_far_better_than_by_the_commonest(spark, data_dir, layers):
     suggested = impute_product_line(spark, layers)
     roles = f"""SELECT product_key, product_number, product_line,
