@@ -6,14 +6,19 @@ Counts, unlike mere presence, tell a text that heaps up a stem from one that use
 """
 
 from dataclasses import dataclass
+from itertools import pairwise
+from tempfile import TemporaryFile
+from typing import BinaryIO
 
 import numpy as np
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starloom.llm.frames import bytes_of, per_row
 from starloom.llm.ngrams import CharNgrams
 from starloom.llm.training import balanced_sample, fit_logistic, labelled_texts, sigmoid
 from starloom.session import in_parallel
+from starloom.sources.staging import materialize
 
 NGRAMS = CharNgrams(shortest=4, longest=8, bits=22, within_words=True)
 # An n-gram is fitted if so many texts hold it, its G statistic between the classes reaches this
@@ -24,6 +29,8 @@ MIN_RATIO = 0.7
 # A feature stops growing at this count, so that the length of a text cannot outweigh its wording.
 SATURATION = 4
 
+_ENTRY = np.dtype([("row", np.int32), ("column", np.int32), ("count", np.float32)])
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
@@ -58,8 +65,9 @@ def train_toxicity(
 ) -> ToxicityModel:
     """Fit on a sample of at most ``max_rows`` labelled documents and about ``max_chars`` characters.
 
-    Spark counts the n-grams of both classes. The most telling ones are fitted, as many as occur
-    ``max_entries`` times in the sample. Null ids and labels are ignored, null texts are empty and copies
+    Spark counts the n-grams of both classes. Every telling one is fitted, on the whole sample: their occurrences
+    wait in a temporary file and are read about ``max_entries`` at a time, which bounds memory but not the model.
+    Null ids and labels are ignored, null texts are empty and copies
     of a text count once. Without labels every text scores 0.5; with one class, it scores as that class.
     """
     sample = balanced_sample(labelled_texts(docs, labels, label_col, max_rows, id_col, text_col), max_rows, max_chars)
@@ -69,7 +77,7 @@ def train_toxicity(
         lambda: NGRAMS.document_frequencies(sample.where("label = 0")),
         lambda: NGRAMS.document_frequencies(sample.where("label = 1")),
     )
-    features, ratios = log_count_ratios(*toxic, *clean, max_entries)
+    features, ratios = log_count_ratios(*toxic, *clean)
 
     def vector_of(text: bytes) -> tuple[np.ndarray, np.ndarray]:
         held, counts = saturated_counts(NGRAMS, text.decode(errors="replace"))
@@ -78,20 +86,38 @@ def train_toxicity(
         return places[telling].astype(np.int32), counts[telling].astype(np.int8)
 
     vector = per_row(spark, vector_of, "columns array<int>, counts array<tinyint>")(bytes_of("text"))
-    examples = sample.select("turn", "label", vector.alias("vector")).toArrow().sort_by("turn")
-    vectors = examples["vector"].combine_chunks()
-    rows = vectors.field("columns").value_parent_indices().to_numpy()
-    columns, counts = (field.flatten().to_numpy() for field in vectors.flatten())
-    fitted, intercept = fit_logistic(rows, columns, ratios, examples["label"].to_numpy(), l1, l2, counts)
+    with TemporaryFile() as file:
+        entries, targets = _spooled(sample.select("turn", "label", vector.alias("vector")), file, max_entries)
+        rows, columns, counts = (entries[field] for field in _ENTRY.names)
+        fitted, intercept = fit_logistic(rows, columns, ratios, targets, l1, l2, counts, max_entries)
     weights = np.zeros(NGRAMS.size, np.float32)
     weights[features] = fitted * ratios
     return ToxicityModel(NGRAMS, weights, intercept)
 
 
+def _spooled(examples: DataFrame, file: BinaryIO, max_entries: int) -> tuple[np.ndarray, np.ndarray]:
+    """The entries of each example's ``vector``, mapped from ``file``, and the labels, both in order of ``turn``."""
+    stored = materialize(examples)
+    sizes = stored.select("turn", F.size("vector.columns").alias("size")).toArrow().sort_by("turn")
+    turns, portions = sizes["turn"].to_numpy(), np.cumsum(sizes["size"].to_numpy()) // max_entries
+    labels = []
+    for first, end in pairwise([*turns[np.unique(portions, return_index=True)[1]].tolist(), np.inf]):
+        portion = stored.where((F.col("turn") >= first) & (F.col("turn") < end)).toArrow().sort_by("turn")
+        columns, counts = portion["vector"].combine_chunks().flatten()
+        entries = np.empty(len(columns.flatten()), _ENTRY)
+        entries["row"] = columns.value_parent_indices().to_numpy() + len(labels)
+        entries["column"], entries["count"] = columns.flatten().to_numpy(), counts.flatten().to_numpy()
+        file.write(entries.tobytes())
+        labels += portion["label"].to_pylist()
+    file.flush()
+    # An empty file cannot be mapped.
+    return np.memmap(file, _ENTRY, "r") if file.tell() else np.empty(0, _ENTRY), np.array(labels)
+
+
 def log_count_ratios(
-    in_toxic: np.ndarray, toxic: int, in_clean: np.ndarray, clean: int, max_entries: int
+    in_toxic: np.ndarray, toxic: int, in_clean: np.ndarray, clean: int
 ) -> tuple[np.ndarray, np.ndarray]:
-    """The features that tell the classes apart best, and their smoothed naive Bayes log-count ratios."""
+    """All features that tell the classes apart, and their smoothed naive Bayes log-count ratios."""
     seen = (in_toxic + in_clean >= MIN_TEXTS).nonzero()[0]
     if not (toxic and clean and len(seen)):
         return seen[:0], np.zeros(0)
@@ -103,9 +129,7 @@ def log_count_ratios(
     shares = (held + 1) / (held + 1).sum(axis=1, keepdims=True)
     ratios = np.log(shares[0] / shares[1])
     telling = ((evidence >= MIN_EVIDENCE) & (np.abs(ratios) >= MIN_RATIO)).nonzero()[0]
-    telling = telling[np.argsort(-evidence[telling], kind="stable")]
-    best = np.sort(telling[np.cumsum(held.sum(axis=0)[telling]) <= max_entries])
-    return seen[best], ratios[best]
+    return seen[telling], ratios[telling]
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, *, text_col: str = "text") -> DataFrame:

@@ -3,6 +3,8 @@
 Samples are drawn by hash, so they do not depend on partitioning and a retried task draws the same rows.
 """
 
+from collections.abc import Callable
+
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -78,31 +80,42 @@ def fit_logistic(
     l1: float,
     l2: float,
     counts: np.ndarray | None = None,
+    entries_at_once: int | None = None,
 ) -> tuple[np.ndarray, float]:
     """Weights and intercept of a penalised logistic regression, by accelerated proximal gradient descent.
 
     The features are sparse: example ``rows[i]`` has feature ``columns[i]`` once, or ``counts[i]`` times, and each
     time adds that feature's entry in ``scales`` to its value. The penalties are set against the summed loss. Half
-    an example of each class without features keeps the intercept finite when a class is missing.
+    an example of each class without features keeps the intercept finite when a class is missing. With
+    ``entries_at_once`` the three arrays are read in slices of that length, so they may be mapped from a file.
     """
 
+    def sums_by(keys: np.ndarray, size: int, values: Callable[[slice], np.ndarray]) -> np.ndarray:
+        return sum((np.bincount(keys[part], values(part), size) for part in parts), np.zeros(size))
+
     def smooth_part(point: np.ndarray) -> tuple[float, np.ndarray]:
         weights, intercept = point[:-1], point[-1]
-        margins = np.append(np.bincount(rows, (weights * scales)[columns] * counts, len(labels)), 0.0) + intercept
+        sums = sums_by(rows, len(labels), lambda part: (weights * scales)[columns[part]] * counts[part])
+        margins = np.append(sums, 0.0) + intercept
         loss = (np.logaddexp(0, margins) - targets * margins).sum() + l2 / 2 * weights @ weights
         return loss, sigmoid(margins) - targets
 
+    def slopes(errors: np.ndarray) -> np.ndarray:
+        return sums_by(columns, len(scales), lambda part: errors[rows[part]] * counts[part]) * scales
+
     targets = np.append(labels, 0.5)
-    counts = np.ones(len(columns), np.float32) if counts is None else counts.astype(np.float32)
+    counts = np.ones(len(columns), np.float32) if counts is None else counts
+    step = entries_at_once or max(len(columns), 1)
+    parts = [slice(at, at + step) for at in range(0, len(columns), step)]
     # Each coordinate steps in inverse proportion to its curvature, so rare features learn as fast as common ones.
-    curvature = np.append(np.bincount(columns, counts**2, len(scales)) * scales**2, len(targets)) / 4 + l2 + 1e-9
+    squares = sums_by(columns, len(scales), lambda part: counts[part].astype(np.float32) ** 2)
+    curvature = np.append(squares * scales**2, len(targets)) / 4 + l2 + 1e-9
     penalty = np.append(np.full(len(scales), l1), 0.0)
     current = ahead = np.zeros(len(scales) + 1)
     rate, streak = 1.0, 0
     for _ in range(MAX_STEPS):
         loss, errors = smooth_part(ahead)
-        slopes = np.bincount(columns, errors[rows] * counts, len(scales)) * scales
-        gradient = np.append(slopes + l2 * ahead[:-1], errors.sum())
+        gradient = np.append(slopes(errors) + l2 * ahead[:-1], errors.sum())
         while True:
             moved = ahead - rate * gradient / curvature
             moved = np.sign(moved) * np.maximum(np.abs(moved) - rate * penalty / curvature, 0)

@@ -73,6 +73,15 @@ def test_a_heaped_up_stem_is_told_from_one_used_in_passing(spark):
     assert model.probability("blorx " * 4) == model.probability("blorx " * 4000)
 
 
+def test_a_memory_bound_costs_no_telling_ngram(spark):
+    random = Random(5)
+    rows = [(n, abuse(random), 1) if n % 5 == 0 else (n, prose(random, 60), 0) for n in range(300)]
+    docs = frame(spark, rows, LABELLED).coalesce(2)
+    roomy, tight = train_toxicity(docs, docs, "label"), train_toxicity(docs, docs, "label", max_entries=200)
+    assert np.allclose(tight.weights, roomy.weights, atol=1e-4) and np.isclose(tight.intercept, roomy.intercept)
+    assert all(tight.probability(text) > 0.5 for _, text, label in rows if label)
+
+
 def test_statistics_of_a_small_text(spark):
     ((found,),) = tuples(with_statistics(documents(spark, [(1, "Ab ab ab 1.\n\n#É")])).select("statistics"))
     shares = {"letter_share": 7 / 15, "capital_share": 2 / 15, "symbol_share": 1 / 15, "ended_line_share": 1 / 2}
@@ -113,8 +122,7 @@ def test_the_logistic_fit_weighs_a_feature_by_its_count():
 
 def test_only_telling_ngrams_get_a_log_count_ratio():
     counts = np.array([0, 39, 49, 9]), 100, np.array([0, 0, 49, 48]), 100
-    assert log_count_ratios(*counts, max_entries=50)[0].tolist() == [1]
-    features, ratios = log_count_ratios(*counts, max_entries=1000)
+    features, ratios = log_count_ratios(*counts)
     assert features.tolist() == [1, 3] and np.allclose(ratios, np.log([40, 10 / 49]))
 
 
