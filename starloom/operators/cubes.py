@@ -6,6 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starloom.functions.measures import total, totals
+from starloom.operators.rows import spread, tasks_for
+
+# Bytes of hash table that one level of the cube takes per stored byte of input.
+_GROWTH_PER_LEVEL = 10
 
 
 def cube(df: DataFrame, attributes: Sequence[str], sums: Sequence[str], distinct: Mapping[str, str]) -> DataFrame:
@@ -17,7 +21,8 @@ def cube(df: DataFrame, attributes: Sequence[str], sums: Sequence[str], distinct
     ``DataFrame.cube`` would copy each input row once per subset and per distinct count before its
     shuffle. Here rows are first reduced to one per counted value and finest cell. These are brought
     together by value, so that copying them to the coarser cells and removing repeats needs no
-    further shuffle. However common a value is, it then has one row per cell.
+    further shuffle. However common a value is, it then has one row per cell. The copies far outgrow
+    what was shuffled, so the number of tasks follows the size of the input.
     """
     counted = list(distinct.values())
     measured = [*counted, *sums]
@@ -28,8 +33,9 @@ def cube(df: DataFrame, attributes: Sequence[str], sums: Sequence[str], distinct
         df.select(*attributes, F.stack(F.lit(len(carried)), *values).alias(*measured))
         .groupBy(*counted, *attributes)
         .agg(*totals(*sums))
-        .repartition(*counted)
     )
+    levels = 1 << len(attributes)
+    by_value = spread(finest, counted, tasks_for(df, _GROWTH_PER_LEVEL * levels))
     summed_over = {name: F.col("level").bitwiseAND(1 << bit) != 0 for bit, name in enumerate(reversed(attributes))}
     cell = ["level", *attributes]
 
@@ -38,7 +44,7 @@ def cube(df: DataFrame, attributes: Sequence[str], sums: Sequence[str], distinct
         return total(f"{column}.copies") if weighted else F.count(column)
 
     return (
-        finest.withColumn("level", F.explode(F.lit(list(range(1 << len(attributes))))))
+        by_value.withColumn("level", F.explode(F.lit(list(range(levels)))))
         .withColumns({name: F.when(~hidden, F.col(name)) for name, hidden in summed_over.items()})
         .groupBy(*counted, *cell)
         .agg(*totals(*sums))

@@ -5,6 +5,8 @@ whose size it has found to be under its threshold, and shuffles otherwise.
 
 * A key that is hot among the *rows*, such as a counter account or null, is split by adaptive
   execution. ``enrich`` writes the join so that it can be.
+* Where a fact meets a dimension too large to broadcast, ``tiered_lookup`` serves its commonest keys
+  from a small extract, so that their rows are not shuffled at all.
 * A key that is hot in the *lookup*, such as a placeholder id, cannot be split that way in a left
   join. ``salted_lookup`` finds such keys first and deals their rows out.
 * A key that is hot on *both* sides would give all pairs. Where the result is only summed,
@@ -20,11 +22,14 @@ from pyspark.sql import functions as F
 from starloom.functions.columns import all_of, fill_default
 from starloom.operators.rows import shuffle_partitions
 from starloom.operators.sketches import HOT_KEY_ROWS, hot_values
+from starloom.session import broadcast_limit, estimated_bytes, fits_broadcast
 from starloom.sources.staging import materialize
 
 JoinKeys = str | Sequence[str] | Mapping[str, str]
 # A prepared left join, to be applied with ``DataFrame.transform``.
 Lookup = Callable[[DataFrame], DataFrame]
+# A generous size for one stored value, by which the limit for broadcasts becomes a number of keys.
+_BYTES_PER_VALUE = 16
 
 
 def _key_pairs(on: JoinKeys) -> dict[str, str]:
@@ -71,16 +76,59 @@ def enrich(
     return joined.drop(*ours, *theirs)
 
 
-def salted_lookup(lookup: DataFrame, on: str | Mapping[str, str], hot_rows: int = HOT_KEY_ROWS) -> Lookup:
+def _commonest_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
+    """At most ``limit`` of the commonest values of ``key``, null included. Only a histogram of counts is collected."""
+    counts = materialize(rows.groupBy(key).agg(F.count("*").alias("_rows")))
+    for size, keys in sorted(counts.groupBy("_rows").count().collect(), reverse=True):
+        limit -= keys
+        if limit < 0:
+            return counts.where(F.col("_rows") > size).select(key)
+    return counts.select(key)
+
+
+def tiered_lookup(lookup: DataFrame, on: str | Mapping[str, str], facts: DataFrame) -> Lookup:
+    """A left ``enrich`` on one key, for rows like ``facts`` and a stored lookup without hot keys.
+
+    If the lookup is too large to be broadcast, the part for the commonest keys of ``facts`` is stored now, and
+    rows with those keys find it where they lie. The other rows have no hot key left. They are shuffled, and
+    not sorted as long as a task's share of the lookup is small. ``facts`` decides only which way a row takes.
+    """
+    ((ours, theirs),) = _key_pairs(on).items()
+    limit, size = broadcast_limit(lookup.sparkSession), estimated_bytes(lookup)
+    if not 0 < limit < size:
+        return partial(enrich, lookup=lookup, on=on)
+    hashed = lookup.hint("shuffle_hash") if size <= limit * shuffle_partitions(lookup.sparkSession) else lookup
+    shuffled = partial(enrich, lookup=hashed, on=on)
+    if facts.isStreaming or estimated_bytes(facts) <= size:
+        return shuffled
+
+    keys = materialize(_commonest_keys(facts, ours, limit // (_BYTES_PER_VALUE * len(lookup.columns))))
+    matches = enrich(lookup, keys, {theirs: ours}, "semi")
+    common = materialize(enrich(keys, matches, on).withColumn("_common", F.lit(True)))
+    if not fits_broadcast(common):
+        return shuffled
+
+    def join(rows: DataFrame) -> DataFrame:
+        tried = enrich(rows, common, ours, match_nulls=True)
+        rest = tried.where(F.isnull("_common")).select(*rows.columns)
+        return tried.where("_common").drop("_common").unionByName(shuffled(rest))
+
+    return join
+
+
+def salted_lookup(
+    lookup: DataFrame, on: str | Mapping[str, str], hot_rows: int = HOT_KEY_ROWS, facts: DataFrame | None = None
+) -> Lookup:
     """A left ``enrich`` on one key, for a lookup in which a key may repeat any number of times.
 
     Unless the lookup is small enough to be broadcast, its key column is sketched now. The rows of a
     hot key are then dealt over all shuffle partitions, and a row that looks the key up visits each.
+    Without hot keys it is a ``tiered_lookup`` for ``facts``, if those are given.
     """
     ((ours, theirs),) = _key_pairs(on).items()
     hot_keys = hot_values(lookup, theirs, hot_rows)
     if not hot_keys:
-        return partial(enrich, lookup=lookup, on=on)
+        return partial(enrich, lookup=lookup, on=on) if facts is None else tiered_lookup(lookup, on, facts)
 
     salts = shuffle_partitions(lookup.sparkSession)
     # The input partition tells copies apart and, unlike a random salt, is the same in a retried task.
@@ -111,15 +159,18 @@ def weighted_lookup(lookup: DataFrame, key: str, measures: Sequence[str]) -> Loo
     return lambda rows: rows.transform(add_copies).withColumns(scaled).drop("_copies")
 
 
-def lookup_key(facts: DataFrame, dimension: DataFrame, on: Mapping[str, str], *columns: str) -> DataFrame:
+def lookup_key(
+    facts: DataFrame, dimension: DataFrame, on: Mapping[str, str], *columns: str, like: DataFrame | None = None
+) -> DataFrame:
     """Swap a fact's natural key for ``columns`` of the dimension, usually its surrogate key.
 
     ``on`` maps the fact's column to the dimension's. A fact without a match stays, with nulls.
-    Only the named columns travel with the join.
+    Only the named columns travel with the join. If ``facts`` come from another join, pass its input
+    as ``like``, so that their keys can be counted without running it.
     """
     ((ours, theirs),) = on.items()
     lookup = dimension.select(F.col(theirs).alias(ours), *columns)
-    return facts.transform(salted_lookup(lookup, ours)).drop(ours)
+    return facts.transform(salted_lookup(lookup, ours, facts=facts if like is None else like)).drop(ours)
 
 
 def flag_known(rows: DataFrame, master: DataFrame, on: JoinKeys, flag: str) -> DataFrame:

@@ -8,6 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import wall_clock
+from starloom.session import advised_bytes, source_bytes
+
+# What a task may hold in memory, as a multiple of the size advised for its compressed input.
+_MEMORY_PER_ADVISED_BYTE = 4
 
 
 def project(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
@@ -49,10 +53,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def spread(df: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Hash the rows over all shuffle partitions, ahead of work that is large for their size.
+def tasks_for(df: DataFrame, growth: int) -> int:
+    """Enough tasks of bounded size for work that holds ``growth`` bytes in memory per stored byte behind ``df``."""
+    task_bytes = _MEMORY_PER_ADVISED_BYTE * advised_bytes(df.sparkSession)
+    return max(shuffle_partitions(df.sparkSession), source_bytes(df) * growth // task_bytes)
+
+
+def spread(df: DataFrame, keys: Sequence[str], tasks: int | None = None) -> DataFrame:
+    """Hash the rows over ``tasks``, or all shuffle partitions, ahead of work that is large for their size.
 
     Adaptive execution merges partitions by their bytes and cannot know that each row is about to
     turn into many. It leaves an explicit number of partitions alone.
     """
-    return df.repartition(shuffle_partitions(df.sparkSession), *keys)
+    return df.repartition(tasks or shuffle_partitions(df.sparkSession), *keys)

@@ -27,7 +27,8 @@ def lines_by_buyers(layers: Layers, *attributes: str) -> DataFrame:
     alike = materialize(members.groupBy(*members.columns).agg(F.count("*").alias("copies")))
     scaled = {name: F.col(name) * fill_default("copies", 1) for name in ADDITIVE_MEASURES}
     buyers = F.when(F.isnotnull("copies"), F.struct(*alike.columns))
-    return lines.transform(salted_lookup(alike, CUSTOMER.name)).withColumns({**scaled, "buyers": buyers})
+    add_buyers = salted_lookup(alike, CUSTOMER.name, facts=layers.lines())
+    return lines.transform(add_buyers).withColumns({**scaled, "buyers": buyers})
 
 
 def member_totals(layers: Layers, dimension: Dimension, *attributes: str) -> DataFrame:

@@ -29,10 +29,31 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def estimated_bytes(df: DataFrame) -> int:
+    return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def source_bytes(df: DataFrame) -> int:
+    """The size of the largest table that the frame reads. Unlike Spark's estimate, joins do not inflate it."""
+    leaves = df._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(leaves.apply(index).stats().sizeInBytes())) for index in range(leaves.size()))
+    unknown = df.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    return max((size for size in sizes if size < unknown), default=0)
+
+
+def advised_bytes(spark: SparkSession) -> int:
+    """The size that the session wants a compressed shuffle partition to have."""
+    size = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(size)
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(df: DataFrame) -> bool:
     """Whether Spark's estimate of the frame's size is within the session's limit for broadcasts."""
-    size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return int(str(size)) <= df.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(df) <= broadcast_limit(df.sparkSession)
 
 
 @contextmanager

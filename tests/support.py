@@ -1,17 +1,19 @@
 """Building small inputs and comparing results."""
 
+import re
 from collections import Counter
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from math import isclose
 from pathlib import Path
+from unittest.mock import patch
 from uuid import uuid4
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -100,6 +102,24 @@ def plan_of(df: DataFrame) -> str:
     return text.getvalue()
 
 
+def shuffle_widths(df: DataFrame) -> list[int]:
+    """The number of partitions of each hash shuffle in the plan, the last shuffle first."""
+    return [int(width) for width in re.findall(r"Exchange hashpartitioning\(.*, (\d+)\), [A-Z]", plan_of(df))]
+
+
+@contextmanager
+def recorded_writes() -> Iterator[list[tuple[DataFrame, object]]]:
+    """The frames that are written as Parquet inside the block, each with the columns that partition it."""
+    writes, write = [], DataFrameWriter.parquet
+
+    def record(writer: DataFrameWriter, path: str, **options: object) -> None:
+        writes.append((writer._df, options.get("partitionBy")))
+        write(writer, path, **options)
+
+    with patch.object(DataFrameWriter, "parquet", record):
+        yield writes
+
+
 def largest_partition_share(df: DataFrame) -> float:
     sizes = [size for _, size in tuples(df.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
     return max(sizes) / sum(sizes)
