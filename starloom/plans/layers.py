@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import fill_default
-from starloom.operators.joins import Lookup, enrich, flag_links, salted_lookup, weighted_lookup
+from starloom.operators.joins import Lookup, enrich, flag_links, salted_lookup, tiered_lookup, weighted_lookup
 from starloom.operators.rows import project
 from starloom.plans import gold
-from starloom.plans.gold import ADDITIVE_MEASURES, DIMENSIONS, PRODUCT, SALES_LINEAGE, Dimension
+from starloom.plans.gold import ADDITIVE_MEASURES, CUSTOMER, DIMENSIONS, PRODUCT, SALES_LINEAGE, Dimension
 from starloom.plans.silver import clean_table
 from starloom.schemas import (
     BRONZE,
@@ -44,6 +44,9 @@ def _columns_of(dimension: Dimension, attributes: Sequence[str]) -> list[str]:
 class Layers:
     """Silver and gold derived on demand from the raw tables that ``bronze(name)`` returns."""
 
+    # Lines shed their long product number before they are shuffled by customer.
+    _join_order = (PRODUCT, CUSTOMER)
+
     def __init__(self, spark: SparkSession, bronze: Callable[[str], DataFrame], as_of: datetime = DEFAULT_LOAD_TIME):
         self.spark = spark
         self.bronze = bronze
@@ -144,15 +147,15 @@ class Layers:
         return self.lines().withColumn("lines", F.lit(1))
 
     def _joined(self, lookup: Callable[[Dimension, Sequence[str]], Lookup], attributes: Sequence[str]) -> DataFrame:
-        lines, add_product, add_customer = in_parallel(
-            self.spark, self._counted_lines, *(partial(lookup, dimension, attributes) for dimension in DIMENSIONS)
+        lines, add_first, add_second = in_parallel(
+            self.spark, self._counted_lines, *(partial(lookup, dimension, attributes) for dimension in self._join_order)
         )
-        return lines.transform(add_product).transform(add_customer).select(*SALES_LINEAGE, "lines", *attributes)
+        return lines.transform(add_first).transform(add_second).select(*SALES_LINEAGE, "lines", *attributes)
 
     def _lookup(self, dimension: Dimension, attributes: Sequence[str]) -> Lookup:
         members, numbered = self.members(dimension, *attributes), dimension.surrogate_key in attributes
         # Spark needs a measured size to broadcast a small lookup. A numbered dimension has one already.
-        return salted_lookup(members if numbered else materialize(members), dimension.name)
+        return salted_lookup(members if numbered else materialize(members), dimension.name, facts=self.lines())
 
     def _weighted_lookup(self, dimension: Dimension, attributes: Sequence[str]) -> Lookup:
         if dimension.surrogate_key in attributes:
@@ -185,6 +188,9 @@ class StoredSilver(StoredBronze):
 class StoredGold(StoredSilver):
     """All three layers as a warehouse holds them. Lines refer to dimensions by surrogate key."""
 
+    # Lines are shuffled by customer before product attributes widen them.
+    _join_order = (CUSTOMER, PRODUCT)
+
     def dimension(self, dimension: Dimension) -> DataFrame:
         return self._gold(dimension.table)
 
@@ -210,7 +216,7 @@ class StoredGold(StoredSilver):
     def _lookup(self, dimension: Dimension, attributes: Sequence[str]) -> Lookup:
         if set(_columns_of(dimension, attributes)) <= {dimension.surrogate_key}:
             return lambda lines: lines.withColumn(dimension.surrogate_key, F.col(dimension.name))
-        return partial(enrich, lookup=self.members(dimension, *attributes), on=dimension.name)
+        return tiered_lookup(self.members(dimension, *attributes), dimension.name, self.lines())
 
     def _weighted_lookup(self, dimension: Dimension, attributes: Sequence[str]) -> Lookup:
         # A surrogate key finds one row, so there are no copies to weigh.

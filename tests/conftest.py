@@ -9,6 +9,7 @@ from pyspark.sql import SparkSession
 from starloom.session import build_session
 from starloom.sources.warehouse import Warehouse
 from tests.dirty_tables import dirty_tables
+from tests.large_star import large_star
 from tests.support import new_warehouse, write_inputs
 
 
@@ -40,6 +41,11 @@ def dirty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_inputs(tmp_path_factory.mktemp("dirty"), dirty_tables())
 
 
+@pytest.fixture(scope="session")
+def large_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
+    return write_inputs(tmp_path_factory.mktemp("large"), large_star())
+
+
 @pytest.fixture(scope="session")
 def empty_dir(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_inputs(tmp_path_factory.mktemp("empty"), {})
