@@ -6,17 +6,18 @@ without scoring every product for every customer: one that no rule leads to can
 if it is among the best-sellers that the customer lacks.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starloom.models.scorecard import HALF_YEAR_DAYS, record_quality
 from starloom.operators.baskets import strong_pairs
-from starloom.operators.joins import enrich
+from starloom.operators.joins import enrich, tiered_lookup
+from starloom.operators.membership import known_lookup
 from starloom.operators.ordering import surrogate_key
-from starloom.operators.rows import drop_null_keys, labelled, project, spread, union_all
+from starloom.operators.rows import drop_null_keys, project, spread, tasks_for, union_all
 from starloom.plans.layers import Layers, Source, open_layers, output_warehouse
 from starloom.schemas import PRODUCTS, SALES
-from starloom.session import in_parallel
+from starloom.session import broadcast_limit, in_parallel
 from starloom.sources.staging import materialize
 
 RECOMMENDATIONS = "gold.product_recommendations"
@@ -31,8 +32,12 @@ POPULARITY_PRIOR = 0.06
 
 # Nearly every customer's unowned best-sellers lie within this many ranks.
 _SHORT_LIST = 100
-# A longer range of ranks is made in pieces of this length, in different tasks.
+# A longer range of ranks is made in pieces of this length.
 _RANKS_PER_PIECE = 1000
+# Bytes of memory that scoring takes per stored byte of owned products.
+_SCORING_GROWTH = 200
+# A generous size for the rules of one product, by which the limit for broadcasts becomes a number of products.
+_RULE_BYTES = 128
 
 
 class Recommender:
@@ -44,6 +49,7 @@ class Recommender:
     def __init__(self, history: DataFrame):
         buyers = history.groupBy("product_number").agg(F.count_distinct("customer_id").alias("buyers"))
         self._ranks = surrogate_key(buyers, [F.desc("buyers"), "product_number"], "rank").drop("buyers")
+        self._add_rank = tiered_lookup(self._ranks, "product_number", history)
         ranked = self._ranked(history)
         self._owned, self._rules = in_parallel(
             history.sparkSession,
@@ -52,12 +58,30 @@ class Recommender:
         )
 
     def recommend(self, count: int) -> DataFrame:
-        """Each customer's ``count`` best products that they do not own, with ``position`` and ``score``."""
-        evidence = enrich(self._owned.toDF("customer_id", "from_rank"), self._rules, "from_rank", "inner")
+        """Each customer's ``count`` best products that they do not own, with ``position`` and ``score``.
+
+        An owned product travels to its customer's task with its few rules in one row; those of a bounded number
+        of best-sellers are broadcast instead. Candidates are unpacked, summed and ranked there, and never shuffled.
+        """
+
+        def candidate(rank: Column, strength: Column | float = 0.0) -> Column:
+            return F.struct(rank.alias("rank"), F.lit(strength).alias("strength"))
+
+        rule = candidate(F.col("rank"), F.col("strength"))
+        rules = materialize(self._rules.groupBy("from_rank").agg(F.collect_list(rule).alias("rules")))
+        owned = self._owned.toDF("customer_id", "from_rank")
+        popular = F.col("from_rank") <= broadcast_limit(owned.sparkSession) // _RULE_BYTES
+        evidence = enrich(owned.where(~popular), rules.where(~popular), "from_rank")
+        packed = union_all([owned.where(popular), evidence, self._leading_ranks(count)])
+        gathered = spread(packed, ["customer_id"], tasks_for(owned, _SCORING_GROWTH))
+        itself = F.array(candidate(F.col("from_rank")))
+        leading = F.transform(F.sequence("first", "last"), lambda rank: candidate(rank))
+        candidates = F.coalesce(leading, F.concat(F.coalesce("rules", "popular_rules"), itself), itself)
         scored = (
-            union_all([evidence.drop("from_rank"), self._leading_ranks(count), labelled(self._owned, owned=True)])
+            enrich(gathered, F.broadcast(rules.where(popular).toDF("from_rank", "popular_rules")), "from_rank")
+            .select("customer_id", "from_rank", F.inline(candidates))
             .groupBy("customer_id", "rank")
-            .agg(F.zeroifnull(F.sum("strength")).alias("strength"), F.count("owned").alias("owned"))
+            .agg(F.sum("strength").alias("strength"), F.count_if(F.col("rank") == F.col("from_rank")).alias("owned"))
             .where("owned = 0")
             .withColumn("score", F.col("strength") + POPULARITY_PRIOR / F.col("rank"))
         )
@@ -78,10 +102,10 @@ class Recommender:
         )
 
     def _ranked(self, purchases: DataFrame) -> DataFrame:
-        return enrich(purchases, self._ranks, "product_number", "inner")
+        return purchases.transform(self._add_rank).where(F.isnotnull("rank"))
 
     def _leading_ranks(self, count: int) -> DataFrame:
-        """For each customer, ranks from 1 on that are sure to include ``count`` products they do not own."""
+        """Per customer, ranks from 1 on that include ``count`` unowned products, in pieces ``first`` to ``last``."""
         within_short_list = count + F.count_if(F.col("rank") <= _SHORT_LIST)
         enough = F.when(within_short_list <= _SHORT_LIST, within_short_list).otherwise(count + F.count("*"))
         pieces = (
@@ -89,8 +113,7 @@ class Recommender:
             .agg(F.least(enough, F.lit(self._ranks.count())).alias("last"))
             .withColumn("first", F.explode(F.sequence(F.lit(1), "last", F.lit(_RANKS_PER_PIECE))))
         )
-        ranks = F.sequence("first", F.least("last", F.col("first") + _RANKS_PER_PIECE - 1))
-        return spread(pieces, ["customer_id", "first"]).select("customer_id", F.explode(ranks).alias("rank"))
+        return pieces.withColumn("last", F.least("last", F.col("first") + _RANKS_PER_PIECE - 1))
 
 
 def _learn_rules(ranked_purchases: DataFrame) -> DataFrame:
@@ -114,8 +137,8 @@ def purchases(layers: Layers) -> DataFrame:
         "order_date": "sls_order_dt",
     }
     lines = drop_null_keys(project(layers.silver(SALES), columns), ["customer_id", "order_date"])
-    products = layers.silver(PRODUCTS).select("prd_key").distinct()
-    return enrich(lines, products, {"product_number": "prd_key"}, "semi")
+    flag_product = known_lookup(lines, layers.silver(PRODUCTS), {"product_number": "prd_key"}, "known")
+    return lines.transform(flag_product).where("known").drop("known")
 
 
 def customers_hit(recommendations: DataFrame, later_purchases: DataFrame) -> int:
