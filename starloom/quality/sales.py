@@ -9,7 +9,8 @@ from starloom.functions.measures import total
 from starloom.functions.predicates import amounts_disagree, out_of_order
 from starloom.functions.text import loose_key
 from starloom.operators.checks import check_amounts, check_int_date, check_order, distinct_values, duplicate_keys
-from starloom.operators.joins import enrich, flag_known
+from starloom.operators.joins import enrich
+from starloom.operators.membership import known_lookup
 from starloom.operators.ordering import running_totals
 from starloom.operators.quantiles import distribution, median
 from starloom.operators.rows import drop_null_keys, labelled, sort_report, union_all
@@ -17,6 +18,7 @@ from starloom.plans.layers import Source, open_layers, output_warehouse
 from starloom.plans.silver import SALES_DATES, SALES_FIGURES, clean_sales, sales_repairs
 from starloom.quality.rules import SALES_DATE_RANGE
 from starloom.schemas import CUSTOMERS, PRODUCTS, SALES, SILVER
+from starloom.session import in_parallel
 from starloom.sources.staging import materialize
 
 TRUSTED_SALES = "silver.trusted_sales"
@@ -78,8 +80,12 @@ def with_quarantine_reasons(lines: DataFrame, customers: DataFrame, products: Da
         "unknown_customer": ~F.col("customer_known"),
         "unknown_product": ~F.col("product_known"),
     }
-    flagged = flag_known(lines, customers, {"sls_cust_id": "cst_id"}, "customer_known")
-    flagged = flag_known(flagged, products, {"sls_prd_key": "prd_key"}, "product_known")
+    flag_customer, flag_product = in_parallel(
+        lines.sparkSession,
+        lambda: known_lookup(lines, customers, {"sls_cust_id": "cst_id"}, "customer_known"),
+        lambda: known_lookup(lines, products, {"sls_prd_key": "prd_key"}, "product_known"),
+    )
+    flagged = lines.transform(flag_customer).transform(flag_product)
     reasons = F.concat_ws(",", *(F.when(failed, name) for name, failed in tests.items()))
     return flagged.select(*lines.columns, reasons.alias("reasons"))
 
@@ -94,7 +100,9 @@ def quarantine_sales(spark: SparkSession, source: Source) -> DataFrame:
     tested = with_quarantine_reasons(lines, layers.bronze(CUSTOMERS), layers.silver(PRODUCTS))
     destination = F.when(F.col("reasons") == "", TRUSTED_SALES).otherwise(QUARANTINED_SALES)
     tables = {TRUSTED_SALES: SILVER[SALES].names, QUARANTINED_SALES: tested.columns}
-    for files in warehouse.stage_split(tested.withColumn("destination", destination), "destination", tables):
+    routed = tested.withColumn("destination", destination)
+    # Testing needs no shuffle, so a pass per table is cheaper than sorting all lines by their destination.
+    for files in warehouse.stage_split(routed, "destination", tables, rescan=True):
         warehouse.publish(files)
     return union_all(
         [

@@ -260,11 +260,17 @@ class Warehouse:
         kept = {value: folder for value, folder in current.partitions.items() if value not in replaced}
         return replace(current, partitions={**kept, **staged.partitions}, rows_written=staged.rows_written)
 
-    def stage_split(self, df: DataFrame, destination: str, tables: Mapping[str, Sequence[str]]) -> list[TableFiles]:
+    def stage_split(
+        self, df: DataFrame, destination: str, tables: Mapping[str, Sequence[str]], rescan: bool = False
+    ) -> list[TableFiles]:
         """Stage several tables in one pass, so that each row lands in exactly one of them.
 
         The column ``destination`` names a row's table, and ``tables`` lists each table's columns.
+        The one pass sorts each task's rows by destination. With ``rescan``, which suits rows that are cheap
+        to compute and the same each time, every table takes a pass of its own and nothing is sorted.
         """
+        if rescan:
+            return [self.stage(df.where(F.col(destination) == table).select(*tables[table]), table) for table in tables]
         folder = self._load_folder(next(iter(tables)))
         written = Observation()
         counts = [F.count_if(F.col(destination) == table).alias(table) for table in tables]

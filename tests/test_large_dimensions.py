@@ -13,6 +13,7 @@ from tests.support import assert_same_rows, largest_partition_share, recorded_wr
 UNSORTED_JOBS = [
     "publish_star_as_one",
     "store_gold_star",
+    "quarantine_sales",
 ]
 
 
