@@ -40,9 +40,13 @@ def candidate_pairs(records: DataFrame) -> DataFrame:
     either a birth date or a crowded number. The other pairs of a crowd are left to ``crowd_circles``.
     """
     alike = records.groupBy(*_DESCRIPTION, "crowded")
-    descriptions = materialize(alike.agg(F.min("id").alias("id"), F.min("namesakes").alias("namesakes")))
-    firsts = descriptions.select(*_DESCRIPTION, F.col("id").alias("a"))
-    copies = enrich(records, firsts, _DESCRIPTION, match_nulls=True).where("a < id").selectExpr("a", "id AS b")
+    lowest = (F.min(column).alias(column) for column in ("id", "namesakes"))
+    descriptions = materialize(alike.agg(*lowest, (F.count("*") > 1).alias("copied")))
+    firsts = materialize(descriptions.where("copied").select(*_DESCRIPTION, F.col("id").alias("a")))
+    # Hashes can be broadcast where whole descriptions cannot, and spare most records the exact join.
+    digest = F.xxhash64(*_DESCRIPTION).alias("digest")
+    copied = enrich(records.select("*", digest), materialize(firsts.select(digest)), "digest", "semi")
+    copies = enrich(copied, firsts, _DESCRIPTION, match_nulls=True).where("a < id").selectExpr("a", "id AS b")
 
     by_number, by_name = (materialize(_with_bearers(descriptions, column)) for column in ("customer_number", "name"))
     few, crowded = F.col("bearers") <= CROWD, F.isnotnull("crowded")
@@ -85,7 +89,7 @@ def crowd_circles(records: DataFrame) -> DataFrame:
         *(F.isnull(field).alias(f"no_{field}") for field in ("customer_number", "name", "birthdate")),
         F.when(F.col("circle.level") == "same", F.col("namesakes")).alias("namesakes"),
     )
-    names = records.groupBy("name").agg(F.count("*").alias("bearers")).where(F.col("bearers") > CROWD)
+    names = materialize(records.groupBy("name").agg(F.count("*").alias("bearers")).where(F.col("bearers") > CROWD))
     members = enrich(records, names, "name").withColumn("circle", F.explode(F.array_compact(circles)))
     return members.select("id", "circle", kind.alias("kind"))
 
@@ -99,7 +103,7 @@ def representative_pairs(circles: DataFrame) -> DataFrame:
 
 def _with_bearers(descriptions: DataFrame, column: str) -> DataFrame:
     """The descriptions that share their value of ``column``, with the number of its ``bearers``."""
-    counts = descriptions.groupBy(column).agg(F.count("*").alias("bearers")).where("bearers > 1")
+    counts = materialize(descriptions.groupBy(column).agg(F.count("*").alias("bearers")).where("bearers > 1"))
     return enrich(descriptions, counts, column, "inner")
 
 
@@ -111,12 +115,16 @@ def all_within(descriptions: DataFrame, group: Sequence[str]) -> DataFrame:
 
 def _nearly_namesakes(blocked: DataFrame) -> DataFrame:
     """Pairs in one ``block`` with equal or near names. Those that differ only in number meet through the first."""
-    cell = ["block", "name", "gender", "country"]
-    cells = materialize(blocked.groupBy(*cell).agg(F.min("id").alias("first")))
-    within = enrich(blocked, cells, cell, match_nulls=True).selectExpr("first AS a", "id AS b")
-
-    names = materialize(cells.groupBy("block", F.col("name").alias("text")).agg(F.min("first").alias("id")))
-    of_name = enrich(cells, names, {"block": "block", "name": "text"}).select("id", "first")
-    near = similar_texts(names, MAX_NAME_EDITS).select("a", "b").union(names.select("id", "id"))
+    cell, several = ["block", "name", "gender", "country"], (F.count("*") > 1).alias("several")
+    cells = materialize(blocked.groupBy(*cell).agg(F.min("id").alias("first"), several))
+    shared_cells = materialize(cells.where("several").drop("several"))
+    within = enrich(blocked, shared_cells, cell, "inner", match_nulls=True).selectExpr("first AS a", "id AS b")
+
+    names = materialize(cells.groupBy("block", F.col("name").alias("text")).agg(F.min("first").alias("id"), several))
+    # A name with a single cell has that cell's id, so only the other names are looked up.
+    shared = materialize(names.where("several").drop("several"))
+    of_name = materialize(enrich(cells, shared, {"block": "block", "name": "text"}, "inner").select("id", "first"))
+    near = similar_texts(names.drop("several"), MAX_NAME_EDITS).select("a", "b").union(shared.select("id", "id"))
     across = enrich(enrich(near, of_name.toDF("a", "one"), "a"), of_name.toDF("b", "other"), "b")
+    across = across.selectExpr("coalesce(one, a) AS one", "coalesce(other, b) AS other")
     return within.union(across.selectExpr("least(one, other)", "greatest(one, other)")).where("a < b")

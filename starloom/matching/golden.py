@@ -29,6 +29,7 @@ from starloom.matching.candidates import (
 )
 from starloom.matching.erp import erp_profiles, repaired_number, under_crm_numbers
 from starloom.matching.weights import MIN_MATCH_PROBABILITY, MatchWeights, count_patterns, equality, learn_weights
+from starloom.operators.checks import duplicate_keys
 from starloom.operators.components import connected_components, links_within
 from starloom.operators.joins import enrich
 from starloom.operators.ordering import surrogate_key
@@ -84,9 +85,9 @@ def _with_frequencies(records: DataFrame, count: int) -> DataFrame:
     """Add whether the number is ``crowded``, and the ``namesakes`` that mixing first and last names would give."""
     named = parts = records.withColumns({"given": F.lower("first_name"), "family": F.lower("last_name")})
     for part in ("given", "family"):
-        named = enrich(named, parts.groupBy(part).agg(F.count("*").alias(f"{part}_count")), part)
+        named = enrich(named, materialize(parts.groupBy(part).agg(F.count("*").alias(f"{part}_count"))), part)
     names = records.groupBy("customer_number").agg(F.count_distinct("name").alias("names"))
-    crowds = names.where(F.col("names") > CROWD).selectExpr("customer_number", "true AS crowded")
+    crowds = materialize(names.where(F.col("names") > CROWD).selectExpr("customer_number", "true AS crowded"))
     namesakes = (F.col("given_count") / max(count, 1) * F.col("family_count")).alias("namesakes")
     return materialize(enrich(named.select(*records.columns, namesakes), crowds, "customer_number"))
 
@@ -166,7 +167,11 @@ def link_records(layers: Layers) -> Linkage:
     different_customers = "NOT coalesce(one.customer_id = other.customer_id, false)"
 
     def compare(ids: DataFrame) -> DataFrame:
-        pairs = enrich(enrich(ids, packed.toDF("a", "one"), "a"), packed.toDF("b", "other"), "b")
+        # Most records are in no pair, and their details need not travel.
+        ids = materialize(ids)
+        paired = materialize(ids.selectExpr("explode(array(a, b)) AS id").distinct())
+        ends = enrich(packed, paired, "id", "semi")
+        pairs = enrich(enrich(ids, ends.toDF("a", "one"), "a"), ends.toDF("b", "other"), "b")
         return pairs.where(different_customers).select("*", "one.namesakes", *_agreement())
 
     def compare_candidates() -> DataFrame:
@@ -192,12 +197,16 @@ def link_records(layers: Layers) -> Linkage:
 
 
 def merge_persons(linked: DataFrame) -> DataFrame:
-    """One row per person. The newest record that has a value wins, and the CRM leads on gender."""
+    """One row per person. The newest record that has a value wins, and the CRM leads on gender.
+
+    Most persons have a single record, which is taken as it is. Only the others are brought together.
+    """
 
     def newest(column: str) -> Column:
         return F.max_by(column, F.when(F.isnotnull(column), F.struct("create_date", "id")))
 
-    return linked.groupBy("person_id").agg(
+    several = materialize(duplicate_keys(linked, ["person_id"]).select("person_id"))
+    merged = enrich(linked, several, "person_id", "semi").groupBy("person_id").agg(
         F.min("customer_id").alias("customer_id"),
         *(newest(column).alias(column) for column in ("customer_number", "first_name", "last_name", "marital_status")),
         F.coalesce(newest("crm_gender"), newest("erp_gender")).alias("gender"),
@@ -206,6 +215,15 @@ def merge_persons(linked: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("customer_ids"),
         F.count("*").alias("records"),
     )
+    single = enrich(linked, several, "person_id", "anti").withColumns(
+        {
+            "gender": F.coalesce("crm_gender", "erp_gender"),
+            "customer_since": F.col("create_date"),
+            "customer_ids": F.isnotnull("customer_id").cast("bigint"),
+            "records": F.lit(1).cast("bigint"),
+        }
+    )
+    return merged.union(single.select(*merged.columns))
 
 
 def golden_customer_records(spark: SparkSession, source: Source) -> DataFrame:

@@ -15,13 +15,18 @@ from pyspark.sql.types import ArrayType
 
 from starloom.functions.columns import all_of, sum_of
 from starloom.operators.joins import enrich
-from starloom.operators.rows import spread
+from starloom.operators.rows import spread, tasks_for
 from starloom.schemas import INT, schema_of
+from starloom.sources.staging import materialize
 from starloom.sources.tables import local_frame
 
 # Texts in a block: how many pieces a signature keeps from that size on, largest first. More pieces
 # make more signatures per text, but each covers more of it and so matches fewer strangers.
 KEPT_PIECES = {20_000: 6, 500: 3, 0: 1}
+# The signatures of a block with fewer texts than this are matched in the task that makes them.
+LARGE_BLOCK = 20_000
+# Bytes of memory that signatures take per stored byte of texts.
+_SIGNATURE_GROWTH = 200
 
 
 def _cuts(spark: SparkSession, piece_counts: Iterable[int], max_edits: int) -> DataFrame:
@@ -31,17 +36,17 @@ def _cuts(spark: SparkSession, piece_counts: Iterable[int], max_edits: int) -> D
         for growth in product(range(-max_edits, max_edits + 1), repeat=max_edits)
         if sum(map(abs, growth)) <= max_edits and sum(growth) >= 0
     ]
-    cuts = [
-        {"pieces": pieces, "removed": removed, "growth": growth}
-        for pieces in piece_counts
-        for removed in combinations(range(pieces), max_edits)
-        for growth in growths
-    ]
-    return local_frame(spark, cuts, schema_of(pieces=INT, removed=ArrayType(INT), growth=ArrayType(INT)))
+    cuts = {}
+    for pieces in piece_counts:
+        for removed, growth in product(combinations(range(pieces), max_edits), sorted(growths, key=any)):
+            # Nothing is kept between adjoining pieces, so only their joint growth shows in a signature.
+            shifts = (by for piece, by in zip(removed, accumulate(growth), strict=True) if piece + 1 not in removed)
+            cuts.setdefault((pieces, removed, *shifts), {"pieces": pieces, "removed": removed, "growth": growth})
+    return local_frame(spark, list(cuts.values()), schema_of(pieces=INT, removed=ArrayType(INT), growth=ArrayType(INT)))
 
 
 def _signatures(texts: DataFrame, max_edits: int, kept_pieces: Mapping[int, int]) -> DataFrame:
-    """``id``, ``signature`` and whether it is ``own``: cut from the text as the shorter of a pair."""
+    """``block``, ``id``, ``signature`` and whether it is ``own``: cut from the text as the shorter of a pair."""
     pieces_from = {size: kept + max_edits for size, kept in kept_pieces.items()}
     pieces = F.coalesce(*(F.when(F.col("block_size") >= size, count) for size, count in pieces_from.items()))
     removed, growth = ([F.col(name)[index] for index in range(max_edits)] for name in ("removed", "growth"))
@@ -65,6 +70,7 @@ def _signatures(texts: DataFrame, max_edits: int, kept_pieces: Mapping[int, int]
         .withColumn("base", F.col("length") - sum_of(growth))
         .where("base >= 0")
         .select(
+            "block",
             "id",
             F.xxhash64("block", "base", *removed, *stretches).alias("signature"),
             all_of(change == 0 for change in growth).alias("own"),
@@ -72,19 +78,33 @@ def _signatures(texts: DataFrame, max_edits: int, kept_pieces: Mapping[int, int]
     )
 
 
-def similar_texts(texts: DataFrame, max_edits: int, kept_pieces: Mapping[int, int] = KEPT_PIECES) -> DataFrame:
+def similar_texts(
+    texts: DataFrame, max_edits: int, kept_pieces: Mapping[int, int] = KEPT_PIECES, large_block: int = LARGE_BLOCK
+) -> DataFrame:
     """All ids ``a < b`` of one block whose texts are at most ``max_edits`` apart, with their ``distance``.
 
     ``texts`` is a stored frame of distinct ``block`` and ``text``, each with a unique ``id``. An edit
-    inserts, deletes or replaces one code point. Only ids and hashes travel with the signatures.
+    inserts, deletes or replaces one code point. Only the signatures of large blocks are shuffled, as ids and hashes.
     """
     if max_edits < 1:
         raise ValueError("max_edits must be at least 1")
     sizes = texts.groupBy("block").agg(F.count("*").alias("block_size")).where("block_size > 1")
-    signatures = _signatures(spread(enrich(texts, sizes, "block", "inner"), ["id"]), max_edits, kept_pieces)
+    sized, large = enrich(texts, materialize(sizes), "block", "inner"), F.col("block_size") >= large_block
+    gathered = spread(sized.where(~large), ["block"], tasks_for(texts, _SIGNATURE_GROWTH))
+    in_small_blocks = (
+        _signatures(gathered, max_edits, kept_pieces)
+        .groupBy("signature", "block")
+        .agg(F.collect_set("id").alias("ids"), F.collect_set(F.when(F.col("own"), F.col("id"))).alias("owners"))
+        .where("size(ids) > 1")
+        .selectExpr("explode(ids) AS id", "owners")
+        .selectExpr("id", "explode(owners) AS other")
+    )
+    signatures = _signatures(spread(sized.where(large), ["id"]), max_edits, kept_pieces)
     own = signatures.where("own").selectExpr("signature", "id AS other")
     candidates = (
         signatures.join(own, "signature")
+        .select("id", "other")
+        .union(in_small_blocks)
         .where("id != other")
         .selectExpr("least(id, other) AS a", "greatest(id, other) AS b")
         .distinct()
