@@ -14,6 +14,7 @@ UNSORTED_JOBS = [
     "publish_star_as_one",
     "store_gold_star",
     "quarantine_sales",
+    "warehouse_resume_after_stop",
 ]
 
 
