@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starloom.functions.text import loose_key
 from starloom.operators.dedupe import dedupe
 from starloom.operators.intervals import track_changes
-from starloom.operators.joins import enrich
+from starloom.operators.joins import enrich, tiered_lookup
 from starloom.operators.rows import drop_null_keys, project
 from starloom.plans.gold import CUSTOMER, CUSTOMER_LINEAGE, FACT_COLUMNS, PRODUCT
 from starloom.plans.layers import Layers, Source, open_layers
@@ -87,7 +87,12 @@ def conformed_fact_sales(spark: SparkSession, source: Source) -> DataFrame:
     case is matched anyway and marked ``product_repaired``. What stays unknown gets the key 0.
     """
     layers = open_layers(spark, source)
-    products, customers = in_parallel(spark, lambda: _resolved_products(layers), lambda: _resolved_customers(layers))
-    lines = enrich(enrich(layers.silver(SALES), products, "sls_prd_key"), customers, "sls_cust_id")
+    sales = layers.silver(SALES)
+    add_product, add_customer = in_parallel(
+        spark,
+        lambda: tiered_lookup(_resolved_products(layers), "sls_prd_key", sales),
+        lambda: tiered_lookup(_resolved_customers(layers), "sls_cust_id", sales),
+    )
+    lines = sales.transform(add_product).transform(add_customer)
     fact = project(lines, {**FACT_COLUMNS, "product_repaired": "product_repaired"})
     return fact.fillna({"product_key": UNKNOWN_MEMBER, "customer_key": UNKNOWN_MEMBER, "product_repaired": False})

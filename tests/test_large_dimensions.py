@@ -15,6 +15,7 @@ UNSORTED_JOBS = [
     "store_gold_star",
     "quarantine_sales",
     "warehouse_resume_after_stop",
+    "conformed_fact_sales",
 ]
 
 
