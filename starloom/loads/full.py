@@ -79,10 +79,10 @@ def silver_steps(warehouse: Warehouse, layers: Layers) -> list[Step]:
     return [table_step(warehouse, f"silver.{table}", partial(layers.silver, table)) for table in SILVER]
 
 
-def keyed_by_stored_dimensions(warehouse: Warehouse, sales: DataFrame) -> DataFrame:
+def keyed_by_stored_dimensions(warehouse: Warehouse, sales: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Fact rows for cleaned sales lines, in batch or as a stream, with keys that the stored dimensions hold."""
     stored = StoredGold(warehouse)
-    return build_fact_sales(sales, stored.dimension(PRODUCT), stored.dimension(CUSTOMER))
+    return build_fact_sales(sales, stored.dimension(PRODUCT), stored.dimension(CUSTOMER), like)
 
 
 def with_order_periods(fact: DataFrame) -> DataFrame:

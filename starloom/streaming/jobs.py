@@ -15,6 +15,7 @@ from starloom.quality.monitoring import count_violations
 from starloom.schemas import BRONZE, CUSTOMERS, EXTRACT_LINES, INPUTS, SALES
 from starloom.session import in_parallel
 from starloom.sources.csv_files import REJECTION_COLUMNS, parse_lines
+from starloom.sources.files import Files
 from starloom.sources.tables import data_lines
 from starloom.sources.warehouse import Warehouse
 from starloom.streaming.sinks import append_rows, append_updates, read_inbox, replace_totals, upsert_rows
@@ -46,9 +47,15 @@ def follow_sales_files(warehouse: Warehouse, inbox: str, every: str | None = Non
 
 
 def follow_fact_sales(warehouse: Warehouse, inbox: str, every: str | None = None) -> StreamingQuery:
-    """Clean raw sales lines and append them to a fact with the keys of the stored dimensions."""
-    sales = clean_sales(read_inbox(warehouse.spark, inbox, BRONZE[SALES]))
-    return append_rows(keyed_by_stored_dimensions(warehouse, sales), warehouse, LIVE_FACT, every)
+    """Clean raw sales lines and append them to a fact with the keys of the stored dimensions.
+
+    The inbox's last entry shows which keys are common. Their lines are not shuffled, however large the dimensions.
+    """
+    spark = warehouse.spark
+    sales = clean_sales(read_inbox(spark, inbox, BRONZE[SALES]))
+    last_entry = [f"{inbox}/{name}" for name in Files(spark, inbox).names_in(inbox)[-1:]]
+    latest = spark.read.schema(BRONZE[SALES]).parquet(*last_entry, recursiveFileLookup=True) if last_entry else None
+    return append_rows(keyed_by_stored_dimensions(warehouse, sales, latest), warehouse, LIVE_FACT, every)
 
 
 def follow_customers(

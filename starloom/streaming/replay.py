@@ -6,6 +6,7 @@ table from history, and shows that neither batching nor restarts change what end
 
 from collections.abc import Callable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -21,16 +22,27 @@ from starloom.sources.warehouse import Warehouse
 from starloom.streaming import jobs
 
 
+def _dealt(rows: DataFrame, deliveries: int, seed: int) -> list[DataFrame]:
+    """The rows in random parts. A row's place in its file decides, so copies part ways and every scan agrees."""
+    try:
+        place = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        rows = materialize(rows)
+        place = rows.metadataColumn("_metadata")
+    lot = F.pmod(F.xxhash64(F.lit(seed), place["file_name"], place["row_index"]), F.lit(deliveries))
+    return [rows.where(lot == delivery) for delivery in range(deliveries)]
+
+
 def replay(rows: DataFrame, catch_up: Callable[[str], object], deliveries: int = 3, seed: int = 0) -> None:
     """Deal all ``rows`` at random into deliveries, and call ``catch_up(inbox)`` after each has arrived."""
     folder = new_folder(rows.sparkSession, "replay")
     waiting, inbox = f"{folder}/waiting", f"{folder}/inbox"
-    rows.withColumn("delivery", F.floor(F.rand(seed) * deliveries)).write.parquet(waiting, partitionBy="delivery")
     files = Files(rows.sparkSession, folder)
     files.make_folder(inbox)
-    for delivery in range(deliveries):
-        files.make_folder(f"{waiting}/delivery={delivery}")
-        files.move(f"{waiting}/delivery={delivery}", f"{inbox}/{delivery}")
+    # One partitioned write would have to sort all rows by their delivery.
+    for delivery, part in enumerate(_dealt(rows, deliveries, seed)):
+        part.write.parquet(f"{waiting}/{delivery}")
+        files.move(f"{waiting}/{delivery}", f"{inbox}/{delivery}")
         catch_up(inbox)
 
 
