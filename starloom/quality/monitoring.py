@@ -9,6 +9,7 @@ from starloom.functions.predicates import amounts_disagree, out_of_order, out_of
 from starloom.functions.text import text_format
 from starloom.operators.checks import distinct_values
 from starloom.operators.joins import enrich
+from starloom.operators.membership import known_lookup
 from starloom.operators.rows import labelled, union_all
 from starloom.plans.layers import Source, open_layers
 from starloom.plans.silver import SALES_DATES, SALES_FIGURES
@@ -35,12 +36,16 @@ def count_violations(raw_sales: DataFrame, customer_ids: DataFrame, period: Colu
     ``period`` may refer to ``ordered``, the cleaned order date. ``customer_ids`` has one row per
     known ``cst_id``.
     """
-    lines = enrich(raw_sales, labelled(customer_ids, known=True), {"sls_cust_id": "cst_id"})
+    buyer = {"sls_cust_id": "cst_id"}
+    if raw_sales.isStreaming:
+        lines = enrich(raw_sales, labelled(customer_ids, known=True), buyer).fillna(False, ["known"])
+    else:
+        lines = raw_sales.transform(known_lookup(raw_sales, customer_ids, buyer, "known"))
     rules = {
         "order_date": out_of_range("sls_order_dt", *SALES_DATE_RANGE),
         "ship_date": out_of_order("ordered", [parse_int_date("sls_ship_dt")]),
         "amounts": amounts_disagree(*SALES_FIGURES),
-        "customer": F.isnull("known"),
+        "customer": ~F.col("known"),
     }
     return (
         lines.withColumn("ordered", parse_int_date("sls_order_dt"))

@@ -16,6 +16,7 @@ UNSORTED_JOBS = [
     "quarantine_sales",
     "warehouse_resume_after_stop",
     "conformed_fact_sales",
+    "sales_quality_incidents",
 ]
 
 
