@@ -25,15 +25,24 @@ def profile_key_formats(spark: SparkSession, source: Source) -> DataFrame:
     prefix, separator or padding that no cleansing rule removes yet.
     """
     layers = open_layers(spark, source)
+    # Every distinct value is held in memory with its origin, so that stays a number until the end.
+    origin = F.col("table") * 2 + (F.col("layer") == "silver").cast("int")
     keys = union_all(
-        labelled(both_layers(layers, table, [key]).toDF("layer", "value"), table_name=table, column_name=key)
-        for table, key in JOIN_KEYS.items()
-    )
-    return (
+        labelled(both_layers(layers, table, [key]).toDF("layer", "value"), table=number)
+        for number, (table, key) in enumerate(JOIN_KEYS.items())
+    ).select(origin.alias("origin"), "value")
+    formats = (
         distinct_values(keys, keys.columns)
-        .groupBy("layer", "table_name", "column_name", text_format("value").alias("format"))
+        .groupBy("origin", text_format("value").alias("format"))
         .agg(*totals("row_count"), F.count("value").alias("distinct_count"), F.min("value").alias("example"))
     )
+    table = F.shiftright("origin", 1)
+    return formats.select(
+        F.lit(["bronze", "silver"])[F.col("origin") % 2].alias("layer"),
+        F.lit(list(JOIN_KEYS))[table].alias("table_name"),
+        F.lit(list(JOIN_KEYS.values()))[table].alias("column_name"),
+        "*",
+    ).drop("origin")
 
 
 def check_column_dependencies(spark: SparkSession, source: Source) -> DataFrame:
