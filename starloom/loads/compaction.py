@@ -1,12 +1,12 @@
 """Merging the small files that appends leave in a partitioned table."""
 
 from collections.abc import Mapping
+from itertools import accumulate
 
 from pyspark.sql import functions as F
 
 from starloom.operators.changes import in_partitions
 from starloom.operators.joins import enrich
-from starloom.operators.rows import spread
 from starloom.schemas import BIGINT, TEXT, schema_of
 from starloom.sources.tables import local_frame
 from starloom.sources.warehouse import Warehouse
@@ -36,9 +36,13 @@ def compact(warehouse: Warehouse, table: str, small_bytes: int = SMALL_FILE_BYTE
             return rewritten
         values, stored = [each["_value"] for each in crowded], warehouse.scan(table)
         rows = stored.withColumn("_value", F.col(column).cast("string")).where(in_partitions("_value", values))
+        *firsts, files = accumulate((each["_files"] for each in crowded), initial=0)
+        numbered = [{**each, "_first": first} for each, first in zip(crowded, firsts, strict=True)]
         # The plan has one row per partition.
-        plan = F.broadcast(local_frame(warehouse.spark, crowded, schema_of(_value=TEXT, _files=BIGINT)))
-        file = F.pmod(F.xxhash64(*stored.columns, F.spark_partition_id()), "_files")
-        dealt = spread(enrich(rows, plan, "_value", match_nulls=True).withColumn("_file", file), [column, "_file"])
+        plan = F.broadcast(local_frame(warehouse.spark, numbered, schema_of(_value=TEXT, _files=BIGINT, _first=BIGINT)))
+        file = F.col("_first") + F.pmod(F.xxhash64(*stored.columns, F.spark_partition_id()), "_files")
+        # A task sorts all that it writes, so each file gets a task of its own.
+        filed = enrich(rows, plan, "_value", match_nulls=True).withColumn("_file", file.cast("int"))
+        dealt = filed.repartitionById(files, "_file")
         warehouse.replace_partitions(dealt.select(*stored.columns), table, values)
         rewritten.update(values)

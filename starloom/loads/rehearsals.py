@@ -414,7 +414,7 @@ def compact_stored_sales(
     """Store sales in eight appends and compact them, twice; returns each month's totals and its small files."""
     warehouse, table = warehouse or Warehouse.scratch(spark), incremental.STORED_SALES
     sales = with_order_month(clean_sales(read_input(spark, data_dir, SALES)))
-    dealt = materialize(sales.withColumn("append", F.pmod(F.hash(*sales.columns), F.lit(appends))), "append")
+    dealt = materialize(sales.withColumn("append", F.pmod(F.hash(*sales.columns), F.lit(appends))))
     warehouse.define_table(table, sales.schema, "order_month")
     for append in range(appends):
         warehouse.append(rebalanced(dealt.where(F.col("append") == append), "order_month"), table)
