@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_of
 from starloom.loads.audit import Step, one_by_one, run_load, table_step
-from starloom.operators.rows import rebalanced, shuffle_partitions
+from starloom.operators.rows import rebalanced, shuffle_partitions, written_unsorted
 from starloom.plans.gold import CUSTOMER, PRODUCT, build_fact_sales
 from starloom.plans.gold_views import SLICES_PER_TASK, star_views
 from starloom.plans.layers import Layers, StoredBronze, StoredGold, StoredSilver
@@ -107,7 +107,7 @@ def gold_steps(warehouse: Warehouse, layers: Layers, by_month: bool = False) ->
         fact = with_order_periods(layers.fact_sales())
         if by_month:
             return [warehouse.stage(rebalanced(fact, "order_month"), STORED_FACT, *FACT_BY_MONTH)]
-        return [warehouse.stage(fact.drop("order_month"), STORED_FACT, "order_year")]
+        return [warehouse.stage(written_unsorted(fact.drop("order_month")), STORED_FACT, "order_year")]
 
     return [replace(step, joint=True) for step in (*dimension_steps(warehouse, layers), Step(STORED_FACT, stage_fact))]
 

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.dates import wall_clock
-from starloom.session import advised_bytes, source_bytes
+from starloom.session import advised_bytes, source_bytes, with_settings
 
 # What a task may hold in memory, as a multiple of the size advised for its compressed input.
 _MEMORY_PER_ADVISED_BYTE = 4
+# The files that a task may keep open at once; each has buffers of its own.
+_OPEN_FILES = 32
 
 
 def project(df: DataFrame, names: Mapping[str, str]) -> DataFrame:
@@ -49,6 +51,14 @@ def rebalanced(df: DataFrame, column: str) -> DataFrame:
     return df.hint("rebalance", column)
 
 
+def written_unsorted(df: DataFrame) -> DataFrame:
+    """Ahead of a write into few partitions: a task keeps a file open for each instead of sorting all its rows.
+
+    Nothing is shuffled. A task that meets more partitions than it may keep open sorts its remaining rows.
+    """
+    return with_settings(df, {"spark.sql.maxConcurrentOutputFileWriters": _OPEN_FILES})
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 

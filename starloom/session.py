@@ -4,6 +4,7 @@ from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
 from typing import TypeVar
+from uuid import uuid4
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -29,6 +30,20 @@ def build_session(master: str | None = None, settings: Mapping[str, str] | None
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def with_settings(df: DataFrame, settings: Mapping[str, object]) -> DataFrame:
+    """The same rows in a session of their own, so that ``settings`` reach no job that runs beside or after them."""
+    spark, view = df.sparkSession, f"starloom_{uuid4().hex}"
+    own = spark.newSession()
+    for name, value in {**dict(spark.conf.getAll.items() - own.conf.getAll.items()), **settings}.items():
+        own.conf.set(name, value)
+    # Dropping a view uncaches its rows. The extra column keeps that from happening to ``df``.
+    df.selectExpr("*", f"true AS {view}").createGlobalTempView(view)
+    try:
+        return own.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").drop(view)
+    finally:
+        spark.catalog.dropGlobalTempView(view)
+
+
 def estimated_bytes(df: DataFrame) -> int:
     return int(str(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
