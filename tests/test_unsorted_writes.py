@@ -46,3 +46,10 @@ def test_storing_the_fact_follows_the_sessions_settings_and_leaves_them_alone(sp
         assert spark.conf.getAll == before
     assert {file.split(".")[-2] for file in warehouse.scan(STORED_FACT).inputFiles()} == {"gz"}
     assert spark.sql("SHOW VIEWS IN global_temp").where("namespace = 'global_temp'").isEmpty()
+
+
+def test_a_resumed_load_lays_the_fact_out_without_a_sort(spark, tmp_path, warehouse):
+    inputs = sales_over(tmp_path, years=4)
+    with recorded_writes() as writes:
+        rehearsals.warehouse_resume_after_stop(spark, inputs, warehouse)
+    assert_fact_was_written_unsorted(writes, warehouse, inputs)
