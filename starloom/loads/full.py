@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.dates import month_of
 from starloom.loads.audit import Step, one_by_one, run_load, table_step
+from starloom.operators.joins import broadcast_rows
 from starloom.operators.rows import rebalanced, shuffle_partitions, written_unsorted
 from starloom.plans.gold import CUSTOMER, PRODUCT, build_fact_sales
 from starloom.plans.gold_views import SLICES_PER_TASK, star_views
@@ -157,10 +158,11 @@ def publish_star_views(warehouse: Warehouse, slices: int | None = None) -> None:
 
     Views are never stale, but every query numbers the dimensions again. ``refresh_gold`` is the
     better choice for a star that is read more often than it is loaded. Slices vary in size, so by
-    default there are several for each of the session's shuffle partitions.
+    default there are several for each of the session's shuffle partitions. The session's limit for
+    broadcasts decides how many of each dimension's commonest keys the fact looks up without a shuffle.
     """
     slices = slices or SLICES_PER_TASK * shuffle_partitions(warehouse.spark)
-    for view, query in star_views(warehouse.qualify, slices).items():
+    for view, query in star_views(warehouse.qualify, slices, broadcast_rows(warehouse.spark, columns=2)).items():
         warehouse.publish_view(query, f"gold.{view}")
 
 

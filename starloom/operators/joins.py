@@ -16,7 +16,7 @@ whose size it has found to be under its threshold, and shuffles otherwise.
 from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starloom.functions.columns import all_of, fill_default
@@ -76,6 +76,11 @@ def enrich(
     return joined.drop(*ours, *theirs)
 
 
+def broadcast_rows(spark: SparkSession, columns: int) -> int:
+    """How many rows of so many columns stay within the session's limit for broadcasts."""
+    return max(broadcast_limit(spark), 0) // (_BYTES_PER_VALUE * columns)
+
+
 def _commonest_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """At most ``limit`` of the commonest values of ``key``, null included. Only a histogram of counts is collected."""
     counts = materialize(rows.groupBy(key).agg(F.count("*").alias("_rows")))
@@ -102,7 +107,7 @@ def tiered_lookup(lookup: DataFrame, on: str | Mapping[str, str], facts: DataFra
     if facts.isStreaming or estimated_bytes(facts) <= size:
         return shuffled
 
-    keys = materialize(_commonest_keys(facts, ours, limit // (_BYTES_PER_VALUE * len(lookup.columns))))
+    keys = materialize(_commonest_keys(facts, ours, broadcast_rows(lookup.sparkSession, len(lookup.columns))))
     matches = enrich(lookup, keys, {theirs: ours}, "semi")
     common = materialize(enrich(keys, matches, on).withColumn("_common", F.lit(True)))
     if not fits_broadcast(common):

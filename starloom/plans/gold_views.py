@@ -15,6 +15,7 @@ from starloom.plans.gold import (
     PRODUCT,
     PRODUCT_KEY_ORDER,
     PRODUCT_LINEAGE,
+    SALES_LINEAGE,
     Dimension,
 )
 from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRODUCTS, SALES
@@ -23,16 +24,27 @@ from starloom.schemas import CATEGORIES, CUSTOMERS, DEMOGRAPHICS, LOCATIONS, PRO
 SLICES_PER_TASK = 4
 # The copies of one row get their keys in runs of at most this many, which may go to different tasks.
 _COPIES_PER_RUN = 1000
+# A broadcast key goes to every executor, which pays only if it spares many lines a shuffle.
+_COMMON_KEY_LINES = 32
+# One task picks the commonest keys, so their number is bounded however large a broadcast may be.
+_MAX_COMMON_KEYS = 1_000_000
 
 _NUMBERED = """
 WITH entries AS (SELECT {columns}, sum({weight}) AS copies FROM ({rows}) GROUP BY {columns}),
-keyed AS (SELECT *, struct({order}) AS sort_key FROM entries),
+runs AS (
+    SELECT {columns}, run_start, least(copies - run_start, {run}) AS copies
+    FROM (SELECT *, explode(sequence(0, copies - 1, {run})) AS run_start FROM entries)
+),
+keyed AS (SELECT *, struct({order}, run_start) AS sort_key FROM runs),
 fences AS (
     SELECT sort_array(collect_list(sort_key))
-    FROM (SELECT sort_key FROM keyed WHERE copies > 0 ORDER BY xxhash64(sort_key), sort_key LIMIT {fence_count})
+    FROM (
+        SELECT sort_key FROM keyed
+        ORDER BY shiftrightunsigned(xxhash64(sort_key), 1) / copies, sort_key LIMIT {fence_count}
+    )
 ),
 sliced AS (
-    SELECT * EXCEPT (sort_key, fence),
+    SELECT * EXCEPT (sort_key, run_start, fence),
         aggregate(array({steps}), 0, (low, step) -> if(sort_key >= get(fence, low + step - 1), low + step, low))
             AS slice
     FROM (SELECT *, (SELECT * FROM fences) AS fence FROM keyed)
@@ -43,14 +55,50 @@ offsets AS (
 ranked AS (
     SELECT /*+ BROADCAST(offsets) */ {columns}, copies,
         rows_before + sum(copies) OVER (PARTITION BY slice ORDER BY {order} ROWS UNBOUNDED PRECEDING) AS last_key
-    FROM sliced LEFT JOIN offsets USING (slice)
+    FROM (SELECT /*+ REPARTITION({tasks}, slice) */ * FROM sliced) LEFT JOIN offsets USING (slice)
+)
+SELECT explode(sequence(last_key - copies + 1, last_key)) AS {key}, {columns} FROM ranked
+"""
+
+_KEYS = """
+{name}_members AS (SELECT {natural}, {surrogate} FROM {view} WHERE {natural} IS NOT NULL),
+{name}_usage AS (
+    SELECT {natural}, min({surrogate}) AS {surrogate}, max({surrogate}) AS highest_key, sum(lines) AS lines
+    FROM (SELECT *, 0 AS lines FROM {name}_members UNION ALL SELECT {sold}, NULL, 1 FROM {sales})
+    GROUP BY {natural}
 ),
-runs AS (
-    SELECT /*+ REPARTITION({tasks}, first_key) */
-        *, explode(sequence(last_key - copies + 1, last_key, {run})) AS first_key
-    FROM ranked
+common_{name}_keys AS (
+    SELECT {natural}, {surrogate}, true AS {name}_is_common FROM {name}_usage
+    WHERE {surrogate} <=> highest_key AND lines >= {min_lines} ORDER BY lines DESC, {natural} LIMIT {limit}
+),
+all_{name}_keys AS (
+    SELECT * FROM {name}_members
+    UNION ALL
+    SELECT {natural}, {surrogate} FROM {name}_usage WHERE highest_key IS NULL AND lines > 0
 )
-SELECT explode(sequence(first_key, least(first_key + {run} - 1, last_key))) AS {key}, {columns} FROM runs
+"""
+
+_FACT = """
+WITH {product_keys}, {customer_keys},
+tried_product AS (
+    SELECT /*+ BROADCAST(common_product_keys) */ *
+    FROM {sales} LEFT JOIN common_product_keys ON product_number <=> sls_prd_key
+),
+tried_customer AS (
+    SELECT /*+ BROADCAST(common_customer_keys) */ *
+    FROM tried_product LEFT JOIN common_customer_keys ON customer_id <=> sls_cust_id
+    WHERE product_is_common
+),
+without_customer AS (
+    SELECT {measures}, sls_cust_id, product_key FROM tried_customer WHERE customer_is_common IS NULL
+    UNION ALL
+    SELECT {measures}, sls_cust_id, product_key
+    FROM (SELECT {measures}, sls_cust_id, sls_prd_key FROM tried_product WHERE product_is_common IS NULL)
+    JOIN all_product_keys ON product_number <=> sls_prd_key
+)
+{select} FROM tried_customer WHERE customer_is_common
+UNION ALL
+{select} FROM without_customer JOIN all_customer_keys ON customer_id <=> sls_cust_id
 """
 
 
@@ -61,8 +109,8 @@ def numbered_sql(
 
     ``weight`` is an expression for the number of copies that a row stands for.
 
-    The sort keys with the lowest hashes are a repeatable sample and serve as fences. A row finds
-    its slice by bisection, and only one fence and one count per slice are gathered in one place.
+    The sort keys with the lowest hashes per copy are a repeatable sample and serve as fences. A row
+    finds its slice by bisection, and only one fence and one count per slice are gathered in one place.
     Copies of a row are counted before the sort and come apart only after it. Fences, offsets and
     rows all use those counts, so Spark evaluates ``rows`` once and reuses its shuffle.
     """
@@ -84,29 +132,34 @@ def _select(expressions: Mapping[str, str]) -> str:
     return "SELECT " + ", ".join(f"{expression} AS {name}" for name, expression in expressions.items())
 
 
-def _keys_for_all_lines(dimension: Dimension, qualify: Callable[[str], str], members: str) -> str:
-    """The dimension's natural and surrogate keys, and a null surrogate for each natural key that only sales have.
+def _keys_sql(dimension: Dimension, qualify: Callable[[str], str], common_keys: int) -> str:
+    """Two named subqueries of the dimension's natural and surrogate keys.
 
-    With it the fact is an inner join, in which adaptive execution can split a hot key on either side.
-    ``members`` selects the dimension's natural keys from silver, which spares a second numbering.
-    """
-    natural, sold = dimension.natural_key, dimension.sales_column
-    view, sales = qualify(f"gold.{dimension.table}"), qualify(f"silver.{SALES}")
-    return f"""
-        SELECT {natural}, {dimension.surrogate_key} FROM {view} WHERE {natural} IS NOT NULL
-        UNION ALL
-        SELECT {sold}, NULL
-        FROM (
-            SELECT {sold}, false AS known FROM {sales}
-            UNION ALL
-            SELECT member, member IS NOT NULL FROM ({members}) AS members (member)
-        )
-        GROUP BY {sold} HAVING NOT bool_or(known)
+    ``common_<name>_keys`` has one row for each of the ``common_keys`` natural keys with the most lines. It is
+    broadcast, so those lines stay where they lie. A key that repeats in the dimension is never among them.
+
+    ``all_<name>_keys`` serves the other lines. It has a null surrogate for each natural key that only sales have.
+    That makes theirs an inner join, in which adaptive execution can split a hot key on either side.
+
+    Both use every column of the keys' usage, so Spark counts it once and reuses its shuffle.
     """
+    return _KEYS.format(
+        name=dimension.name,
+        natural=dimension.natural_key,
+        surrogate=dimension.surrogate_key,
+        sold=dimension.sales_column,
+        view=qualify(f"gold.{dimension.table}"),
+        sales=qualify(f"silver.{SALES}"),
+        min_lines=_COMMON_KEY_LINES,
+        limit=min(common_keys, _MAX_COMMON_KEYS),
+    )
+
 
+def star_views(qualify: Callable[[str], str], slices: int, common_keys: int = 0) -> dict[str, str]:
+    """Each view's query, dimensions first. ``qualify`` turns ``layer.table`` into a catalog name.
 
-def star_views(qualify: Callable[[str], str], slices: int) -> dict[str, str]:
-    """Each view's query, dimensions first. ``qualify`` turns ``layer.table`` into a catalog name."""
+    The fact broadcasts up to ``common_keys`` keys of each dimension. Its rows do not depend on that number.
+    """
 
     def silver(table: str) -> str:
         return qualify(f"silver.{table}")
@@ -127,15 +180,13 @@ def star_views(qualify: Callable[[str], str], slices: int) -> dict[str, str]:
         FROM (SELECT * FROM {silver(PRODUCTS)} WHERE prd_end_dt IS NULL)
         LEFT JOIN {silver(CATEGORIES)} ON id = cat_id
     """
-    current_numbers = f"SELECT prd_key FROM {silver(PRODUCTS)} WHERE prd_end_dt IS NULL"
-    product_keys = _keys_for_all_lines(PRODUCT, qualify, current_numbers)
-    customer_keys = _keys_for_all_lines(CUSTOMER, qualify, f"SELECT cst_id FROM {silver(CUSTOMERS)}")
-    fact = f"""
-        {_select(FACT_COLUMNS)}
-        FROM {silver(SALES)}
-        JOIN ({product_keys}) ON product_number <=> sls_prd_key
-        JOIN ({customer_keys}) ON customer_id <=> sls_cust_id
-    """
+    fact = _FACT.format(
+        product_keys=_keys_sql(PRODUCT, qualify, common_keys),
+        customer_keys=_keys_sql(CUSTOMER, qualify, common_keys),
+        sales=silver(SALES),
+        measures=", ".join(SALES_LINEAGE.values()),
+        select=_select(FACT_COLUMNS),
+    )
     return {
         "dim_customers": numbered_sql(
             customers, list(CUSTOMER_LINEAGE), CUSTOMER_KEY_ORDER, "customer_key", slices, weight="matches"
