@@ -43,6 +43,8 @@ def profile_columns(df: DataFrame, max_text_length: int = 50) -> DataFrame:
         union_all([counts, every_column])
         .groupBy("_column")
         .agg(
+            # Text extremes alone make Spark sort all values by column. Beside a collecting aggregate it hashes them.
+            F.lit(df.columns)[F.collect_set("_column")[0]].alias("column_name"),
             F.expr("sum(_rows) AS row_count"),
             F.expr(f"sum(if({filled}, 0, _rows)) AS null_count"),
             F.expr(f"count_if({filled}) AS distinct_count"),
@@ -57,8 +59,7 @@ def profile_columns(df: DataFrame, max_text_length: int = 50) -> DataFrame:
     )
     is_text = F.lit([column.dataType == T.StringType() for column in df.schema])[F.col("_column")]
     text_only = {name: F.when(is_text, F.col(name)) for name in ("max_length", "blank_count", "too_long_count")}
-    named = statistics.select(F.lit(df.columns)[F.col("_column")].alias("column_name"), "*")
-    return named.withColumns(text_only).drop("_column")
+    return statistics.withColumns(text_only).drop("_column")
 
 
 def count_cells(df: DataFrame) -> DataFrame:

@@ -12,3 +12,8 @@ def test_the_fact_is_profiled_without_being_sorted_for_its_keys(spark, large_dir
         catalog = data_catalog(spark, large_dir)
         assert "SortMergeJoin [_left_key" not in plan_of(catalog)
         assert_same_rows(catalog.select(*profile.column_names), profile)
+
+
+def test_distinct_values_are_not_sorted_to_be_summed_up(spark, large_dir):
+    plan = plan_of(data_catalog(spark, large_dir))
+    assert "SortAggregate" not in plan and "Sort [_column" not in plan
