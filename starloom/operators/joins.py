@@ -1,7 +1,9 @@
 """Lookup joins that tolerate hot keys on either side.
 
 None of them forces a broadcast, since dimensions grow with the business. Spark broadcasts a side
-whose size it has found to be under its threshold, and shuffles otherwise.
+whose size it has found to be under its threshold, and shuffles otherwise. For a stored table that is
+the compressed size, a small fraction of the hash table that a task gets. The prepared lookups
+therefore bound the rows of a broadcast too.
 
 * A key that is hot among the *rows*, such as a counter account or null, is split by adaptive
   execution. ``enrich`` writes the join so that it can be.
@@ -21,7 +23,7 @@ from pyspark.sql import functions as F
 
 from starloom.functions.columns import all_of, fill_default
 from starloom.operators.rows import shuffle_partitions
-from starloom.operators.sketches import HOT_KEY_ROWS, hot_values
+from starloom.operators.sketches import HOT_KEY_ROWS, sketch_hot_values
 from starloom.session import broadcast_limit, estimated_bytes, fits_broadcast
 from starloom.sources.staging import materialize
 
@@ -30,6 +32,8 @@ JoinKeys = str | Sequence[str] | Mapping[str, str]
 Lookup = Callable[[DataFrame], DataFrame]
 # A generous size for one stored value, by which the limit for broadcasts becomes a number of keys.
 _BYTES_PER_VALUE = 16
+# A whole dimension may have so many times that number of keys, since its broadcast spares a fact the shuffle.
+_ROOM_FOR_DIMENSION = 4
 
 
 def _key_pairs(on: JoinKeys) -> dict[str, str]:
@@ -81,6 +85,13 @@ def broadcast_rows(spark: SparkSession, columns: int) -> int:
     return max(broadcast_limit(spark), 0) // (_BYTES_PER_VALUE * columns)
 
 
+def _fits_every_task(lookup: DataFrame, max_rows: int | None = None) -> bool:
+    """Whether the whole lookup may be broadcast. If its size allows that, its rows are counted now."""
+    if max_rows is None:
+        max_rows = _ROOM_FOR_DIMENSION * broadcast_rows(lookup.sparkSession, columns=2)
+    return fits_broadcast(lookup) and lookup.count() <= max_rows
+
+
 def _commonest_keys(rows: DataFrame, key: str, limit: int) -> DataFrame:
     """At most ``limit`` of the commonest values of ``key``, null included. Only a histogram of counts is collected."""
     counts = materialize(rows.groupBy(key).agg(F.count("*").alias("_rows")))
@@ -100,7 +111,7 @@ def tiered_lookup(lookup: DataFrame, on: str | Mapping[str, str], facts: DataFra
     """
     ((ours, theirs),) = _key_pairs(on).items()
     limit, size = broadcast_limit(lookup.sparkSession), estimated_bytes(lookup)
-    if not 0 < limit < size:
+    if limit <= 0 or _fits_every_task(lookup):
         return partial(enrich, lookup=lookup, on=on)
     hashed = lookup.hint("shuffle_hash") if size <= limit * shuffle_partitions(lookup.sparkSession) else lookup
     shuffled = partial(enrich, lookup=hashed, on=on)
@@ -122,18 +133,30 @@ def tiered_lookup(lookup: DataFrame, on: str | Mapping[str, str], facts: DataFra
 
 
 def salted_lookup(
-    lookup: DataFrame, on: str | Mapping[str, str], hot_rows: int = HOT_KEY_ROWS, facts: DataFrame | None = None
+    lookup: DataFrame,
+    on: str | Mapping[str, str],
+    hot_rows: int = HOT_KEY_ROWS,
+    facts: DataFrame | None = None,
+    max_broadcast_rows: int | None = None,
 ) -> Lookup:
     """A left ``enrich`` on one key, for a lookup in which a key may repeat any number of times.
 
     Unless the lookup is small enough to be broadcast, its key column is sketched now. The rows of a
     hot key are then dealt over all shuffle partitions, and a row that looks the key up visits each.
-    Without hot keys it is a ``tiered_lookup`` for ``facts``, if those are given.
+    Without hot keys it is a ``tiered_lookup`` for ``facts``, if those are given. For other rows than
+    facts, ``max_broadcast_rows`` may replace the bound that suits a dimension.
     """
     ((ours, theirs),) = _key_pairs(on).items()
-    hot_keys = hot_values(lookup, theirs, hot_rows)
+    if _fits_every_task(lookup, max_broadcast_rows):
+        return partial(enrich, lookup=lookup, on=on)
+    hot_keys = sketch_hot_values(lookup, theirs, hot_rows)
+    if not hot_keys and facts is not None:
+        return tiered_lookup(lookup, on, facts)
+    if fits_broadcast(lookup):
+        # Going by its size alone, Spark would still broadcast it.
+        lookup = lookup.hint("merge")
     if not hot_keys:
-        return partial(enrich, lookup=lookup, on=on) if facts is None else tiered_lookup(lookup, on, facts)
+        return partial(enrich, lookup=lookup, on=on)
 
     salts = shuffle_partitions(lookup.sparkSession)
     # The input partition tells copies apart and, unlike a random salt, is the same in a retried task.

@@ -19,7 +19,12 @@ def commonest_values(df: DataFrame, column: str, limit: int) -> DataFrame:
     return summary.select(F.inline("leaders").alias("value", "estimated_rows"), "total_rows")
 
 
-def hot_values(df: DataFrame, column: str, hot_rows: int = HOT_KEY_ROWS) -> list:
-    """The values with ``hot_rows`` rows or more, sketched now. A frame that fits a broadcast is not read for them."""
-    leaders = [] if fits_broadcast(df) else commonest_values(df, column, MAX_HOT_KEYS).collect()
+def sketch_hot_values(df: DataFrame, column: str, hot_rows: int = HOT_KEY_ROWS) -> list:
+    """The values with ``hot_rows`` rows or more, sketched now."""
+    leaders = commonest_values(df, column, MAX_HOT_KEYS).collect()
     return [leader.value for leader in leaders if leader.estimated_rows >= hot_rows]
+
+
+def hot_values(df: DataFrame, column: str, hot_rows: int = HOT_KEY_ROWS) -> list:
+    """``sketch_hot_values``, except that a frame that fits a broadcast is not read for them."""
+    return [] if fits_broadcast(df) else sketch_hot_values(df, column, hot_rows)

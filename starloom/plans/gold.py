@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 
 from starloom.functions.text import prefer_source
 from starloom.operators.intervals import current_versions
-from starloom.operators.joins import enrich, lookup_key, salted_lookup
+from starloom.operators.joins import Lookup, broadcast_rows, enrich, lookup_key, salted_lookup
 from starloom.operators.ordering import surrogate_key
 from starloom.operators.rows import project
 from starloom.schemas import GOLD
@@ -82,10 +82,15 @@ def other_dimension(dimension: Dimension) -> Dimension:
     return CUSTOMER if dimension == PRODUCT else PRODUCT
 
 
+def _erp_lookup(erp: DataFrame) -> Lookup:
+    """An ERP table is about as long as the customers that it joins, so only a short one is worth a broadcast."""
+    return salted_lookup(erp, {"cst_key": "cid"}, max_broadcast_rows=broadcast_rows(erp.sparkSession, len(erp.columns)))
+
+
 def customer_rows(customers: DataFrame, demographics: DataFrame, locations: DataFrame) -> DataFrame:
     """The customer dimension before numbering. The CRM leads on gender and the ERP fills its gaps."""
     add_demographics, add_location = in_parallel(
-        customers.sparkSession, *(partial(salted_lookup, erp, {"cst_key": "cid"}) for erp in (demographics, locations))
+        customers.sparkSession, *(partial(_erp_lookup, erp) for erp in (demographics, locations))
     )
     merged = customers.transform(add_demographics).transform(add_location)
     return project(merged.withColumn("cst_gndr", prefer_source("cst_gndr", "gen")), CUSTOMER_LINEAGE)
